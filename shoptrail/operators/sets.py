@@ -1,0 +1,17 @@
+"""Set operations on whole rows."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def unseen(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows of ``offered`` that ``known`` lacks, with nulls equal to nulls.
+
+    One aggregation instead of an anti-join: copies of a row, on either side, collapse before
+    the shuffle and so cannot pile up in one task.
+    """
+    both = offered.withColumn("_known", F.lit(False)).unionByName(
+        known.select(*offered.columns, F.lit(True).alias("_known"))
+    )
+    flagged = both.groupBy(*offered.columns).agg(F.bool_or("_known").alias("_known"))
+    return flagged.where(~F.col("_known")).drop("_known")
