@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.operators.scans import group_total, running_total, scan_groups
-from shoptrail.operators.slicing import slice_large_groups
+from shoptrail.operators.scans import Scan, group_total, running_total, scan_groups
+from shoptrail.operators.slicing import SLICE, slice_large_groups
 from shoptrail.sources.scratch import materialize
 
 
@@ -53,3 +53,15 @@ def exact_quantiles(
     """One row per group that has values, with one named ``quantile`` per entry of ``percents``."""
     columns = [quantile(value, percent).alias(name) for name, percent in percents.items()]
     return distribution(rows, keys, value).groupBy(*keys).agg(*columns)
+
+
+def rank_by_size(rows: DataFrame, size: str, tie_break: str, **scans: Scan) -> DataFrame:
+    """Number all rows from 1 in ``rank``, largest ``size`` first; add any scans in that order."""
+    ordered = materialize(rows).withColumn("_falling", -F.col(size))
+    return scan_groups(
+        slice_large_groups(ordered, [], along="_falling"),
+        [],
+        ["_falling", tie_break],
+        rank=running_total(F.lit(1)),
+        **scans,
+    ).drop("_falling", SLICE)

@@ -1,13 +1,23 @@
 """Landing raw data as files, and SQL access to those files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoptrail.schema import MINUTE_KEYS, RAW_FIELDS
 from shoptrail.sources.bronze import land_lines, land_records, read_bronze
 from shoptrail.sources.catalog import Namespace, register_staging_table
 from shoptrail.sources.scratch import scratch_folder
 from shoptrail.sources.tables import read_raw_records, read_table
 
 
+def landing_inventory(staging: DataFrame) -> DataFrame:
+    """Per landing-minute folder, its records and those of them without any declared field."""
+    return staging.groupBy(*MINUTE_KEYS).agg(
+        F.count("*").alias("records"),
+        F.count_if(F.coalesce(*RAW_FIELDS).isNull()).alias("empty_records"),
+    )
+
+
 def run_bronze_landing_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the split feed as gzip JSON-Lines and read it back. Every value survives as it was."""
     bronze = f"{scratch_folder(spark)}/bronze"
@@ -20,3 +30,8 @@ def run_staging_table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     home = scratch_folder(spark)
     land_lines(read_table(spark, data_dir, "bronze_lines"), f"{home}/bronze")
     return spark.table(register_staging_table(spark, Namespace.temporary(home), f"{home}/bronze"))
+
+
+def run_bronze_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The partitions that the staging table discovers, to see that every upload shows up."""
+    return landing_inventory(run_staging_table_scan(spark, data_dir))

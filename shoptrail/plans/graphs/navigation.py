@@ -39,6 +39,19 @@ def page_moves(events: DataFrame) -> DataFrame:
     )
 
 
+def page_links(events: DataFrame) -> DataFrame:
+    """The ``moves`` between two products in either direction, listed under both of them."""
+    there = F.struct("source", "target")
+    back = F.struct(F.col("target").alias("source"), F.col("source").alias("target"))
+    return (
+        page_moves(events)
+        .where(present("target"))
+        .select(F.inline(F.array(there, back)), "moves")
+        .groupBy("source", "target")
+        .agg(F.sum("moves").alias("moves"))
+    )
+
+
 def product_pagerank(
     events: DataFrame, steps: int = PAGERANK_STEPS, damping: float = DAMPING
 ) -> DataFrame:

@@ -1,5 +1,6 @@
 """Compaction: the many small files that frequent loads leave, rewritten into few large ones."""
 
+import logging
 import math
 import uuid
 from collections.abc import Mapping
@@ -25,6 +26,8 @@ from shoptrail.sources.silver import (
 )
 from shoptrail.sources.tables import read_raw_records
 
+log = logging.getLogger(__name__)
+
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # Neighbouring rows stay together in runs of this length, which keeps them compressible.
 _ROWS_PER_RUN = 1024
@@ -88,6 +91,7 @@ def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTE
     if _row_counts(change.read()) != _row_counts(fragmented):
         raise CompactionError(f"row counts differ after rewriting {path}; the table is unchanged")
     change.replace_in_table(files_wanted)
+    log.info("compacted %d partitions of %s", len(files_wanted), path)
     return sorted(files_wanted)
 
 

@@ -1 +1,6 @@
 """Models learned from events: predictions, recommendations, segments and forecasts."""
+
+from datetime import datetime
+
+# By default, models learn from the events before this instant and are judged on the later ones.
+CUT_OFF = datetime(2025, 12, 23)

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import event_day, is_type, line_cents, present
-from shoptrail.operators.ranking import top_per_group
+from shoptrail.operators.ranking import rank_by_size, top_per_group
 from shoptrail.operators.scans import following, group_total, previous, running_total, scan_groups
 from shoptrail.operators.slicing import SLICE, slice_large_groups
 from shoptrail.schema import PAGE_VIEW, PURCHASE
-from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import read_events
 
 TOP_PER_CATEGORY = 3
@@ -55,23 +54,22 @@ def trending_products(events: DataFrame, products: int = TRENDING_PER_DAY) -> Da
 
 def product_revenue_pareto(events: DataFrame) -> DataFrame:
     """Every product that earned something, ranked by revenue, with its cumulative share."""
-    earners = materialize(
+    earners = (
         events.where(is_type(PURCHASE) & present("product_id"))
         .groupBy("product_id")
         .agg(F.sum(line_cents()).alias("revenue_cents"))
         .where(F.col("revenue_cents") > 0)
-    ).withColumn("highest_first", -F.col("revenue_cents"))
-    return scan_groups(
-        slice_large_groups(earners, [], along="highest_first"),
-        [],
-        ["highest_first", "product_id"],
-        revenue_rank=running_total(F.lit(1)),
+    )
+    return rank_by_size(
+        earners,
+        "revenue_cents",
+        tie_break="product_id",
         cents_so_far=running_total("revenue_cents"),
         all_cents=group_total("revenue_cents"),
     ).select(
         "product_id",
         "revenue_cents",
-        "revenue_rank",
+        F.col("rank").alias("revenue_rank"),
         (F.col("revenue_cents") / F.col("all_cents")).alias("revenue_share"),
         (F.col("cents_so_far") / F.col("all_cents")).alias("cumulative_share"),
     )
