@@ -1,4 +1,4 @@
-"""Expressions over the columns of a cleaned event."""
+"""Expressions over the columns of an event."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,6 +34,11 @@ def event_day() -> Column:
     return F.col("event_ts").cast("date").alias("event_day")
 
 
+def landing_day() -> Column:
+    """The date on which a raw line or record landed, named ``landing_day``."""
+    return F.col("landed_at").cast("date").alias("landing_day")
+
+
 def type_counts() -> list[Column]:
     """One count per known event type."""
     return [F.count_if(is_type(kind)).alias(name) for kind, name in TYPE_COUNT_NAMES.items()]

@@ -16,22 +16,21 @@ _RESTING_ONE_IN = 3
 
 
 def _sweep(links: DataFrame, nodes: DataFrame, total_weight: float, seed: int) -> DataFrame:
-    volumes = nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("volume"))
-    ties = (
-        links.join(nodes.select("node", "community").toDF("target", "option"), "target")
-        .groupBy(F.col("source").alias("node"), "option")
-        .agg(F.sum("weight").alias("weight"))
-    )
-    own_part = F.when(F.col("option") == F.col("community"), F.col("degree")).otherwise(0)
-    gain = F.col("weight") - (F.col("volume") - own_part) / total_weight * F.col("degree")
-    best = F.max(F.struct(gain.alias("gain"), "option"))["option"]
-    rests = F.pmod(F.xxhash64(F.lit(seed), "node"), _RESTING_ONE_IN) == 0
+    volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
+    targets = nodes.select(F.col("node").alias("target"), "community").join(volumes, "community")
+    is_own = F.col("is_own")
+    others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
+    gain = F.col("weight") - others / total_weight * F.col("degree")
+    best = F.max(F.struct(gain.alias("gain"), is_own, "community"))
+    rests = F.pmod(F.xxhash64(F.lit(seed), "source"), _RESTING_ONE_IN) == 0
+    is_loop = F.col("source") == F.col("target")
     return (
-        ties.join(volumes, "option")
-        .join(nodes, "node")
-        .groupBy("node", "degree", "community")
-        .agg(F.when(rests, F.col("community")).otherwise(best).alias("chosen"))
-        .select("node", "degree", F.col("chosen").alias("community"))
+        links.where(is_loop | ~rests)
+        .join(targets, "target")
+        .groupBy(F.col("source").alias("node"), "degree", "community", "volume")
+        .agg(F.sum("weight").alias("weight"), F.bool_or(is_loop).alias("is_own"))
+        .groupBy("node", "degree")
+        .agg(best["community"].alias("community"))
     )
 
 
@@ -41,9 +40,12 @@ def find_communities(links: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     ``links`` has ``(source, target, weight)`` and lists every link in both directions.
     """
     links = materialize(links)
-    (total_weight,) = links.select(F.sum("weight")).first()
-    degrees = links.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    nodes = degrees.withColumn("community", F.col("node"))
+    degrees = materialize(links.groupBy("source").agg(F.sum("weight").alias("degree")))
+    (total_weight,) = degrees.select(F.sum("degree")).first()
+    # A loop without weight makes staying an option for every node, and tells which option it is.
+    loops = degrees.withColumns({"target": F.col("source"), "weight": F.lit(0)})
+    links = materialize(links.join(degrees, "source").unionByName(loops))
+    nodes = loops.select("source", "degree", "target").toDF("node", "degree", "community")
     for sweep in range(sweeps if total_weight else 0):
-        nodes = _sweep(links, materialize(nodes), total_weight, seed=sweep)
+        nodes = materialize(_sweep(links, nodes, total_weight, seed=sweep))
     return nodes.drop("degree")

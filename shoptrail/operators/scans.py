@@ -57,14 +57,13 @@ def following(value: Column | str) -> Scan:
     return _neighbour(value, F.lead, F.min_by)
 
 
-def last_known(value: Column | str) -> Scan:
-    """The latest non-null ``value`` up to and including the row."""
-    value = as_column(value)
+def running_minimum(value: Column | str) -> Scan:
+    """The smallest non-null ``value`` up to and including the row."""
     return Scan(
-        within=lambda rows: F.last(value, True).over(rows.rowsBetween(*_UP_TO_HERE)),
-        summary=lambda order: F.max_by(value, F.when(value.isNotNull(), order)),
-        carry=lambda summary, slices: F.last(summary, True).over(slices.rowsBetween(*_BEFORE_HERE)),
-        combine=F.coalesce,
+        within=lambda rows: F.min(value).over(rows.rowsBetween(*_UP_TO_HERE)),
+        summary=lambda order: F.min(value),
+        carry=lambda summary, slices: F.min(summary).over(slices.rowsBetween(*_BEFORE_HERE)),
+        combine=F.least,
     )
 
 

@@ -3,10 +3,12 @@
 A window sorts each group in a single task, which fails when one user, session or product has
 a large share of all rows. ``slice_large_groups`` finds such groups and numbers their slices;
 ``shoptrail.operators.scans`` then works on each slice by itself and joins the results up.
-Where the cuts fall affects only the balance of the work, never a result.
+The cuts come from a small sample, as those of a sort do. Where they fall affects only the
+balance of the work, never a result.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
@@ -20,7 +22,7 @@ SLICE = "_slice"
 _WHOLE = -(2**63)
 
 # A slice aims at SLICE_ROWS rows, but at no more than 1/MIN_SLICES of all rows. MAX_SLICES
-# bounds the number of cut points, which are the only values that leave the executors.
+# bounds the sample, which is all that leaves the executors, to about 4 MB.
 SLICE_ROWS = 500_000
 MIN_SLICES = 32
 MAX_SLICES = 8192
@@ -32,54 +34,70 @@ def is_sliced() -> Column:
     return F.col(SLICE) != _WHOLE
 
 
-def _find_cuts(rows: DataFrame, group: Column, position: Column) -> tuple[list[int], list[float]]:
-    """Estimate which groups exceed one slice, and the positions that divide them evenly."""
-    total = max(rows.count(), 1)
-    slices = min(max(total // SLICE_ROWS, MIN_SLICES), MAX_SLICES)
-    probes = min(slices * _PROBES_PER_SLICE, total)
-    stride = max(probes // slices, 1)
-    positions = F.sort_array(F.collect_list("position"))
-    large = (
-        rows.select(group.alias("group"), position.alias("position"))
-        .sample(fraction=probes / total, seed=0)
-        .groupBy("group")
-        .agg(F.filter(positions, lambda _, at: (at > 0) & (at % stride == 0)).alias("cuts"))
-        .where(F.size("cuts") > 0)
-        .collect()
-    )
-    cuts = {cut for row in large for cut in row["cuts"] if math.isfinite(cut)}
-    return [row["group"] for row in large], sorted(cuts)
+class _Cuts:
+    """The groups that exceed one slice, and the positions that divide each of them evenly."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], along: str):
+        is_time = isinstance(rows.schema[along].dataType, TimestampNTZType)
+        self.position = (to_micros(along) if is_time else F.col(along)).cast("double")
+        self._group = F.xxhash64(*keys) if keys else F.lit(0)
+
+        total = max(rows.count(), 1)
+        slices = min(max(total // SLICE_ROWS, MIN_SLICES), MAX_SLICES)
+        probes = min(slices * _PROBES_PER_SLICE, total)
+        sample = rows.select(self._group, self.position).sample(probes / total, seed=0)
+        positions = defaultdict(list)
+        for group, position in sample.collect():
+            if math.isfinite(position):
+                positions[group].append(position)
+        stride = max(probes // slices, 1)
+        self._of_group = {
+            group: sorted(found)[stride::stride]
+            for group, found in positions.items()
+            if len(found) > stride
+        }
+
+    def crowded_positions(self) -> list[float]:
+        """The positions at which a single group has more rows than a slice should hold."""
+        groups = self._of_group.values()
+        return list({cut for cuts in groups for cut, after in zip(cuts, cuts[1:]) if cut == after})
+
+    def number_slices(self, rows: DataFrame) -> DataFrame:
+        """Add the column ``SLICE``."""
+        if not self._of_group:
+            return rows.withColumn(SLICE, F.lit(_WHOLE))
+        cuts = sorted({cut for cuts in self._of_group.values() for cut in cuts})
+        bucketizer = Bucketizer(
+            splits=[-math.inf, *cuts, math.inf],
+            inputCol="_position",
+            outputCol="_bucket",
+            handleInvalid="keep",
+        )
+        placed = bucketizer.transform(rows.withColumn("_position", self.position))
+        is_large = self._group.isin(list(self._of_group))
+        number = F.when(is_large, F.col("_bucket").cast("long")).otherwise(_WHOLE)
+        return placed.select(*rows.columns, number.alias(SLICE))
 
 
 def slice_large_groups(rows: DataFrame, keys: Sequence[str], along: str) -> DataFrame:
     """Add the column ``SLICE``, which within a group never falls as ``along`` rises.
 
-    ``along`` is a non-null number or timestamp. Groups of ordinary size stay whole. This scans
-    ``rows`` twice right away, so pass a scan or a materialized table, not a costly plan.
+    ``along`` is a non-null number or timestamp. Groups of ordinary size stay whole. This counts
+    and samples ``rows`` right away, so pass a scan or a materialized table, not a costly plan.
     """
-    is_time = isinstance(rows.schema[along].dataType, TimestampNTZType)
-    position = (to_micros(along) if is_time else F.col(along)).cast("double")
-    group = F.xxhash64(*keys) if keys else F.lit(0)
-    large_groups, cuts = _find_cuts(rows, group, position)
-    if not cuts:
-        return rows.withColumn(SLICE, F.lit(_WHOLE))
-    bucketizer = Bucketizer(
-        splits=[-math.inf, *cuts, math.inf],
-        inputCol="_position",
-        outputCol="_bucket",
-        handleInvalid="keep",
-    )
-    number = F.when(group.isin(large_groups), F.col("_bucket").cast("long")).otherwise(_WHOLE)
-    placed = bucketizer.transform(rows.withColumn("_position", position))
-    return placed.select(*rows.columns, number.alias(SLICE))
-
-
-def fold_copies(sliced: DataFrame) -> DataFrame:
-    """Add ``copies``, the number of equal input rows that each row stands for.
-
-    No cut can separate equal rows, so within large groups they are counted before the shuffle.
-    Other groups skip that extra aggregation and keep each copy as a row with ``copies`` of 1.
+    return _Cuts(rows, keys, along).number_slices(rows)
+
+
+def slice_and_fold(rows: DataFrame, keys: Sequence[str], along: str) -> DataFrame:
+    """``slice_large_groups`` for rows that may repeat. Each result row stands for ``copies`` rows.
+
+    No cut can separate equal rows, so where they crowd one position they are counted before
+    the shuffle. Everywhere else that aggregation is skipped, and each copy stays a row.
     """
-    whole = sliced.where(~is_sliced()).withColumn("copies", F.lit(1).cast("long"))
-    folded = sliced.where(is_sliced()).groupBy(*sliced.columns).agg(F.count("*").alias("copies"))
-    return whole.unionByName(folded)
+    cuts = _Cuts(rows, keys, along)
+    counted = rows.withColumn("copies", F.lit(1).cast("long"))
+    if crowded := cuts.crowded_positions():
+        in_crowd = cuts.position.isin(crowded)
+        folded = rows.where(in_crowd).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        counted = counted.where(~in_crowd).unionByName(folded)
+    return cuts.number_slices(counted)

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import time_cell, to_micros
-from shoptrail.operators.scans import last_known, scan_groups
-from shoptrail.operators.slicing import fold_copies, slice_large_groups
+from shoptrail.operators.scans import running_minimum, scan_groups
+from shoptrail.operators.slicing import slice_and_fold
 
 
 def is_followed_within(
@@ -28,8 +28,9 @@ def is_followed_within(
     """
     time = F.col("event_ts")
     cell = time_cell(time, horizon)
+    here_and_before = F.posexplode(F.array(cell, cell - 1)).alias("_ahead", "_cell")
     bounds = (
-        followers.select(*keys, time, F.posexplode(F.array(cell, cell - 1)).alias("_ahead", "_cell"))
+        followers.select(*keys, time, here_and_before)
         .groupBy(*keys, "_cell")
         .agg(
             F.max(F.when(F.col("_ahead") == 0, time)).alias("_last_here"),
@@ -63,38 +64,38 @@ def pairs_within(
     )
 
 
-def asof_join(
-    rows: DataFrame,
-    marks: DataFrame,
+def nearest_mark(
+    timeline: DataFrame,
     keys: Sequence[str],
-    value: str,
+    mark: str,
+    tolerance: timedelta,
     *,
-    tolerance: timedelta | None = None,
     forward: bool = False,
     same_instant: bool = True,
 ) -> DataFrame:
-    """Give each row the ``value`` of the nearest mark before it (after it, if ``forward``).
+    """An as-of join within one table: the rows whose ``mark`` is null, with the nearest filled in.
 
-    Both sides have non-null keys and ``event_ts``. Of marks at one instant the smallest value
-    counts. The value is null if no mark lies within ``tolerance``. Equal rows may come back as
-    one; ``copies`` says how many each stands for. Both sides are merged into one timeline per
-    key, so the work is a sort and not a range join.
+    That is the latest mark of the same keys before the row (the earliest after it, if
+    ``forward``), or null if none lies within ``tolerance``. Of marks at one instant the smallest
+    counts. Keys and ``event_ts`` must not be null. Equal rows may come back as one; ``copies``
+    says how many each stands for. The work is one sort, not a range join.
     """
-    position = (-to_micros("event_ts") if forward else to_micros("event_ts")).alias("_at")
-    distinct_marks = marks.groupBy(*keys, "event_ts").agg(F.min(value).alias(value))
-    mark = F.struct(position, F.col(value))
-    timeline = rows.select("*", position, F.lit(True).alias("_is_row")).unionByName(
-        distinct_marks.select(*keys, position, F.lit(False).alias("_is_row"), mark.alias("_mark")),
-        allowMissingColumns=True,
+    position, value = F.col("_position_in_time"), F.col(mark)
+    micros = to_micros("event_ts")
+    placed = timeline.withColumn("_position_in_time", -micros if forward else micros)
+    latest_first = F.when(value.isNotNull(), F.struct((-position).alias("ago"), value))
+    scanned = scan_groups(
+        slice_and_fold(placed, keys, along="_position_in_time"),
+        keys,
+        [position, value.isNull() if same_instant else value.isNotNull()],
+        _nearest=running_minimum(latest_first),
+    )
+    is_near = position + F.col("_nearest.ago") <= tolerance // timedelta(microseconds=1)
+    return (
+        scanned.where(value.isNull())
+        .withColumn(mark, F.when(is_near, F.col("_nearest")[mark]))
+        .select(*timeline.columns, "copies")
     )
-    at_ties = F.col("_is_row") if same_instant else ~F.col("_is_row")
-    steps = fold_copies(slice_large_groups(timeline, keys, along="_at"))
-    scanned = scan_groups(steps, keys, ["_at", at_ties], _nearest=last_known("_mark"))
-    found = F.col("_nearest")[value]
-    if tolerance is not None:
-        distance = F.col("_at") - F.col("_nearest._at")
-        found = F.when(distance <= tolerance // timedelta(microseconds=1), found)
-    return scanned.where("_is_row").select(*rows.columns, "copies", found.alias(value))
 
 
 def span_number(keys: Sequence[str], pause: timedelta) -> Column:

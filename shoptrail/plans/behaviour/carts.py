@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import is_type, line_value, present, sum_or_zero
 from shoptrail.operators.scans import running_total, scan_groups
-from shoptrail.operators.slicing import fold_copies, slice_large_groups
+from shoptrail.operators.slicing import slice_and_fold
 from shoptrail.schema import ADD_TO_CART, PURCHASE, REMOVE_FROM_CART, SESSION_KEYS
 from shoptrail.sources.tables import read_events
 
@@ -64,7 +64,7 @@ def open_carts(events: DataFrame) -> DataFrame:
     change = F.when(is_type(ADD_TO_CART), units).when(is_type(PURCHASE), 0).otherwise(-units)
     moves = cart_events(events).select(*cart, "event_ts", "event_type", change.alias("change"))
     ledger = scan_groups(
-        fold_copies(slice_large_groups(moves, cart, along="event_ts")),
+        slice_and_fold(moves, cart, along="event_ts"),
         cart,
         ["event_ts", F.array_position(F.lit(list(CART_TYPES)), F.col("event_type"))],
         balance=running_total(F.col("change") * copies),

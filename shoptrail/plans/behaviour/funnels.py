@@ -19,36 +19,44 @@ def ordered_funnel(events: DataFrame) -> DataFrame:
     """Per product, the sessions that viewed it, then added it, then bought it.
 
     A session got through if one of its adds lies between its first view and its last purchase.
-    That takes aggregates and a join on a unique key, and no sorting of sessions.
+    Its last add nearly always decides that, so sessions are aggregated and never sorted. Only
+    where the last add follows the last purchase are the other adds looked at.
     """
     item = [*SESSION_KEYS, "product_id"]
-    timed = events.where(present("event_ts", "product_id"))
+    first_view, last_add, last_purchase = map(F.col, ("first_view", "last_add", "last_purchase"))
+    timed = events.where(present("event_ts", *item))
     spans = (
-        timed.where(is_type(PAGE_VIEW, PURCHASE))
+        timed.where(is_type(PAGE_VIEW, ADD_TO_CART, PURCHASE))
         .groupBy(*item)
         .agg(
             F.min(_time_of(PAGE_VIEW)).alias("first_view"),
+            F.max(_time_of(ADD_TO_CART)).alias("last_add"),
             F.max(_time_of(PURCHASE)).alias("last_purchase"),
         )
-        .where(present("first_view"))
     )
-    added = (
+    # Decided sessions shrink to one row per product; each of the others keeps a row of its own.
+    is_undecided = (last_purchase >= first_view) & (last_add > last_purchase)
+    undecided = F.when(is_undecided, F.struct(*item, first_view, last_purchase))
+    counts = materialize(
+        spans.where(present("first_view"))
+        .groupBy("product_id", undecided.alias("undecided"))
+        .agg(
+            F.count("*").alias("viewed"),
+            F.count_if(last_add >= first_view).alias("added"),
+            F.count_if(last_add.between(first_view, last_purchase)).alias("purchased"),
+        )
+    )
+    by_earlier_add = (
         timed.where(is_type(ADD_TO_CART))
-        .join(spans, item)
-        .where(F.col("event_ts") >= F.col("first_view"))
-        .groupBy(*item)
-        .agg(F.count_if(F.col("event_ts") <= F.col("last_purchase")).alias("adds_bought"))
-        .select("product_id", "adds_bought")
+        .join(counts.select("undecided.*"), item)
+        .where(F.col("event_ts").between(first_view, last_purchase))
+        .select(*item, F.lit(1).alias("purchased"))
+        .distinct()
     )
     return (
-        spans.select("product_id")
-        .unionByName(added, allowMissingColumns=True)
+        counts.unionByName(by_earlier_add, allowMissingColumns=True)
         .groupBy("product_id")
-        .agg(
-            F.count_if(F.col("adds_bought").isNull()).alias("viewed_sessions"),
-            F.count("adds_bought").alias("added_sessions"),
-            F.count_if(F.col("adds_bought") > 0).alias("purchased_sessions"),
-        )
+        .agg(*[F.sum(step).alias(f"{step}_sessions") for step in ("viewed", "added", "purchased")])
         .withColumn("completion_rate", F.col("purchased_sessions") / F.col("viewed_sessions"))
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.events import present, revenue, sum_or_zero
 from shoptrail.operators.scans import previous, running_total, scan_groups
-from shoptrail.operators.slicing import fold_copies, slice_large_groups
+from shoptrail.operators.slicing import slice_and_fold
 from shoptrail.schema import SESSION_KEYS
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import read_events
@@ -20,7 +20,7 @@ _ORDER = ("event_ts", "event_type")
 def _steps(events: DataFrame, *extra: Column) -> DataFrame:
     """Timed events with their ``copies`` and the type of the event before, as ``from_type``."""
     timed = events.where(present("event_ts")).select(*SESSION_KEYS, *_ORDER, *extra)
-    steps = fold_copies(slice_large_groups(timed, SESSION_KEYS, along="event_ts"))
+    steps = slice_and_fold(timed, SESSION_KEYS, along="event_ts")
     return scan_groups(steps, SESSION_KEYS, _ORDER, from_type=previous("event_type"))
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import (
     is_type,
     is_typed_search,
-    line_value,
     present,
+    revenue,
     search_term,
     sum_or_zero,
 )
-from shoptrail.operators.temporal import asof_join, is_followed_within
+from shoptrail.operators.temporal import is_followed_within, nearest_mark
 from shoptrail.schema import PAGE_VIEW, PURCHASE, SESSION_KEYS
 from shoptrail.sources.tables import read_events
 
@@ -21,23 +21,23 @@ FOLLOW_HORIZON = timedelta(minutes=5)
 CREDIT_HORIZON = timedelta(hours=24)
 
 
-def _searches(events: DataFrame) -> DataFrame:
-    searches = events.where(is_typed_search())
-    return searches.select(*SESSION_KEYS, "event_ts", search_term().alias("term"))
-
-
 def search_performance(events: DataFrame, horizon: timedelta = FOLLOW_HORIZON) -> DataFrame:
     """Per term, its searches and users, and how often a view in the same session soon followed."""
     views = events.where(is_type(PAGE_VIEW) & present("event_ts"))
-    searches = is_followed_within(
-        _searches(events), views, SESSION_KEYS, horizon, same_instant=False, name="followed"
+    searches = (
+        events.where(is_typed_search())
+        .groupBy(*SESSION_KEYS, "event_ts", search_term().alias("term"))
+        .agg(F.count("*").alias("copies"))
+    )
+    checked = is_followed_within(
+        searches, views, SESSION_KEYS, horizon, same_instant=False, name="followed"
     )
     return (
-        searches.groupBy("term")
+        checked.groupBy("term")
         .agg(
-            F.count("*").alias("searches"),
+            F.sum("copies").alias("searches"),
             F.count_distinct("user_id").alias("users"),
-            F.count_if("followed").alias("followed_searches"),
+            sum_or_zero(F.when(F.col("followed"), F.col("copies"))).alias("followed_searches"),
         )
         .withColumn("follow_rate", F.col("followed_searches") / F.col("searches"))
     )
@@ -48,13 +48,15 @@ def search_revenue_attribution(events: DataFrame, horizon: timedelta = CREDIT_HO
 
     Every purchase counts once; those without such a search go to the null term.
     """
-    purchases = events.where(is_type(PURCHASE)).select(
-        "user_id", "event_ts", line_value().alias("value")
+    is_timed, is_purchase = present("event_ts"), is_type(PURCHASE)
+    timeline = events.where(is_purchase | (is_typed_search() & is_timed)).select(
+        "user_id",
+        "event_ts",
+        revenue().alias("value"),
+        F.when(~is_purchase, search_term()).alias("term"),
     )
-    is_timed = present("event_ts")
-    searches = _searches(events).where(is_timed)
-    credited = asof_join(purchases.where(is_timed), searches, ["user_id"], "term", tolerance=horizon)
-    untimed = purchases.where(~is_timed).withColumn("copies", F.lit(1))
+    credited = nearest_mark(timeline.where(is_timed), ["user_id"], "term", horizon)
+    untimed = timeline.where(~is_timed).withColumn("copies", F.lit(1))
     return (
         credited.unionByName(untimed, allowMissingColumns=True)
         .groupBy("term")

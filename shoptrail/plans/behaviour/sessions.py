@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import time_cell
 from shoptrail.functions.events import is_type, present, revenue, sum_or_zero, type_counts
 from shoptrail.operators.scans import running_total, scan_groups
-from shoptrail.operators.slicing import fold_copies, slice_large_groups
+from shoptrail.operators.slicing import slice_and_fold
 from shoptrail.operators.temporal import span_number
 from shoptrail.schema import PURCHASE, SESSION_KEYS
 from shoptrail.sources.scratch import materialize
@@ -80,7 +80,7 @@ def burst_users(
         .select("user_id", time, F.explode(F.lit([1, -1])).alias("change"))
         .withColumn("event_ts", F.when(change > 0, time).otherwise(time + span))
     )
-    steps = fold_copies(slice_large_groups(changes, ["user_id"], along="event_ts"))
+    steps = slice_and_fold(changes, ["user_id"], along="event_ts")
     levels = scan_groups(
         steps, ["user_id"], ["event_ts", "change"], burst=running_total(change * F.col("copies"))
     )

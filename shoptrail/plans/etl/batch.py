@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 from shoptrail.plans.etl.cleaning import to_silver
 from shoptrail.schema import RAW_SCHEMA, describe
 from shoptrail.session import configure
-from shoptrail.sources.bronze import land_lines, read_lines
-from shoptrail.sources.catalog import Namespace, register_analytics_table, register_staging_table
+from shoptrail.sources.bronze import land_lines, read_lines, spread_for_parsing
+from shoptrail.sources.catalog import Namespace, register_tables
+from shoptrail.sources.changes import StagedChange
 from shoptrail.sources.json_lines import BLANK, KEPT, MALFORMED, judge_lines
 from shoptrail.sources.scratch import scratch_folder
-from shoptrail.sources.silver import write_silver
+from shoptrail.sources.silver import PARTITION_DEPTH, stage_silver
 from shoptrail.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
+_PREVIEW_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
@@ -37,16 +39,20 @@ class LoadCounts:
         )
 
 
-def clean_lines(lines: DataFrame, counts: Observation) -> DataFrame:
-    """Landed lines as Silver rows. The action that consumes them also fills in ``counts``."""
+def stage_lines(lines: DataFrame, change: StagedChange) -> LoadCounts:
+    """Clean a scan of landed lines into the files of ``change``, counting them on the way."""
     verdict = F.col("verdict")
-    judged = judge_lines(lines).observe(
-        counts,
+    counts = [
         F.count_if(verdict != BLANK).alias("records_read"),
         F.count_if(verdict == MALFORMED).alias("malformed"),
         F.count_if(verdict == KEPT).alias("rows_written"),
-    )
-    return to_silver(judged.select("record.*"))
+    ]
+    judged, observed = judge_lines(spread_for_parsing(lines)), Observation()
+    stage_silver(to_silver(judged.observe(observed, *counts).select("record.*")), change)
+    if change.folder.names():
+        return LoadCounts(**observed.get)
+    # When no row is left to write, Spark discards the plan together with what it observed.
+    return LoadCounts(*judged.select(*counts).first())
 
 
 def load_all_files(
@@ -57,16 +63,17 @@ def load_all_files(
     The hours that the input has rows for are replaced, so a rerun duplicates nothing. The
     counts, both schemas and a few cleaned rows go to the log.
     """
-    observed = Observation()
-    write_silver(clean_lines(read_lines(configure(spark), input_path), observed), output_path)
-    counts = LoadCounts(**observed.get)
-    register_staging_table(spark, namespace, input_path)
-    cleaned = spark.table(register_analytics_table(spark, namespace, output_path))
+    change = StagedChange.begin(configure(spark), output_path, "full-load")
+    counts = stage_lines(read_lines(spark, input_path), change)
+    change.replace(change.folder.names(PARTITION_DEPTH))
+    _, analytics_table = register_tables(spark, namespace, input_path, output_path)
+    cleaned = spark.table(analytics_table)
 
     log.info("loaded %s into %s: %s", input_path, output_path, counts)
     log.info("raw schema: %s", ", ".join(describe(RAW_SCHEMA)))
     log.info("cleaned schema: %s", ", ".join(describe(cleaned.schema)))
-    for (row,) in cleaned.select(F.to_json(F.struct("*"))).take(PREVIEW_ROWS):
+    in_full = F.to_json(F.struct("*"), _PREVIEW_FORMAT)
+    for (row,) in cleaned.select(in_full).take(PREVIEW_ROWS):
         log.info("cleaned row: %s", row)
     return counts
 

@@ -1,18 +1,2 @@
 -- The rows of the relation "records" as Silver rows, each with its landed_at.
-SELECT event_ts, CAST(event_ts AS DATE) AS event_date, user_id, session_id, event_type,
-    product_id, quantity, price, category, search_query,
-    CASE WHEN event_type = 'purchase' THEN price * quantity END AS revenue,
-    {{event_hour_keys}},
-    landed_at
-FROM (
-    SELECT * REPLACE (
-            lower(trim(event_type, ' ')) AS event_type,
-            trim(category, ' ') AS category,
-            CASE WHEN quantity >= 0 THEN quantity END AS quantity,
-            CASE WHEN price >= 0 THEN price END AS price
-        ),
-        {{parsed_time}} AS event_ts
-    FROM (SELECT * REPLACE ({{parsed_measures}}) FROM records)
-    WHERE "timestamp" IS NOT NULL AND user_id IS NOT NULL
-        AND session_id IS NOT NULL AND event_type IS NOT NULL
-)
+SELECT {{silver_columns}}, landed_at FROM ({{cleaned_values}})

@@ -2,32 +2,36 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import asdict
 from datetime import datetime
-from functools import partial
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import instant
-from shoptrail.functions.events import is_type
-from shoptrail.plans.etl.batch import LoadCounts, clean_lines
+from shoptrail.functions.events import is_type, landing_day
+from shoptrail.plans.etl.batch import LoadCounts, stage_lines
 from shoptrail.schema import HOUR_KEYS, PURCHASE
 from shoptrail.session import configure
-from shoptrail.sources.bronze import land_lines, stream_lines
-from shoptrail.sources.catalog import Namespace, register_analytics_table, register_staging_table
+from shoptrail.sources.bronze import MAX_FILES_PER_BATCH, land_lines, stream_lines
+from shoptrail.sources.catalog import Namespace, register_tables
+from shoptrail.sources.changes import StagedChange
+from shoptrail.sources.folders import Folder
 from shoptrail.sources.scratch import scratch_folder
-from shoptrail.sources.silver import StagedChange
 from shoptrail.sources.stored import distinct_days
 from shoptrail.sources.tables import read_table
-from shoptrail.streaming.runner import current_query_id, start_batches
+from shoptrail.streaming.runner import start_batches
 
 log = logging.getLogger(__name__)
 
-# A gzip file is one task, so a batch needs many files to occupy a cluster.
-MAX_FILES_PER_BATCH = 10_000
 DRILL_SPLIT = datetime(2025, 12, 31)
 _DRILL_STOP = "stopped on purpose by the recovery drill"
+_HISTORY_SCHEMA = "batch bigint, records_read bigint, malformed bigint, rows_written bigint"
+
+
+def _history_folder(spark: SparkSession, progress_path: str) -> Folder:
+    return Folder(spark, progress_path) / "history"
 
 
 def load_new_files(
@@ -37,50 +41,95 @@ def load_new_files(
     namespace: Namespace | str,
     progress_path: str,
     *,
+    every: str | None = None,
     max_files_per_batch: int = MAX_FILES_PER_BATCH,
     after_batch: Callable[[int], None] | None = None,
 ) -> LoadCounts:
-    """Append the files not yet recorded in ``progress_path`` to the Silver table, then stop.
+    """Append the files not yet recorded in ``progress_path`` to the Silver table.
 
-    A batch is staged in full and then moved into the table, and only then is the progress
-    recorded. A retry after a stop at any point finds the staged batch and moves what is left of
-    it, so no row is lost or doubled. Late events join the partition of their event hour.
-    ``after_batch`` is called with the batch number once its rows are in the table and before
-    the progress is recorded, for example to notify consumers at least once.
+    The load stops when it has caught up, unless ``every`` gives an interval like "5 minutes".
+    Late events join the partition of their event hour.
+
+    A batch is staged in full, noted in the history and moved into the table, and only then is
+    the progress recorded. A retry that finds the note moves what is left of the staged files
+    instead of reading the input again, so no row is lost or doubled wherever a run stops.
+    ``after_batch`` is called with the batch number once its rows can be queried and before the
+    progress is recorded, for example to notify consumers at least once.
     """
+    history = _history_folder(configure(spark), progress_path)
     loaded: list[LoadCounts] = []
 
     def load_batch(lines: DataFrame, batch: int) -> None:
-        change = StagedChange(spark, output_path, f"load-{current_query_id(spark)}-{batch}")
-        if not change.is_written():
-            observed = Observation()
-            change.write(clean_lines(lines, observed))
-            loaded.append(LoadCounts(**observed.get))
-        change.add_to_table()
+        change = StagedChange.begin(spark, output_path, f"load-{batch}")
+        note = history / f"{batch}.json"
+        if note.exists():
+            change = StagedChange(spark, output_path, note.read_note()["change"])
+        else:
+            loaded.append(stage_lines(lines, change))
+            note.write_note({"batch": batch, "change": change.name, **asdict(loaded[-1])})
+        change.add()
+        register_tables(spark, namespace, input_path, output_path)
         if after_batch:
             after_batch(batch)
 
-    register_staging_table(configure(spark), namespace, input_path)
+    history.create()
+    if not spark.catalog.tableExists(Namespace.of(namespace).analytics_table):
+        register_tables(spark, namespace, input_path, output_path)
     new_lines = stream_lines(spark, input_path, max_files_per_batch)
-    start_batches(new_lines, progress_path, load_batch).awaitTermination()
-    register_analytics_table(spark, namespace, output_path)
+    start_batches(new_lines, f"{progress_path}/files", load_batch, every=every).awaitTermination()
     counts = sum(loaded, LoadCounts())
     log.info("added new files of %s to %s: %s", input_path, output_path, counts)
     return counts
 
 
+def load_history(spark: SparkSession, progress_path: str) -> DataFrame:
+    """The record counts of every batch loaded so far, for comparing runs with each other."""
+    batches = spark.read.schema(_HISTORY_SCHEMA).json(_history_folder(spark, progress_path).path)
+    incomplete = F.col("records_read") - F.col("malformed") - F.col("rows_written")
+    return batches.withColumn("incomplete", incomplete)
+
+
+class _Rehearsal:
+    """The scheduled load in scratch folders of its own, fed with the lines of a data folder."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.lines = read_table(spark, data_dir, "bronze_lines")
+        home = scratch_folder(spark)
+        self._spark = spark
+        self._namespace = Namespace.temporary(home)
+        self._bronze = f"{home}/bronze"
+        self._silver = f"{home}/silver"
+        self._progress = f"{home}/progress"
+
+    def land(self, lines: DataFrame) -> None:
+        land_lines(lines, self._bronze)
+
+    def load(self, after_batch: Callable[[int], None] | None = None) -> None:
+        places = (self._bronze, self._silver, self._namespace, self._progress)
+        load_new_files(self._spark, *places, after_batch=after_batch)
+
+    def load_day_by_day(self) -> "_Rehearsal":
+        for day in sorted(distinct_days(self.lines, landing_day())):
+            self.land(self.lines.where(landing_day() == day))
+            self.load()
+        self.load()
+        return self
+
+    def table(self) -> DataFrame:
+        return self._spark.table(self._namespace.analytics_table)
+
+    def history(self) -> DataFrame:
+        return load_history(self._spark, self._progress)
+
+
 def run_silver_incremental_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the lines day by day, load after each day and once more, and return the table."""
-    lines = read_table(spark, data_dir, "bronze_lines")
-    home = scratch_folder(spark)
-    bronze, namespace = f"{home}/bronze", Namespace.temporary(home)
-    load = partial(load_new_files, spark, bronze, f"{home}/silver", namespace, f"{home}/progress")
-    landing_day = F.col("landed_at").cast("date")
-    for day in sorted(distinct_days(lines, landing_day)):
-        land_lines(lines.where(landing_day == day), bronze)
-        load()
-    load()
-    return spark.table(namespace.analytics_table)
+    return _Rehearsal(spark, data_dir).load_day_by_day().table()
+
+
+def run_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land and load the lines day by day, and return the counts that the loads recorded."""
+    return _Rehearsal(spark, data_dir).load_day_by_day().history()
 
 
 def _stop_before_progress(batch: int) -> None:
@@ -95,24 +144,21 @@ def run_silver_restart_recovery(
     The lines landed before ``split`` are loaded normally. The load of the others is stopped
     between its write and its progress record, and is then retried.
     """
-    lines = read_table(spark, data_dir, "bronze_lines")
-    home = scratch_folder(spark)
-    bronze, namespace = f"{home}/bronze", Namespace.temporary(home)
-    load = partial(load_new_files, spark, bronze, f"{home}/silver", namespace, f"{home}/progress")
+    drill = _Rehearsal(spark, data_dir)
     is_early = F.col("landed_at") < instant(split)
 
-    land_lines(lines.where(is_early), bronze)
-    load()
-    land_lines(lines.where(~is_early), bronze)
+    drill.land(drill.lines.where(is_early))
+    drill.load()
+    drill.land(drill.lines.where(~is_early))
     try:
-        load(after_batch=_stop_before_progress)
+        drill.load(after_batch=_stop_before_progress)
     except StreamingQueryException as failure:
         if _DRILL_STOP not in str(failure):
             raise
-    load()
+    drill.load()
 
     return (
-        spark.table(namespace.analytics_table)
+        drill.table()
         .groupBy(*HOUR_KEYS)
         .agg(
             F.count("*").alias("row_count"),

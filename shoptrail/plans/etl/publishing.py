@@ -10,6 +10,7 @@ from shoptrail.plans.etl.batch import LoadCounts, load_all_files
 from shoptrail.plans.reports.gold import GOLD_REPORTS
 from shoptrail.sources.bronze import land_lines
 from shoptrail.sources.catalog import Namespace
+from shoptrail.sources.changes import StagedChange
 from shoptrail.sources.scratch import scratch_folder
 from shoptrail.sources.tables import read_table
 
@@ -24,9 +25,11 @@ CONTROL_COLUMNS = {
 
 
 def publish_reports(events: DataFrame, result_path: str) -> None:
-    """Write each Gold report to its own folder, in place of its previous edition."""
+    """Write each Gold report to its own folder. The old edition stays until all five are ready."""
+    edition = StagedChange.begin(events.sparkSession, result_path, "edition")
     for name, report in GOLD_REPORTS.items():
-        report(events).write.mode("overwrite").parquet(f"{result_path}/{name}")
+        report(events).write.parquet((edition.folder / name).path)
+    edition.replace(GOLD_REPORTS)
 
 
 def load_and_publish(

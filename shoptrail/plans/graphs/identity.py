@@ -6,36 +6,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.components import connected_components
+from shoptrail.operators.joins import lookup_join
 from shoptrail.schema import PLACEHOLDER_USERS, SESSION_KEYS
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import read_events
 
 
-def identity_groups(events: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_USERS) -> DataFrame:
+def identity_groups(
+    events: DataFrame, placeholders: Sequence[str] = PLACEHOLDER_USERS
+) -> DataFrame:
     """Give each user id the group that it is linked to by any chain of shared session ids.
 
     A group is named after its smallest id. Placeholder ids and the empty session id link nobody.
     """
-    members = (
-        events.where((F.col("session_id") != "") & ~F.col("user_id").isin(*placeholders))
-        .select(*SESSION_KEYS)
-        .distinct()
-    )
+    sessions = materialize(events.select(*SESSION_KEYS).distinct())
+    members = sessions.where((F.col("session_id") != "") & ~F.col("user_id").isin(*placeholders))
     # Linking a session's users to just one of them connects them as well as all pairs would.
     anchors = (
         members.groupBy("session_id")
         .agg(F.min("user_id").alias("anchor"), F.count("*").alias("users"))
         .where(F.col("users") > 1)
     )
-    links = members.join(anchors, "session_id").select("user_id", "anchor").toDF("a", "b")
-    linked = materialize(connected_components(links).withColumnRenamed("node", "user_id"))
+    links = lookup_join(members, anchors, ["session_id"]).select("user_id", "anchor")
+    linked = materialize(connected_components(links.toDF("a", "b")).toDF("user_id", "component"))
     groups = linked.groupBy("component").agg(
         F.min("user_id").alias("group_id"), F.count("*").alias("group_size")
     )
     return (
-        events.select("user_id")
+        sessions.select("user_id")
         .distinct()
-        .join(linked.join(groups, "component"), "user_id", "left")
+        .join(lookup_join(linked, groups, ["component"]), "user_id", "left")
         .select(
             "user_id",
             F.coalesce("group_id", "user_id").alias("group_id"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.events import is_type, present, sum_or_zero
 from shoptrail.operators.propagation import propagate
 from shoptrail.operators.scans import following, scan_groups
-from shoptrail.operators.slicing import fold_copies, slice_large_groups
+from shoptrail.operators.slicing import slice_and_fold
 from shoptrail.schema import PAGE_VIEW, PURCHASE, SESSION_KEYS
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import read_events
@@ -28,7 +28,7 @@ def page_moves(events: DataFrame) -> DataFrame:
     """
     order = ["event_ts", "product_id"]
     views = events.where(is_type(PAGE_VIEW) & present(*order)).select(*SESSION_KEYS, *order)
-    steps = fold_copies(slice_large_groups(views, SESSION_KEYS, along="event_ts"))
+    steps = slice_and_fold(views, SESSION_KEYS, along="event_ts")
     return (
         scan_groups(steps, SESSION_KEYS, order, next_product=following("product_id"))
         .groupBy(
@@ -106,7 +106,7 @@ def _view_outcomes(events: DataFrame) -> DataFrame:
         .withColumn("is_purchase", is_type(PURCHASE))
         .select(*SESSION_KEYS, *order)
     )
-    steps = fold_copies(slice_large_groups(steps, SESSION_KEYS, along="event_ts"))
+    steps = slice_and_fold(steps, SESSION_KEYS, along="event_ts")
     scanned = scan_groups(steps, SESSION_KEYS, order, after=following(F.struct(*order[1:])))
     sold = F.coalesce("after.is_purchase", F.lit(False))
     target = F.when(~sold, F.col("after.product_id"))

@@ -1,6 +1,5 @@
 """Backfill: one event day of the Silver table, rebuilt from the raw records."""
 
-import uuid
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +9,14 @@ from shoptrail.functions.clock import instant
 from shoptrail.plans.etl.cleaning import to_silver
 from shoptrail.schema import HOUR_KEYS
 from shoptrail.session import configure
+from shoptrail.sources.changes import StagedChange
 from shoptrail.sources.scratch import materialize, scratch_folder
 from shoptrail.sources.silver import (
-    StagedChange,
     append_silver,
     day_folder,
     partition_folder,
     read_silver,
+    stage_silver,
 )
 from shoptrail.sources.tables import read_raw_records
 
@@ -29,11 +29,9 @@ def backfill_day(records: DataFrame, path: str, day: date) -> None:
 
     No other file is touched, and the old version of the day is kept under ``_replaced``.
     """
-    spark = configure(records.sparkSession)
-    StagedChange.finish_interrupted(spark, path)
-    change = StagedChange(spark, path, f"backfill-{day}-{uuid.uuid4().hex}")
-    change.write(to_silver(records).where(F.col("event_date") == day))
-    change.replace_in_table([day_folder(day)])
+    change = StagedChange.begin(configure(records.sparkSession), path, f"backfill-{day}")
+    stage_silver(to_silver(records).where(F.col("event_date") == day), change)
+    change.replace([day_folder(day)])
 
 
 def run_silver_day_backfill(

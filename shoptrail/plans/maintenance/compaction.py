@@ -2,7 +2,6 @@
 
 import logging
 import math
-import uuid
 from collections.abc import Mapping
 from datetime import timedelta
 from itertools import accumulate
@@ -15,14 +14,15 @@ from shoptrail.functions.clock import time_cell
 from shoptrail.plans.etl.cleaning import to_silver
 from shoptrail.schema import HOUR_KEYS, SILVER_SCHEMA
 from shoptrail.session import configure
+from shoptrail.sources.changes import StagedChange
 from shoptrail.sources.scratch import materialize, scratch_folder
 from shoptrail.sources.silver import (
     FILE_DEPTH,
     PARTITION_DEPTH,
-    StagedChange,
     partition_folder,
     read_silver,
     read_silver_folders,
+    stage_silver,
 )
 from shoptrail.sources.tables import read_raw_records
 
@@ -76,7 +76,7 @@ def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTE
     files are kept under ``_replaced``, and a run first completes a swap that an earlier run left
     half done, so a stop at any point loses nothing.
     """
-    StagedChange.finish_interrupted(configure(spark), path)
+    change = StagedChange.begin(configure(spark), path, "compaction")
     files_wanted = {
         partition: wanted
         for partition, files, size in file_inventory(spark, path).collect()
@@ -85,12 +85,11 @@ def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTE
     if not files_wanted:
         return []
     fragmented = read_silver_folders(spark, path, files_wanted)
-    change = StagedChange(spark, path, f"compaction-{uuid.uuid4().hex}")
     grouped = fragmented.withColumns({"group": partition_folder(), "run": _run_of_rows()})
-    change.write(_deal_out(grouped, files_wanted), rebalance=False)
-    if _row_counts(change.read()) != _row_counts(fragmented):
+    stage_silver(_deal_out(grouped, files_wanted), change, rebalance=False)
+    if _row_counts(read_silver(spark, change.folder.path)) != _row_counts(fragmented):
         raise CompactionError(f"row counts differ after rewriting {path}; the table is unchanged")
-    change.replace_in_table(files_wanted)
+    change.replace(files_wanted)
     log.info("compacted %d partitions of %s", len(files_wanted), path)
     return sorted(files_wanted)
 

@@ -8,13 +8,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.events import event_day, is_type, present, revenue, sum_or_zero
-from shoptrail.operators.sets import unseen
+from shoptrail.functions.events import (
+    event_day,
+    is_type,
+    landing_day,
+    present,
+    revenue,
+    sum_or_zero,
+)
+from shoptrail.operators.joins import unseen
 from shoptrail.plans.etl.cleaning import to_silver
 from shoptrail.plans.reports.gold import revenue_by_hour
 from shoptrail.schema import HOUR_KEYS, PAGE_VIEW, PURCHASE, SESSION_KEYS
 from shoptrail.sources.scratch import scratch_folder
-from shoptrail.sources.stored import BATCH, AppendTable, KeyedTable, distinct_days
+from shoptrail.sources.stored import BATCH, AppendTable, KeyedTable, SnapshotTable, distinct_days
 from shoptrail.sources.tables import read_events, read_raw_records
 
 HOURLY_REVENUE_SCHEMA = (
@@ -27,14 +34,15 @@ class HourlyRevenueTable:
     """Revenue per event hour. A late purchase corrects the past hour that it belongs to."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, f"{HOURLY_REVENUE_SCHEMA}, last_batch date", HOUR_KEYS)
+        schema = f"{HOURLY_REVENUE_SCHEMA}, last_batch date"
+        self._table = SnapshotTable(spark, path, schema, HOUR_KEYS)
 
-    def merge(self, events: DataFrame, landing_day: date | None = None) -> None:
+    def merge(self, events: DataFrame, landed_on: date | None = None) -> None:
         """Add the events that landed on a day, or without a day those that start the table."""
         sums = ("total_revenue", "units_sold", "purchase_events")
         self._table.accumulate(
-            landing_day.toordinal() if landing_day else 0,
-            revenue_by_hour(events).withColumn("last_batch", F.lit(landing_day).cast("date")),
+            landed_on.toordinal() if landed_on else 0,
+            revenue_by_hour(events).withColumn("last_batch", F.lit(landed_on).cast("date")),
             [*[F.sum(name).alias(name) for name in sums], F.max("last_batch").alias("last_batch")],
         )
 
@@ -54,7 +62,7 @@ class DailyActivityTable:
         self._ids = AppendTable(
             spark, f"{path}/ids", "event_day date, kind string, id string", day="event_day"
         )
-        self._report = KeyedTable(
+        self._report = SnapshotTable(
             spark,
             f"{path}/report",
             "event_day date, unique_users bigint, unique_sessions bigint, total_events bigint, "
@@ -71,9 +79,9 @@ class DailyActivityTable:
         self._ids.append(batch, unseen(ids, self._ids.read(days)))
 
         new_ids = self._ids.read_with_batch(days).where(F.col(BATCH) == batch)
-        kinds = {"unique_users": "user_id", "unique_sessions": "session_id", "total_events": "event"}
+        kinds = {"unique_users": "user_id", "unique_sessions": "session_id", "total_events": "row"}
         increments = (
-            events.select(event_day(), F.lit("event").alias("kind"))
+            events.select(event_day(), F.lit("row").alias("kind"))
             .unionByName(new_ids.select("event_day", "kind"))
             .groupBy("event_day")
             .agg(*[F.count_if(F.col("kind") == kind).alias(name) for name, kind in kinds.items()])
@@ -123,7 +131,7 @@ class UserProfileTable:
 
     def read(self) -> DataFrame:
         """The profiles, each with what the latest batch did to it as ``change_kind``."""
-        latest = max(self._table.batches(), default=0)
+        latest = self._table.last_batch()
         change_kind = (
             F.when(F.col("first_batch") == latest, "inserted")
             .when(F.col("last_batch") == latest, "updated")
@@ -142,9 +150,8 @@ def run_gold_hourly_revenue_upsert(spark: SparkSession, data_dir: str) -> DataFr
     table = HourlyRevenueTable(spark, f"{scratch_folder(spark)}/hourly_revenue")
     table.merge(read_events(spark, data_dir))
     records = read_raw_records(spark, data_dir)
-    landing_day = F.col("landed_at").cast("date")
-    for day in sorted(distinct_days(records, landing_day)):
-        table.merge(to_silver(records.where(landing_day == day)), day)
+    for day in sorted(distinct_days(records, landing_day())):
+        table.merge(to_silver(records.where(landing_day() == day)), day)
     return table.read()
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import event_day
-from shoptrail.operators.sets import unseen
+from shoptrail.operators.joins import unseen
 from shoptrail.plans.etl.cleaning import derive_columns, to_silver
 from shoptrail.schema import EVENT_SCHEMA
+from shoptrail.sources.changes import StagedChange
 from shoptrail.sources.scratch import materialize, scratch_folder
-from shoptrail.sources.silver import append_silver, read_silver, read_silver_days
+from shoptrail.sources.silver import append_silver, read_silver, read_silver_days, stage_silver
 from shoptrail.sources.stored import distinct_days
 from shoptrail.sources.tables import read_events, read_raw_records
 
@@ -21,9 +22,12 @@ def merge_unseen_events(offered: DataFrame, path: str) -> DataFrame:
     Events have no id, so they are compared by all their values. Only the days that the offer
     touches are read. A repeated or retried merge inserts only what is still missing.
     """
-    stored = read_silver_days(offered.sparkSession, path, distinct_days(offered, event_day()))
+    spark = offered.sparkSession
+    change = StagedChange.begin(spark, path, "merge")
+    stored = read_silver_days(spark, path, distinct_days(offered, event_day()))
     inserted = materialize(unseen(offered.select(*EVENT_SCHEMA.names), stored))
-    append_silver(derive_columns(inserted), path)
+    stage_silver(derive_columns(inserted), change)
+    change.add()
     return inserted
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import instant, seconds_between
 from shoptrail.functions.events import TYPE_COUNT_NAMES, is_type, present
+from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.learning import fit_probability
 from shoptrail.plans.models import CUT_OFF
 from shoptrail.schema import PLACEHOLDER_USERS, PURCHASE, SESSION_KEYS
@@ -23,7 +24,7 @@ def _openings(events: DataFrame, cut_off: datetime, opening: timedelta) -> DataF
     starts = timed.groupBy(*SESSION_KEYS).agg(F.min(time).alias("started_at"))
     is_past, in_opening = start < instant(cut_off), time <= start + opening
     return (
-        timed.join(starts, list(SESSION_KEYS))
+        lookup_join(timed, starts, SESSION_KEYS)
         .where(~is_past | (time < instant(cut_off)))
         .groupBy(*SESSION_KEYS, is_past.alias("is_past"))
         .agg(
@@ -44,7 +45,7 @@ def _with_track_record(sessions: DataFrame) -> DataFrame:
     record = sessions.groupBy("user_id").agg(
         *[F.count_if(outcome).alias(name) for name, outcome in outcomes.items()]
     )
-    return sessions.join(record, "user_id").withColumns(
+    return lookup_join(sessions, record, ["user_id"]).withColumns(
         {name: F.col(name) - outcome.cast("int") for name, outcome in outcomes.items()}
     )
 
@@ -67,7 +68,8 @@ def purchase_propensity(
         "is_anonymous": F.col("user_id").isin(*PLACEHOLDER_USERS).cast("int"),
     }
     score = fit_probability(sessions.where("is_past"), features, "purchased")
-    return sessions.where(~F.col("is_past")).select(*SESSION_KEYS, "purchased", score.alias("score"))
+    recent = sessions.where(~F.col("is_past"))
+    return recent.select(*SESSION_KEYS, "purchased", score.alias("score"))
 
 
 def run_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:

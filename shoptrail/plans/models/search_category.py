@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import instant
 from shoptrail.functions.events import is_type, is_typed_search, present
-from shoptrail.operators.temporal import asof_join
+from shoptrail.operators.joins import lookup_join
+from shoptrail.operators.temporal import nearest_mark
 from shoptrail.plans.behaviour.search import FOLLOW_HORIZON
 from shoptrail.plans.models import CUT_OFF
 from shoptrail.schema import PAGE_VIEW, SESSION_KEYS
@@ -29,21 +30,17 @@ def _words() -> Column:
 
 def labelled_searches(events: DataFrame) -> DataFrame:
     """Distinct searches, each with the first categorised ``view`` that soon followed, if any."""
-    timed = events.where(present("event_ts"))
-    searches = timed.where(is_typed_search()).select(*SESSION_KEYS, "event_ts", "search_query")
-    views = timed.where(is_type(PAGE_VIEW) & present("category")).withColumn(
-        "view", F.struct("event_ts", "category")
+    is_view = is_type(PAGE_VIEW) & present("category")
+    timeline = events.where(present("event_ts") & (is_view | is_typed_search())).select(
+        *SESSION_KEYS,
+        "event_ts",
+        F.when(~is_view, F.col("search_query")).alias("search_query"),
+        F.when(is_view, F.struct("event_ts", "category")).alias("view"),
     )
-    joined = asof_join(
-        searches,
-        views,
-        SESSION_KEYS,
-        "view",
-        tolerance=FOLLOW_HORIZON,
-        forward=True,
-        same_instant=False,
+    labelled = nearest_mark(
+        timeline, SESSION_KEYS, "view", FOLLOW_HORIZON, forward=True, same_instant=False
     )
-    return joined.drop("copies").distinct()
+    return labelled.drop("copies").distinct()
 
 
 def predict_categories(examples: DataFrame, searches: DataFrame) -> DataFrame:
@@ -74,7 +71,7 @@ def predict_categories(examples: DataFrame, searches: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("cost", "category"))["category"].alias("best"))
     )
     predicted = F.coalesce("best", F.lit(most_common["category"] if most_common else None))
-    return searches.join(predictions, "search_query", "left").select(
+    return lookup_join(searches, predictions, ["search_query"], "left").select(
         *searches.columns, predicted.alias("predicted_category")
     )
 

@@ -12,12 +12,14 @@ from shoptrail.operators.scans import previous, scan_groups
 from shoptrail.operators.slicing import SLICE
 from shoptrail.plans.etl.cleaning import keep_complete, parse_event_time
 from shoptrail.schema import HOUR_KEYS
+from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import read_raw_records
 
 HOUR = timedelta(hours=1)
 LATE_AFTER = timedelta(hours=1)
 UPLOAD_INTERVAL = timedelta(minutes=5)
 LAG_PERCENTS = (50, 95, 99)
+# A week of five-minute slots.
 _SLOTS_PER_SLICE = 2016
 
 
@@ -62,7 +64,7 @@ def arrival_lag_profile(records: DataFrame, late_after: timedelta = LATE_AFTER)
 
 def landing_gaps(records: DataFrame, interval: timedelta = UPLOAD_INTERVAL) -> DataFrame:
     """Each run of upload slots in which nothing landed, and the rows of the slot after it."""
-    slots = (
+    slots = materialize(
         records.groupBy(time_cell("landed_at", interval).alias("slot"))
         .agg(F.count("*").alias("rows_after"))
         .withColumn(SLICE, F.floor(F.col("slot") / _SLOTS_PER_SLICE))

@@ -7,7 +7,7 @@ from shoptrail.operators.scans import running_total, scan_groups
 from shoptrail.operators.slicing import SLICE
 from shoptrail.sources.json_lines import BLANK, KEPT, judge_lines
 from shoptrail.sources.scratch import materialize
-from shoptrail.sources.tables import read_table
+from shoptrail.sources.tables import read_landed_lines, read_table
 
 LINES_PER_SLICE = 100_000
 _HEX_DIGITS_PER_WORD = 15
@@ -44,7 +44,7 @@ def file_count_reconciliation(receipts: DataFrame, lines: DataFrame) -> DataFram
 def _files_with_a_twin(lines: DataFrame) -> DataFrame:
     """Files that may equal another, because they hold the same lines in some order."""
     bag = F.struct(F.count("*"), F.sum(F.xxhash64("raw_line").cast("decimal(20)")))
-    files = lines.groupBy("file_id").agg(bag.alias("bag"))
+    files = materialize(lines.groupBy("file_id").agg(bag.alias("bag")))
     shared = files.groupBy("bag").count().where(F.col("count") > 1)
     return files.join(shared, "bag", "left_semi").select("file_id")
 
@@ -95,9 +95,8 @@ def repeated_files(lines: DataFrame) -> DataFrame:
 
 def run_file_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each upload arrived with as many records as its producer reported."""
-    return file_count_reconciliation(
-        read_table(spark, data_dir, "upload_receipts"), read_table(spark, data_dir, "bronze_lines")
-    )
+    receipts = read_table(spark, data_dir, "upload_receipts")
+    return file_count_reconciliation(receipts, read_landed_lines(spark, data_dir))
 
 
 def run_repeated_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,13 @@
-"""Audits of the landed lines: what the load makes of them, and how they drift from the schema."""
+"""The account of what the load makes of every landed line."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.events import landing_day
 from shoptrail.plans.etl.cleaning import clean_values
-from shoptrail.schema import RAW_FIELDS, REQUIRED_FIELDS
-from shoptrail.sources.folders import Folder
-from shoptrail.sources.json_lines import BLANK, KEPT, MALFORMED, is_blank, judge_lines, with_members
-from shoptrail.sources.scratch import scratch_folder
-from shoptrail.sources.tables import read_table
-
-QUARANTINE_SCHEMA = (
-    "file_id bigint, line_no bigint, landed_at timestamp_ntz, reason string, raw_line string"
-)
-
-
-def _landing_day() -> Column:
-    return F.col("landed_at").cast("date").alias("landing_day")
+from shoptrail.schema import REQUIRED_FIELDS
+from shoptrail.sources.json_lines import BLANK, KEPT, MALFORMED, judge_lines
+from shoptrail.sources.tables import read_landed_lines
 
 
 def ingest_audit(lines: DataFrame) -> DataFrame:
@@ -31,7 +22,7 @@ def ingest_audit(lines: DataFrame) -> DataFrame:
         return F.count_if(kept & record[raw].isNotNull() & F.col(cleaned).isNull())
 
     return (
-        clean_values(judge_lines(lines).select(_landing_day(), verdict, record, "record.*"))
+        clean_values(judge_lines(lines).select(landing_day(), verdict, record, "record.*"))
         .groupBy("landing_day")
         .agg(
             F.count("*").alias("total_lines"),
@@ -50,100 +41,6 @@ def ingest_audit(lines: DataFrame) -> DataFrame:
     )
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines that the load rejects, each with its origin and the ``reason``."""
-    return (
-        judge_lines(lines)
-        .where(~F.col("verdict").isin(BLANK, KEPT))
-        .select("file_id", "line_no", "landed_at", F.col("verdict").alias("reason"), "raw_line")
-    )
-
-
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The lines that ``quarantine`` has set aside."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).drop("landing_day")
-
-
-def quarantine(lines: DataFrame, path: str) -> None:
-    """Set the rejected lines aside for repair, by landing day. No line is stored twice."""
-    spark = lines.sparkSession
-    Folder(spark, path).create()
-    (
-        rejected_lines(lines)
-        .join(read_quarantine(spark, path), ["file_id", "line_no"], "left_anti")
-        .select("*", _landing_day())
-        .hint("rebalance", "landing_day")
-        .write.mode("append")
-        .partitionBy("landing_day")
-        .parquet(path)
-    )
-
-
-def schema_drift_report(lines: DataFrame) -> DataFrame:
-    """Every key and JSON type that occurs in the lines, how often, and since and until when."""
-    return (
-        with_members(lines)
-        .select("landed_at", F.inline("members"))
-        .groupBy("field", "json_type", F.col("field").isin(*RAW_FIELDS).alias("declared"))
-        .agg(
-            F.count("*").alias("records"),
-            F.min("landed_at").alias("first_landed_at"),
-            F.max("landed_at").alias("last_landed_at"),
-        )
-    )
-
-
-def _is_declared(member: Column) -> Column:
-    return member["field"].isin(*RAW_FIELDS)
-
-
-def _has_wrong_type(member: Column) -> Column:
-    field, json_type = member["field"], member["json_type"]
-    is_int32 = (json_type == "integer") & member["literal"].try_cast("int").isNotNull()
-    fits = (
-        F.when(json_type == "null", True)
-        .when(field == "quantity", is_int32)
-        .when(field == "price", json_type.isin("integer", "fraction"))
-        .otherwise(json_type == "string")
-    )
-    return ~fits & _is_declared(member)
-
-
-def schema_conformance(lines: DataFrame) -> DataFrame:
-    """Per file, the records that are malformed, have a value of a wrong type, or extra keys."""
-    faults = {
-        "malformed": F.col("members").isNull() & ~is_blank(),
-        "wrong_type": F.exists("members", _has_wrong_type),
-        "extra_keys": ~F.forall("members", _is_declared),
-    }
-    return (
-        with_members(lines)
-        .groupBy("file_id")
-        .agg(
-            F.count_if(~is_blank()).alias("records"),
-            *[F.count_if(fault).alias(name) for name, fault in faults.items()],
-        )
-        .withColumn("conforms", F.greatest(*faults) == 0)
-    )
-
-
 def run_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of the lines that landed on each day."""
-    return ingest_audit(read_table(spark, data_dir, "bronze_lines"))
-
-
-def run_bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the rejected lines to a quarantine folder and return what it holds."""
-    path = f"{scratch_folder(spark)}/quarantine"
-    quarantine(read_table(spark, data_dir, "bronze_lines"), path)
-    return read_quarantine(spark, path)
-
-
-def run_schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields and types that producers really send."""
-    return schema_drift_report(read_table(spark, data_dir, "bronze_lines"))
-
-
-def run_schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which files break the declared raw schema, and how."""
-    return schema_conformance(read_table(spark, data_dir, "bronze_lines"))
+    return ingest_audit(read_landed_lines(spark, data_dir))

@@ -1,11 +1,12 @@
 """Audits of field values, in the raw feed and in cleaned events."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import event_day, is_type, present, sum_or_zero
+from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import exact_quantiles
 from shoptrail.schema import (
     ADD_TO_CART,
@@ -61,7 +62,7 @@ def field_profile(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     )
 
 
-def _by_type(rule) -> Column:
+def _by_type(rule: Callable[[Sequence[str]], Column]) -> Column:
     """Whether the event has a known type and ``rule`` holds for the fields that the type needs."""
     broken = F.lit(False)
     for event_type, needed in NEEDED_FIELDS.items():
@@ -124,8 +125,7 @@ def price_outliers(events: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFra
     priced = events.where(present("product_id") & (price > 0))
     medians = exact_quantiles(priced, ["product_id"], "price", {"median_price": 50})
     return (
-        events.where(is_type(PURCHASE))
-        .join(medians, "product_id")
+        lookup_join(events.where(is_type(PURCHASE)), medians, ["product_id"])
         .where((price > factor * median) | (factor * price < median))
         .select("event_ts", *SESSION_KEYS, "product_id", "quantity", price, median)
     )

@@ -22,6 +22,8 @@ QUANTILE_ACCURACY = 2000
 # With this many counters, a count is off by less than 0.0004 of all searches.
 TRACKED_TERMS = 8000
 FREQUENT_SHARE = 0.0015
+# Every scan task makes a sketch of terms. This many tasks merge them before one merges the rest.
+_MERGING_TASKS = 256
 
 
 def _distinct_sketch(name: str) -> Column:
@@ -81,14 +83,16 @@ def approx_revenue_quantiles(events: DataFrame) -> DataFrame:
 
 def approx_frequent_searches(events: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
     """The terms estimated to make up ``share`` of all searches, in one pass and fixed memory."""
-    most_that_qualify = min(int(2 / share), TRACKED_TERMS)
-    leaders = F.call_function(
-        "approx_top_k", F.col("term"), F.lit(most_that_qualify), F.lit(TRACKED_TERMS)
-    )
+    most_that_qualify = F.lit(min(int(2 / share), TRACKED_TERMS))
+    sketch = F.call_function("approx_top_k_accumulate", search_term(), F.lit(TRACKED_TERMS))
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_TERMS))
+    leaders = F.call_function("approx_top_k_estimate", merged, most_that_qualify)
     return (
         events.where(is_typed_search())
-        .select(search_term().alias("term"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_searches"))
+        .withColumn("merger", F.spark_partition_id() % _MERGING_TASKS)
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("searches"))
+        .agg(leaders.alias("leaders"), F.sum("searches").alias("total_searches"))
         .select(F.inline("leaders").alias("term", "approx_searches"), "total_searches")
         .where(F.col("approx_searches") >= share * F.col("total_searches"))
     )

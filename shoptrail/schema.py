@@ -1,5 +1,7 @@
 """The declared shape of events at each layer. No reader infers a schema."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DateType,
@@ -35,7 +37,7 @@ SESSION_KEYS = ("user_id", "session_id")
 PLACEHOLDER_USERS = ("", "u_1000000")
 
 
-def text_fields(names: tuple[str, ...]) -> list[StructField]:
+def text_fields(names: Iterable[str]) -> list[StructField]:
     """One nullable string field per name."""
     return [StructField(name, StringType()) for name in names]
 

@@ -1,6 +1,6 @@
 """The Bronze layer: gzip JSON-Lines files in folders by the minute in which they landed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,8 @@ _LINE_OPTIONS = {"recursiveFileLookup": "true", **LINE_BREAK}
 
 # One task must read a whole gzip file, so files are kept to about the size of one upload.
 MAX_LINES_PER_FILE = 750_000
+# For the same reason, a batch of a stream needs many files to occupy a cluster.
+MAX_FILES_PER_BATCH = 10_000
 
 
 def land_lines(lines: DataFrame, path: str) -> None:
@@ -42,12 +44,50 @@ def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STAGING_SCHEMA).options(**JSON_OPTIONS).json(path)
 
 
+def spread_for_parsing(scan: DataFrame) -> DataFrame:
+    """Deal the lines of a scan out to all cores, if its few files would leave most of them idle.
+
+    Parsing a line costs far more than moving it. A large scan is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 0 < scan.rdd.getNumPartitions() < cores else scan
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file below ``path``, as ``raw_line``."""
     return spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).text(path)
 
 
-def stream_lines(spark: SparkSession, path: str, max_files_per_batch: int) -> DataFrame:
+def read_lines_with_origin(spark: SparkSession, path: str) -> DataFrame:
+    """The lines in the form that the audits take: each with its file, position and landing minute.
+
+    ``file_id`` is a hash of the file's path below ``path``. Lines are numbered, which sorts each
+    file, only if a query uses ``line_no``.
+    """
+    schema = StructType([*_LINE_SCHEMA, *text_fields(MINUTE_KEYS)])
+    name = F.substring_index("_metadata.file_path", "/", -len(MINUTE_KEYS) - 1)
+    minute = F.make_timestamp_ntz(*[F.col(key).cast("int") for key in MINUTE_KEYS], F.lit(0))
+    in_file = Window.partitionBy("file_id", "landed_at").orderBy("file_block_start", "read_order")
+    return (
+        spark.read.schema(schema)
+        .options(**LINE_BREAK)
+        .text(path)
+        .select(
+            F.xxhash64(name).alias("file_id"),
+            "_metadata.file_block_start",
+            F.monotonically_increasing_id().alias("read_order"),
+            minute.alias("landed_at"),
+            "raw_line",
+        )
+        .withColumn("line_no", F.row_number().over(in_file).cast("long"))
+        .select("file_id", "line_no", "landed_at", "raw_line")
+    )
+
+
+def stream_lines(
+    spark: SparkSession, path: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
     """The lines of ``read_lines`` as a stream that takes each file once."""
     reader = spark.readStream.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS)
-    return reader.option("maxFilesPerTrigger", max_files_per_batch).text(path)
+    # By default, Spark passes over a new file whose time stamp is a week behind the newest.
+    return reader.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d").text(path)

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -119,3 +119,13 @@ def register_analytics_table(spark: SparkSession, namespace: Namespace | str, pa
         file_format="parquet",
         options={"mergeSchema": "false"},
     )
+
+
+def register_tables(
+    spark: SparkSession, namespace: Namespace | str, bronze_path: str, silver_path: str
+) -> tuple[str, str]:
+    """Register the raw and the cleaned table, and return their names in that order."""
+    return (
+        register_staging_table(spark, namespace, bronze_path),
+        register_analytics_table(spark, namespace, silver_path),
+    )

@@ -1,6 +1,10 @@
 """Folder operations on whatever file system Spark reads from (HDFS, object store, local)."""
 
+import json
+import uuid
 from collections.abc import Iterable
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,7 +14,7 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Folder:
-    """A path on a Hadoop file system. The contents of files are left to the executors."""
+    """A path on a Hadoop file system. It can list, create and rename, but never delete."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -19,27 +23,26 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
-    def _hadoop(self, class_name: str):
-        return getattr(self.spark._jvm, f"org.apache.hadoop.{class_name}")
+    @cached_property
+    def _location(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    def _open(self):
-        location = self._hadoop("fs.Path")(self.path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+    @cached_property
+    def _system(self):
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
         """The absolute form of the path, with its scheme."""
-        system, location = self._open()
-        return system.makeQualified(location).toString()
+        return self._system.makeQualified(self._location).toString()
 
     def exists(self) -> bool:
         """Whether a file or folder is at the path."""
-        system, location = self._open()
-        return system.exists(location)
+        return self._system.exists(self._location)
 
     def names(self, depth: int = 1) -> list[str]:
         """Sorted relative paths ``depth`` levels down, except those that Spark treats as hidden."""
-        system, pattern = (self / "/".join(["[^_.]*"] * depth))._open()
-        paths = [status.getPath().toString() for status in system.globStatus(pattern)]
+        pattern = self / "/".join(["[^_.]*"] * depth)
+        paths = [found.getPath().toString() for found in self._system.globStatus(pattern._location)]
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def read_parquet(self, schema: StructType, partitions: Iterable[str]) -> DataFrame:
@@ -51,26 +54,40 @@ class Folder:
 
     def create(self) -> None:
         """Make the folder and its parents."""
-        system, location = self._open()
-        system.mkdirs(location)
-
-    def touch(self) -> None:
-        """Make an empty file at the path, as a marker."""
-        system, location = self._open()
-        system.createNewFile(location)
-
-    def move_to(self, target: "Folder") -> None:
-        """Rename to a path that must not exist yet."""
-        system, location = self._open()
-        destination = self._hadoop("fs.Path")(target.path)
-        system.mkdirs(destination.getParent())
-        if system.exists(destination) or not system.rename(location, destination):
+        self._system.mkdirs(self._location)
+
+    def write_note(self, content: Any) -> None:
+        """Make a small JSON file at the path, which must be free. It appears whole or not at all."""
+        draft = Folder(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
+        stream = self._system.create(draft._location, False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        draft.rename(self)
+
+    def read_note(self) -> Any:
+        """The content of a file made by ``write_note``."""
+        stream = self._system.open(self._location)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def rename(self, target: "Folder") -> None:
+        """Move to a path that must be free."""
+        self._system.mkdirs(target._location.getParent())
+        if target.exists() or not self._system.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
-    def create_until_exit(self) -> None:
-        """Make a folder that does not exist yet, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self.create()
-        system, location = self._open()
-        system.deleteOnExit(location)
+    def move_into(self, target: "Folder") -> None:
+        """Merge this tree into ``target`` with as few renames as possible.
+
+        After a stop, a second call moves what is left. A file that the target has already is
+        one that an object store had copied but not yet released, and stays behind.
+        """
+        if target.exists():
+            for name in self.names():
+                (self / name).move_into(target / name)
+        elif self.exists():
+            self.rename(target)

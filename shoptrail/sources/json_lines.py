@@ -1,5 +1,7 @@
 """Strict reading of JSON-Lines text, shared by the loads and their audits so that they agree."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
@@ -16,6 +18,13 @@ KEPT = "kept"
 _JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _STRING_MARK = "s"
 
+# The usual ways of writing a text value and a price, each with a stand-in of the same JSON type.
+# A match lies within one value, or else the line is malformed with the stand-in as well.
+_VALUE_STAND_INS = {
+    r'": ?"\w[^"\\\x00-\x1f]*+': '":"x',
+    r'"price": ?[1-9]\d*+\.\d++': '"price":1.0',
+}
+
 
 def is_blank() -> Column:
     """Whether ``raw_line`` is empty or only white space."""
@@ -46,6 +55,23 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("verdict", verdict.otherwise(KEPT))
 
 
+def parse_records(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The declared fields of each line that is a JSON object, and the columns named in ``keep``."""
+    return judge_lines(lines).where(F.col("record").isNotNull()).select("record.*", *keep)
+
+
+def line_outline() -> Column:
+    """``raw_line`` with its usual values replaced by stand-ins, as ``raw_line``.
+
+    Keys, JSON types and validity are those of the line. Most lines share their outline with
+    many others, so questions about structure need to parse only the distinct outlines.
+    """
+    outline = F.col("raw_line")
+    for pattern, stand_in in _VALUE_STAND_INS.items():
+        outline = F.regexp_replace(outline, pattern, stand_in)
+    return outline.alias("raw_line")
+
+
 def _json_type(marked_value: Column) -> Column:
     first = F.substring(marked_value, 1, 1)
     return (

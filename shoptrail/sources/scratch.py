@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,20 +12,44 @@ from shoptrail.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
-        return root
+        return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return tempfile.gettempdir()
 
 
+class _OwnFolder(Folder):
+    """A folder that this object makes under a new name, and that it may therefore remove."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{_shared_root(spark)}/shoptrail-{uuid.uuid4().hex}")
+        self.create()
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends, so that none pile up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new empty folder that lasts until the application ends, and return its path."""
-    folder = Folder(spark, _shared_root(spark)) / f"shoptrail-{uuid.uuid4().hex}"
-    folder.create_until_exit()
+    """Make an empty folder that lasts until the ``scratch_scope``, or else the application, ends."""
+    folder = _OwnFolder(spark)
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
     return folder.path
 
 

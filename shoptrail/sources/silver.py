@@ -1,40 +1,42 @@
 """The Silver layer: cleaned events as Parquet in folders by event hour.
 
-The layout is plain ``year=/month=/day=/hour=``, so any engine can read it. Jobs that change
-the table first write beside it, under ``_staged``, and then move finished files into place.
-One job writes to a table at a time.
+The layout is plain ``year=/month=/day=/hour=``, so any engine can read it. All writes go
+through a ``StagedChange``.
 """
 
 from collections.abc import Iterable
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import hour_keys, instant
 from shoptrail.schema import HOUR_KEYS, SILVER_SCHEMA, require_schema
+from shoptrail.sources.changes import StagedChange
 from shoptrail.sources.folders import NULL_PARTITION, Folder
 
 PARTITION_DEPTH = len(HOUR_KEYS)
 FILE_DEPTH = PARTITION_DEPTH + 1
 
 
-def _writer(events: DataFrame, rebalance: bool = True) -> DataFrameWriter:
+def stage_silver(events: DataFrame, change: StagedChange, rebalance: bool = True) -> None:
+    """Write the files of a change. Without ``rebalance``, the caller's partitioning decides them.
+
+    Each file is sorted by event type, so a report on one type skips the pages of the others.
+    """
     require_schema(events, SILVER_SCHEMA)
     if rebalance:
         # This gives a quiet hour one file and spreads a busy hour over many tasks.
         events = events.hint("rebalance", *HOUR_KEYS)
-    return events.write.partitionBy(*HOUR_KEYS)
-
-
-def write_silver(events: DataFrame, path: str) -> None:
-    """Replace the hours that ``events`` has rows for. All other hours stay as they are."""
-    _writer(events).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    in_order = events.sortWithinPartitions(*HOUR_KEYS, "event_type")
+    in_order.write.partitionBy(*HOUR_KEYS).parquet(change.folder.path)
 
 
 def append_silver(events: DataFrame, path: str) -> None:
     """Add ``events`` to their hours as new files."""
-    _writer(events).mode("append").parquet(path)
+    change = StagedChange.begin(events.sparkSession, path, "append")
+    stage_silver(events, change)
+    change.add()
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
@@ -49,8 +51,8 @@ def read_silver_folders(spark: SparkSession, path: str, folders: Iterable[str])
 
 def partition_folder() -> Column:
     """The folder of a row's partition within the table."""
-    levels = [F.concat(F.lit(f"{key}="), F.coalesce(key, F.lit(NULL_PARTITION))) for key in HOUR_KEYS]
-    return F.concat_ws("/", *levels)
+    values = {key: F.coalesce(key, F.lit(NULL_PARTITION)) for key in HOUR_KEYS}
+    return F.concat_ws("/", *[F.concat(F.lit(f"{key}="), value) for key, value in values.items()])
 
 
 def day_folder(day: date | None) -> str:
@@ -79,60 +81,3 @@ def read_time_range(spark: SparkSession, path: str, start: datetime, end: dateti
         F.concat(*HOUR_KEYS).between(first_hour, last_hour)
         & F.col("event_ts").between(instant(start), instant(last))
     )
-
-
-class StagedChange:
-    """Rows that are written in full, unseen by readers, before any of them enters the table.
-
-    Every step can be repeated after a stop: a file is either still staged or already in the
-    table, never both.
-    """
-
-    def __init__(self, spark: SparkSession, table_path: str, name: str):
-        self._spark = spark
-        self._table = Folder(spark, table_path)
-        self._staged = self._table / "_staged" / name
-        self._replaced = self._table / "_replaced" / name
-
-    @classmethod
-    def finish_interrupted(cls, spark: SparkSession, table_path: str) -> None:
-        """Complete any swap that stopped after the old folder left and before the new one came."""
-        for name in (Folder(spark, table_path) / "_replaced").names():
-            change = cls(spark, table_path, name)
-            if not (change._replaced / "_FINISHED").exists():
-                change._finish_swaps()
-
-    def is_written(self) -> bool:
-        """Whether ``write`` has completed, in this run or an earlier one."""
-        return (self._staged / "_WRITTEN").exists()
-
-    def write(self, events: DataFrame, rebalance: bool = True) -> None:
-        """Stage the rows. Without ``rebalance``, the caller's partitioning decides the files."""
-        _writer(events, rebalance).mode("overwrite").parquet(self._staged.path)
-        (self._staged / "_WRITTEN").touch()
-
-    def read(self) -> DataFrame:
-        """The rows that are still staged."""
-        partitions = self._staged.names(PARTITION_DEPTH)
-        return read_silver_folders(self._spark, self._staged.path, partitions)
-
-    def add_to_table(self) -> None:
-        """Move the staged files in beside those that the table has."""
-        for name in self._staged.names(FILE_DEPTH):
-            (self._staged / name).move_to(self._table / name)
-
-    def replace_in_table(self, folders: Iterable[str]) -> None:
-        """Swap each folder for its staged version. The old one is kept under ``_replaced``."""
-        for folder in folders:
-            if (self._table / folder).exists():
-                (self._table / folder).move_to(self._replaced / folder)
-            if (self._staged / folder).exists():
-                (self._staged / folder).move_to(self._table / folder)
-        (self._replaced / "_FINISHED").touch()
-
-    def _finish_swaps(self) -> None:
-        for name in self._staged.names(FILE_DEPTH):
-            partition = name.rpartition("/")[0]
-            if (self._replaced / partition).exists():
-                (self._staged / name).move_to(self._table / name)
-        (self._replaced / "_FINISHED").touch()

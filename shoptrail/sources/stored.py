@@ -13,15 +13,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from shoptrail.sources.changes import StagedChange
 from shoptrail.sources.folders import NULL_PARTITION, Folder
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import materialize, scratch_scope
 
 BATCH = "batch"
 _LIVE = "live"
-_FULL_SUFFIX = ".full"
 
 # After this many batches of changes, a keyed table that is not stored by day is written whole.
 MAX_CHANGE_BATCHES = 16
+# Markers are filed in folders of this many, so the newest is found without listing them all.
+_MARKERS_PER_FOLDER = 256
 
 Days = Iterable[date | None]
 
@@ -35,51 +37,77 @@ def distinct_days(rows: DataFrame, first: Column, last: Column | None = None) ->
 
 
 class _BatchTable:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, day: str | None):
-        self._spark = spark
+    """The folders and markers of a table, which is stored by the date column ``day`` if given."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, day: str | None = None):
         self._root = Folder(spark, path)
         self._markers = self._root / "_batches"
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = StructType.fromDDL(schema)
         self._day = day
 
-    def batches(self) -> list[int]:
-        """The numbers of the applied batches, in order."""
-        return sorted(int(name.removesuffix(_FULL_SUFFIX)) for name in self._markers.names())
+    def last_batch(self) -> int | None:
+        """The number of the newest applied batch, if there is one."""
+        for folder in sorted(self._markers.names(), key=int, reverse=True):
+            if names := (self._markers / folder).names():
+                return max(map(int, names))
+        return None
 
     def has_batch(self, batch: int) -> bool:
         """Whether the batch is applied. A batch that comes too late to be applied is an error."""
-        applied = self.batches()
-        if applied and batch < applied[-1] and batch not in applied:
-            raise ValueError(f"batch {batch} comes after batch {applied[-1]} in {self._root.path}")
-        return batch in applied
-
-    def _current_batches(self) -> list[int]:
-        """The newest batch that holds the whole table, and those after it."""
-        full = [name for name in self._markers.names() if name.endswith(_FULL_SUFFIX)]
-        first = max((int(name.removesuffix(_FULL_SUFFIX)) for name in full), default=0)
-        return [batch for batch in self.batches() if batch >= first]
-
-    def _write(self, batch: int, rows: DataFrame, full: bool = False) -> None:
-        levels = [self._day] if self._day else []
-        (
-            rows.hint("rebalance", *levels)
-            .withColumn(BATCH, F.lit(batch))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*levels, BATCH)
-            .parquet(self._root.path)
-        )
-        (self._markers / f"{batch}{_FULL_SUFFIX if full else ''}").touch()
-
-    def _scan(self, batches: list[int], days: Days | None, *extra: StructField) -> DataFrame:
-        folders = set(self._root.names()) if batches else set()
-        if not self._day:
-            folders &= {f"{BATCH}={batch}" for batch in batches}
-        elif days is not None:
-            folders &= {f"{self._day}={day or NULL_PARTITION}" for day in days}
+        if self._marker(batch).exists():
+            return True
+        last = self.last_batch()
+        if last is not None and batch < last:
+            raise ValueError(f"batch {batch} comes after batch {last} in {self._root.path}")
+        return False
+
+    def _marker(self, batch: int) -> Folder:
+        return self._markers / f"{batch // _MARKERS_PER_FOLDER}/{batch}"
+
+    def _parts(self) -> list[int]:
+        """The batches that make up the table. A table stored by day names only the newest."""
+        last = self.last_batch()
+        return [] if last is None else self._marker(last).read_note()
+
+    def _write(self, batch: int, rows: DataFrame, whole: bool = False) -> None:
+        by_day = [self._day] if self._day else []
+        earlier = [] if whole or by_day else self._parts()
+        if by_day:
+            rows = rows.hint("rebalance", *by_day)
+        change = StagedChange.begin(self._root.spark, self._root.path, f"batch-{batch}")
+        writer = rows.withColumn(BATCH, F.lit(batch)).write.partitionBy(*by_day, BATCH)
+        writer.parquet(change.folder.path)
+        change.replace(change.folder.names(len(by_day) + 1))
+        self._marker(batch).write_note([*earlier, batch])
+
+    def _scan(self, days: Days | None = None, *extra: StructField) -> DataFrame:
+        parts = self._parts()
+        folders = {f"{BATCH}={part}" for part in parts}
+        if self._day and parts:
+            folders = set(self._root.names())
+            if days is not None:
+                folders &= {f"{self._day}={day or NULL_PARTITION}" for day in days}
         schema = StructType([*self._schema, *extra, StructField(BATCH, LongType())])
-        rows = self._root.read_parquet(schema, sorted(folders))
-        return rows.where(F.col(BATCH).between(batches[0], batches[-1])) if batches else rows
+        rows = self._root.read_parquet(schema, sorted(folders)).select(*schema.names)
+        return rows.where(F.col(BATCH) <= max(parts, default=0))
+
+
+class SnapshotTable(_BatchTable):
+    """A small table, such as one row per hour, that every batch writes anew."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, path, schema)
+        self._keys = list(keys)
+
+    def accumulate(self, batch: int, increments: DataFrame, totals: Sequence[Column]) -> None:
+        """Combine increments with the stored rows of their keys by the aggregates ``totals``."""
+        if not self.has_batch(batch):
+            merged = increments.unionByName(self.read()).groupBy(*self._keys).agg(*totals)
+            self._write(batch, merged.to(self._schema), whole=True)
+
+    def read(self) -> DataFrame:
+        """The rows as of the newest batch."""
+        return self._scan().drop(BATCH)
 
 
 class AppendTable(_BatchTable):
@@ -92,15 +120,15 @@ class AppendTable(_BatchTable):
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The rows of the given days, or of all."""
-        return self.read_with_batch(days).drop(BATCH)
+        return self._scan(days).drop(BATCH)
 
     def read_with_batch(self, days: Days | None = None) -> DataFrame:
         """The rows of ``read``, each with the number of the ``batch`` that added it."""
-        return self._scan(self.batches(), days).select(*self._schema.names, BATCH)
+        return self._scan(days)
 
 
 class KeyedTable(_BatchTable):
-    """A table with one row per key. A batch stores just its changes, and the newest wins.
+    """A large table with one row per key. A batch stores just its changes, and the newest wins.
 
     If the table is stored by a date column ``day``, that column must be one of the keys.
     """
@@ -109,12 +137,12 @@ class KeyedTable(_BatchTable):
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
+        schema: str,
         keys: Sequence[str],
         day: str | None = None,
     ):
         super().__init__(spark, path, schema, day)
-        self.keys = list(keys)
+        self._keys = list(keys)
 
     def upsert(self, batch: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Drop the keys in ``deleted``, then insert or replace ``rows``; once per batch."""
@@ -122,22 +150,23 @@ class KeyedTable(_BatchTable):
             return
         changes = rows.to(self._schema).withColumn(_LIVE, F.lit(True))
         if deleted is not None:
-            gone = deleted.select(*self.keys, F.lit(False).alias(_LIVE))
+            gone = deleted.select(*self._keys, F.lit(False).alias(_LIVE))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        full = not self._day and len(self._current_batches()) >= MAX_CHANGE_BATCHES
-        if full:
+        whole = not self._day and len(self._parts()) >= MAX_CHANGE_BATCHES
+        if whole:
             versions = self._versions(None).unionByName(changes.withColumn(BATCH, F.lit(batch)))
             changes = self._newest(versions).withColumn(_LIVE, F.lit(True))
-        self._write(batch, changes, full)
+        self._write(batch, changes, whole)
 
     def accumulate(self, batch: int, increments: DataFrame, totals: Sequence[Column]) -> None:
-        """Combine increments with the stored rows of their keys by the aggregates ``totals``."""
-        if self.has_batch(batch):
-            return
-        if self.batches():
-            increments = materialize(increments)
-            increments = increments.unionByName(self.read(matching=increments.select(*self.keys)))
-        self.upsert(batch, increments.groupBy(*self.keys).agg(*totals))
+        """Combine increments, one per key, with the stored rows by the aggregates ``totals``."""
+        if self.last_batch() is None:
+            self.upsert(batch, increments)
+        elif not self.has_batch(batch):
+            with scratch_scope():
+                increments = materialize(increments)
+                both = increments.unionByName(self.read(matching=increments.select(*self._keys)))
+                self.upsert(batch, both.groupBy(*self._keys).agg(*totals))
 
     def read(self, days: Days | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those of some days and of the key values in ``matching``."""
@@ -150,10 +179,12 @@ class KeyedTable(_BatchTable):
         return self._newest(versions)
 
     def _versions(self, days: Days | None) -> DataFrame:
-        return self._scan(self._current_batches(), days, StructField(_LIVE, BooleanType()))
+        return self._scan(days, StructField(_LIVE, BooleanType()))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        values = [name for name in self._schema.names if name not in self.keys]
-        newest = F.max_by(F.struct(_LIVE, *values), F.struct(BATCH, _LIVE)).alias("_newest")
-        rows = versions.groupBy(*self.keys).agg(newest).select(*self.keys, "_newest.*")
-        return rows.where(F.col(_LIVE)).select(*self._schema.names)
+        # Within a batch, a row outranks the deletion of its key. As long as the values are
+        # numbers, one number for both keeps this a hash aggregation with no sort.
+        rank = F.col(BATCH) * 2 + F.col(_LIVE).cast("int")
+        values = [name for name in (*self._schema.names, _LIVE) if name not in self._keys]
+        newest = [F.max_by(name, rank).alias(name) for name in values]
+        return versions.groupBy(*self._keys).agg(*newest).where(_LIVE).select(*self._schema.names)

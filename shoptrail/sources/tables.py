@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.schema import EVENT_SCHEMA, RAW_FIELDS, text_fields
 from shoptrail.session import configure
+from shoptrail.sources.bronze import spread_for_parsing
 
 # The split feed has the fields of a raw event, but calls the timestamp event_time.
 FEED_FIELDS = ("event_time", *RAW_FIELDS[1:])
@@ -36,6 +37,11 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "event_history")
 
 
+def read_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the landed lines, ready for parsing."""
+    return spread_for_parsing(read_table(spark, data_dir, "bronze_lines"))
+
+
 def as_raw_records(feed: DataFrame) -> DataFrame:
     """Give the split feed the field names of a raw JSON event."""
     return feed.withColumnRenamed("event_time", "timestamp")

@@ -9,7 +9,6 @@ from shoptrail.plans.maintenance.gold_tables import HOURLY_REVENUE_SCHEMA, Daily
 from shoptrail.plans.reports.gold import funnel_by_product, revenue_by_hour
 from shoptrail.schema import HOUR_KEYS, PAGE_VIEW, PURCHASE, SESSION_KEYS
 from shoptrail.sources.stored import KeyedTable
-from shoptrail.sources.tables import as_raw_records
 from shoptrail.streaming.replay import replay_feed, replay_history
 from shoptrail.streaming.runner import StreamJob
 
@@ -46,7 +45,7 @@ class LiveHourlyRevenue(RunningAggregate):
     keys = HOUR_KEYS
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return revenue_by_hour(to_silver(as_raw_records(stream)))
+        return revenue_by_hour(to_silver(stream))
 
 
 class LiveFunnel(RunningAggregate):

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.parsing import parse_timestamp
-from shoptrail.operators.sets import unseen
+from shoptrail.operators.joins import unseen
+from shoptrail.schema import RAW_FIELDS
 from shoptrail.sources.stored import AppendTable, distinct_days
-from shoptrail.sources.tables import FEED_FIELDS
 from shoptrail.streaming.replay import replay_feed
 from shoptrail.streaming.runner import StreamJob
 
 
 class DistinctEvents(StreamJob):
-    """Appends the records of the split feed whose nine uncleaned fields were not seen before.
+    """Appends the raw records whose nine uncleaned fields were not seen before.
 
     The output is also the memory of what was seen. Copies have the same time text, so they
     meet in the same day's folder however far apart they arrive.
@@ -20,12 +20,12 @@ class DistinctEvents(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = ", ".join([*(f"{name} string" for name in FEED_FIELDS), "event_day date"])
+        schema = ", ".join([*(f"{name} string" for name in RAW_FIELDS), "event_day date"])
         self._output = AppendTable(spark, f"{path}/result", schema, day="event_day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        day = parse_timestamp(F.col("event_time")).cast("date")
-        return stream.select(*FEED_FIELDS, day.alias("event_day"))
+        day = parse_timestamp(F.col("timestamp")).cast("date")
+        return stream.select(*RAW_FIELDS, day.alias("event_day"))
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         seen = self._output.read(distinct_days(rows, F.col("event_day")))
@@ -37,4 +37,4 @@ class DistinctEvents(StreamJob):
 
 def run_stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct events after streaming the whole split feed."""
-    return replay_feed(spark, data_dir, DistinctEvents)
+    return replay_feed(spark, data_dir, DistinctEvents).withColumnRenamed("timestamp", "event_time")

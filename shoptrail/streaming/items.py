@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import event_day, is_type, present
-from shoptrail.operators.sets import unseen
+from shoptrail.operators.joins import unseen
 from shoptrail.operators.temporal import is_followed_within, pairs_within
 from shoptrail.plans.behaviour.carts import cart_events
 from shoptrail.schema import ADD_TO_CART, PAGE_VIEW, PURCHASE, SESSION_KEYS

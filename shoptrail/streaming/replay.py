@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.clock import to_micros
 from shoptrail.sources.folders import Folder
 from shoptrail.sources.scratch import scratch_folder
-from shoptrail.sources.tables import read_events, read_table
+from shoptrail.sources.tables import read_events, read_raw_records
 from shoptrail.streaming.runner import StreamJob
 
 WAVES = 3
@@ -36,7 +36,7 @@ def replay(table: DataFrame, wave: Column, make_job: JobFactory) -> DataFrame:
     table.withColumn("wave", wave).write.partitionBy("wave").parquet(waiting.path)
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")
     for delivery in waiting.names():
-        (waiting / delivery).move_to(inbox / delivery)
+        (waiting / delivery).rename(inbox / delivery)
         make_job(spark, job_path).start(reader.parquet(inbox.path)).awaitTermination()
     return make_job(spark, job_path).result()
 
@@ -48,6 +48,6 @@ def replay_history(spark: SparkSession, data_dir: str, make_job: JobFactory) ->
 
 
 def replay_feed(spark: SparkSession, data_dir: str, make_job: JobFactory) -> DataFrame:
-    """Replay the split feed in the order in which it landed."""
-    feed = read_table(spark, data_dir, "bronze_events")
+    """Replay the split feed, as raw records, in the order in which it landed."""
+    feed = read_raw_records(spark, data_dir)
     return replay(feed, waves_by_time(feed, "landed_at"), make_job)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.session import configure
+from shoptrail.sources.scratch import scratch_scope
 
 
 def start_batches(
@@ -19,18 +20,16 @@ def start_batches(
     """Hand each batch to ``apply_batch``, resuming from ``progress_path``.
 
     The query stops when it has caught up, unless ``every`` gives an interval like "5 minutes".
+    Scratch tables that a batch makes are removed when it ends.
     """
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress_path)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(apply_batch).start()
 
+    def apply_and_tidy(rows: DataFrame, batch: int) -> None:
+        with scratch_scope():
+            apply_batch(rows, batch)
 
-def current_query_id(spark: SparkSession) -> str:
-    """Within a batch, the id that the query keeps for as long as its progress folder exists."""
-    query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-    if not query_id:
-        raise RuntimeError("no streaming batch is running on this thread")
-    return query_id
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress_path)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.foreachBatch(apply_and_tidy).start()
 
 
 class StreamJob(ABC):
@@ -59,5 +58,5 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job, as ``start_batches`` does."""
-        prepared = self.prepare(stream)
-        return start_batches(prepared, self._progress_path, self.apply_batch, self.output_mode, every)
+        rows = self.prepare(stream)
+        return start_batches(rows, self._progress_path, self.apply_batch, self.output_mode, every)
