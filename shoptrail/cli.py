@@ -1,4 +1,4 @@
-"""The command line for the jobs that a scheduler or an operator runs."""
+"""The command line for the jobs that a scheduler or an analyst runs."""
 
 import argparse
 import logging
@@ -7,47 +7,64 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail import jobs
 from shoptrail.plans.etl.batch import load_all_files
-from shoptrail.plans.etl.incremental import load_new_files
-from shoptrail.plans.etl.publishing import load_and_publish
+from shoptrail.plans.etl.cleaning import to_silver
+from shoptrail.plans.etl.incremental import load_history, load_new_files
+from shoptrail.plans.etl.publishing import control_totals, publish_reports
 from shoptrail.plans.maintenance.backfill import backfill_day
 from shoptrail.plans.maintenance.compaction import TARGET_FILE_BYTES, compact
-from shoptrail.plans.reports.gold import GOLD_REPORTS
+from shoptrail.plans.maintenance.merge import merge_unseen_events
+from shoptrail.plans.quality.files import file_count_reconciliation
+from shoptrail.plans.quality.quarantine import quarantine, read_quarantine, repair_lines
 from shoptrail.session import build_session
-from shoptrail.sources.bronze import read_lines
-from shoptrail.sources.catalog import register_analytics_table, register_staging_table
-from shoptrail.sources.json_lines import judge_lines
+from shoptrail.sources.bronze import landing_key, read_lines, read_lines_with_origin, stream_lines
+from shoptrail.sources.catalog import register_views
+from shoptrail.sources.json_lines import parse_records
 from shoptrail.sources.silver import read_silver, read_time_range
+from shoptrail.sources.tables import TABLE_SCHEMAS
 
 _ROWS_SHOWN = 100
+_TIME_RANGE = {"nargs": 2, "type": datetime.fromisoformat, "metavar": ("START", "END")}
 
 _OPTIONS = {
     "--bronze": {"required": True, "help": "folder of landed JSON-Lines files"},
     "--silver": {"required": True, "help": "folder of the cleaned table"},
     "--gold": {"required": True, "help": "folder for the published reports"},
+    "--quarantine": {"required": True, "help": "folder of rejected lines"},
     "--namespace": {"required": True, "help": "prefix of the database names"},
     "--progress": {"required": True, "help": "folder that records which files are loaded"},
+    "--home": {"required": True, "help": "folder for the job's progress, state and result"},
+    "--receipts": {"required": True, "help": "Parquet table of object_key and event_count"},
+    "--catalog": {"help": "Parquet table of product_id and category"},
     "--day": {"required": True, "type": date.fromisoformat, "help": "event day, as YYYY-MM-DD"},
+    "--cut-off": {"required": True, "type": datetime.fromisoformat, "help": "learn up to here"},
     "--target-bytes": {"type": int, "default": TARGET_FILE_BYTES, "help": "file size to aim at"},
-    "--between": {
-        "nargs": 2,
-        "type": datetime.fromisoformat,
-        "metavar": ("START", "END"),
-        "help": "only events from START up to END",
-    },
-    "--output": {"help": "new folder for the result as Parquet; without it, rows are printed"},
-    "report": {"choices": list(GOLD_REPORTS)},
+    "--every": {"help": 'keep running, with a batch at an interval such as "5 minutes"'},
+    "--between": {**_TIME_RANGE, "help": "only events from START up to END"},
+    "--landed": {**_TIME_RANGE, "help": "only files landed from START up to END"},
+    "--output": {"help": "new folder for the whole result as Parquet; else its start is printed"},
+    "report": {"choices": [*jobs.EVENT_REPORTS, *jobs.CATALOG_REPORTS]},
+    "prediction": {"choices": list(jobs.PREDICTIONS)},
+    "audit": {"choices": [*jobs.LINE_AUDITS, *jobs.RECORD_AUDITS]},
+    "stream": {"choices": [*jobs.RECORD_STREAMS, *jobs.EVENT_STREAMS]},
     "statement": {"help": "Spark SQL over the views bronze_events and silver_events"},
 }
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
+def _deliver(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)
     else:
         result.show(_ROWS_SHOWN, truncate=False)
 
 
+def _events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.between:
+        return read_time_range(spark, args.silver, *args.between)
+    return read_silver(spark, args.silver)
+
+
 def _load_all(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean all landed files into the Silver table."""
     load_all_files(spark, args.bronze, args.silver, args.namespace)
@@ -55,18 +72,23 @@ def _load_all(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_new(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the files that landed since the last run."""
-    load_new_files(spark, args.bronze, args.silver, args.namespace, args.progress)
+    load_new_files(spark, args.bronze, args.silver, args.namespace, args.progress, every=args.every)
+
+
+def _load_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the record counts of past loads, newest first."""
+    _deliver(load_history(spark, args.progress).orderBy("batch", ascending=False), args.output)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load all landed files and publish the five reports."""
-    load_and_publish(spark, args.bronze, args.silver, args.namespace, args.gold)
+    """Publish the five Gold reports and print their control totals."""
+    publish_reports(_events(spark, args), args.gold)
+    _deliver(control_totals(spark, args.gold))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild one event day from the landed files."""
-    records = judge_lines(read_lines(spark, args.bronze)).select("record.*")
-    backfill_day(records, args.silver, args.day)
+    backfill_day(parse_records(read_lines(spark, args.bronze)), args.silver, args.day)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -74,51 +96,102 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     compact(spark, args.silver, args.target_bytes)
 
 
+def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Set aside the lines that the loads reject."""
+    quarantine(read_lines_with_origin(spark, args.bronze, args.landed), args.quarantine)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the quarantined lines that only had a renamed key into the Silver table."""
+    rejected = read_quarantine(spark, args.quarantine, file_id_type="string")
+    merge_unseen_events(repair_lines(rejected), args.silver)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Compute one Gold report from the Silver table."""
-    if args.between:
-        events = read_time_range(spark, args.silver, *args.between)
+    """Compute one report from the Silver table."""
+    events = _events(spark, args)
+    if args.report in jobs.CATALOG_REPORTS:
+        catalog = spark.read.schema(TABLE_SCHEMAS["product_catalog"]).parquet(args.catalog)
+        _deliver(jobs.CATALOG_REPORTS[args.report](events, catalog), args.output)
+    else:
+        _deliver(jobs.EVENT_REPORTS[args.report](events), args.output)
+
+
+def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Train one model on the events before a cut-off, and apply it."""
+    _deliver(jobs.PREDICTIONS[args.prediction](_events(spark, args), args.cut_off), args.output)
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run one audit of the landed files."""
+    lines = read_lines_with_origin(spark, args.bronze, args.landed)
+    if args.audit in jobs.LINE_AUDITS:
+        _deliver(jobs.LINE_AUDITS[args.audit](lines), args.output)
+    else:
+        _deliver(jobs.RECORD_AUDITS[args.audit](parse_records(lines, ["landed_at"])), args.output)
+
+
+def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare the producer's receipts with the landed files."""
+    receipts = spark.read.schema("object_key string, event_count bigint").parquet(args.receipts)
+    receipts = receipts.withColumn("file_id", landing_key("object_key"))
+    lines = read_lines_with_origin(spark, args.bronze)
+    _deliver(file_count_reconciliation(receipts, lines), args.output)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the stored result of one streaming job up to date with the landed files."""
+    records = parse_records(stream_lines(spark, args.bronze))
+    if args.stream in jobs.RECORD_STREAMS:
+        job, rows = jobs.RECORD_STREAMS[args.stream](spark, args.home), records
     else:
-        events = read_silver(spark, args.silver)
-    _deliver(GOLD_REPORTS[args.report](events), args.output)
+        job, rows = jobs.EVENT_STREAMS[args.stream](spark, args.home), to_silver(records)
+    job.start(rows, args.every).awaitTermination()
+    _deliver(job.result(), args.output)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a SQL statement over the raw and the cleaned data."""
-    for table in (
-        register_staging_table(spark, args.namespace, args.bronze),
-        register_analytics_table(spark, args.namespace, args.silver),
-    ):
-        spark.table(table).createOrReplaceTempView(table.split(".")[-1])
+    register_views(spark, args.namespace, args.bronze, args.silver)
     _deliver(spark.sql(args.statement), args.output)
 
 
 _TABLES = ("--bronze", "--silver", "--namespace")
 _COMMANDS = {
     "load-all": (_load_all, _TABLES),
-    "load-new": (_load_new, (*_TABLES, "--progress")),
-    "publish": (_publish, (*_TABLES, "--gold")),
+    "load-new": (_load_new, (*_TABLES, "--progress", "--every")),
+    "load-history": (_load_history, ("--progress", "--output")),
+    "publish": (_publish, ("--silver", "--gold", "--between")),
     "backfill": (_backfill, ("--bronze", "--silver", "--day")),
     "compact": (_compact, ("--silver", "--target-bytes")),
-    "report": (_report, ("report", "--silver", "--between", "--output")),
+    "quarantine": (_quarantine, ("--bronze", "--quarantine", "--landed")),
+    "repair": (_repair, ("--quarantine", "--silver")),
+    "report": (_report, ("report", "--silver", "--catalog", "--between", "--output")),
+    "predict": (_predict, ("prediction", "--silver", "--cut-off", "--between", "--output")),
+    "audit": (_audit, ("audit", "--bronze", "--landed", "--output")),
+    "reconcile": (_reconcile, ("--bronze", "--receipts", "--output")),
+    "stream": (_stream, ("stream", "--bronze", "--home", "--every", "--output")),
     "sql": (_sql, ("statement", *_TABLES, "--output")),
 }
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="shoptrail", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (job, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
-    return parser
+    args = parser.parse_args(argv)
+    if args.command == "report" and args.report in jobs.CATALOG_REPORTS and not args.catalog:
+        parser.error(f"{args.report} needs --catalog")
+    return args
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command given by ``argv``, or by the process's arguments."""
-    args = _parser().parse_args(argv)
+    args = _parse(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
     args.job(build_session(f"shoptrail {args.command}"), args)

@@ -139,6 +139,7 @@ def cooccurrence(
     )
     counts = _read_tiles(_partial_tiles(pairs_of_lists, width), width, max(min_count, 1), top)
     if top is not None:
-        counts = top_per_group(counts, ["number"], [F.desc("together"), "other_number"], top, "rank")
+        order = [F.desc("together"), "other_number"]
+        counts = top_per_group(counts, ["number"], order, top, "rank")
     others = items.toDF("other_item", "other_baskets", "other_number")
     return counts.join(items, "number").join(others, "other_number").drop("number", "other_number")

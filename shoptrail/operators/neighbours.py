@@ -43,9 +43,8 @@ def _search(probes: DataFrame, members: DataFrame, count: int, block_size: int)
         kept = min(count + 1, len(other_ids))
         columns = np.argpartition(-similarity, kept - 1, axis=1)[:, :kept].ravel()
         rows = np.repeat(np.arange(len(ids)), kept)
-        return pd.DataFrame(
-            {"id": ids[rows], "other_id": other_ids[columns], "similarity": similarity[rows, columns]}
-        )
+        found = {"id": ids[rows], "other_id": other_ids[columns]}
+        return pd.DataFrame({**found, "similarity": similarity[rows, columns]})
 
     grid = _blocks(probes, "row", block_size).join(_blocks(members, "column", block_size), "cell")
 

@@ -10,19 +10,20 @@ STEPS_PER_PLAN = 5
 
 
 def propagate(links: DataFrame, start: DataFrame, constant: DataFrame, steps: int) -> DataFrame:
-    """Apply ``x[target] = constant[target] + sum(weight * x[source])`` to ``start``, ``steps`` times.
+    """From ``start``, repeat ``x[target] = constant[target] + sum(weight * x[source])``.
 
     ``links`` has ``(source, target, weight)``. The other frames and the result have
     ``(node, value)``, and a node without a row has the value 0.
     """
     links, constant, values = materialize(links), materialize(constant), start
+    passed_on = F.col("weight") * F.col("value")
     for step in range(steps):
         if step and step % STEPS_PER_PLAN == 0:
             values = materialize(values)
         senders = values.withColumnRenamed("node", "source").hint("shuffle_hash")
         values = (
             links.join(senders, "source")
-            .select(F.col("target").alias("node"), (F.col("weight") * F.col("value")).alias("value"))
+            .select(F.col("target").alias("node"), passed_on.alias("value"))
             .unionByName(constant)
             .groupBy("node")
             .agg(F.sum("value").alias("value"))

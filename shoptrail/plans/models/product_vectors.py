@@ -53,7 +53,8 @@ def similar_products(events: DataFrame, count: int = SUBSTITUTES) -> DataFrame:
         nearest_neighbours(vectors, count)
         .join(names, "id")
         .join(names.toDF("other_id", "similar_product_id"), "other_id")
-        .select("product_id", F.col("rank").alias("similar_rank"), "similar_product_id", "similarity")
+        .withColumnRenamed("rank", "similar_rank")
+        .select("product_id", "similar_rank", "similar_product_id", "similarity")
     )
 
 

@@ -14,10 +14,6 @@ from shoptrail.sources.json_lines import BLANK, KEPT, judge_lines, parse_records
 from shoptrail.sources.scratch import scratch_folder
 from shoptrail.sources.tables import read_landed_lines
 
-QUARANTINE_SCHEMA = (
-    "file_id bigint, line_no bigint, landed_at timestamp_ntz, reason string, raw_line string"
-)
-
 # Other keys under which a drifting producer may send a required field.
 FIELD_ALIASES = {"user_id": ("userId",), "session_id": ("sessionId",), "event_type": ("eventType",)}
 
@@ -31,18 +27,23 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    """The lines that ``quarantine`` has set aside."""
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).drop("landing_day")
+def read_quarantine(spark: SparkSession, path: str, file_id_type: str = "bigint") -> DataFrame:
+    """The lines that ``quarantine`` has set aside, from files known by a number or by a string."""
+    schema = (
+        f"file_id {file_id_type}, line_no bigint, landed_at timestamp_ntz, "
+        "reason string, raw_line string"
+    )
+    return spark.read.schema(schema).parquet(path).drop("landing_day")
 
 
 def quarantine(lines: DataFrame, path: str) -> None:
     """Set the rejected lines aside for repair, by landing day. No line is stored twice."""
     spark = lines.sparkSession
     Folder(spark, path).create()
+    stored = read_quarantine(spark, path, dict(lines.dtypes)["file_id"])
     (
         rejected_lines(lines)
-        .join(read_quarantine(spark, path), ["file_id", "line_no"], "left_anti")
+        .join(stored, ["file_id", "line_no"], "left_anti")
         .select("*", landing_day())
         .hint("rebalance", "landing_day")
         .write.mode("append")

@@ -15,6 +15,7 @@ from shoptrail.schema import (
     OPTIONAL_FIELDS,
     PAGE_VIEW,
     PURCHASE,
+    RAW_FIELDS,
     REMOVE_FROM_CART,
     SEARCH,
     SESSION_KEYS,
@@ -34,7 +35,7 @@ NEEDED_FIELDS = {
 }
 
 
-def field_profile(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+def field_profile(rows: DataFrame, fields: Sequence[str] = RAW_FIELDS) -> DataFrame:
     """One row per text field: nulls, blanks, exact cardinality, length and most frequent value."""
     value, frequency = F.col("value"), F.col("frequency")
     frequencies = (

@@ -12,7 +12,7 @@ from shoptrail.functions.events import (
     search_term,
 )
 from shoptrail.schema import PURCHASE
-from shoptrail.sources.scratch import materialize, scratch_folder
+from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import read_events
 
 # 2**14 registers: at most 16 kB per sketch, for a standard error of 0.8 percent.
@@ -22,8 +22,8 @@ QUANTILE_ACCURACY = 2000
 # With this many counters, a count is off by less than 0.0004 of all searches.
 TRACKED_TERMS = 8000
 FREQUENT_SHARE = 0.0015
-# Every scan task makes a sketch of terms. This many tasks merge them before one merges the rest.
-_MERGING_TASKS = 256
+# Every scan task makes a sketch of terms. This many tasks share the work of merging them.
+_MERGING_TASKS = 64
 
 
 def _distinct_sketch(name: str) -> Column:
@@ -67,6 +67,11 @@ def roll_up_user_summaries(summaries: DataFrame) -> DataFrame:
     )
 
 
+def approx_user_rollup(events: DataFrame) -> DataFrame:
+    """Store the daily summaries of each category's users, and answer all periods from them."""
+    return roll_up_user_summaries(materialize(daily_user_summaries(events)))
+
+
 def approx_revenue_quantiles(events: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of purchase value in each category."""
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -83,17 +88,23 @@ def approx_revenue_quantiles(events: DataFrame) -> DataFrame:
 
 def approx_frequent_searches(events: DataFrame, share: float = FREQUENT_SHARE) -> DataFrame:
     """The terms estimated to make up ``share`` of all searches, in one pass and fixed memory."""
-    most_that_qualify = F.lit(min(int(2 / share), TRACKED_TERMS))
-    sketch = F.call_function("approx_top_k_accumulate", search_term(), F.lit(TRACKED_TERMS))
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_TERMS))
-    leaders = F.call_function("approx_top_k_estimate", merged, most_that_qualify)
+    tracked = F.lit(TRACKED_TERMS)
+    leaders = F.call_function("approx_top_k", search_term(), tracked, tracked)
     return (
         events.where(is_typed_search())
         .withColumn("merger", F.spark_partition_id() % _MERGING_TASKS)
         .groupBy("merger")
-        .agg(sketch.alias("sketch"), F.count("*").alias("searches"))
-        .agg(leaders.alias("leaders"), F.sum("searches").alias("total_searches"))
-        .select(F.inline("leaders").alias("term", "approx_searches"), "total_searches")
+        .agg(leaders.alias("leaders"), F.count("*").alias("searches"))
+        .agg(
+            F.flatten(F.collect_list("leaders")).alias("leaders"),
+            F.sum("searches").alias("total_searches"),
+        )
+        .select(F.inline("leaders").alias("term", "searches"), "total_searches")
+        .groupBy("term")
+        .agg(
+            F.sum("searches").alias("approx_searches"),
+            F.max("total_searches").alias("total_searches"),
+        )
         .where(F.col("approx_searches") >= share * F.col("total_searches"))
     )
 
@@ -133,11 +144,8 @@ def run_approx_daily_user_activity(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def run_approx_user_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily summaries of each category's users, and answer all periods from them."""
-    path = f"{scratch_folder(spark)}/user_summaries"
-    summaries = daily_user_summaries(read_events(spark, data_dir))
-    summaries.write.parquet(path)
-    return roll_up_user_summaries(spark.read.schema(summaries.schema).parquet(path))
+    """How many users each category reaches per day, week and month."""
+    return approx_user_rollup(read_events(spark, data_dir))
 
 
 def run_approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Folder values such as month=01 keep their leading zero.
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    # A line with a broken value is malformed as a whole; the parser must not read on past it.
+    "spark.sql.json.enablePartialResults": "false",
     # Split a hot join key even where that costs the next aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Discovering partitions need not list every file again for its size.
@@ -16,6 +18,13 @@ SQL_SETTINGS = {
 }
 MIN_LISTING_TASKS = 32
 
+# These can only be set before a session starts.
+START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line of each column expression costs several calls to the JVM apiece.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session that was built elsewhere."""
@@ -33,7 +42,7 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start a configured session. Without ``master``, spark-submit's choice applies."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name).config(map=START_SETTINGS)
     if master:
         builder = builder.master(master)
     return configure(builder.config(map=dict(settings or {})).getOrCreate())

@@ -1,10 +1,13 @@
 """The Bronze layer: gzip JSON-Lines files in folders by the minute in which they landed."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shoptrail.functions.clock import minute_keys
+from shoptrail.functions.clock import instant, minute_keys
 from shoptrail.schema import MINUTE_KEYS, RAW_FIELDS, STAGING_SCHEMA, text_fields
 from shoptrail.sources.json_lines import STRICT_JSON
 
@@ -58,22 +61,29 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).text(path)
 
 
-def read_lines_with_origin(spark: SparkSession, path: str) -> DataFrame:
+def landing_key(file_path: Column | str) -> Column:
+    """The part of a file's path that names it within Bronze, from ``year=`` on."""
+    return F.substring_index(file_path, "/", -len(MINUTE_KEYS) - 1)
+
+
+def read_lines_with_origin(
+    spark: SparkSession, path: str, landed: Sequence[datetime] | None = None
+) -> DataFrame:
     """The lines in the form that the audits take: each with its file, position and landing minute.
 
-    ``file_id`` is a hash of the file's path below ``path``. Lines are numbered, which sorts each
-    file, only if a query uses ``line_no``.
+    ``file_id`` is the file's ``landing_key``. With ``landed`` as (start, end), only the folders
+    of that span are read. Lines are numbered, which sorts each file, only if ``line_no`` is used.
     """
     schema = StructType([*_LINE_SCHEMA, *text_fields(MINUTE_KEYS)])
-    name = F.substring_index("_metadata.file_path", "/", -len(MINUTE_KEYS) - 1)
+    files = spark.read.schema(schema).options(**LINE_BREAK).text(path)
     minute = F.make_timestamp_ntz(*[F.col(key).cast("int") for key in MINUTE_KEYS], F.lit(0))
-    in_file = Window.partitionBy("file_id", "landed_at").orderBy("file_block_start", "read_order")
+    if landed:
+        start, end = map(instant, landed)
+        files = files.where((minute >= start) & (minute < end))
+    in_file = Window.partitionBy("file_id").orderBy("file_block_start", "read_order")
     return (
-        spark.read.schema(schema)
-        .options(**LINE_BREAK)
-        .text(path)
-        .select(
-            F.xxhash64(name).alias("file_id"),
+        files.select(
+            landing_key("_metadata.file_path").alias("file_id"),
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("read_order"),
             minute.alias("landed_at"),

@@ -129,3 +129,11 @@ def register_tables(
         register_staging_table(spark, namespace, bronze_path),
         register_analytics_table(spark, namespace, silver_path),
     )
+
+
+def register_views(
+    spark: SparkSession, namespace: Namespace | str, bronze_path: str, silver_path: str
+) -> None:
+    """Register both tables, and let this session's SQL name them without their databases."""
+    for table in register_tables(spark, namespace, bronze_path, silver_path):
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {table.split('.')[-1]} AS SELECT * FROM {table}")

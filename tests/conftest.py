@@ -4,7 +4,7 @@ import pytest
 
 from shoptrail import build_session
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import Lake, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
+            # The jobs here are too short to profit from the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -47,5 +49,10 @@ def large_dir(data_root) -> str:
 
 
 @pytest.fixture(scope="session")
-def awkward_dir(tmp_path_factory) -> str:
+def awkward_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture
+def lake(tmp_path) -> Lake:
+    return Lake(tmp_path)

@@ -1,7 +1,11 @@
 """Building small inputs, and comparing results."""
 
+import gzip
+import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -13,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shoptrail.schema import EVENT_SCHEMA
+from shoptrail.sources.catalog import Namespace
 from shoptrail.sources.tables import TABLE_SCHEMAS
 
 START = datetime(2025, 12, 1, 10)
@@ -30,6 +35,37 @@ def event(seconds: float | None, event_type: str = "page_view", **fields) -> dic
     return {"event_ts": time, "event_type": event_type, **ids, **fields}
 
 
+def raw(seconds: float = 0, **fields) -> dict:
+    """A complete raw record at ``at(seconds)``."""
+    ids = {"user_id": "u", "session_id": "s", "event_type": "page_view", "product_id": "p"}
+    return {"timestamp": f"{at(seconds).isoformat()}+00:00", **ids, **fields}
+
+
+class Lake:
+    """The folders and the namespace of one deployment, and a producer that uploads to it."""
+
+    def __init__(self, home: Path):
+        self.home = home
+        self.bronze, self.silver = str(home / "bronze"), str(home / "silver")
+        self.gold, self.progress = str(home / "gold"), str(home / "progress")
+        self.namespace = Namespace.temporary(str(home))
+
+    def upload(self, *lines: dict | str, landed: datetime = START, end: str = "") -> str:
+        """Land records, or lines of any text, as one gzip file, and return its key."""
+        folder = landed.strftime("year=%Y/month=%m/day=%d/hour=%H/minute=%M")
+        key = f"{folder}/events-{uuid.uuid4().hex}.jsonl.gz"
+        text = "\n".join(line if isinstance(line, str) else json.dumps(line) for line in lines)
+        Path(self.bronze, folder).mkdir(parents=True, exist_ok=True)
+        Path(self.bronze, key).write_bytes(gzip.compress((text + end).encode()))
+        return key
+
+
+def data_files(table: str | Path) -> set[str]:
+    """The paths within a table of the files that readers see."""
+    paths = [path.relative_to(table) for path in Path(table).rglob("*") if path.is_file()]
+    return {str(path) for path in paths if not any(part[0] in "_." for part in path.parts)}
+
+
 def _struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
@@ -99,5 +135,18 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered=False
 
 
 def physical_plan(result: DataFrame) -> str:
-    """The text of the plan that Spark would run."""
-    return result._jdf.queryExecution().executedPlan().toString()
+    """The text of the plan that Spark would run, or after ``collect`` the one that it ran."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in values}
+    try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

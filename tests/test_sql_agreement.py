@@ -7,7 +7,7 @@ from shoptrail.plans.etl import batch, cleaning, incremental, landing, partition
 from shoptrail.plans.graphs import baskets, identity, navigation
 from shoptrail.plans.maintenance import backfill, gold_tables, merge
 from shoptrail.plans.models import elasticity
-from shoptrail.plans.quality import arrivals, files, lines, values
+from shoptrail.plans.quality import arrivals, drift, files, lines, quarantine, values
 from shoptrail.plans.reports import audience, gold, products, revenue
 from shoptrail.sql_text import load_sql
 from tests.support import assert_matches_sql
@@ -24,6 +24,7 @@ JOBS = [
     (batch.run_silver_batch_etl, "loaded_lines"),
     (incremental.run_silver_incremental_etl, "loaded_lines"),
     (incremental.run_silver_restart_recovery, "silver_restart_recovery"),
+    (incremental.run_load_history, "load_history"),
     (publishing.run_bronze_to_gold, "control_totals"),
     (landing.run_bronze_landing_write, "bronze_landing_write"),
     (landing.run_staging_table_scan, "staging_table_scan"),
@@ -49,9 +50,10 @@ JOBS = [
     (audience.run_weekly_cohort_retention, "weekly_cohort_retention"),
     (audience.run_user_rfm_scores, "user_rfm_scores"),
     (lines.run_ingest_audit, "ingest_audit"),
-    (lines.run_bronze_quarantine, "bronze_quarantine"),
-    (lines.run_schema_drift_report, "schema_drift_report"),
-    (lines.run_schema_conformance, "schema_conformance"),
+    (quarantine.run_bronze_quarantine, "bronze_quarantine"),
+    (quarantine.run_quarantine_repair, "repaired_lines"),
+    (drift.run_schema_drift_report, "schema_drift_report"),
+    (drift.run_schema_conformance, "schema_conformance"),
     (files.run_file_count_reconciliation, "file_count_reconciliation"),
     (files.run_repeated_files, "repeated_files"),
     (arrivals.run_late_event_routing, "late_event_routing"),

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from shoptrail.sources.tables import read_table
+from shoptrail.sources.tables import read_events, read_raw_records
 from shoptrail.sql_text import load_sql
 from shoptrail.streaming import aggregates, dedup, items, visits
 from tests.support import assert_matches_sql, assert_rows, at, event, frame
@@ -20,14 +20,14 @@ ENTRY_POINTS = [
     (items.run_stream_abandoned_adds, "abandoned_adds"),
 ]
 JOBS = [
-    (aggregates.LiveHourlyRevenue, "bronze_events", "feed_hourly_revenue"),
-    (aggregates.LiveFunnel, "event_history", "funnel_by_product"),
-    (aggregates.SlidingCategoryViews, "event_history", "sliding_category_views"),
-    (aggregates.LiveDailyActivity, "event_history", "daily_user_activity"),
-    (dedup.DistinctEvents, "bronze_events", "distinct_events"),
-    (visits.LiveVisits, "event_history", "live_visits"),
-    (items.ViewPurchaseMatches, "event_history", "view_purchase_matches"),
-    (items.AbandonedAdds, "event_history", "abandoned_adds"),
+    (aggregates.LiveHourlyRevenue, read_raw_records, "feed_hourly_revenue"),
+    (aggregates.LiveFunnel, read_events, "funnel_by_product"),
+    (aggregates.SlidingCategoryViews, read_events, "sliding_category_views"),
+    (aggregates.LiveDailyActivity, read_events, "daily_user_activity"),
+    (dedup.DistinctEvents, read_raw_records, "distinct_events"),
+    (visits.LiveVisits, read_events, "live_visits"),
+    (items.ViewPurchaseMatches, read_events, "view_purchase_matches"),
+    (items.AbandonedAdds, read_events, "abandoned_adds"),
 ]
 DAY = 86_400
 
@@ -37,14 +37,14 @@ def test_replayed_table(spark, small_dir, job, sql):
     assert_matches_sql(job(spark, small_dir), load_sql(sql), small_dir)
 
 
-@pytest.mark.parametrize(("job_class", "table", "sql"), JOBS)
-def test_shuffled_arrival_with_a_stop(spark, awkward_dir, tmp_path, job_class, table, sql):
+@pytest.mark.parametrize(("job_class", "read", "sql"), JOBS)
+def test_shuffled_arrival_with_a_stop(spark, awkward_dir, tmp_path, job_class, read, sql):
     class StopsAfterStoring(job_class):
         def apply_batch(self, rows, batch):
             super().apply_batch(rows, batch)
             raise InterruptedError("made-up failure")
 
-    rows = read_table(spark, awkward_dir, table)
+    rows = read(spark, awkward_dir)
     inbox, home = str(tmp_path / "inbox"), str(tmp_path / "job")
 
     def catch_up(job):
