@@ -17,6 +17,7 @@ from shoptrail.plans.maintenance.compaction import TARGET_FILE_BYTES, compact
 from shoptrail.plans.maintenance.merge import merge_unseen_events
 from shoptrail.plans.quality.files import file_count_reconciliation
 from shoptrail.plans.quality.quarantine import quarantine, read_quarantine, repair_lines
+from shoptrail.plans.quality.verification import verify_silver
 from shoptrail.session import build_session
 from shoptrail.sources.bronze import landing_key, read_lines, read_lines_with_origin, stream_lines
 from shoptrail.sources.catalog import register_views
@@ -86,6 +87,12 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(control_totals(spark, args.gold))
 
 
+def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the hours in which the Silver table differs from the landed files."""
+    hours = verify_silver(read_lines(spark, args.bronze), read_silver(spark, args.silver))
+    _deliver(hours.where(hours["status"] != "equal"), args.output)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild one event day from the landed files."""
     backfill_day(parse_records(read_lines(spark, args.bronze)), args.silver, args.day)
@@ -162,6 +169,7 @@ _COMMANDS = {
     "load-new": (_load_new, (*_TABLES, "--progress", "--every")),
     "load-history": (_load_history, ("--progress", "--output")),
     "publish": (_publish, ("--silver", "--gold", "--between")),
+    "verify": (_verify, ("--bronze", "--silver", "--output")),
     "backfill": (_backfill, ("--bronze", "--silver", "--day")),
     "compact": (_compact, ("--silver", "--target-bytes")),
     "quarantine": (_quarantine, ("--bronze", "--quarantine", "--landed")),

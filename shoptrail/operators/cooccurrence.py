@@ -4,6 +4,7 @@ The counts are the product of the basket-by-item matrix with its transpose, comp
 tile. Items are numbered and divided into blocks. A basket sends each tile just its two short
 lists of items, and a task adds them into a count matrix of fixed size. Several tasks share a
 tile when there are fewer tiles than tasks, and a basket of any length spreads over all tiles.
+The product is symmetric, so the tiles below its diagonal are read off those above.
 """
 
 import math
@@ -70,9 +71,25 @@ def _partial_tiles(pairs_of_lists: DataFrame, width: int) -> DataFrame:
     return pairs_of_lists.groupBy(*_TILE, "share").applyInArrow(count, schema)
 
 
+def _qualifying_cells(tile: np.ndarray, min_count: int, top: int | None) -> tuple[np.ndarray, ...]:
+    """Row, column and count of the cells that reach ``min_count``; per row the ``top`` highest."""
+    rows, columns = np.nonzero(tile >= min_count)
+    if top is not None:
+        # The sort is stable, so equal counts stay in the order of their columns.
+        columns = columns[np.lexsort((-tile[rows, columns], rows))]
+        leading = np.arange(len(rows)) - np.searchsorted(rows, rows) < top
+        rows, columns = rows[leading], columns[leading]
+    return rows, columns, tile[rows, columns]
+
+
 def _read_tiles(partial: DataFrame, width: int, min_count: int, top: int | None) -> DataFrame:
     """Add up each tile and return the cells that qualify, as numbers of two different items."""
 
+    def pairs(tile: np.ndarray, row_block: int, column_block: int) -> pa.RecordBatch:
+        rows, columns, counts = _qualifying_cells(tile, min_count, top)
+        numbers = [row_block * width + rows, column_block * width + columns]
+        return pa.record_batch([*numbers, counts], ["number", "other_number", "together"])
+
     def select(key: Key, batches: Batches) -> Batches:
         left_block, right_block = (block.as_py() for block in key)
         tile = np.zeros((width, width), dtype=np.int64)
@@ -81,19 +98,9 @@ def _read_tiles(partial: DataFrame, width: int, min_count: int, top: int | None)
             np.add.at(tile.reshape(-1), cells, counts)
         if left_block == right_block:
             np.fill_diagonal(tile, 0)
-        rows, columns = np.nonzero(tile >= min_count)
-        if top is not None:
-            # The sort is stable, so equal counts stay in the order of their columns.
-            columns = columns[np.lexsort((-tile[rows, columns], rows))]
-            leading = np.arange(len(rows)) - np.searchsorted(rows, rows) < top
-            rows, columns = rows[leading], columns[leading]
-        yield pa.record_batch(
-            {
-                "number": left_block * width + rows,
-                "other_number": right_block * width + columns,
-                "together": tile[rows, columns],
-            }
-        )
+        else:
+            yield pairs(tile.T, right_block, left_block)
+        yield pairs(tile, left_block, right_block)
 
     schema = "number long, other_number long, together long"
     return partial.groupBy(*_TILE).applyInArrow(select, schema)
@@ -134,6 +141,7 @@ def cooccurrence(
     pairs_of_lists = (
         lists.toDF(*basket, "left_block", "left")
         .join(lists.toDF(*basket, "right_block", "right"), list(basket))
+        .where(F.col("left_block") <= F.col("right_block"))
         .where((F.col("left_block") != F.col("right_block")) | (F.size("left") > 1))
         .select(*_TILE, F.pmod(F.xxhash64(*basket), shares).alias("share"), "left", "right")
     )

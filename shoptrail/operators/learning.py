@@ -39,7 +39,12 @@ class Clustering:
     """K-means over the array column ``vector``, the best of several seeded ``attempts``."""
 
     def __init__(
-        self, points: DataFrame, clusters: int, attempts: int = 1, weight: str | None = None
+        self,
+        points: DataFrame,
+        clusters: int,
+        attempts: int = 1,
+        iterations: int = 20,
+        weight: str | None = None,
     ):
         self._model: KMeansModel | None = None
         if clusters < 2 or points.isEmpty():
@@ -49,9 +54,9 @@ class Clustering:
             (F.col(weight) if weight else F.lit(1)).alias("weight"),
         )
         lowest_cost = math.inf
+        kmeans = KMeans(k=clusters, maxIter=iterations, weightCol="weight")
         for seed in range(attempts):
-            estimator = KMeans(k=clusters, seed=seed, weightCol="weight", predictionCol="_cluster")
-            model = estimator.fit(examples)
+            model = kmeans.setSeed(seed).fit(examples)
             if model.summary.trainingCost < lowest_cost:
                 self._model, lowest_cost = model, model.summary.trainingCost
 
@@ -64,4 +69,4 @@ class Clustering:
         if not self._model:
             return points.withColumn(name, F.lit(0))
         placed = self._model.transform(points.withColumn("features", array_to_vector("vector")))
-        return placed.select(*points.columns, F.col("_cluster").alias(name))
+        return placed.select(*points.columns, F.col("prediction").alias(name))

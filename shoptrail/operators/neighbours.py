@@ -23,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELL_SIZE = 500
 MAX_CELLS = 1024
+# Rough cells make the search a little longer, but no less exact.
+_CELL_ITERATIONS = 5
 _CELLS_PER_BLOCK = 4
 _BLOCK = ("cell", "row", "column")
 _ROUNDING_MARGIN = 1e-6
@@ -86,7 +88,8 @@ def nearest_neighbours(vectors: DataFrame, count: int, cell_size: int = CELL_SIZ
 
     Returns ``(id, other_id, similarity, rank)``.
     """
-    clustering = Clustering(vectors, min(math.ceil(vectors.count() / cell_size), MAX_CELLS))
+    cells = min(math.ceil(vectors.count() / cell_size), MAX_CELLS)
+    clustering = Clustering(vectors, cells, iterations=_CELL_ITERATIONS)
     members = materialize(clustering.assign(vectors.select("id", "vector"), "cell"))
     block_size = cell_size * _CELLS_PER_BLOCK
 

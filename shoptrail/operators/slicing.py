@@ -28,12 +28,32 @@ MIN_SLICES = 32
 MAX_SLICES = 8192
 _PROBES_PER_SLICE = 32
 
+# Cutting finer than this many rows costs more than it saves. A session may set its own value.
+MIN_SLICE_ROWS_SETTING = "spark.shoptrail.minSliceRows"
+MIN_SLICE_ROWS = 10_000
+
 
 def is_sliced() -> Column:
     """Whether the row belongs to a group that was cut."""
     return F.col(SLICE) != _WHOLE
 
 
+def _sample_cuts(placed: DataFrame) -> dict[int, list[float]]:
+    """For rows of (group, position), the cuts of each group that exceeds one slice."""
+    total = placed.count()
+    slices = min(max(total // SLICE_ROWS, MIN_SLICES), MAX_SLICES)
+    smallest = int(placed.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
+    slice_rows = max(total // slices, smallest)
+    if total <= slice_rows:
+        return {}
+    stride = min(_PROBES_PER_SLICE, slice_rows)
+    probes = defaultdict(list)
+    for group, position in placed.sample(stride / slice_rows, seed=0).collect():
+        if math.isfinite(position):
+            probes[group].append(position)
+    return {group: sorted(at)[stride::stride] for group, at in probes.items() if len(at) > stride}
+
+
 class _Cuts:
     """The groups that exceed one slice, and the positions that divide each of them evenly."""
 
@@ -41,21 +61,7 @@ class _Cuts:
         is_time = isinstance(rows.schema[along].dataType, TimestampNTZType)
         self.position = (to_micros(along) if is_time else F.col(along)).cast("double")
         self._group = F.xxhash64(*keys) if keys else F.lit(0)
-
-        total = max(rows.count(), 1)
-        slices = min(max(total // SLICE_ROWS, MIN_SLICES), MAX_SLICES)
-        probes = min(slices * _PROBES_PER_SLICE, total)
-        sample = rows.select(self._group, self.position).sample(probes / total, seed=0)
-        positions = defaultdict(list)
-        for group, position in sample.collect():
-            if math.isfinite(position):
-                positions[group].append(position)
-        stride = max(probes // slices, 1)
-        self._of_group = {
-            group: sorted(found)[stride::stride]
-            for group, found in positions.items()
-            if len(found) > stride
-        }
+        self._of_group = _sample_cuts(rows.select(self._group, self.position))
 
     def crowded_positions(self) -> list[float]:
         """The positions at which a single group has more rows than a slice should hold."""

@@ -2,7 +2,8 @@
 SELECT *, count(*) FILTER (starts_visit) OVER (PARTITION BY user_id ORDER BY event_ts) AS visit_no
 FROM (
     SELECT *, coalesce(
-        event_ts > lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts) + INTERVAL 30 MINUTES,
+        event_ts > lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts)
+            + INTERVAL 30 MINUTES,
         true
     ) AS starts_visit
     FROM event_history

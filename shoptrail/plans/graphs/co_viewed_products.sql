@@ -6,8 +6,9 @@ WITH viewed AS (
     )
 )
 SELECT one.product_id,
-    row_number() OVER (PARTITION BY one.product_id ORDER BY count(*) DESC, other.product_id)::INTEGER
-        AS partner_rank,
+    row_number() OVER (
+        PARTITION BY one.product_id ORDER BY count(*) DESC, other.product_id
+    )::INTEGER AS partner_rank,
     other.product_id AS other_product_id, count(*) AS shared_sessions,
     count(*) / one.sessions AS confidence,
     count(*) / one.sessions / other.sessions

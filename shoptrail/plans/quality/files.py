@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.scans import running_total, scan_groups
 from shoptrail.operators.slicing import SLICE
 from shoptrail.sources.json_lines import BLANK, KEPT, judge_lines
@@ -46,7 +47,7 @@ def _files_with_a_twin(lines: DataFrame) -> DataFrame:
     bag = F.struct(F.count("*"), F.sum(F.xxhash64("raw_line").cast("decimal(20)")))
     files = materialize(lines.groupBy("file_id").agg(bag.alias("bag")))
     shared = files.groupBy("bag").count().where(F.col("count") > 1)
-    return files.join(shared, "bag", "left_semi").select("file_id")
+    return lookup_join(files, shared, ["bag"], "left_semi").select("file_id")
 
 
 def _ordered_digest() -> Column:
@@ -79,9 +80,11 @@ def repeated_files(lines: DataFrame) -> DataFrame:
             F.min("landed_at").alias("landed_at"),
         )
     )
-    first_landed = F.min(F.struct("landed_at", "file_id"))
+    originals = files.groupBy("content").agg(
+        F.min(F.struct("landed_at", "file_id")).alias("original")
+    )
     return (
-        files.join(files.groupBy("content").agg(first_landed.alias("original")), "content")
+        lookup_join(files, originals, ["content"])
         .where(F.col("file_id") != F.col("original.file_id"))
         .select(
             "file_id",

@@ -11,7 +11,8 @@ WITH daily AS (
         ON yesterday.product_id = today.product_id AND yesterday.event_day = today.event_day - 1
 )
 SELECT event_day,
-    row_number() OVER (PARTITION BY event_day ORDER BY gain DESC, product_id)::INTEGER AS trend_rank,
+    row_number() OVER (PARTITION BY event_day ORDER BY gain DESC, product_id)::INTEGER
+        AS trend_rank,
     product_id, views, previous_views, gain
 FROM gains
 WHERE gain > 0

@@ -1,6 +1,8 @@
 """Session settings that the jobs rely on."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +27,8 @@ START_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_changing_settings = threading.RLock()
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a session that was built elsewhere."""
@@ -46,3 +50,17 @@ def build_session(
     if master:
         builder = builder.master(master)
     return configure(builder.config(map=dict(settings or {})).getOrCreate())
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change SQL settings for the length of a block, in one thread at a time."""
+    with _changing_settings:
+        before = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                spark.conf.set(name, value)

@@ -57,7 +57,7 @@ class Folder:
         self._system.mkdirs(self._location)
 
     def write_note(self, content: Any) -> None:
-        """Make a small JSON file at the path, which must be free. It appears whole or not at all."""
+        """Make a new small JSON file at the path. It appears whole or not at all."""
         draft = Folder(self.spark, f"{self.path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft._location, False)
         try:

@@ -18,10 +18,11 @@ KEPT = "kept"
 _JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
 _STRING_MARK = "s"
 
-# The usual ways of writing a text value and a price, each with a stand-in of the same JSON type.
+# The usual ways of writing a text, a quantity and a price, each with a stand-in of the same type.
 # A match lies within one value, or else the line is malformed with the stand-in as well.
 _VALUE_STAND_INS = {
     r'": ?"\w[^"\\\x00-\x1f]*+': '":"x',
+    r'"quantity": ?[1-9]\d?,': '"quantity":1,',
     r'"price": ?[1-9]\d*+\.\d++': '"price":1.0',
 }
 

@@ -46,7 +46,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make an empty folder that lasts until the ``scratch_scope``, or else the application, ends."""
+    """Make an empty folder that lasts as long as the ``scratch_scope``, or the application."""
     folder = _OwnFolder(spark)
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove)

@@ -2,18 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.functions.events import is_type, present
 from shoptrail.plans.etl.cleaning import to_silver
 from shoptrail.plans.maintenance.gold_tables import HOURLY_REVENUE_SCHEMA, DailyActivityTable
 from shoptrail.plans.reports.gold import funnel_by_product, revenue_by_hour
 from shoptrail.schema import HOUR_KEYS, PAGE_VIEW, PURCHASE, SESSION_KEYS
+from shoptrail.session import changed_settings
 from shoptrail.sources.stored import KeyedTable
 from shoptrail.streaming.replay import replay_feed, replay_history
 from shoptrail.streaming.runner import StreamJob
 
 WINDOW_LENGTH = "60 minutes"
 WINDOW_STEP = "15 minutes"
+# Every partition of the state costs a few files per batch, and these states are small.
+MAX_STATE_PARTITIONS = 64
 
 
 class RunningAggregate(StreamJob):
@@ -27,6 +31,13 @@ class RunningAggregate(StreamJob):
         super().__init__(spark, path)
         self._table = KeyedTable(spark, f"{path}/result", self.schema, self.keys)
 
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        spark = stream.sparkSession
+        partitions = min(spark.sparkContext.defaultParallelism, MAX_STATE_PARTITIONS)
+        # A query keeps the settings that it starts with.
+        with changed_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            return super().start(stream, every)
+
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         if self._table.has_batch(batch):
             # The state store moves on only if the batch is consumed, even when it is a repeat.

@@ -146,17 +146,17 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     """The rows of all five input tables."""
     rng = random.Random(seed)
     history = _history(rng)
+    listed = {"": "bath", "p_1": "bath", "p_2": "garden", "p_9": "x"}
     reported = {0: 500, 1: 1, 2: None, 9: 0, 10: 4, 13: 1, 98: 0, 99: 7}
     return {
         "event_history": history,
         "bronze_events": _feed(rng, history),
         "bronze_lines": _lines(rng),
         "upload_receipts": [
-            {"file_id": file, "object_key": f"{file}.gz", "landed_at": LANDINGS[0], "event_count": n}
-            for file, n in reported.items()
+            dict(file_id=file, object_key=f"{file}.gz", landed_at=LANDINGS[0], event_count=count)
+            for file, count in reported.items()
         ],
         "product_catalog": [
-            {"product_id": product, "category": category}
-            for product, category in [("", "bath"), ("p_1", "bath"), ("p_2", "garden"), ("p_9", "x")]
+            {"product_id": product, "category": category} for product, category in listed.items()
         ],
     }

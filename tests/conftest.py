@@ -3,6 +3,7 @@ import os
 import pytest
 
 from shoptrail import build_session
+from shoptrail.operators.slicing import MIN_SLICE_ROWS_SETTING
 from tests.awkward import awkward_tables
 from tests.support import Lake, write_tables
 
@@ -18,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # The jobs here are too short to profit from the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Even the smallest inputs are cut, so that the tests cover the path for hot keys.
+            MIN_SLICE_ROWS_SETTING: "1",
             "spark.checkpoint.dir": str(home / "shared"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

@@ -4,7 +4,8 @@ import gzip
 import json
 import math
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -12,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,6 +23,7 @@ from shoptrail.sources.catalog import Namespace
 from shoptrail.sources.tables import TABLE_SCHEMAS
 
 START = datetime(2025, 12, 1, 10)
+JOBS_AT_ONCE = 5
 
 
 def at(seconds: float) -> datetime:
@@ -98,10 +101,13 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def _table(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in the order in which they come."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*[column.to_pylist() for column in table.columns]))
+    return list(zip(*[column.to_pylist() for column in _table(result).columns]))
 
 
 def _sort_key(row: tuple) -> tuple:
@@ -126,9 +132,11 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple], ordered
     assert len(found) == len(expected), f"found {len(found)} rows, expected {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, ordered=False) -> None:
+def assert_matches_sql(
+    result: DataFrame | pa.Table, sql: str, data_dir: str, ordered=False
+) -> None:
     """Assert that ``result`` has the column names, types and rows that the SQL gives."""
-    found, expected = result.toArrow(), run_sql(sql, data_dir)
+    found, expected = _table(result), run_sql(sql, data_dir)
     assert found.column_names == expected.column_names
     assert [kind.id for kind in found.schema.types] == [kind.id for kind in expected.schema.types]
     assert_rows(found, rows_of(expected), ordered)
@@ -140,13 +148,14 @@ def physical_plan(result: DataFrame) -> str:
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
+def running_ahead(request: pytest.FixtureRequest, work: Callable) -> Iterator[dict[str, Future]]:
+    """Call ``work`` with the parameters of every selected test that uses the requesting fixture.
+
+    Small Spark jobs mostly wait, so several run at once. The outcomes are keyed by test id.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
     try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
+        yield {test.nodeid: pool.submit(work, **test.callspec.params) for test in tests}
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        pool.shutdown(cancel_futures=True)

@@ -19,7 +19,7 @@ def run(spark, lake):
     }
 
     def run_command(*words: str) -> None:
-        main([part for word in words for part in ([word, places[word]] if word in places else [word])])
+        main([f"{word}={places[word]}" if word in places else word for word in words])
 
     return run_command
 
@@ -55,6 +55,8 @@ def test_a_day_of_operations(run, result, lake, upload, capsys):
     run("quarantine", "--bronze", "--quarantine")
     for _ in range(2):
         run("repair", "--quarantine", "--silver")
+    differences = result("verify", "--bronze", "--silver").select("hour", "status")
+    assert_rows(differences, [("11", "surplus_rows")])
     statement = (
         "SELECT date(event_ts) AS day, count(DISTINCT user_id) AS users, "
         "count_if(event_type = 'page_view') AS views FROM silver_events GROUP BY date(event_ts)"
@@ -75,7 +77,8 @@ def test_reports_and_predictions(spark, run, result, lake, upload):
     frame(spark, [("p", "bath")], "product_id string, category string").write.parquet(catalog)
     delays = result("report", "time_to_purchase", "--silver", "--catalog", catalog)
     assert_rows(delays, [("bath", 1, 1, 60.0, 60.0)])
-    assert result("predict", "user_return_model", "--silver", "--cut-off", "2025-12-02").count() == 1
+    scores = result("predict", "user_return_model", "--silver", "--cut-off", "2025-12-02")
+    assert_rows(scores.drop("score"), [("u", at(60), False)])
 
 
 def test_report_that_needs_the_catalog_says_so(run, capsys):

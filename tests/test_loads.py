@@ -12,11 +12,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shoptrail.plans.etl.batch import LoadCounts, load_all_files
+from shoptrail.plans.etl.cleaning import to_silver
 from shoptrail.plans.etl.incremental import load_history, load_new_files
 from shoptrail.plans.etl.publishing import control_totals, load_and_publish
 from shoptrail.plans.quality.quarantine import quarantine, read_quarantine
+from shoptrail.plans.quality.verification import verify_silver
 from shoptrail.schema import RAW_FIELDS, RAW_SCHEMA, SILVER_SCHEMA, describe
-from shoptrail.sources.bronze import land_records, read_lines_with_origin
+from shoptrail.sources.bronze import land_records, read_lines, read_lines_with_origin
 from shoptrail.sources.catalog import Namespace, register_analytics_table, register_staging_table
 from shoptrail.sources.changes import StagedChange
 from shoptrail.sources.folders import Folder
@@ -137,7 +139,8 @@ def test_retry_after_a_stop_loads_each_line_once(spark, lake, monkeypatch, stop)
     lake.upload(raw(2))
     load_new(spark, lake)
     assert_rows(stored_times(spark, lake), [(at(n),) for n in (0, 1, 2, HOUR, HOUR + 1)])
-    assert [batch["rows_written"] for batch in load_history(spark, lake.progress).sort("batch").collect()] == [2, 2, 1]
+    history = load_history(spark, lake.progress).select("batch", "rows_written")
+    assert_rows(history, [(0, 2), (1, 2), (2, 1)])
 
 
 def test_rerun_of_the_whole_chain_leaves_the_same_reports(spark, lake):
@@ -169,9 +172,23 @@ def test_time_range_opens_no_file_outside_its_hours(spark, lake):
     assert read_time_range(spark, lake.silver, at(90 * HOUR), at(99 * HOUR)).isEmpty()
 
 
+def test_verification_names_what_is_wrong_with_each_hour(spark, lake):
+    lake.upload(raw(0), raw(HOUR), raw(HOUR), raw(2 * HOUR, category="a"), "{oops")
+    stored = [raw(0), raw(HOUR), raw(2 * HOUR, search_query="a"), raw(timestamp="unknown")]
+    silver = to_silver(frame(spark, stored, RAW_SCHEMA))
+    hours = verify_silver(read_lines(spark, lake.bronze), silver)
+    assert dict(rows_of(hours.select("hour", "status"))) == {
+        "10": "equal",
+        "11": "missing_rows",
+        "12": "different_rows",
+        None: "surplus_rows",
+    }
+
+
 def test_landed_records_have_all_nine_keys(spark, lake):
     schema = f"{', '.join(describe(RAW_SCHEMA))}, landed_at timestamp_ntz"
-    land_records(frame(spark, [{"search_query": "a\nü", "landed_at": at(300)}], schema), lake.bronze)
+    records = frame(spark, [{"search_query": "a\nü", "landed_at": at(300)}], schema)
+    land_records(records, lake.bronze)
     (file,) = data_files(lake.bronze)
     assert file.startswith("year=2025/month=12/day=01/hour=10/minute=05/")
     (line,) = gzip.decompress(Path(lake.bronze, file).read_bytes()).decode().splitlines()
@@ -180,10 +197,8 @@ def test_landed_records_have_all_nine_keys(spark, lake):
 
 def test_lines_know_their_origin(spark, lake):
     early, late = lake.upload("a", "", "c"), lake.upload("d", landed=at(330), end="\n")
-    assert_rows(
-        read_lines_with_origin(spark, lake.bronze),
-        [(early, 1, START, "a"), (early, 2, START, ""), (early, 3, START, "c"), (late, 1, at(300), "d")],
-    )
+    expected = [(early, number, START, line) for number, line in enumerate(["a", "", "c"], start=1)]
+    assert_rows(read_lines_with_origin(spark, lake.bronze), [*expected, (late, 1, at(300), "d")])
     assert read_lines_with_origin(spark, lake.bronze, (START, at(300))).count() == 3
 
 

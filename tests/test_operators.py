@@ -1,9 +1,10 @@
 """The operators against brute force, on small inputs with hot keys, copies and ties."""
 
+import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import accumulate, combinations, permutations
+from itertools import accumulate, combinations, permutations, product
 
 import numpy as np
 import pytest
@@ -20,8 +21,9 @@ from shoptrail.operators.propagation import propagate
 from shoptrail.operators.ranking import exact_quantiles, rank_by_size
 from shoptrail.operators.slicing import SLICE, slice_and_fold, slice_large_groups
 from shoptrail.operators.temporal import is_followed_within, nearest_mark, pairs_within
+from shoptrail.session import changed_settings
 from shoptrail.sources.scratch import materialize
-from tests.support import assert_rows, at, frame, physical_plan, rows_of, settings
+from tests.support import assert_rows, at, frame, physical_plan, rows_of
 
 HORIZON = timedelta(seconds=10)
 
@@ -95,8 +97,12 @@ def test_exact_quantiles(spark, rng):
     values = [(key, value) for key, found in groups.items() for value in [*found, None]]
     rows = frame(spark, [*values, ("only null", None)], "key string, value double")
     percents = {"p1": 1, "p50": 50, "p99": 99, "p100": 100}
+
+    def lowest_covering(found, percent):
+        return sorted(found)[math.ceil(len(found) * percent / 100) - 1]
+
     expected = [
-        (key, *[sorted(found)[-(-len(found) * percent // 100) - 1] for percent in percents.values()])
+        (key, *[lowest_covering(found, percent) for percent in percents.values()])
         for key, found in groups.items()
     ]
     assert_rows(exact_quantiles(rows, ["key"], "value", percents), expected)
@@ -118,11 +124,13 @@ def test_nearest_mark(spark, rng, forward, same_instant):
     def nearest(key, time):
         gaps = [(t - time if forward else time - t, m) for k, t, m in values if k == key]
         shortest = timedelta(0) if same_instant else timedelta(microseconds=1)
-        near = [(gap, mark) for gap, mark in gaps if mark is not None and shortest <= gap <= HORIZON]
+        near = [(gap, m) for gap, m in gaps if m is not None and shortest <= gap <= HORIZON]
         return min(near)[1] if near else None
 
     timeline = frame(spark, values, "key string, event_ts timestamp_ntz, mark string")
-    found = nearest_mark(timeline, ["key"], "mark", HORIZON, forward=forward, same_instant=same_instant)
+    found = nearest_mark(
+        timeline, ["key"], "mark", HORIZON, forward=forward, same_instant=same_instant
+    )
     expected = Counter((key, time, nearest(key, time)) for key, time, m in values if m is None)
     counted = found.groupBy(*timeline.columns).agg(F.sum("copies"))
     assert_rows(counted, [(*row, copies) for row, copies in expected.items()])
@@ -130,9 +138,15 @@ def test_nearest_mark(spark, rng, forward, same_instant):
 
 @pytest.mark.parametrize("same_instant", [True, False])
 def test_joins_within_a_horizon(spark, rng, same_instant):
-    earlier, later = ([(rng.choice("ab"), at(rng.randrange(900))) for _ in range(150)] for _ in "12")
-    first, second = (frame(spark, s, "key string, event_ts timestamp_ntz") for s in (earlier, later))
-    pairs = [(k, t, u) for k, t in earlier for key, u in later if k == key and t <= u <= t + HORIZON]
+    values = [(rng.choice("ab"), at(rng.randrange(900))) for _ in range(300)]
+    earlier, later = values[:150], values[150:]
+    schema = "key string, event_ts timestamp_ntz"
+    first, second = frame(spark, earlier, schema), frame(spark, later, schema)
+    pairs = [
+        (key, time, then)
+        for (key, time), (other, then) in product(earlier, later)
+        if key == other and time <= then <= time + HORIZON
+    ]
 
     renamed = second.withColumnRenamed("event_ts", "then")
     assert_rows(pairs_within(first, renamed, ["key"], ("event_ts", "then"), HORIZON), pairs)
@@ -152,7 +166,7 @@ def test_lookup_join_lets_spark_split_a_hot_key(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
     }
-    with settings(spark, small_limits):
+    with changed_settings(spark, small_limits):
         joined = lookup_join(rows, rows.groupBy("key").agg(F.max("value").alias("top")), ["key"])
         tops = joined.select(F.count_if(F.col("value") == F.col("top")))
         assert tops.collect() == [(200_001,)]
@@ -170,7 +184,8 @@ def test_unseen_broadcasts_only_an_offer_within_the_limit(spark, max_hashes, is_
 
 def test_connected_components_of_a_chain_a_star_and_a_ring(spark, rng):
     chain, star = rng.sample(range(400), 400), range(1000, 1400)
-    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star), (-1, -2), (-2, -1), (-5, -5)]
+    edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star)]
+    edges += [(-1, -2), (-2, -1), (-5, -5)]
     labels = rows_of(connected_components(frame(spark, edges, "a int, b int")))
     assert groups_of(labels) == {frozenset(chain), frozenset(star), frozenset({-1, -2})}
     assert len(labels) == 802
@@ -180,7 +195,8 @@ def test_communities_are_the_cliques_although_a_hub_links_them(spark):
     cliques = [[f"{name}{n}" for n in range(8)] for name in "abcd"]
     links = [(*pair, 3) for clique in cliques for pair in permutations(clique, 2)]
     links += [(*p, 1) for clique in cliques for node in clique for p in permutations([node, "hub"])]
-    labels = rows_of(find_communities(frame(spark, links, "source string, target string, weight long")))
+    graph = frame(spark, links, "source string, target string, weight long")
+    labels = rows_of(find_communities(graph))
     assert groups_of([row for row in labels if row[0] != "hub"]) == set(map(frozenset, cliques))
     assert len(labels) == 33
 
@@ -222,12 +238,14 @@ def test_cooccurrence_over_several_tiles(contents, baskets, top):
         partners = sorted((-n, b) for (a, b), n in together.items() if a == item and n >= 7)
         expected += [(item, other, -n, alone[item], alone[other]) for n, other in partners[:top]]
     found = cooccurrence(contents, ["basket"], min_count=7, top=top, block_bits=2)
-    assert_rows(found.select("item", "other_item", "together", "baskets", "other_baskets"), expected)
+    columns = ["item", "other_item", "together", "baskets", "other_baskets"]
+    assert_rows(found.select(*columns), expected)
 
 
 def test_frequent_itemsets_of_every_size(contents, baskets):
-    sizes = range(2, 13)
-    counts = Counter(s for basket in baskets for n in sizes for s in combinations(sorted(basket), n))
+    counts = Counter()
+    for basket, size in product(baskets, range(2, 13)):
+        counts.update(combinations(sorted(basket), size))
     expected = [(list(items), n) for items, n in counts.items() if n >= 3]
     assert max(len(items) for items, _ in expected) == 6
     assert_rows(frequent_itemsets(contents, ["basket"], min_count=3), expected)

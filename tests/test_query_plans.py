@@ -10,16 +10,18 @@ from shoptrail.plans.quality.lines import ingest_audit
 from shoptrail.plans.reports import gold
 from shoptrail.sources.bronze import read_lines, read_lines_with_origin, spread_for_parsing
 from shoptrail.sources.tables import read_events, read_raw_records, read_table
-from tests.support import physical_plan, raw, write_tables
-
+from tests.support import physical_plan, raw, running_ahead, write_tables
+
+ALL_JOBS = {
+    **jobs.EVENT_REPORTS,
+    **jobs.CATALOG_REPORTS,
+    **jobs.PREDICTIONS,
+    **jobs.LINE_AUDITS,
+    **jobs.RECORD_AUDITS,
+}
 NEVER_IN_A_PLAN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
-
-
 @pytest.mark.parametrize(
     ("report", "columns", "pushed_filter"),
     [
@@ -64,20 +66,27 @@ def test_lines_are_shuffled_before_parsing_only_while_files_are_few(spark, lake)
     assert not is_shuffled()
 
 
-@pytest.mark.parametrize(
-    "name",
-    [*jobs.EVENT_REPORTS, *jobs.CATALOG_REPORTS, *jobs.PREDICTIONS, *jobs.LINE_AUDITS, *jobs.RECORD_AUDITS],
-)
-def test_job_on_empty_tables(spark, empty_dir, name):
-    events = derive_columns(read_events(spark, empty_dir))
-    if name in jobs.LINE_AUDITS:
-        result = jobs.LINE_AUDITS[name](read_table(spark, empty_dir, "bronze_lines"))
-    elif name in jobs.RECORD_AUDITS:
-        result = jobs.RECORD_AUDITS[name](read_raw_records(spark, empty_dir))
-    elif name in jobs.CATALOG_REPORTS:
-        result = jobs.CATALOG_REPORTS[name](events, read_table(spark, empty_dir, "product_catalog"))
-    else:
-        result = (jobs.EVENT_REPORTS | jobs.PREDICTIONS)[name](events)
-    plan = physical_plan(result)
+@pytest.fixture(scope="module")
+def empty_results(request, spark, tmp_path_factory):
+    folder = write_tables(tmp_path_factory.mktemp("empty"))
+    events = derive_columns(read_events(spark, folder))
+    catalog = read_table(spark, folder, "product_catalog")
+    inputs = {
+        **dict.fromkeys(jobs.CATALOG_REPORTS, (events, catalog)),
+        **dict.fromkeys(jobs.LINE_AUDITS, (read_table(spark, folder, "bronze_lines"),)),
+        **dict.fromkeys(jobs.RECORD_AUDITS, (read_raw_records(spark, folder),)),
+    }
+
+    def work(name):
+        result = ALL_JOBS[name](*inputs.get(name, (events,)))
+        return physical_plan(result), result.collect()
+
+    with running_ahead(request, work) as runs:
+        yield runs
+
+
+@pytest.mark.parametrize("name", ALL_JOBS)
+def test_job_on_empty_tables(request, empty_results, name):
+    plan, rows = empty_results[request.node.nodeid].result()
     assert not [step for step in NEVER_IN_A_PLAN if step in plan]
-    assert len(result.collect()) == (9 if name == "field_profile" else 0)
+    assert len(rows) == (9 if name == "field_profile" else 0)

@@ -7,10 +7,11 @@ from shoptrail.plans.etl import batch, cleaning, incremental, landing, partition
 from shoptrail.plans.graphs import baskets, identity, navigation
 from shoptrail.plans.maintenance import backfill, gold_tables, merge
 from shoptrail.plans.models import elasticity
-from shoptrail.plans.quality import arrivals, drift, files, lines, quarantine, values
+from shoptrail.plans.quality import arrivals, drift, files, lines, quarantine, values, verification
 from shoptrail.plans.reports import audience, gold, products, revenue
 from shoptrail.sql_text import load_sql
-from tests.support import assert_matches_sql
+from shoptrail.streaming import aggregates, dedup, items, visits
+from tests.support import assert_matches_sql, running_ahead
 
 ORDERED_JOBS = [
     (gold.run_conversion_funnel, "conversion_funnel"),
@@ -56,6 +57,7 @@ JOBS = [
     (drift.run_schema_conformance, "schema_conformance"),
     (files.run_file_count_reconciliation, "file_count_reconciliation"),
     (files.run_repeated_files, "repeated_files"),
+    (verification.run_silver_verification, "verified_partitions"),
     (arrivals.run_late_event_routing, "late_event_routing"),
     (arrivals.run_arrival_lag_profile, "arrival_lag_profile"),
     (arrivals.run_landing_gaps, "landing_gaps"),
@@ -85,19 +87,30 @@ JOBS = [
     (baskets.run_co_viewed_products, "co_viewed_products"),
     (baskets.run_frequent_product_sets, "frequent_product_sets"),
     (elasticity.run_price_elasticity, "price_elasticity"),
+    (aggregates.run_stream_hourly_revenue, "feed_hourly_revenue"),
+    (aggregates.run_stream_conversion_funnel, "funnel_by_product"),
+    (aggregates.run_stream_sliding_category_views, "sliding_category_views"),
+    (aggregates.run_stream_daily_user_activity, "daily_user_activity"),
+    (dedup.run_stream_dedup_events, "distinct_events"),
+    (visits.run_stream_user_visits, "live_visits"),
+    (items.run_stream_view_purchase_match, "view_purchase_matches"),
+    (items.run_stream_abandoned_adds, "abandoned_adds"),
 ]
 
 
-@pytest.fixture(params=["small_dir", "awkward_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module")
+def folders(small_dir, awkward_dir) -> dict[str, str]:
+    return {"sample": small_dir, "awkward": awkward_dir}
 
 
-@pytest.mark.parametrize(("job", "sql"), ORDERED_JOBS)
-def test_ordered_result(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), load_sql(sql), data_dir, ordered=True)
+@pytest.fixture(scope="module")
+def job_results(request, spark, folders):
+    with running_ahead(request, lambda job, data, **_: job(spark, folders[data]).toArrow()) as runs:
+        yield runs
 
 
-@pytest.mark.parametrize(("job", "sql"), JOBS)
-def test_result(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), load_sql(sql), data_dir)
+@pytest.mark.parametrize("data", ["sample", "awkward"])
+@pytest.mark.parametrize(("job", "sql"), ORDERED_JOBS + JOBS)
+def test_result(request, job_results, folders, job, sql, data):
+    found = job_results[request.node.nodeid].result()
+    assert_matches_sql(found, load_sql(sql), folders[data], ordered=(job, sql) in ORDERED_JOBS)

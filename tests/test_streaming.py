@@ -4,21 +4,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from shoptrail.sources.folders import Folder
+from shoptrail.sources.scratch import CHECKPOINT_SETTING, scratch_folder
 from shoptrail.sources.tables import read_events, read_raw_records
 from shoptrail.sql_text import load_sql
 from shoptrail.streaming import aggregates, dedup, items, visits
-from tests.support import assert_matches_sql, assert_rows, at, event, frame
-
-ENTRY_POINTS = [
-    (aggregates.run_stream_hourly_revenue, "feed_hourly_revenue"),
-    (aggregates.run_stream_conversion_funnel, "funnel_by_product"),
-    (aggregates.run_stream_sliding_category_views, "sliding_category_views"),
-    (aggregates.run_stream_daily_user_activity, "daily_user_activity"),
-    (dedup.run_stream_dedup_events, "distinct_events"),
-    (visits.run_stream_user_visits, "live_visits"),
-    (items.run_stream_view_purchase_match, "view_purchase_matches"),
-    (items.run_stream_abandoned_adds, "abandoned_adds"),
-]
+from tests.support import assert_matches_sql, assert_rows, at, event, frame, running_ahead
+
 JOBS = [
     (aggregates.LiveHourlyRevenue, read_raw_records, "feed_hourly_revenue"),
     (aggregates.LiveFunnel, read_events, "funnel_by_product"),
@@ -32,20 +24,16 @@ JOBS = [
 DAY = 86_400
 
 
-@pytest.mark.parametrize(("job", "sql"), ENTRY_POINTS)
-def test_replayed_table(spark, small_dir, job, sql):
-    assert_matches_sql(job(spark, small_dir), load_sql(sql), small_dir)
+def stream_shuffled_with_a_stop(rows, job_class):
+    """Deliver the rows in three random waves, failing once between storing and progress."""
 
-
-@pytest.mark.parametrize(("job_class", "read", "sql"), JOBS)
-def test_shuffled_arrival_with_a_stop(spark, awkward_dir, tmp_path, job_class, read, sql):
     class StopsAfterStoring(job_class):
         def apply_batch(self, rows, batch):
             super().apply_batch(rows, batch)
             raise InterruptedError("made-up failure")
 
-    rows = read(spark, awkward_dir)
-    inbox, home = str(tmp_path / "inbox"), str(tmp_path / "job")
+    spark = rows.sparkSession
+    inbox, home = scratch_folder(spark), scratch_folder(spark)
 
     def catch_up(job):
         job.start(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
@@ -58,7 +46,31 @@ def test_shuffled_arrival_with_a_stop(spark, awkward_dir, tmp_path, job_class, r
                 catch_up(StopsAfterStoring(spark, home))
         else:
             catch_up(job_class(spark, home))
-    assert_matches_sql(job_class(spark, home).result(), load_sql(sql), awkward_dir)
+    return job_class(spark, home).result().withColumnRenamed("timestamp", "event_time").toArrow()
+
+
+@pytest.fixture(scope="module")
+def stream_results(request, spark, awkward_dir):
+    def work(job_class, read, **_):
+        return stream_shuffled_with_a_stop(read(spark, awkward_dir), job_class)
+
+    with running_ahead(request, work) as runs:
+        yield runs
+
+
+@pytest.mark.parametrize(("job_class", "read", "sql"), JOBS)
+def test_shuffled_arrival_with_a_stop(request, stream_results, awkward_dir, job_class, read, sql):
+    assert_matches_sql(stream_results[request.node.nodeid].result(), load_sql(sql), awkward_dir)
+
+
+def test_batches_leave_no_scratch_tables_behind(spark, tmp_path):
+    inbox, events = str(tmp_path / "inbox"), frame(spark, [event(0)])
+    events.write.parquet(inbox)
+    shared = Folder(spark, spark.conf.get(CHECKPOINT_SETTING))
+    before = shared.names()
+    job = visits.LiveVisits(spark, str(tmp_path / "job"))
+    job.start(spark.readStream.schema(events.schema).parquet(inbox)).awaitTermination()
+    assert job.result().count() == 1 and shared.names() == before
 
 
 def test_late_event_bridges_a_visit_of_several_days_and_the_next(spark, tmp_path):
