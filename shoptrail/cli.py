@@ -11,7 +11,7 @@ from shoptrail import jobs
 from shoptrail.plans.etl.batch import load_all_files
 from shoptrail.plans.etl.cleaning import to_silver
 from shoptrail.plans.etl.incremental import load_history, load_new_files
-from shoptrail.plans.etl.publishing import control_totals, publish_reports
+from shoptrail.plans.etl.publishing import control_totals, load_and_publish, publish_reports
 from shoptrail.plans.maintenance.backfill import backfill_day
 from shoptrail.plans.maintenance.compaction import TARGET_FILE_BYTES, compact
 from shoptrail.plans.maintenance.merge import merge_unseen_events
@@ -87,6 +87,12 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(control_totals(spark, args.gold))
 
 
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load all landed files and publish the five Gold reports."""
+    load_and_publish(spark, args.bronze, args.silver, args.namespace, args.gold)
+    _deliver(control_totals(spark, args.gold))
+
+
 def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the hours in which the Silver table differs from the landed files."""
     hours = verify_silver(read_lines(spark, args.bronze), read_silver(spark, args.silver))
@@ -169,6 +175,7 @@ _COMMANDS = {
     "load-new": (_load_new, (*_TABLES, "--progress", "--every")),
     "load-history": (_load_history, ("--progress", "--output")),
     "publish": (_publish, ("--silver", "--gold", "--between")),
+    "rebuild": (_rebuild, (*_TABLES, "--gold")),
     "verify": (_verify, ("--bronze", "--silver", "--output")),
     "backfill": (_backfill, ("--bronze", "--silver", "--day")),
     "compact": (_compact, ("--silver", "--target-bytes")),

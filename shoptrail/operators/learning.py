@@ -13,6 +13,7 @@ from shoptrail.sources.scratch import materialize
 
 _REGULARIZATION = 0.001
 _TOLERANCE = 1e-4
+_DIGITS = 6
 
 
 def fit_probability(training: DataFrame, features: Mapping[str, Column], label: str) -> Column:
@@ -31,8 +32,10 @@ def fit_probability(training: DataFrame, features: Mapping[str, Column], label:
         return F.lit((positive + 1) / (total + 2))
     estimator = LogisticRegression(regParam=_REGULARIZATION, tol=_TOLERANCE)
     model = estimator.fit(examples.withColumn("features", array_to_vector("features")))
-    terms = [float(weight) * value for weight, value in zip(model.coefficients, features.values())]
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    # Rounded, so that the order in which tasks add up their sums does not show in the scores.
+    intercept, *weights = (round(float(w), _DIGITS) for w in (model.intercept, *model.coefficients))
+    terms = [weight * value for weight, value in zip(weights, features.values())]
+    return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
 
 
 class Clustering:

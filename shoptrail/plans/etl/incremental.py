@@ -72,6 +72,8 @@ def load_new_files(
         if after_batch:
             after_batch(batch)
 
+    if not history.exists() and Folder(spark, output_path).names():
+        log.warning("%s has rows, but no file is recorded as loaded: all are added", output_path)
     history.create()
     if not spark.catalog.tableExists(Namespace.of(namespace).analytics_table):
         register_tables(spark, namespace, input_path, output_path)

@@ -65,7 +65,7 @@ class _BatchTable:
         return self._markers / f"{batch // _MARKERS_PER_FOLDER}/{batch}"
 
     def _parts(self) -> list[int]:
-        """The batches that make up the table. A table stored by day names only the newest."""
+        """The batches whose rows make up the table. A table stored by day names only the newest."""
         last = self.last_batch()
         return [] if last is None else self._marker(last).read_note()
 
@@ -77,8 +77,9 @@ class _BatchTable:
         change = StagedChange.begin(self._root.spark, self._root.path, f"batch-{batch}")
         writer = rows.withColumn(BATCH, F.lit(batch)).write.partitionBy(*by_day, BATCH)
         writer.parquet(change.folder.path)
-        change.replace(change.folder.names(len(by_day) + 1))
-        self._marker(batch).write_note([*earlier, batch])
+        written = change.folder.names(len(by_day) + 1)
+        change.replace(written)
+        self._marker(batch).write_note([*earlier, batch] if written or by_day else earlier)
 
     def _scan(self, days: Days | None = None, *extra: StructField) -> DataFrame:
         parts = self._parts()

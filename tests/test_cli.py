@@ -69,6 +69,8 @@ def test_a_day_of_operations(run, result, lake, upload, capsys):
 
 def test_reports_and_predictions(spark, run, result, lake, upload):
     run("load-all", "--bronze", "--silver", "--namespace")
+    run("rebuild", "--bronze", "--silver", "--namespace", "--gold")
+    assert len(data_files(lake.gold)) == 5
     between = ("--between", "2025-12-01T10:00:30", "2025-12-02")
     funnel = result("report", "conversion_funnel", "--silver", *between)
     assert_rows(funnel, [("p", 0, 0, 1, 0.0, 0.0, 0.0)])

@@ -113,6 +113,19 @@ def test_a_backlog_is_loaded_in_several_batches(spark, lake):
     assert (batches, counts.rows_written) == ([0, 1], 3)
 
 
+def test_load_with_an_interval_keeps_running_and_registering(spark, lake):
+    visible_rows = []
+
+    def upload_more_then_stop(batch):
+        visible_rows.append(stored_times(spark, lake).count())
+        return fail() if batch else lake.upload(raw(HOUR))
+
+    lake.upload(raw(0))
+    with pytest.raises(StreamingQueryException, match="made-up"):
+        load_new(spark, lake, every="1 second", after_batch=upload_more_then_stop)
+    assert visible_rows == [1, 2]
+
+
 @pytest.mark.parametrize("stop", ["after staging", "before moving", "amid moving", "after moving"])
 def test_retry_after_a_stop_loads_each_line_once(spark, lake, monkeypatch, stop):
     lake.upload(raw(0), raw(HOUR))

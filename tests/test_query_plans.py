@@ -10,7 +10,7 @@ from shoptrail.plans.quality.lines import ingest_audit
 from shoptrail.plans.reports import gold
 from shoptrail.sources.bronze import read_lines, read_lines_with_origin, spread_for_parsing
 from shoptrail.sources.tables import read_events, read_raw_records, read_table
-from tests.support import physical_plan, raw, running_ahead, write_tables
+from tests.support import physical_plan, raw, running_ahead
 
 ALL_JOBS = {
     **jobs.EVENT_REPORTS,
@@ -67,14 +67,13 @@ def test_lines_are_shuffled_before_parsing_only_while_files_are_few(spark, lake)
 
 
 @pytest.fixture(scope="module")
-def empty_results(request, spark, tmp_path_factory):
-    folder = write_tables(tmp_path_factory.mktemp("empty"))
-    events = derive_columns(read_events(spark, folder))
-    catalog = read_table(spark, folder, "product_catalog")
+def empty_results(request, spark, empty_dir):
+    events = derive_columns(read_events(spark, empty_dir))
+    catalog = read_table(spark, empty_dir, "product_catalog")
     inputs = {
         **dict.fromkeys(jobs.CATALOG_REPORTS, (events, catalog)),
-        **dict.fromkeys(jobs.LINE_AUDITS, (read_table(spark, folder, "bronze_lines"),)),
-        **dict.fromkeys(jobs.RECORD_AUDITS, (read_raw_records(spark, folder),)),
+        **dict.fromkeys(jobs.LINE_AUDITS, (read_table(spark, empty_dir, "bronze_lines"),)),
+        **dict.fromkeys(jobs.RECORD_AUDITS, (read_raw_records(spark, empty_dir),)),
     }
 
     def work(name):

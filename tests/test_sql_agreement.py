@@ -22,16 +22,6 @@ ORDERED_JOBS = [
     (steps.run_preview_rows, "preview_rows"),
 ]
 JOBS = [
-    (batch.run_silver_batch_etl, "loaded_lines"),
-    (incremental.run_silver_incremental_etl, "loaded_lines"),
-    (incremental.run_silver_restart_recovery, "silver_restart_recovery"),
-    (incremental.run_load_history, "load_history"),
-    (publishing.run_bronze_to_gold, "control_totals"),
-    (landing.run_bronze_landing_write, "bronze_landing_write"),
-    (landing.run_staging_table_scan, "staging_table_scan"),
-    (landing.run_bronze_partitions, "bronze_partitions"),
-    (partitions.run_analytics_table_partitions, "analytics_table_partitions"),
-    (partitions.run_silver_time_range_scan, "silver_time_range_scan"),
     (cleaning.run_silver_transform, "silver_transform"),
     (steps.run_filter_required_keys, "filter_required_keys"),
     (steps.run_normalize_text, "normalize_text"),
@@ -51,13 +41,10 @@ JOBS = [
     (audience.run_weekly_cohort_retention, "weekly_cohort_retention"),
     (audience.run_user_rfm_scores, "user_rfm_scores"),
     (lines.run_ingest_audit, "ingest_audit"),
-    (quarantine.run_bronze_quarantine, "bronze_quarantine"),
-    (quarantine.run_quarantine_repair, "repaired_lines"),
     (drift.run_schema_drift_report, "schema_drift_report"),
     (drift.run_schema_conformance, "schema_conformance"),
     (files.run_file_count_reconciliation, "file_count_reconciliation"),
     (files.run_repeated_files, "repeated_files"),
-    (verification.run_silver_verification, "verified_partitions"),
     (arrivals.run_late_event_routing, "late_event_routing"),
     (arrivals.run_arrival_lag_profile, "arrival_lag_profile"),
     (arrivals.run_landing_gaps, "landing_gaps"),
@@ -65,11 +52,6 @@ JOBS = [
     (values.run_event_shape_audit, "event_shape_audit"),
     (values.run_product_catalog_check, "product_catalog_check"),
     (values.run_price_outliers, "price_outliers"),
-    (backfill.run_silver_day_backfill, "silver_day_backfill"),
-    (merge.run_silver_dedup_merge, "silver_dedup_merge"),
-    (gold_tables.run_gold_hourly_revenue_upsert, "gold_hourly_revenue_upsert"),
-    (gold_tables.run_gold_daily_activity_refresh, "gold_daily_activity_refresh"),
-    (gold_tables.run_user_profile_upsert, "user_profile_upsert"),
     (sessions.run_session_summary, "session_summary"),
     (sessions.run_user_visits, "user_visits"),
     (sessions.run_burst_users, "burst_users"),
@@ -87,6 +69,26 @@ JOBS = [
     (baskets.run_co_viewed_products, "co_viewed_products"),
     (baskets.run_frequent_product_sets, "frequent_product_sets"),
     (elasticity.run_price_elasticity, "price_elasticity"),
+]
+STORING_JOBS = [
+    (batch.run_silver_batch_etl, "loaded_lines"),
+    (incremental.run_silver_incremental_etl, "loaded_lines"),
+    (incremental.run_silver_restart_recovery, "silver_restart_recovery"),
+    (incremental.run_load_history, "load_history"),
+    (publishing.run_bronze_to_gold, "control_totals"),
+    (landing.run_bronze_landing_write, "bronze_landing_write"),
+    (landing.run_staging_table_scan, "staging_table_scan"),
+    (landing.run_bronze_partitions, "bronze_partitions"),
+    (partitions.run_analytics_table_partitions, "analytics_table_partitions"),
+    (partitions.run_silver_time_range_scan, "silver_time_range_scan"),
+    (quarantine.run_bronze_quarantine, "bronze_quarantine"),
+    (quarantine.run_quarantine_repair, "repaired_lines"),
+    (verification.run_silver_verification, "verified_partitions"),
+    (backfill.run_silver_day_backfill, "silver_day_backfill"),
+    (merge.run_silver_dedup_merge, "silver_dedup_merge"),
+    (gold_tables.run_gold_hourly_revenue_upsert, "gold_hourly_revenue_upsert"),
+    (gold_tables.run_gold_daily_activity_refresh, "gold_daily_activity_refresh"),
+    (gold_tables.run_user_profile_upsert, "user_profile_upsert"),
     (aggregates.run_stream_hourly_revenue, "feed_hourly_revenue"),
     (aggregates.run_stream_conversion_funnel, "funnel_by_product"),
     (aggregates.run_stream_sliding_category_views, "sliding_category_views"),
@@ -96,11 +98,15 @@ JOBS = [
     (items.run_stream_view_purchase_match, "view_purchase_matches"),
     (items.run_stream_abandoned_adds, "abandoned_adds"),
 ]
+CASES = [
+    *[(*job, data) for job in ORDERED_JOBS + JOBS for data in ("sample", "awkward")],
+    *[(*job, data) for job in STORING_JOBS for data in ("sample", "awkward", "empty")],
+]
 
 
 @pytest.fixture(scope="module")
-def folders(small_dir, awkward_dir) -> dict[str, str]:
-    return {"sample": small_dir, "awkward": awkward_dir}
+def folders(small_dir, awkward_dir, empty_dir) -> dict[str, str]:
+    return {"sample": small_dir, "awkward": awkward_dir, "empty": empty_dir}
 
 
 @pytest.fixture(scope="module")
@@ -109,8 +115,7 @@ def job_results(request, spark, folders):
         yield runs
 
 
-@pytest.mark.parametrize("data", ["sample", "awkward"])
-@pytest.mark.parametrize(("job", "sql"), ORDERED_JOBS + JOBS)
+@pytest.mark.parametrize(("job", "sql", "data"), CASES)
 def test_result(request, job_results, folders, job, sql, data):
     found = job_results[request.node.nodeid].result()
     assert_matches_sql(found, load_sql(sql), folders[data], ordered=(job, sql) in ORDERED_JOBS)
