@@ -75,6 +75,7 @@ class DailyActivityTable:
         if self._report.has_batch(batch):
             return
         days = distinct_days(events, event_day())
+        self._ids.compact_days(days, batch)
         ids = events.unpivot([event_day()], list(SESSION_KEYS), "kind", "id")
         self._ids.append(batch, unseen(ids, self._ids.read(days)))
 

@@ -22,6 +22,8 @@ _LIVE = "live"
 
 # After this many batches of changes, a keyed table that is not stored by day is written whole.
 MAX_CHANGE_BATCHES = 16
+# A day that more batches than this have touched has their folders merged into one.
+MAX_BATCHES_PER_DAY = 64
 # Markers are filed in folders of this many, so the newest is found without listing them all.
 _MARKERS_PER_FOLDER = 256
 
@@ -39,6 +41,9 @@ def distinct_days(rows: DataFrame, first: Column, last: Column | None = None) ->
 class _BatchTable:
     """The folders and markers of a table, which is stored by the date column ``day`` if given."""
 
+    # Columns that are stored beside those of the schema.
+    _bookkeeping: tuple[StructField, ...] = ()
+
     def __init__(self, spark: SparkSession, path: str, schema: str, day: str | None = None):
         self._root = Folder(spark, path)
         self._markers = self._root / "_batches"
@@ -61,6 +66,24 @@ class _BatchTable:
             raise ValueError(f"batch {batch} comes after batch {last} in {self._root.path}")
         return False
 
+    def compact_days(self, days: Days, batch: int, max_batches: int = MAX_BATCHES_PER_DAY) -> None:
+        """Merge the folders that earlier batches left in any of ``days``, once they are many.
+
+        Call this before ``batch`` reads the table. The merged rows count as those of batch 0.
+        """
+        change = StagedChange.begin(self._root.spark, self._root.path, "compaction")
+        crowded = []
+        for day in self._day_folders(days) if batch > max_batches else ():
+            earlier = set((self._root / day).names()) - {f"{BATCH}={batch}"}
+            if len(earlier) > max_batches:
+                crowded += [f"{day}/{name}" for name in earlier]
+        if crowded:
+            self._stage(0, self._merge_batches(self._read_folders(crowded)), change)
+            change.replace(crowded)
+
+    def _merge_batches(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _marker(self, batch: int) -> Folder:
         return self._markers / f"{batch // _MARKERS_PER_FOLDER}/{batch}"
 
@@ -69,28 +92,35 @@ class _BatchTable:
         last = self.last_batch()
         return [] if last is None else self._marker(last).read_note()
 
+    def _stage(self, batch: int, rows: DataFrame, change: StagedChange) -> list[str]:
+        levels = [self._day, BATCH] if self._day else [BATCH]
+        if self._day:
+            rows = rows.hint("rebalance", self._day)
+        rows.withColumn(BATCH, F.lit(batch)).write.partitionBy(*levels).parquet(change.folder.path)
+        return change.folder.names(len(levels))
+
     def _write(self, batch: int, rows: DataFrame, whole: bool = False) -> None:
-        by_day = [self._day] if self._day else []
-        earlier = [] if whole or by_day else self._parts()
-        if by_day:
-            rows = rows.hint("rebalance", *by_day)
+        earlier = [] if whole or self._day else self._parts()
         change = StagedChange.begin(self._root.spark, self._root.path, f"batch-{batch}")
-        writer = rows.withColumn(BATCH, F.lit(batch)).write.partitionBy(*by_day, BATCH)
-        writer.parquet(change.folder.path)
-        written = change.folder.names(len(by_day) + 1)
+        written = self._stage(batch, rows, change)
         change.replace(written)
-        self._marker(batch).write_note([*earlier, batch] if written or by_day else earlier)
+        self._marker(batch).write_note([*earlier, batch] if written or self._day else earlier)
 
-    def _scan(self, days: Days | None = None, *extra: StructField) -> DataFrame:
+    def _day_folders(self, days: Days | None) -> list[str]:
+        folders = self._root.names()
+        if days is None:
+            return folders
+        return sorted({f"{self._day}={day or NULL_PARTITION}" for day in days} & set(folders))
+
+    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
+        schema = StructType([*self._schema, *self._bookkeeping, StructField(BATCH, LongType())])
+        return self._root.read_parquet(schema, folders).select(*schema.names)
+
+    def _scan(self, days: Days | None = None) -> DataFrame:
         parts = self._parts()
-        folders = {f"{BATCH}={part}" for part in parts}
         if self._day and parts:
-            folders = set(self._root.names())
-            if days is not None:
-                folders &= {f"{self._day}={day or NULL_PARTITION}" for day in days}
-        schema = StructType([*self._schema, *extra, StructField(BATCH, LongType())])
-        rows = self._root.read_parquet(schema, sorted(folders)).select(*schema.names)
-        return rows.where(F.col(BATCH) <= max(parts, default=0))
+            return self._read_folders(self._day_folders(days)).where(F.col(BATCH) <= parts[-1])
+        return self._read_folders(f"{BATCH}={part}" for part in parts)
 
 
 class SnapshotTable(_BatchTable):
@@ -134,6 +164,8 @@ class KeyedTable(_BatchTable):
     If the table is stored by a date column ``day``, that column must be one of the keys.
     """
 
+    _bookkeeping = (StructField(_LIVE, BooleanType()),)
+
     def __init__(
         self,
         spark: SparkSession,
@@ -155,8 +187,8 @@ class KeyedTable(_BatchTable):
             changes = changes.unionByName(gone, allowMissingColumns=True)
         whole = not self._day and len(self._parts()) >= MAX_CHANGE_BATCHES
         if whole:
-            versions = self._versions(None).unionByName(changes.withColumn(BATCH, F.lit(batch)))
-            changes = self._newest(versions).withColumn(_LIVE, F.lit(True))
+            versions = self._scan().unionByName(changes.withColumn(BATCH, F.lit(batch)))
+            changes = self._merge_batches(versions)
         self._write(batch, changes, whole)
 
     def accumulate(self, batch: int, increments: DataFrame, totals: Sequence[Column]) -> None:
@@ -171,21 +203,17 @@ class KeyedTable(_BatchTable):
 
     def read(self, days: Days | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those of some days and of the key values in ``matching``."""
-        versions = self._versions(days)
+        versions = self._scan(days)
         if matching is not None:
             # Compared as structs, null keys are equal.
             key = F.struct(*matching.columns)
             wanted = matching.distinct().select(key.alias("_key"))
             versions = versions.join(wanted, key == F.col("_key"), "left_semi")
-        return self._newest(versions)
-
-    def _versions(self, days: Days | None) -> DataFrame:
-        return self._scan(days, StructField(_LIVE, BooleanType()))
+        return self._merge_batches(versions).select(*self._schema.names)
 
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        # Within a batch, a row outranks the deletion of its key. As long as the values are
-        # numbers, one number for both keeps this a hash aggregation with no sort.
+    def _merge_batches(self, rows: DataFrame) -> DataFrame:
+        # A later batch wins, and within a batch a row wins over the deletion of its key.
         rank = F.col(BATCH) * 2 + F.col(_LIVE).cast("int")
         values = [name for name in (*self._schema.names, _LIVE) if name not in self._keys]
         newest = [F.max_by(name, rank).alias(name) for name in values]
-        return versions.groupBy(*self._keys).agg(*newest).where(_LIVE).select(*self._schema.names)
+        return rows.groupBy(*self._keys).agg(*newest).where(_LIVE)

@@ -28,8 +28,9 @@ class DistinctEvents(StreamJob):
         return stream.select(*RAW_FIELDS, day.alias("event_day"))
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        seen = self._output.read(distinct_days(rows, F.col("event_day")))
-        self._output.append(batch, unseen(rows, seen))
+        days = distinct_days(rows, F.col("event_day"))
+        self._output.compact_days(days, batch)
+        self._output.append(batch, unseen(rows, self._output.read(days)))
 
     def result(self) -> DataFrame:
         return self._output.read().drop("event_day")

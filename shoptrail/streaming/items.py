@@ -44,6 +44,8 @@ class ViewPurchaseMatches(StreamJob):
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         time = F.col("event_ts")
         days = distinct_days(rows, time - self._horizon, time + self._horizon)
+        self._seen.compact_days(days, batch)
+        self._matches.compact_days(days, batch)
         self._seen.append(batch, unseen(rows, self._seen.read(days)))
         seen = self._seen.read_with_batch(days)
 
@@ -86,6 +88,8 @@ class AbandonedAdds(StreamJob):
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         time, is_new_add, settled = F.col("event_ts"), F.col("is_new_add"), F.col("settled")
         days = distinct_days(rows, time - self._horizon, time + self._horizon)
+        self._settlements.compact_days(days, batch)
+        self._alerts.compact_days(days, batch)
         settling = rows.where(~is_new_add)
         self._settlements.append(batch, settling)
         raised = self._alerts.read(days, matching=settling.select(*_ITEM))

@@ -65,8 +65,9 @@ class LiveVisits(StreamJob):
         if self._visits.has_batch(batch):
             return
         time = F.col("started_at")
-        days = distinct_days(rows, time - self._pause - _DAY, time + self._pause)
-        stored = self._visits.read([*days, None], matching=rows.select("user_id"))
+        days = [*distinct_days(rows, time - self._pause - _DAY, time + self._pause), None]
+        self._visits.compact_days(days, batch)
+        stored = self._visits.read(days, matching=rows.select("user_id"))
         arrived = _merge_spans(rows, time_cell(time, self._pause))
         spans = materialize(
             stored.withColumn("is_new", F.lit(False))

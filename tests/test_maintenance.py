@@ -186,6 +186,27 @@ def test_keyed_table_follows_a_dict_and_is_rewritten_in_time(spark, lake):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_compacting_days_keeps_the_rows_and_the_running_batch_apart(spark, lake):
+    schema = "day date, id int"
+    table = AppendTable(spark, lake.gold, schema, day="day")
+    for batch in range(1, 5):
+        table.append(batch, frame(spark, [(None, batch), (FIRST_DAY, batch)], schema))
+    table.compact_days([None], batch=4, max_batches=2)
+    assert_rows(table.read_with_batch([None]).drop("day"), [(1, 0), (2, 0), (3, 0), (4, 4)])
+    assert len(data_files(lake.gold)) == 2 + 4
+
+
+def test_compacting_days_keeps_only_the_newest_live_rows(spark, lake):
+    schema = "day date, key int, value int"
+    table = KeyedTable(spark, lake.gold, schema, ["day", "key"], day="day")
+    for batch in range(4):
+        table.compact_days([FIRST_DAY], batch, max_batches=2)
+        rows = frame(spark, [(FIRST_DAY, batch, batch), (FIRST_DAY, 99, batch)], schema)
+        table.upsert(batch, rows, deleted=frame(spark, [(FIRST_DAY, batch - 2)], schema))
+    assert_rows(table.read().drop("day"), [(2, 2), (3, 3), (99, 3)])
+    assert len(data_files(lake.gold)) == 2
+
+
 def test_scope_removes_its_own_scratch_tables_only(spark):
     outside = Path(scratch_folder(spark))
     with pytest.raises(InterruptedError), scratch_scope():
