@@ -5,47 +5,56 @@ to which it has the most weight beyond what chance would give, so a hub cannot p
 graph into one community. The number of communities follows from the data.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.sources.scratch import materialize
+from shoptrail.sources.scratch import cached_by, materialize
 
 SWEEPS = 10
-# One node in this many sits out each sweep; otherwise neighbours would swap labels forever.
-_RESTING_ONE_IN = 3
+# This share of the nodes sits out each sweep; otherwise neighbours would swap labels forever.
+_RESTING_SHARE = 1 / 3
+# A gain gets up to this much added, to settle ties in a repeatable way.
+_TIE_BREAK = 1e-9
+
+
+def _draw(seed: int, name: str) -> Column:
+    """A number from 0 to 1 that depends only on the seed and the column's value."""
+    return F.xxhash64(F.lit(seed), name) / 2.0**64 + 0.5
 
 
 def _sweep(links: DataFrame, nodes: DataFrame, total_weight: float, seed: int) -> DataFrame:
     volumes = nodes.groupBy("community").agg(F.sum("degree").alias("volume"))
-    targets = nodes.select(F.col("node").alias("target"), "community").join(volumes, "community")
-    is_own = F.col("is_own")
-    others = F.col("volume") - F.when(is_own, F.col("degree")).otherwise(0)
-    gain = F.col("weight") - others / total_weight * F.col("degree")
-    best = F.max(F.struct(gain.alias("gain"), is_own, "community"))
-    rests = F.pmod(F.xxhash64(F.lit(seed), "source"), _RESTING_ONE_IN) == 0
+    targets = nodes.select(F.col("source").alias("target"), "community").join(volumes, "community")
     is_loop = F.col("source") == F.col("target")
+    others = F.col("volume") - F.when(F.bool_or(is_loop), F.col("degree")).otherwise(0)
+    gain = F.sum("weight") / F.col("degree") - others / total_weight
     return (
-        links.where(is_loop | ~rests)
+        links.where(is_loop | (_draw(seed, "source") > _RESTING_SHARE))
         .join(targets, "target")
-        .groupBy(F.col("source").alias("node"), "degree", "community", "volume")
-        .agg(F.sum("weight").alias("weight"), F.bool_or(is_loop).alias("is_own"))
-        .groupBy("node", "degree")
-        .agg(best["community"].alias("community"))
+        .groupBy("source", "degree", "community", "volume")
+        .agg((gain + _TIE_BREAK * _draw(-1, "community")).alias("gain"))
+        .groupBy("source", "degree")
+        .agg(F.max_by("community", "gain").alias("community"))
     )
 
 
 def find_communities(links: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
-    """Label each node as ``(node, community)``, where the label is the name of some node.
+    """Label each node as ``(node, community)``, where the label is an arbitrary number.
 
-    ``links`` has ``(source, target, weight)`` and lists every link in both directions.
+    ``links`` has ``(source, target, weight)`` and lists every link in both directions. They are
+    partitioned once; while the labels are small enough to broadcast, no sweep shuffles them.
     """
     links = materialize(links)
     degrees = materialize(links.groupBy("source").agg(F.sum("weight").alias("degree")))
     (total_weight,) = degrees.select(F.sum("degree")).first()
     # A loop without weight makes staying an option for every node, and tells which option it is.
     loops = degrees.withColumns({"target": F.col("source"), "weight": F.lit(0)})
-    links = materialize(links.join(degrees, "source").unionByName(loops))
-    nodes = loops.select("source", "degree", "target").toDF("node", "degree", "community")
-    for sweep in range(sweeps if total_weight else 0):
-        nodes = materialize(_sweep(links, nodes, total_weight, seed=sweep))
-    return nodes.drop("degree")
+    # With hashes for names, all aggregates have a fixed width and need no sorting.
+    hashed = {end: F.xxhash64(end) for end in ("source", "target")}
+    graph = links.join(degrees, "source").unionByName(loops).withColumns(hashed)
+    nodes = loops.withColumns(hashed).withColumnRenamed("target", "community")
+    with cached_by(graph, "source") as placed:
+        for sweep in range(sweeps if total_weight else 0):
+            nodes = materialize(_sweep(placed, nodes, total_weight, seed=sweep))
+    names = degrees.select(F.col("source").alias("node"), hashed["source"].alias("source"))
+    return names.join(nodes, "source").select("node", "community")

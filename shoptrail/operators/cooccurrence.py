@@ -2,8 +2,8 @@
 
 The counts are the product of the basket-by-item matrix with its transpose, computed tile by
 tile. Items are numbered and divided into blocks. A basket sends each tile just its two short
-lists of items, and a task adds them into a count matrix of fixed size. Several tasks share a
-tile when there are fewer tiles than tasks, and a basket of any length spreads over all tiles.
+lists of items, and a task adds them into a count matrix of fixed size. Many tasks can share a
+tile; their matrices are added up stripe by stripe. A basket of any length spreads over all tiles.
 The product is symmetric, so the tiles below its diagonal are read off those above.
 """
 
@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.events import sum_or_zero
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.sources.scratch import materialize
 
@@ -26,7 +27,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # 2**11 items per block make a tile of 32 MB.
 BLOCK_BITS = 11
 _CELLS_AT_ONCE = 2**21
-_CELLS_PER_ROW = 2**16
+# A tile is added up in this many stripes of rows, each of which may go to a task of its own.
+_STRIPES = 32
+# A share of a tile pays for its matrix only with at least this many rows of contents behind it.
+_MIN_ROWS_PER_SHARE = 100_000
 _TILE = ("left_block", "right_block")
 
 Batches = Iterator[pa.RecordBatch]
@@ -53,57 +57,63 @@ def _in_portions(baskets: pa.RecordBatch) -> Batches:
         yield baskets.slice(start, end - start)
 
 
-def _partial_tiles(pairs_of_lists: DataFrame, width: int) -> DataFrame:
-    """Each share of a tile's baskets, reduced to the non-zero cells of its count matrix."""
+def _partial_stripes(pairs_of_lists: DataFrame, width: int, height: int) -> DataFrame:
+    """Each share of a tile's baskets, reduced to the non-zero cells of each stripe of the tile."""
 
     def count(key: Key, batches: Batches) -> Batches:
         tile = np.zeros(width * width, dtype=np.int64)
         for batch in batches:
             for baskets in _in_portions(batch):
                 np.add.at(tile, _cells_of(baskets, width), 1)
-        filled = np.flatnonzero(tile).astype(np.int32)
-        for start in range(0, len(filled), _CELLS_PER_ROW):
-            cells = filled[start : start + _CELLS_PER_ROW]
-            blocks = {name: [block.as_py()] for name, block in zip(_TILE, key)}
-            yield pa.record_batch({**blocks, "cells": [cells], "counts": [tile[cells]]})
-
-    schema = "left_block long, right_block long, cells array<int>, counts array<long>"
+        blocks = {name: [block.as_py()] for name, block in zip(_TILE, key)}
+        for number, stripe in enumerate(tile.reshape(-1, height * width)):
+            cells = np.flatnonzero(stripe).astype(np.int32)
+            if len(cells):
+                found = {"stripe": [number], "cells": [cells], "counts": [stripe[cells]]}
+                yield pa.record_batch(blocks | found)
+
+    schema = "left_block long, right_block long, stripe long, cells array<int>, counts array<long>"
     return pairs_of_lists.groupBy(*_TILE, "share").applyInArrow(count, schema)
 
 
-def _qualifying_cells(tile: np.ndarray, min_count: int, top: int | None) -> tuple[np.ndarray, ...]:
-    """Row, column and count of the cells that reach ``min_count``; per row the ``top`` highest."""
-    rows, columns = np.nonzero(tile >= min_count)
-    if top is not None:
-        # The sort is stable, so equal counts stay in the order of their columns.
-        columns = columns[np.lexsort((-tile[rows, columns], rows))]
-        leading = np.arange(len(rows)) - np.searchsorted(rows, rows) < top
-        rows, columns = rows[leading], columns[leading]
-    return rows, columns, tile[rows, columns]
-
-
-def _read_tiles(partial: DataFrame, width: int, min_count: int, top: int | None) -> DataFrame:
-    """Add up each tile and return the cells that qualify, as numbers of two different items."""
-
-    def pairs(tile: np.ndarray, row_block: int, column_block: int) -> pa.RecordBatch:
-        rows, columns, counts = _qualifying_cells(tile, min_count, top)
-        numbers = [row_block * width + rows, column_block * width + columns]
-        return pa.record_batch([*numbers, counts], ["number", "other_number", "together"])
+def _read_stripes(
+    partial: DataFrame, width: int, height: int, min_count: int, top: int | None
+) -> DataFrame:
+    """Add up each stripe and return the cells that qualify, as numbers of two different items."""
+
+    def qualifying(counts: np.ndarray, first_row: int, first_column: int) -> pa.RecordBatch:
+        rows, columns = np.nonzero(counts >= min_count)
+        if top is not None:
+            # The sort is stable, so equal counts stay in the order of their columns.
+            columns = columns[np.lexsort((-counts[rows, columns], rows))]
+            leading = np.arange(len(rows)) - np.searchsorted(rows, rows) < top
+            rows, columns = rows[leading], columns[leading]
+        found = [first_row + rows, first_column + columns, counts[rows, columns]]
+        return pa.record_batch(found, ["number", "other_number", "together"])
 
     def select(key: Key, batches: Batches) -> Batches:
-        left_block, right_block = (block.as_py() for block in key)
-        tile = np.zeros((width, width), dtype=np.int64)
+        left_block, right_block, number = (part.as_py() for part in key)
+        stripe = np.zeros((height, width), dtype=np.int64)
         for batch in batches:
             cells, counts = (batch[name].flatten().to_numpy() for name in ("cells", "counts"))
-            np.add.at(tile.reshape(-1), cells, counts)
+            np.add.at(stripe.reshape(-1), cells, counts)
+        first_row, first_column = left_block * width + number * height, right_block * width
         if left_block == right_block:
-            np.fill_diagonal(tile, 0)
+            np.fill_diagonal(stripe[:, number * height :], 0)
         else:
-            yield pairs(tile.T, right_block, left_block)
-        yield pairs(tile, left_block, right_block)
+            yield qualifying(stripe.T, first_column, first_row)
+        yield qualifying(stripe, first_row, first_column)
 
     schema = "number long, other_number long, together long"
-    return partial.groupBy(*_TILE).applyInArrow(select, schema)
+    return partial.groupBy(*_TILE, "stripe").applyInArrow(select, schema)
+
+
+def _shares_per_tile(items: DataFrame, width: int) -> int:
+    """Enough shares to give each shuffle partition a few, as far as the data is worth it."""
+    item_count, rows = items.select(F.count("*"), sum_or_zero("baskets")).first()
+    tiles = math.comb(item_count // width + 2, 2)
+    partitions = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(4 * partitions // tiles, rows // _MIN_ROWS_PER_SHARE) + 1
 
 
 def cooccurrence(
@@ -122,6 +132,7 @@ def cooccurrence(
     first, ties going to the smaller item.
     """
     width = 2**block_bits
+    height = max(width // _STRIPES, 1)
     # These numbers rise with the item. They have holes, which only leave some blocks part empty.
     items = materialize(
         contents.groupBy("item")
@@ -130,8 +141,7 @@ def cooccurrence(
         .orderBy("item")
         .withColumn("number", F.monotonically_increasing_id())
     )
-    tiles = max(math.ceil(items.count() / width), 1) ** 2
-    shares = math.ceil(int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")) / tiles)
+    shares = _shares_per_tile(items, width)
 
     lists = (
         contents.join(items, "item")
@@ -145,7 +155,8 @@ def cooccurrence(
         .where((F.col("left_block") != F.col("right_block")) | (F.size("left") > 1))
         .select(*_TILE, F.pmod(F.xxhash64(*basket), shares).alias("share"), "left", "right")
     )
-    counts = _read_tiles(_partial_tiles(pairs_of_lists, width), width, max(min_count, 1), top)
+    partial = _partial_stripes(pairs_of_lists, width, height)
+    counts = _read_stripes(partial, width, height, max(min_count, 1), top)
     if top is not None:
         order = [F.desc("together"), "other_number"]
         counts = top_per_group(counts, ["number"], order, top, "rank")

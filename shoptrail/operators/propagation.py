@@ -9,23 +9,27 @@ from shoptrail.sources.scratch import materialize
 STEPS_PER_PLAN = 5
 
 
+def _step(links: DataFrame, values: DataFrame, constant: DataFrame) -> DataFrame:
+    senders = values.withColumnRenamed("node", "source").hint("shuffle_hash")
+    return (
+        links.join(senders, "source")
+        .select(F.col("target").alias("node"), (F.col("weight") * F.col("value")).alias("value"))
+        .unionByName(constant)
+        .groupBy("node")
+        .agg(F.sum("value").alias("value"))
+    )
+
+
 def propagate(links: DataFrame, start: DataFrame, constant: DataFrame, steps: int) -> DataFrame:
     """From ``start``, repeat ``x[target] = constant[target] + sum(weight * x[source])``.
 
-    ``links`` has ``(source, target, weight)``. The other frames and the result have
-    ``(node, value)``, and a node without a row has the value 0.
+    ``links`` has ``(source, target, weight)``, one row per pair. The other frames and the result
+    have ``(node, value)``, and a node without a row has the value 0. Every step reads
+    ``constant``, so it should be a scan.
     """
-    links, constant, values = materialize(links), materialize(constant), start
-    passed_on = F.col("weight") * F.col("value")
+    links, values = materialize(links), start
     for step in range(steps):
         if step and step % STEPS_PER_PLAN == 0:
             values = materialize(values)
-        senders = values.withColumnRenamed("node", "source").hint("shuffle_hash")
-        values = (
-            links.join(senders, "source")
-            .select(F.col("target").alias("node"), passed_on.alias("value"))
-            .unionByName(constant)
-            .groupBy("node")
-            .agg(F.sum("value").alias("value"))
-        )
+        values = _step(links, values, constant)
     return values

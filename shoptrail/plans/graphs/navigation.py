@@ -63,9 +63,8 @@ def product_pagerank(
     """
     named = {end: F.concat(F.lit(_PRODUCT), end) for end in ("source", "target")}
     moves = materialize(page_moves(events).withColumns(named))
-    products = moves.groupBy("source").agg(
-        F.sum(F.when(present("target"), F.col("moves"))).alias("leaving")
-    )
+    leaving = F.sum(F.when(present("target"), F.col("moves")))
+    products = materialize(moves.groupBy("source").agg(leaving.alias("leaving")))
     is_dead_end = F.col("leaving").isNull()
     count, dead_ends = products.select(F.count("*"), F.count_if(is_dead_end)).first()
     even = 1 / max(count, 1)
@@ -132,9 +131,8 @@ def purchase_reach_probability(events: DataFrame, steps: int = REACH_STEPS) -> D
     """
     outcomes = materialize(_view_outcomes(events))
     sales = sum_or_zero(F.when(F.col("sold"), F.col("views")))
-    pages = outcomes.groupBy("source").agg(
-        F.sum("views").alias("all_views"), (sales / F.sum("views")).alias("direct")
-    )
+    totals = [F.sum("views").alias("all_views"), (sales / F.sum("views")).alias("direct")]
+    pages = materialize(outcomes.groupBy("source").agg(*totals))
     links = (
         outcomes.where(present("target"))
         .join(pages, "source")

@@ -63,3 +63,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached_by(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors during a block, partitioned by ``key``, for a loop to reuse.
+
+    The rows are stored first. That sizes the partitions, and restores any that get lost.
+    """
+    stored = materialize(rows)
+    # Spark does not count a single partition as partitioned by a key.
+    placed = stored.repartition(max(stored.rdd.getNumPartitions(), 2), key).persist()
+    try:
+        yield placed
+    finally:
+        placed.unpersist()
