@@ -3,30 +3,20 @@
 import logging
 from collections.abc import Callable
 from dataclasses import asdict
-from datetime import datetime
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.clock import instant
-from shoptrail.functions.events import is_type, landing_day
 from shoptrail.plans.etl.batch import LoadCounts, stage_lines
-from shoptrail.schema import HOUR_KEYS, PURCHASE
 from shoptrail.session import configure
-from shoptrail.sources.bronze import MAX_FILES_PER_BATCH, land_lines, stream_lines
+from shoptrail.sources.bronze import MAX_FILES_PER_BATCH, stream_lines
 from shoptrail.sources.catalog import Namespace, register_tables
 from shoptrail.sources.changes import StagedChange
 from shoptrail.sources.folders import Folder
-from shoptrail.sources.scratch import scratch_folder
-from shoptrail.sources.stored import distinct_days
-from shoptrail.sources.tables import read_table
 from shoptrail.streaming.runner import start_batches
 
 log = logging.getLogger(__name__)
 
-DRILL_SPLIT = datetime(2025, 12, 31)
-_DRILL_STOP = "stopped on purpose by the recovery drill"
 _HISTORY_SCHEMA = "batch bigint, records_read bigint, malformed bigint, rows_written bigint"
 
 
@@ -89,82 +79,3 @@ def load_history(spark: SparkSession, progress_path: str) -> DataFrame:
     batches = spark.read.schema(_HISTORY_SCHEMA).json(_history_folder(spark, progress_path).path)
     incomplete = F.col("records_read") - F.col("malformed") - F.col("rows_written")
     return batches.withColumn("incomplete", incomplete)
-
-
-class _Rehearsal:
-    """The scheduled load in scratch folders of its own, fed with the lines of a data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.lines = read_table(spark, data_dir, "bronze_lines")
-        home = scratch_folder(spark)
-        self._spark = spark
-        self._namespace = Namespace.temporary(home)
-        self._bronze = f"{home}/bronze"
-        self._silver = f"{home}/silver"
-        self._progress = f"{home}/progress"
-
-    def land(self, lines: DataFrame) -> None:
-        land_lines(lines, self._bronze)
-
-    def load(self, after_batch: Callable[[int], None] | None = None) -> None:
-        places = (self._bronze, self._silver, self._namespace, self._progress)
-        load_new_files(self._spark, *places, after_batch=after_batch)
-
-    def load_day_by_day(self) -> "_Rehearsal":
-        for day in sorted(distinct_days(self.lines, landing_day())):
-            self.land(self.lines.where(landing_day() == day))
-            self.load()
-        self.load()
-        return self
-
-    def table(self) -> DataFrame:
-        return self._spark.table(self._namespace.analytics_table)
-
-    def history(self) -> DataFrame:
-        return load_history(self._spark, self._progress)
-
-
-def run_silver_incremental_etl(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the lines day by day, load after each day and once more, and return the table."""
-    return _Rehearsal(spark, data_dir).load_day_by_day().table()
-
-
-def run_load_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land and load the lines day by day, and return the counts that the loads recorded."""
-    return _Rehearsal(spark, data_dir).load_day_by_day().history()
-
-
-def _stop_before_progress(batch: int) -> None:
-    raise InterruptedError(f"batch {batch} {_DRILL_STOP}")
-
-
-def run_silver_restart_recovery(
-    spark: SparkSession, data_dir: str, split: datetime = DRILL_SPLIT
-) -> DataFrame:
-    """Drill the recovery of the scheduled load, and return control totals per partition.
-
-    The lines landed before ``split`` are loaded normally. The load of the others is stopped
-    between its write and its progress record, and is then retried.
-    """
-    drill = _Rehearsal(spark, data_dir)
-    is_early = F.col("landed_at") < instant(split)
-
-    drill.land(drill.lines.where(is_early))
-    drill.load()
-    drill.land(drill.lines.where(~is_early))
-    try:
-        drill.load(after_batch=_stop_before_progress)
-    except StreamingQueryException as failure:
-        if _DRILL_STOP not in str(failure):
-            raise
-    drill.load()
-
-    return (
-        drill.table()
-        .groupBy(*HOUR_KEYS)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(is_type(PURCHASE)).alias("purchase_events"),
-            F.sum("revenue").alias("total_revenue"),
-        )
-    )

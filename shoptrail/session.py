@@ -31,7 +31,7 @@ _changing_settings = threading.RLock()
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the library's settings to a session that was built elsewhere."""
+    """Apply the library's settings to a session. All of the library's readers do this first."""
     for name, value in SQL_SETTINGS.items():
         spark.conf.set(name, value)
     # By default each folder is listed by a task of its own, which takes longer than the listing.

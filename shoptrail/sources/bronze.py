@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.functions.clock import instant, minute_keys
 from shoptrail.schema import MINUTE_KEYS, RAW_FIELDS, STAGING_SCHEMA, text_fields
+from shoptrail.session import configure
 from shoptrail.sources.json_lines import STRICT_JSON
 
 # Only a line feed ends a record; a lone carriage return is white space inside one.
@@ -44,7 +45,7 @@ def land_records(records: DataFrame, path: str) -> None:
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """The declared fields as text, with the folder columns. A malformed line is all nulls."""
-    return spark.read.schema(STAGING_SCHEMA).options(**JSON_OPTIONS).json(path)
+    return configure(spark).read.schema(STAGING_SCHEMA).options(**JSON_OPTIONS).json(path)
 
 
 def spread_for_parsing(scan: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def spread_for_parsing(scan: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file below ``path``, as ``raw_line``."""
-    return spark.read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).text(path)
+    return configure(spark).read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).text(path)
 
 
 def landing_key(file_path: Column | str) -> Column:
@@ -75,7 +76,7 @@ def read_lines_with_origin(
     of that span are read. Lines are numbered, which sorts each file, only if ``line_no`` is used.
     """
     schema = StructType([*_LINE_SCHEMA, *text_fields(MINUTE_KEYS)])
-    files = spark.read.schema(schema).options(**LINE_BREAK).text(path)
+    files = configure(spark).read.schema(schema).options(**LINE_BREAK).text(path)
     minute = F.make_timestamp_ntz(*[F.col(key).cast("int") for key in MINUTE_KEYS], F.lit(0))
     if landed:
         start, end = map(instant, landed)
@@ -98,6 +99,6 @@ def stream_lines(
     spark: SparkSession, path: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The lines of ``read_lines`` as a stream that takes each file once."""
-    reader = spark.readStream.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS)
+    reader = configure(spark).readStream.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS)
     # By default, Spark passes over a new file whose time stamp is a week behind the newest.
     return reader.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d").text(path)

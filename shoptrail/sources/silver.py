@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import hour_keys, instant
 from shoptrail.schema import HOUR_KEYS, SILVER_SCHEMA, require_schema
+from shoptrail.session import configure
 from shoptrail.sources.changes import StagedChange
 from shoptrail.sources.folders import NULL_PARTITION, Folder
 
@@ -41,12 +42,12 @@ def append_silver(events: DataFrame, path: str) -> None:
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """The whole table, with the declared schema."""
-    return spark.read.schema(SILVER_SCHEMA).parquet(path)
+    return configure(spark).read.schema(SILVER_SCHEMA).parquet(path)
 
 
 def read_silver_folders(spark: SparkSession, path: str, folders: Iterable[str]) -> DataFrame:
     """The rows below some existing folders of the table. No other folder is even listed."""
-    return Folder(spark, path).read_parquet(SILVER_SCHEMA, folders)
+    return Folder(configure(spark), path).read_parquet(SILVER_SCHEMA, folders)
 
 
 def partition_folder() -> Column:

@@ -3,7 +3,7 @@
 import pytest
 
 from shoptrail.plans.behaviour import carts, funnels, paths, search, sessions
-from shoptrail.plans.etl import batch, cleaning, incremental, landing, partitions, publishing, steps
+from shoptrail.plans.etl import batch, cleaning, landing, partitions, publishing, rehearsal, steps
 from shoptrail.plans.graphs import baskets, identity, navigation
 from shoptrail.plans.maintenance import backfill, gold_tables, merge
 from shoptrail.plans.models import elasticity
@@ -72,9 +72,9 @@ JOBS = [
 ]
 STORING_JOBS = [
     (batch.run_silver_batch_etl, "loaded_lines"),
-    (incremental.run_silver_incremental_etl, "loaded_lines"),
-    (incremental.run_silver_restart_recovery, "silver_restart_recovery"),
-    (incremental.run_load_history, "load_history"),
+    (rehearsal.run_silver_incremental_etl, "loaded_lines"),
+    (rehearsal.run_silver_restart_recovery, "silver_restart_recovery"),
+    (rehearsal.run_load_history, "load_history"),
     (publishing.run_bronze_to_gold, "control_totals"),
     (landing.run_bronze_landing_write, "bronze_landing_write"),
     (landing.run_staging_table_scan, "staging_table_scan"),
