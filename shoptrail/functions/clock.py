@@ -1,6 +1,6 @@
 """Calendar keys and time arithmetic on zone-less timestamps that mean UTC."""
 
-from datetime import datetime, timedelta
+from datetime import MAXYEAR, MINYEAR, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def instant(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp").cast("timestamp_ntz")
 
 
+def is_in_calendar(time: Column | str) -> Column:
+    """Whether a date or time lies in the years 1 to 9999, which a four-digit key can name."""
+    return F.year(time).between(MINYEAR, MAXYEAR)
+
+
 def to_micros(time: Column | str) -> Column:
     """Microseconds since 1970."""
     return F.unix_micros(as_column(time).cast("timestamp"))

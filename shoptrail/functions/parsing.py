@@ -4,31 +4,49 @@ Spark's casts accept more than the feed's formats allow (a bare year is a timest
 and ``1d`` are numbers), so each cast is guarded by a pattern.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shoptrail.functions.clock import is_in_calendar
+
 ISO_DATE_TIME = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?\z"
 DECIMAL_NUMBER = r"^ *[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)? *\z"
+# The form of most events. It needs no trimming and no change of zone, and so is read faster.
+_USUAL_DATE_TIME = r"^2\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d\.\d++\+00:00\z"
+_EDGE_YEARS = ["0000", "0001", "9999"]
 _AFTER_MINUTES = len("yyyy-MM-ddTHH:mm") + 1
 
 
-def parse_timestamp(text: Column) -> Column:
-    """An ISO 8601 date and time, moved to UTC. Text without an offset is UTC already."""
+def _parse_any_form(text: Column) -> Column:
     text = F.trim(text)
     has_seconds = F.substring(text, _AFTER_MINUTES, 1) == ":"
     complete = F.when(has_seconds, text).otherwise(F.overlay(text, F.lit(":00"), _AFTER_MINUTES, 0))
-    return F.when(text.rlike(ISO_DATE_TIME), complete.try_cast("timestamp")).cast("timestamp_ntz")
+    time = complete.try_cast("timestamp").cast("timestamp_ntz")
+    # The first test spares ordinary rows the second, which parses the text once more.
+    has_valid_year = ~F.substring(text, 1, 4).isin(_EDGE_YEARS) | is_in_calendar(time)
+    return F.when(text.rlike(ISO_DATE_TIME) & has_valid_year, time)
+
+
+def parse_timestamp(text: Column) -> Column:
+    """An ISO 8601 date and time, moved to UTC. Text without an offset is UTC already."""
+    usual = text.try_cast("timestamp_ntz")
+    return F.when(text.rlike(_USUAL_DATE_TIME), usual).otherwise(_parse_any_form(text))
+
+
+def _number(text: Column) -> Column:
+    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
 
 
 def parse_decimal(text: Column) -> Column:
     """A finite decimal number written with a point, as a double."""
-    number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    return F.nullif(F.nullif(_number(text), F.lit(math.inf)), F.lit(-math.inf))
 
 
 def parse_whole_number(text: Column) -> Column:
     """A decimal number cut toward zero; null if that does not fit 32 bits."""
-    return F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double").try_cast("int"))
+    return _number(text).try_cast("int")
 
 
 def unless_negative(number: Column) -> Column:

@@ -28,11 +28,9 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     One row per group and distinct value, with the number of rows that have it
     (``frequency``), that have it or a smaller one (``at_or_below``), and in the group (``total``).
     """
-    frequencies = materialize(
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count("*").alias("frequency"))
-    ).withColumn("_group", F.struct(*keys))
+    # Nulls are dropped afterwards, as a filter on the input would compute each value twice.
+    counted = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("frequency")))
+    frequencies = counted.where(F.col(value).isNotNull()).withColumn("_group", F.struct(*keys))
     return scan_groups(
         slice_large_groups(frequencies, ["_group"], along=value),
         ["_group"],

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from shoptrail.functions.clock import is_in_calendar
 from shoptrail.sources.changes import StagedChange
 from shoptrail.sources.folders import NULL_PARTITION, Folder
 from shoptrail.sources.scratch import materialize, scratch_scope
@@ -30,12 +31,16 @@ _MARKERS_PER_FOLDER = 256
 Days = Iterable[date | None]
 
 
-def distinct_days(rows: DataFrame, first: Column, last: Column | None = None) -> list[date | None]:
-    """The dates, null included, of ``first`` (up to ``last``) on any row: at most a calendar."""
-    day = first.cast("date")
-    if last is not None:
-        day = F.explode_outer(F.sequence(day, last.cast("date")))
-    return [found for (found,) in rows.select(day).distinct().collect()]
+def distinct_days(rows: DataFrame, time: Column) -> list[date | None]:
+    """The dates, null included, that ``time`` has on any row: at most a calendar."""
+    return [day for (day,) in rows.select(time.cast("date")).distinct().collect()]
+
+
+def days_spanned(rows: DataFrame, first: Column, last: Column) -> list[date | None]:
+    """The dates that the span from ``first`` to ``last`` touches on any row."""
+    days = rows.select(F.explode(F.sequence(first.cast("date"), last.cast("date"))).alias("day"))
+    # Next to a placeholder time such as 9999-12-31 lies a day that no event can have.
+    return distinct_days(days.where(is_in_calendar("day")), F.col("day"))
 
 
 class _BatchTable:

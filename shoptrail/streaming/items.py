@@ -11,7 +11,7 @@ from shoptrail.operators.temporal import is_followed_within, pairs_within
 from shoptrail.plans.behaviour.carts import cart_events
 from shoptrail.schema import ADD_TO_CART, PAGE_VIEW, PURCHASE, SESSION_KEYS
 from shoptrail.sources.scratch import materialize
-from shoptrail.sources.stored import BATCH, AppendTable, KeyedTable, distinct_days
+from shoptrail.sources.stored import BATCH, AppendTable, KeyedTable, days_spanned
 from shoptrail.streaming.replay import replay_history
 from shoptrail.streaming.runner import StreamJob
 
@@ -43,7 +43,7 @@ class ViewPurchaseMatches(StreamJob):
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         time = F.col("event_ts")
-        days = distinct_days(rows, time - self._horizon, time + self._horizon)
+        days = days_spanned(rows, time - self._horizon, time + self._horizon)
         self._seen.compact_days(days, batch)
         self._matches.compact_days(days, batch)
         self._seen.append(batch, unseen(rows, self._seen.read(days)))
@@ -87,7 +87,7 @@ class AbandonedAdds(StreamJob):
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         time, is_new_add, settled = F.col("event_ts"), F.col("is_new_add"), F.col("settled")
-        days = distinct_days(rows, time - self._horizon, time + self._horizon)
+        days = days_spanned(rows, time - self._horizon, time + self._horizon)
         self._settlements.compact_days(days, batch)
         self._alerts.compact_days(days, batch)
         settling = rows.where(~is_new_add)

@@ -10,7 +10,7 @@ from shoptrail.functions.events import present, revenue, sum_or_zero
 from shoptrail.operators.temporal import span_number
 from shoptrail.plans.behaviour.sessions import VISIT_PAUSE
 from shoptrail.sources.scratch import materialize
-from shoptrail.sources.stored import KeyedTable, distinct_days
+from shoptrail.sources.stored import KeyedTable, days_spanned
 from shoptrail.streaming.replay import replay_history
 from shoptrail.streaming.runner import StreamJob
 
@@ -65,7 +65,7 @@ class LiveVisits(StreamJob):
         if self._visits.has_batch(batch):
             return
         time = F.col("started_at")
-        days = [*distinct_days(rows, time - self._pause - _DAY, time + self._pause), None]
+        days = [*days_spanned(rows, time - self._pause - _DAY, time + self._pause), None]
         self._visits.compact_days(days, batch)
         stored = self._visits.read(days, matching=rows.select("user_id"))
         arrived = _merge_spans(rows, time_cell(time, self._pause))

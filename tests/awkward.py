@@ -33,6 +33,8 @@ RAW_TIMES = [
     "unknown",
     "2025",
     "2025-11-31T08:00:00+00:00",
+    "0001-01-01T00:00:00Z",
+    "9999-12-31T23:59:59Z",
     "1970-01-01T00:04:55.797208+00:00",
     "2025-12-29T00:00:00Z",
     "2025-12-29T05:30:00+05:30",

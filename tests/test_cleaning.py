@@ -24,7 +24,12 @@ TIMES = {
     "2026-01-02T03:04:05Z": datetime(2026, 1, 2, 3, 4, 5),
     "2026-01-02 03:04:05": datetime(2026, 1, 2, 3, 4, 5),
     "2026-01-02T03:04+01:00": datetime(2026, 1, 2, 2, 4),
+    "0001-01-01T00:00:00Z": datetime.min,
+    "0000-01-01T00:00:00Z": None,
+    "9999-12-31T23:00:00-05:00": None,
     "2026-02-30T00:00:00Z": None,
+    "2026-02-30T00:00:00.000000+00:00": None,
+    "2026-01-02T03:04:05.123456789+00:00": datetime(2026, 1, 2, 3, 4, 5, 123456),
     "2026-01-02T25:00:00Z": None,
     "2026-01-02T03:04:05 CET": None,
     "1767323045": None,

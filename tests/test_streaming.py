@@ -1,5 +1,7 @@
 """Streaming jobs give the batch answer, in any arrival order and across stops."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -84,6 +86,15 @@ def test_late_event_bridges_a_visit_of_several_days_and_the_next(spark, tmp_path
     assert_rows(job.result(), [("u", at(0), at(end + 3600), len(first) + 1, 0.0)])
 
 
+@pytest.mark.parametrize("job_class", [visits.LiveVisits, items.ViewPurchaseMatches])
+def test_placeholder_times_at_both_ends_of_the_calendar(spark, tmp_path, job_class):
+    job = job_class(spark, str(tmp_path))
+    for batch, kind in enumerate(["page_view", "purchase"]):
+        events = [event(0, kind, event_ts=time) for time in (datetime.min, datetime.max)]
+        job.apply_batch(job.prepare(frame(spark, events)), batch)
+    assert job.result().count() == 2
+
+
 def test_alert_is_raised_at_once_and_withdrawn_for_good(spark, tmp_path):
     job = items.AbandonedAdds(spark, str(tmp_path))
     add = event(0, "add_to_cart")
