@@ -11,7 +11,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shoptrail.operators.learning import Clustering
@@ -50,7 +50,7 @@ def _search(probes: DataFrame, members: DataFrame, count: int, block_size: int)
 
     grid = _blocks(probes, "row", block_size).join(_blocks(members, "column", block_size), "cell")
 
-    def spread(side: DataFrame, one: str, every: str):
+    def spread(side: DataFrame, one: str, every: str) -> GroupedData:
         placed = side.join(grid, "cell").withColumn(one, F.pmod(F.xxhash64("id"), one))
         placed = placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(every) - 1)))
         # Both sides may come from one table, so each gets columns of its own.

@@ -41,7 +41,9 @@ def _move_chances(events: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _score_new_products(past: DataFrame, moves: DataFrame, products: DataFrame, count: int):
+def _score_new_products(
+    past: DataFrame, moves: DataFrame, products: DataFrame, count: int
+) -> DataFrame:
     """Score, for each user, a set of new products that is sure to include their best ``count``."""
     sessions = F.col("sessions")
     moved = moves.groupBy("product_id").agg(F.sum("chance").alias("moved"))

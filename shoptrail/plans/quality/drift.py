@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import sum_or_zero
+from shoptrail.operators.joins import lookup_join
 from shoptrail.schema import RAW_FIELDS
 from shoptrail.sources.json_lines import is_blank, line_outline, with_members
+from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import read_table
 
 
@@ -52,11 +54,14 @@ def schema_conformance(lines: DataFrame) -> DataFrame:
         "extra_keys": ~F.forall("members", _is_declared),
     }
     counted = {"records": ~is_blank(), **faults}
-    outlines = lines.groupBy("file_id", line_outline()).agg(F.count("*").alias("lines"))
+    outlines = materialize(lines.groupBy("file_id", line_outline()).count())
+    judged = with_members(outlines.select("raw_line").distinct()).select(
+        "raw_line", *[applies.cast("int").alias(name) for name, applies in counted.items()]
+    )
     return (
-        with_members(outlines)
+        lookup_join(outlines, judged, ["raw_line"])
         .groupBy("file_id")
-        .agg(*[sum_or_zero(F.when(on, F.col("lines"))).alias(name) for name, on in counted.items()])
+        .agg(*[sum_or_zero(F.col(name) * F.col("count")).alias(name) for name in counted])
         .withColumn("conforms", F.greatest(*faults) == 0)
     )
 

@@ -18,8 +18,8 @@ JSON_OPTIONS = {"mode": "PERMISSIVE", **STRICT_JSON, **LINE_BREAK}
 _LINE_SCHEMA = StructType(text_fields(("raw_line",)))
 _LINE_OPTIONS = {"recursiveFileLookup": "true", **LINE_BREAK}
 
-# One task must read a whole gzip file, so files are kept to about the size of one upload.
-MAX_LINES_PER_FILE = 750_000
+# One task must read a whole gzip file, so a busy minute is divided into several.
+MAX_LINES_PER_FILE = 100_000
 # For the same reason, a batch of a stream needs many files to occupy a cluster.
 MAX_FILES_PER_BATCH = 10_000
 
