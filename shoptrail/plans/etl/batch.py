@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.plans.etl.cleaning import to_silver
+from shoptrail.plans.etl.cleaning import clean_values, derive_columns
 from shoptrail.schema import RAW_SCHEMA, describe
 from shoptrail.session import configure
 from shoptrail.sources.bronze import land_lines, read_lines, spread_for_parsing
@@ -14,7 +14,7 @@ from shoptrail.sources.catalog import Namespace, register_tables
 from shoptrail.sources.changes import StagedChange
 from shoptrail.sources.json_lines import BLANK, KEPT, MALFORMED, judge_lines
 from shoptrail.sources.scratch import scratch_folder
-from shoptrail.sources.silver import PARTITION_DEPTH, stage_silver
+from shoptrail.sources.silver import PARTITION_DEPTH, rebalance_by_hour, stage_silver
 from shoptrail.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -47,11 +47,16 @@ def stage_lines(lines: DataFrame, change: StagedChange) -> LoadCounts:
         F.count_if(verdict == MALFORMED).alias("malformed"),
         F.count_if(verdict == KEPT).alias("rows_written"),
     ]
-    judged, observed = judge_lines(spread_for_parsing(lines)), Observation()
-    stage_silver(to_silver(judged.observe(observed, *counts).select("record.*")), change)
+    judged = judge_lines(spread_for_parsing(lines)).select("record.*", verdict)
+    cleaned = derive_columns(clean_values(judged), keep=["verdict"])
+    # Rejected lines are dropped only in the stage that writes. Spark counts the tasks of that
+    # stage once, whereas it counts those before the shuffle again if an executor is lost.
+    observed = Observation()
+    kept = rebalance_by_hour(cleaned).observe(observed, *counts).where(verdict == KEPT)
+    stage_silver(kept.drop("verdict"), change, rebalance=False)
     if change.folder.names():
         return LoadCounts(**observed.get)
-    # When no row is left to write, Spark discards the plan together with what it observed.
+    # Spark discards a plan that turns out to be empty, together with what it observed.
     return LoadCounts(*judged.select(*counts).first())
 
 

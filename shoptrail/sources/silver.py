@@ -20,6 +20,11 @@ PARTITION_DEPTH = len(HOUR_KEYS)
 FILE_DEPTH = PARTITION_DEPTH + 1
 
 
+def rebalance_by_hour(events: DataFrame) -> DataFrame:
+    """Shuffle so that a quiet hour is written by one task, and a busy hour by many."""
+    return events.hint("rebalance", *HOUR_KEYS)
+
+
 def stage_silver(events: DataFrame, change: StagedChange, rebalance: bool = True) -> None:
     """Write the files of a change. Without ``rebalance``, the caller's partitioning decides them.
 
@@ -27,8 +32,7 @@ def stage_silver(events: DataFrame, change: StagedChange, rebalance: bool = True
     """
     require_schema(events, SILVER_SCHEMA)
     if rebalance:
-        # This gives a quiet hour one file and spreads a busy hour over many tasks.
-        events = events.hint("rebalance", *HOUR_KEYS)
+        events = rebalance_by_hour(events)
     in_order = events.sortWithinPartitions(*HOUR_KEYS, "event_type")
     in_order.write.partitionBy(*HOUR_KEYS).parquet(change.folder.path)
 
