@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.schema import HOUR_KEYS, MINUTE_KEYS, SILVER_SCHEMA, STAGING_SCHEMA, describe
@@ -59,8 +58,8 @@ def _quoted(text: str) -> str:
 
 
 def _require_location(spark: SparkSession, table: str, location: Folder) -> None:
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}")
-    registered = details.where(F.col("col_name") == "Location").first()["data_type"]
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    (registered,) = [value for name, value, _ in details if name == "Location"]
     if Folder(spark, registered).uri() != location.uri():
         raise ValueError(f"{table} is registered over {registered}, not over {location.path}")
 
