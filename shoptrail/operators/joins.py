@@ -25,13 +25,14 @@ def lookup_join(
     return rows.join(materialize(per_key), list(keys), how)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that the planner expects; for a scan, that of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _narrow(known: DataFrame, offered: DataFrame, max_hashes: int) -> DataFrame:
     """Leave out known rows that no offered row can equal, if that needs only a small broadcast."""
-    if _estimated_bytes(known) <= _WORTH_NARROWING * _estimated_bytes(offered):
+    if estimated_bytes(known) <= _WORTH_NARROWING * estimated_bytes(offered):
         return known
     if offered.count() > max_hashes:
         return known
