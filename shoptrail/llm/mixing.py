@@ -173,17 +173,27 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_repeats: in
     )
 
 
+def _bids(parties: DataFrame, seats: int, divisor: float) -> Column:
+    """How many quotients of each party can win: those above a divisor that fills all seats."""
+    while True:
+        rounded = F.least(F.col("most"), F.floor(F.col("target") / divisor + 0.5))
+        (is_short,) = parties.agg(F.sum(rounded) < F.least(F.sum("most"), F.lit(seats))).first()
+        if not is_short:
+            return F.least(F.col("most"), rounded + 1)
+        divisor /= 2
+
+
 def apportion(parties: DataFrame, seats: int) -> DataFrame:
     """Give ``seats`` to ``(source_no, target, most)`` by highest Sainte-Laguë quotients.
 
     Returns ``source_no``, its ``block`` from 0, and the ``place`` from 0 at which that one wins. No
     source gets more than ``most``; equal quotients go to the lower number.
     """
-    parties = parties.where(F.col("target") > 0)
+    parties = parties.where((F.col("target") > 0) & (F.col("most") > 0))
     count, total = parties.agg(F.count("*"), F.coalesce(F.sum("target"), F.lit(1.0))).first()
     run = max(math.isqrt(seats), 1)
-    # Rounding costs each source under one seat, so no later bid than these can win.
-    bids = F.least(F.col("most"), F.ceil(F.col("target") / total * (seats + count)))
+    # Rounding costs each party under one seat, so this divisor will do unless limits interfere.
+    bids = _bids(parties, seats, total / (seats + count + 1))
     cores = parties.sparkSession.sparkContext.defaultParallelism
     offers = (
         parties.select("source_no", "target", (bids - 1).alias("last"))

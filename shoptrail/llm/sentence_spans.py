@@ -126,6 +126,8 @@ def _apply_cuts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
 def _cut_documents(documents: DataFrame, shape: SpanShape) -> DataFrame:
     """Each document as ``row``, with its remaining ``text`` and its ``removed_spans``."""
     apply_cuts = F.arrow_udf(_apply_cuts, "text string, removed array<struct<start:int,end:int>>")
+    # Otherwise a filter on the result would make Spark cut each text a second time.
+    apply_cuts = apply_cuts.asNondeterministic()
     affected = F.when(F.col("cuts").isNotNull(), F.col("row.text"))
     return (
         keyed_rows(documents)
@@ -164,9 +166,8 @@ def remove_repeated_spans(documents: DataFrame, shape: SpanShape = SpanShape())
     if "n_chars" in documents.columns:
         n_chars = F.when(is_cut, F.length("text")).otherwise(F.col("row.n_chars"))
         row = row.withField("n_chars", n_chars)
-    # As a filter, this condition would make Spark cut each text a second time.
-    remaining = F.when(~is_cut | (F.col("text") != ""), F.array(row))
-    return _cut_documents(documents, shape).select(F.inline(remaining))
+    remaining = _cut_documents(documents, shape).where(~is_cut | (F.col("text") != ""))
+    return remaining.select(row.alias("row")).select("row.*")
 
 
 def run_repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
