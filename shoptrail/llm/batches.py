@@ -14,6 +14,9 @@ import pyarrow.compute as pc
 from pyspark import SparkContext, SparkFiles
 from pyspark.sql import DataFrame
 
+# Texts are long, so the default batch would take much of an executor's memory outside the heap.
+ARROW_BATCH_BYTES = 6 * 2**20
+
 # A stop with any closing marks and then white space, a full-width stop, or a line break.
 _SENTENCE_END = re.compile(r"""[.!?。！？\n](?:(?<=[.!?])["')\]”’»]*\s+|(?<![.!?])\s*)""")
 
@@ -32,7 +35,11 @@ def _ship_package(context: SparkContext) -> None:
 
 
 def for_python(rows: DataFrame) -> DataFrame:
-    """Return ``rows`` once tasks can import this package, even if executors have no copy of it."""
+    """Return ``rows`` with their session set up for Python tasks on texts.
+
+    Batches are kept small, and tasks can import this package even if executors have no copy of it.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
     _ship_package(rows.sparkSession.sparkContext)
     return rows
 

@@ -6,9 +6,10 @@ and the answers meet the block again in a cogroup. Even the commonest key has on
 """
 
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from shoptrail.llm.batches import for_python, segment_sums, small_batches
 from shoptrail.llm.corpus import or_empty, spread, text_bytes
 
 BLOCK_BYTES = 16 * 2**20
-_BATCH_BYTES = 4 * 2**20
+_BATCH_BYTES = 2 * 2**20
+_BATCHES_PER_COUNT = 5
 
 
 @dataclass(frozen=True)
@@ -46,9 +48,9 @@ class Keys:
 def count_keys(documents: DataFrame, keys: Keys) -> DataFrame:
     """Each distinct key of all texts with its ``count``."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        for batch in batches:
-            yield from keys.count_in([batch]).to_batches()
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_PER_COUNT)):
+            yield from keys.count_in(some).to_batches()
 
     return (
         for_python(spread(documents.select(or_empty())))
