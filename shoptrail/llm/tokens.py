@@ -12,20 +12,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from shoptrail.llm.batches import cut_bytes, offsets_of, slices, utf8
+from shoptrail.llm.batches import ARROW_BATCH_BYTES, cut_bytes, offsets_of, slices, utf8
 
-# The size of the batches that an encoder works best with.
-ENCODE_BYTES = 8 * 2**20
+# Each batch costs a pass over the memory, so batches of the usual size are not divided.
+ENCODE_BYTES = 2 * ARROW_BATCH_BYTES
 MAX_VOCABULARY_BYTES = 64 * 2**20
 MEMORY_BYTES = 48 * 2**20
 
 # A tokenizer that treats one of these differently in parts always gets whole texts.
 _PROBES = [
     "It's the end of the line, isn't it? Yes: e.g. 12,345.6 km!! OK; see www.example.com.",
-    "  Two  spaces \n\n\ta tab.\r\nno  break　   (ΟΔΟΣ. été) é ́ 日本語 😀 ",
+    "  Two  spaces \n\n\ta tab.\r\nno\u00a0 break\u3000 \u2003 (ΟΔΟΣ. été) e\u0301 \u0301 日本語 😀 ",
 ]
 
 
@@ -35,9 +36,12 @@ def _byte_set(members: bytes) -> np.ndarray:
 
 _LETTER = _byte_set(bytes([*range(65, 91), *range(97, 123)]))
 _GAP = _byte_set(b" \n")
-_GAP_OR_STOP = _byte_set(b" \n.,!?;:")
+_GAP_OR_STOP = _byte_set(b' \n.,!?;:"()*#$%&/-')
 # The byte before the last in the UTF-8 of every white-space character beyond ASCII.
 _IN_WIDE_SPACE = _byte_set(b"\xc2\x9a\xa0\x80\x81")
+_PLAIN_WORD = r"^ \pL+$"
+# How vocabularies mark the first token of a word, or else the last.
+_OPENING_MARK, _CLOSING_MARK = "Ġ", "</w>"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -65,10 +69,16 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        vocabulary = self._tokenizer.get_vocab()
+        self._opens_word, self._closes_word = np.zeros((2, max(vocabulary.values()) + 1), bool)
+        for token, number in vocabulary.items():
+            self._opens_word[number] = token.startswith(_OPENING_MARK)
+            self._closes_word[number] = token.endswith(_CLOSING_MARK)
         self._memory_bytes = memory_bytes
-        self._parts = pa.array([], pa.binary())
+        self._parts = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
-        probes = pa.array(_PROBES)
+        specials = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probes = pa.array(_PROBES + specials)
         self.works_in_parts = self._in_parts(probes).equals(self._whole(probes))
 
     def _whole(self, texts: pa.StringArray) -> pa.ListArray:
@@ -81,22 +91,48 @@ class Encoder:
             lists.append(pa.ListArray.from_arrays(offsets_of(list(map(len, ids))), values))
         return pa.concat_arrays(lists)
 
-    def _in_parts(self, texts: pa.StringArray) -> pa.ListArray:
+    def _joined(self, words: pa.StringArray) -> pa.ListArray:
+        """``_whole`` for plain words, at half the cost: written in a row and parted at the marks."""
+        lists = [self._ids[:0]]
+        for rows in slices(words, 2**12):
+            line = str(utf8(words[rows])[0], "utf-8")
+            (encoding,) = self._tokenizer.encode_batch_fast([line], add_special_tokens=False)
+            ids = np.array(encoding.ids, np.int32)
+            is_border = self._closes_word[ids[:-1]] | self._opens_word[ids[1:]]
+            parted = pa.ListArray.from_arrays(np.flatnonzero(np.r_[True, is_border, True]), ids)
+            lists.append(parted if len(parted) == len(words[rows]) else self._whole(words[rows]))
+        return pa.concat_arrays(lists)
+
+    def _recall(self, parts: pa.StringArray) -> pa.ListArray:
+        """The ids of distinct parts. Those not in memory are tokenized and added to it."""
         # Frequent parts tend to be met early, so it is the later half that is forgotten.
         while self._parts.nbytes + self._ids.nbytes > self._memory_bytes and len(self._parts):
             kept = len(self._parts) // 2
             self._parts, self._ids = self._parts[:kept], self._ids[:kept]
+        wanted_as = pc.index_in(self._parts, parts).fill_null(-1).to_numpy()
+        rows = np.full(len(parts), -1)
+        rows[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+
+        new = np.flatnonzero(rows < 0)
+        is_word = np.asarray(pc.match_substring_regex(parts.take(new), _PLAIN_WORD))
+        words, others = parts.take(new[is_word]), parts.take(new[~is_word])
+        rows[np.append(new[is_word], new[~is_word])] = len(self._parts) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._joined(words), self._whole(others)])
+        self._parts = pa.concat_arrays([self._parts, words, others])
+        return self._ids.take(rows)
+
+    def _in_parts(self, texts: pa.StringArray) -> pa.ListArray:
         data, text_offsets = utf8(texts)
-        part_offsets, known = _part_offsets(data, text_offsets), len(self._parts)
-        coded = pa.concat_arrays([self._parts, cut_bytes(data, part_offsets)]).dictionary_encode()
-        new_ids = self._whole(coded.dictionary[known:].cast(pa.string()))
-        self._parts, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
-        by_part = self._ids.take(coded.indices[known:])
+        part_offsets = _part_offsets(data, text_offsets)
+        coded = cut_bytes(data, part_offsets).dictionary_encode()
+        by_part = self._recall(coded.dictionary.cast(pa.string())).take(coded.indices)
         offsets = by_part.offsets.take(part_offsets.searchsorted(text_offsets))
         return pa.ListArray.from_arrays(offsets, by_part.values)
 
     def encode(self, texts: pa.StringArray, end_id: int) -> pa.ListArray:
         """The ids of each whole text, without added special tokens, and then ``end_id``."""
+        # Arrow's pool would otherwise hold on to the earlier copies of the growing memory.
+        pa.default_memory_pool().release_unused()
         lists = self._in_parts(texts) if self.works_in_parts else self._whole(texts)
         offsets = lists.offsets.to_numpy()
         ids = np.insert(lists.values.to_numpy(), offsets[1:], end_id)
