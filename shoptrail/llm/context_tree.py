@@ -69,14 +69,16 @@ def _ancestor(depth: int) -> Column:
 def _log_gamma(x: Column) -> Column:
     """Stirling's series, taken at x + 8 where it is good to ten digits."""
     z = x + 8
-    series = (1 / 12 - (1 / 360 - 1 / (1260 * z * z)) / (z * z)) / z
-    shift = F.log(math.prod(x + step for step in range(8)))
-    return (z - 0.5) * F.log(z) - z + math.log(2 * math.pi) / 2 + series - shift
+    series = 1 / (12 * z) - z**-3 / 360 + z**-5 / 1260
+    shift = F.aggregate(F.sequence(F.lit(1), F.lit(7)), x, lambda so_far, n: so_far * (x + n))
+    return (z - 0.5) * F.log(z) - z + math.log(2 * math.pi) / 2 + series - F.log(shift)
 
 
-def _log_estimate() -> Column:
-    zeros, ones = F.col("zeros") + 0.5, F.col("ones") + 0.5
-    return _log_gamma(zeros) + _log_gamma(ones) - _log_gamma(zeros + ones) - math.log(math.pi)
+def _with_estimate(nodes: DataFrame, name: str) -> DataFrame:
+    """Add the logarithm of Γ(zeros + ½) Γ(ones + ½) / (π Γ(zeros + ones + 1))."""
+    zeros, ones, gammas = F.col("zeros") + 0.5, F.col("ones") + 0.5, F.col(name)
+    nodes = nodes.withColumn(name, F.transform(F.array(zeros, ones, zeros + ones), _log_gamma))
+    return nodes.withColumn(name, gammas[0] + gammas[1] - gammas[2] - math.log(math.pi))
 
 
 def _weigh_upwards(counts: DataFrame, depth: int) -> DataFrame:
@@ -86,7 +88,8 @@ def _weigh_upwards(counts: DataFrame, depth: int) -> DataFrame:
         _decisions(counts)
         .groupBy("node")
         .agg(F.sum(F.col("count") - ones).alias("zeros"), F.sum(ones).alias("ones"))
-        .withColumns({"log_weighted": _log_estimate(), "weight": F.lit(1.0)})
+        .transform(_with_estimate, "log_weighted")
+        .withColumn("weight", F.lit(1.0))
     )
     levels = {depth: level}
     own, split = F.col("log_own"), F.col("log_split")
@@ -99,7 +102,7 @@ def _weigh_upwards(counts: DataFrame, depth: int) -> DataFrame:
                 F.sum("ones").alias("ones"),
                 F.sum("log_weighted").alias("log_split"),
             )
-            .withColumn("log_own", _log_estimate())
+            .transform(_with_estimate, "log_own")
             .withColumns({"log_weighted": log_sum - math.log(2), "weight": F.exp(own - log_sum)})
         )
     columns = ("node", "zeros", "ones", "weight")
