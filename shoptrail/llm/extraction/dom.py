@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # The groups of elements in the HTML standard that matter for finding text.
@@ -15,8 +15,7 @@ _BLOCKS = HEADINGS | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NOT_TEXT = frozenset(
-    "audio button canvas datalist iframe noframes noscript object script select style svg "
-    "template textarea title video".split()
+    "audio button canvas datalist iframe noframes noscript object select svg template video".split()
 )
 # The open blocks that a start tag ends; every block ends a paragraph.
 _ENDS = {
@@ -26,10 +25,23 @@ _ENDS = {
     **dict.fromkeys(("td", "th"), {"p", "td", "th"}),
     **dict.fromkeys(HEADINGS, {"p", *HEADINGS}),
 }
-_NAMING_ATTRIBUTES = frozenset(("class", "id", "role", "itemprop", "aria-label"))
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop", "aria-label")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 TEXT_RUN = "#text"
 
+# Some releases of Python's own parser fail, or take quadratic time, on broken pages.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (?P<raw>script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)\s*>|\Z)
+           | (?P<end>/?)(?P<tag>[a-z][^\s/>]*+)
+             (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?
+           | [!?/][^>]*+>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+|/\Z)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# No character has such a number, and Python refuses to read thousands of digits.
+_LONG_REFERENCE = re.compile(r"&#\d{20,};?")
+
 
 @dataclass(slots=True)
 class Block:
@@ -51,16 +63,12 @@ class _Open(NamedTuple):
     is_link: bool
 
 
-def _is_hidden(attributes: list[tuple[str, str | None]]) -> bool:
-    return any(
-        name == "hidden" or name == "style" and _HIDING_STYLE.search(value or "")
-        for name, value in attributes
-    )
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
-class _BlockParser(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.blocks = [Block("body", 0)]
         self._stack = [_Open("", 0, 0, False, False)]
         self._open = Counter()
@@ -83,7 +91,7 @@ class _BlockParser(HTMLParser):
         self._open[tag] -= 1
         return tag
 
-    def _start_block(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+    def _start_block(self, tag: str, attributes: dict[str, str]) -> None:
         while self._stack[level := self._stack[-1].block_level].tag in _ENDS.get(tag, ("p",)):
             if self._stack[-1].is_hidden and not self._stack[level].is_hidden:
                 break
@@ -93,40 +101,40 @@ class _BlockParser(HTMLParser):
         block, is_hidden = outer.block, outer.is_hidden or _is_hidden(attributes)
         if not is_hidden:
             self.end_run()
-            names = [value for name, value in attributes if value and name in _NAMING_ATTRIBUTES]
+            names = [attributes[name] for name in _NAMING_ATTRIBUTES if name in attributes]
             block = len(self.blocks)
             self.blocks.append(Block(tag, outer.block, " ".join(names)))
         self._stack.append(_Open(tag, block, len(self._stack), is_hidden, outer.is_link))
         self._open[tag] += 1
 
-    def _start_inline(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+    def _start_inline(self, tag: str, attributes: dict[str, str]) -> None:
         self._inline_tags += 1
         outer = self._stack[-1]
         is_hidden = outer.is_hidden or tag in _NOT_TEXT or _is_hidden(attributes)
         # Mere formatting is not tracked, so it does no harm if it is never closed.
-        if tag not in _VOID and (is_hidden or tag == "a"):
+        if (is_hidden or tag == "a") and tag not in _VOID and "/" not in attributes:
             is_link = outer.is_link or tag == "a"
             self._stack.append(_Open(tag, outer.block, outer.block_level, is_hidden, is_link))
             self._open[tag] += 1
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS or "-" in tag:
-            self._start_block(tag, attrs)
+            self._start_block(tag, attributes)
         elif tag in ("br", "hr") and not self._stack[-1].is_hidden:
             self.end_run()
         elif tag not in ("html", "body"):
-            self._start_inline(tag, attrs)
+            self._start_inline(tag, attributes)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         if self._open[tag]:
             while self._pop() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, text: str) -> None:
         inner = self._stack[-1]
-        if not inner.is_hidden:
-            self._run.append(data)
-            self._link_chars += len(data) if inner.is_link else 0
+        if text and not inner.is_hidden:
+            self._run.append(unescape(_LONG_REFERENCE.sub("\ufffd", text)))
+            self._link_chars += len(text) if inner.is_link else 0
 
 
 def parse_blocks(html: str) -> list[Block]:
@@ -135,8 +143,15 @@ def parse_blocks(html: str) -> list[Block]:
     Character references are decoded and white space is collapsed. ``<br>`` ends a run of text.
     Scripts, styles, form controls, comments and hidden elements are left out.
     """
-    parser = _BlockParser()
-    parser.feed(html.removeprefix("﻿"))
-    parser.close()
-    parser.end_run(ends_block=True)
-    return parser.blocks
+    builder, position = _TreeBuilder(), int(html.startswith("\ufeff"))
+    for markup in _MARKUP.finditer(html):
+        builder.add_text(html[position : markup.start()])
+        position = markup.end()
+        if markup["end"]:
+            builder.end(markup["tag"].lower())
+        elif markup["tag"]:
+            attributes = _ATTRIBUTE.findall(markup["attributes"])
+            builder.start(markup["tag"].lower(), {name.lower(): text for name, text in attributes})
+    builder.add_text(html[position:])
+    builder.end_run(ends_block=True)
+    return builder.blocks

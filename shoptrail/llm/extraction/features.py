@@ -25,6 +25,7 @@ _COMMENT_WORDS = frozenset(
 _TAG_GROUPS = (
     {"article"},
     {"main"},
+    {"section"},
     {"header"},
     {"form", "fieldset"},
     {"h1"},
@@ -36,6 +37,10 @@ _TAG_GROUPS = (
     {TEXT_RUN},
 )
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A name such as has-sidebar tells of a block's state or topic, not of what the block is.
+_MODIFIER = re.compile(
+    r"(?<![\w-])(?:(?:category|has|is|no|tag|with)[-_]\S*|[\w-]*[-_](?:closed|enabled|open)\b)"
+)
 
 
 class Markup(NamedTuple):
@@ -50,7 +55,8 @@ class Markup(NamedTuple):
 
 @lru_cache(maxsize=2**14)
 def _markup(tag: str, names: str) -> Markup:
-    words = frozenset(part.lower() for part in _NAME_PART.findall(f"{tag} {names}"))
+    parts = _NAME_PART.findall(f"{tag} {_MODIFIER.sub('', names)}")
+    words = frozenset(part.lower() for part in parts)
     hints = [bool(words & known) for known in (_CONTENT_WORDS, _FURNITURE_WORDS, _COMMENT_WORDS)]
     return Markup(*hints, words, tuple(tag in group for group in _TAG_GROUPS))
 
@@ -61,9 +67,18 @@ class Outline:
     def __init__(self, blocks: list[Block]):
         self.blocks = blocks
         self.markup = [_markup(block.tag, block.names) for block in blocks]
+        self._mark_nested_articles()
         self._sum_subtrees()
         self._sum_ancestors()
 
+    def _mark_nested_articles(self) -> None:
+        # By the HTML standard, an article within another is a comment on it.
+        self.articles = [0]
+        for at, block in enumerate(self.blocks[1:], start=1):
+            self.articles.append(self.articles[block.parent] + (block.tag == "article"))
+            if block.tag == "article" and self.articles[at] > 1:
+                self.markup[at] = self.markup[at]._replace(is_comment=True)
+
     def _sum_subtrees(self) -> None:
         blocks = self.blocks
         self.chars = [len(block.text) for block in blocks]
@@ -88,15 +103,14 @@ class Outline:
         return at > 0 and not self.is_marked(at)
 
     def _sum_ancestors(self) -> None:
-        self.depth, self.marks, self.comment_marks = [0], [0], [0]
-        self.content_marks, self.articles = [0], [0]
+        self.depth, self.marks, self.comment_marks, self.content_marks = [0], [0], [0], [0]
         for at in range(1, len(self.blocks)):
             parent, markup = self.blocks[at].parent, self.markup[at]
-            self.depth.append(self.depth[parent] + 1)
+            # A wrapper around a single block adds no depth.
+            self.depth.append(self.depth[parent] + (self.children[parent] > 1))
             self.marks.append(self.marks[parent] + self.is_marked(at))
             self.comment_marks.append(self.comment_marks[parent] + markup.is_comment)
             self.content_marks.append(self.content_marks[parent] + markup.is_content)
-            self.articles.append(self.articles[parent] + (self.blocks[at].tag == "article"))
 
     def is_marked(self, at: int) -> bool:
         """Whether the block calls itself page furniture or a comment."""
@@ -108,7 +122,9 @@ class Outline:
         def promise(at: int) -> tuple:
             block = self.blocks[at]
             is_plain = block.link_chars < len(block.text)
-            return block.tag == "h1", self.content_marks[at] > 0, is_plain, -self.marks[at]
+            in_content = self.content_marks[at] > 0
+            is_first = block.tag == "h1" and (in_content or not self.marks[at])
+            return is_first, -self.marks[at], in_content, is_plain, self.prose[block.parent]
 
         headings = [at for at, block in enumerate(self.blocks) if block.tag in ("h1", "h2")]
         return max(headings, key=promise, default=0)
@@ -127,8 +143,8 @@ class Outline:
         in_story = self.meeting_points(story)
 
         def promise(at: int) -> float:
-            favours = (self.content_marks[at] > 0) + (story > 0 and in_story[at] == story)
-            return self.prose[at] * 8.0 ** (favours - 2 * self.marks[at])
+            favours = 2 * (self.content_marks[at] > 0) + (story > 0 and in_story[at] == story)
+            return self.prose[at] * 3.0 ** (favours - 4 * self.marks[at])
 
         return max(range(len(self.blocks)), key=promise)
 
@@ -153,16 +169,24 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     with_story, with_core = page.meeting_points(story), page.meeting_points(core)
     alike = Counter((block.parent, markup.kind) for block, markup in zip(blocks, page.markup))
     chars, links, depth = page.chars, page.link_chars, page.depth
+    most_prose = max(page.prose) + 1
+
+    # Comments and teasers come as records: like-named siblings that each have several parts.
+    twins = [alike[block.parent, markup.kind] for block, markup in zip(blocks, page.markup)]
+    is_record = [count > 1 and parts > 1 for count, parts in zip(twins, page.children)]
+    records_below, height = [0] * len(blocks), [0] * len(blocks)
+    for at in range(len(blocks) - 1, 0, -1):
+        parent = blocks[at].parent
+        records_below[parent] += records_below[at] + is_record[at]
+        height[parent] = max(height[parent], height[at] + depth[at] - depth[parent])
 
     rows, branches, repeats = [], [], []
     for at, (block, markup) in enumerate(zip(blocks, page.markup)):
         parent, fork = block.parent, with_core[at]
         # The branch is the topmost block above this one that does not hold the core.
         branch = at if at == fork or parent == fork else branches[parent]
-        twins = alike[parent, markup.kind]
-        is_record = twins > 1 and page.children[at] > 1
         branches.append(branch)
-        repeats.append(0 if at == fork else repeats[parent] + is_record)
+        repeats.append(0 if at == fork else repeats[parent] + is_record[at])
         markup_features = (
             *markup[:3],
             *markup.tag_groups,
@@ -180,28 +204,33 @@ def block_features(blocks: list[Block]) -> np.ndarray:
             links[at] / (chars[at] + 1),
             page.stops[at] / (chars[at] + 1),
             chars[at] / (chars[0] + 1),
+            max(page.prose[at], page.prose[parent]) / most_prose,
             links[branch] / (chars[branch] + 1),
             chars[branch] / (page.leaves[branch] + 1),
         )
         sibling_features = (
             page.children[parent],
-            twins,
+            twins[at],
             repeats[at],
+            records_below[branch],
+            height[branch],
+            page.markup[branch].kind == page.markup[core].kind,
             chars[at] / (chars[parent] + 1),
             chars[parent] / (page.children[parent] + 1),
             links[parent] / (chars[parent] + 1),
         )
         place_features = (
             depth[at],
-            at / len(blocks),
             at == fork,
             depth[core] - depth[fork],
             depth[at] - depth[fork],
             at > core,
             blocks[branch].tag == "div",
+            blocks[parent].tag == "div",
             depth[story] - depth[with_story[at]],
             at in (title, blocks[title].parent),
             at > title,
+            blocks[title].tag == "h1",
         )
         rows.append(markup_features + density_features + sibling_features + place_features)
     return np.array(rows, np.float64)

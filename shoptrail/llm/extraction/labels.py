@@ -8,7 +8,6 @@ reads words.
 """
 
 import random
-import string
 
 from shoptrail.llm.extraction.dom import parse_blocks
 from shoptrail.llm.extraction.features import Outline
@@ -31,7 +30,10 @@ _REGIONS = {
     "comment": ("article", "comment comment-body reply"),
     "footer": ("footer", "footer site-footer colophon legal"),
 }
-_WRAPPER_NAMES = "page container row inner layout has-sidebar with-nav comments-open".split()
+# How often a site marks a region by its tag, by a telling name, or not at all.
+_STYLE_WEIGHTS = ((9, 3, 0), (1, 9, 0), (3, 3, 1), (0, 0, 1))
+_FILLER = [a + b * length for a in "bcdfgk" for b in "lmpqxz" for length in range(1, 9)]
+_WRAPPER_NAMES = "page container row inner layout wrap grid site has-sidebar sidebar-left".split()
 
 
 def main_text_by_markup(html: str) -> str | None:
@@ -57,17 +59,14 @@ class _Composer:
 
     def __init__(self, seed: int):
         self._random = random.Random(seed)
-        self._style_weights = self._random.choice([(9, 3, 0), (1, 9, 0), (3, 3, 1), (0, 0, 1)])
+        self._style_weights = self._random.choice(_STYLE_WEIGHTS)
         self.main_lines = []
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
 
-    def _word(self) -> str:
-        return "".join(self._random.choices(string.ascii_lowercase, k=self._random.randint(2, 9)))
-
     def _words(self, least: int, most: int) -> str:
-        return " ".join(self._word() for _ in range(self._random.randint(least, most)))
+        return " ".join(self._random.choices(_FILLER, k=self._random.randint(least, most)))
 
     def _prose(self, most: int) -> str:
         stop = "." if self._chance(0.9) else "!"
@@ -83,7 +82,9 @@ class _Composer:
     def _region(self, kind: str, inner: str) -> str:
         tag, names = _REGIONS[kind]
         (style,) = self._random.choices(("semantic", "named", "opaque"), self._style_weights)
-        name = self._word() if style == "opaque" else self._random.choice(names.split())
+        if style == "opaque" and kind in ("article", "footer") and self._chance(0.15):
+            return f"<br>{inner}<br>"
+        name = self._words(1, 1) if style == "opaque" else self._random.choice(names.split())
         is_named = style == "named" or self._chance(0.5) or style == "semantic" and tag == "div"
         tag = tag if style == "semantic" or kind == "form" else "div"
         attribute = f' class="{name}"' if is_named else ""
@@ -98,7 +99,8 @@ class _Composer:
         return f"<ul>{self._several(lambda: f'<li>{self._link()}</li>', 2, 7)}</ul>"
 
     def _blurb(self) -> str:
-        text = self._prose(4) + self._maybe(0.3, self._link)
+        text = self._prose(4) if self._chance(0.75) else self._words(1, 6)
+        text += self._maybe(0.3, self._link)
         return f"<p>{text}</p>" if self._chance(0.6) else text
 
     def _label(self) -> str:
@@ -185,10 +187,11 @@ class _Composer:
         if title and self._chance(0.25):
             title = self._region("heading", title)
         (paragraph,) = self._random.choices(("p", "div", "br"), (8, 1, 1))
+        most_passages = self._random.choice((0, 2, 4, 6))
 
         def body() -> str:
             first = self._main(paragraph, self._prose(9))
-            return first + self._several(lambda: self._passage(paragraph), 0, 4)
+            return first + self._several(lambda: self._passage(paragraph), 0, most_passages)
 
         frame = self._region("body", "{}") if self._chance(0.4) else "{}"
         text = frame.format(body())
@@ -198,22 +201,30 @@ class _Composer:
         return self._region("article", title + text + after + self._maybe(has_comments, self._comments))
 
     def _wrap(self, inner: str) -> str:
-        while self._chance(0.35):
+        for _ in range(self._random.choice((0, 0, 0, 0, 0, 1, 1, 1, 2, 3, 8))):
             inner = f'<div class="{self._random.choice(_WRAPPER_NAMES)}">{inner}</div>'
         return inner
 
     def page(self) -> str:
         comments = self._random.choice(("none", "none", "inside", "after", "after"))
-        middle = self._article(comments == "inside") if self._chance(0.96) else ""
-        middle = self._maybe(0.2, self._menu, self._advert) + middle + self._maybe(0.2, self._links)
+        if self._chance(0.02):
+            tag = self._random.choice(("p", "br"))
+            text = self._several(lambda: self._main(tag, self._prose(9)), 1, 2)
+            return self._wrap(text.removesuffix("<br>"))
+        article = self._article(comments == "inside") if self._chance(0.96) else ""
+        middle = self._maybe(0.2, self._menu, self._advert) + article + self._maybe(0.2, self._links)
         middle += self._maybe(comments == "after", self._comments)
         columns = [self._region("main", middle) if self._chance(0.5) else middle]
         columns.insert(self._random.randint(0, 1), self._maybe(0.6, self._sidebar))
-        if self._chance(0.08):
-            columns = ["<table><tr>", *[f"<td>{column}</td>" for column in columns], "</table>"]
         top = self._maybe(0.25, self._notice) + self._maybe(0.65, self._header, self._menu)
+        top += self._maybe(0.3, self._advert)
         bottom = self._maybe(0.2, self._form) + self._maybe(0.85, self._footer)
-        body = top + self._maybe(0.3, self._advert) + self._wrap("".join(columns)) + bottom
+        layouts = (
+            top + self._wrap("".join(columns)) + bottom,
+            f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>",
+            middle,
+        )
+        (body,) = self._random.choices(layouts, (16, 2, bool(article)))
         body = self._wrap(body) + self._maybe(0.2, self._notice)
         return f"<form>{body}</form>" if self._chance(0.04) else body
 

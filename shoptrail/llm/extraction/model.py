@@ -23,8 +23,8 @@ from shoptrail.sources.scratch import materialize, scratch_scope
 
 # The most pages of the corpus that training reads, and the number of pages composed for it.
 SAMPLE_PAGES = 200
-COMPOSED_PAGES = 800
-BOOSTING = {"maxIter": 12, "maxDepth": 7, "stepSize": 0.3, "minInstancesPerNode": 5, "seed": 0}
+COMPOSED_PAGES = 2400
+BOOSTING = {"maxIter": 16, "maxDepth": 8, "stepSize": 0.3, "minInstancesPerNode": 10, "seed": 0}
 
 _COMPOSING_TASKS = 4
 _LABELLED_SCHEMA = "html string, main_text string"
