@@ -1,4 +1,4 @@
-"""Describe every block of a page by numbers: its markup, its subtree, its siblings and its place."""
+"""Describe every block of a page by numbers: its markup, subtree, siblings and place."""
 
 import re
 from collections import Counter
@@ -20,7 +20,8 @@ _FURNITURE_WORDS = frozenset(
     "teaser toolbar topbar trending widget".split()
 )
 _COMMENT_WORDS = frozenset(
-    "comment commentlist comments discussion disqus feedback replies reply respond responses".split()
+    "comment commentlist comments discussion disqus feedback replies reply respond "
+    "responses".split()
 )
 _TAG_GROUPS = (
     {"article"},

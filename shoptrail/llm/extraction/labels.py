@@ -1,10 +1,10 @@
 """Training pages for users who have none labelled by hand.
 
 Two sources complement each other. Pages of the corpus that use ``<article>`` or ``<main>`` label
-themselves, and show the corpus's own habits. Composed pages, whose main text is known because it was
-put there, cover what such markup never shows: plain ``<div>`` layouts, meaningless or misleading
-class names, and adverts and comments within the article. Their words are filler, as no feature
-reads words.
+themselves, and show the corpus's own habits. Composed pages, whose main text is known because it
+was put there, cover what such markup never shows: plain ``<div>`` layouts, meaningless or
+misleading class names, and adverts and comments within the article. Their words are filler, as no
+feature reads words.
 """
 
 import random
@@ -37,7 +37,7 @@ _WRAPPER_NAMES = "page container row inner layout wrap grid site has-sidebar sid
 
 
 def main_text_by_markup(html: str) -> str | None:
-    """The text of a page's ``<article>`` or ``<main>`` without marked parts; None if it has none."""
+    """The text of a page's ``<article>`` or ``<main>`` without marked parts, if it has either."""
     page = Outline(parse_blocks(html))
     article = page.core(page.story(page.title()))
     while article and page.blocks[article].tag not in ("article", "main"):
@@ -137,7 +137,8 @@ class _Composer:
         return self._region("sidebar", self._maybe(0.5, *parts) + self._maybe(0.7, self._link_list))
 
     def _footer(self) -> str:
-        return self._region("footer", self._maybe(0.4, self._link_list, self._blurb) + self._blurb())
+        extras = self._maybe(0.4, self._link_list, self._blurb)
+        return self._region("footer", extras + self._blurb())
 
     def _comments(self) -> str:
         frame = self._region("comment", "{}") if self._chance(0.7) else "<li>{}</li>"
@@ -198,7 +199,8 @@ class _Composer:
         if self._chance(0.15):
             text += self._maybe(0.7, self._advert) + frame.format(body())
         after = self._maybe(0.15, self._links, self._footer)
-        return self._region("article", title + text + after + self._maybe(has_comments, self._comments))
+        after += self._maybe(has_comments, self._comments)
+        return self._region("article", title + text + after)
 
     def _wrap(self, inner: str) -> str:
         for _ in range(self._random.choice((0, 0, 0, 0, 0, 1, 1, 1, 2, 3, 8))):
@@ -212,7 +214,8 @@ class _Composer:
             text = self._several(lambda: self._main(tag, self._prose(9)), 1, 2)
             return self._wrap(text.removesuffix("<br>"))
         article = self._article(comments == "inside") if self._chance(0.96) else ""
-        middle = self._maybe(0.2, self._menu, self._advert) + article + self._maybe(0.2, self._links)
+        middle = self._maybe(0.2, self._menu, self._advert) + article
+        middle += self._maybe(0.2, self._links)
         middle += self._maybe(comments == "after", self._comments)
         columns = [self._region("main", middle) if self._chance(0.5) else middle]
         columns.insert(self._random.randint(0, 1), self._maybe(0.6, self._sidebar))

@@ -54,7 +54,7 @@ def _extract(model: BlockModel, batches: Iterable[pa.RecordBatch]) -> Iterator[p
 
 
 def extract_main_text(pages: DataFrame, model: BlockModel) -> DataFrame:
-    """For each row, ``page_id``, ``url``, the main ``text`` with one block per line, and ``n_chars``.
+    """For each row, ``page_id``, ``url``, the main ``text`` with a block per line, and ``n_chars``.
 
     The whole page is read, however long or deeply nested. Null or empty html, or a page without an
     article, gives the empty text. Rows are independent, so a repeated row is returned each time.

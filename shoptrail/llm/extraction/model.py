@@ -85,7 +85,7 @@ def _label_by_markup(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def training_pages(
     pages: DataFrame, sample_pages: int = SAMPLE_PAGES, composed_pages: int = COMPOSED_PAGES
 ) -> DataFrame:
-    """``(html, main_text)`` of composed pages, and of at most ``sample_pages`` that label themselves."""
+    """``(html, main_text)`` of composed pages, and of at most ``sample_pages`` of the corpus."""
     seeds = for_python(pages.sparkSession.range(composed_pages, numPartitions=_COMPOSING_TASKS))
     sample = bounded_sample(pages.select("page_id", "html"), sample_pages).select(or_empty("html"))
     labelled = sample.sortWithinPartitions("html").mapInArrow(_label_by_markup, _LABELLED_SCHEMA)
@@ -111,6 +111,6 @@ def labelled_blocks(labelled: DataFrame) -> DataFrame:
 
 
 def train_block_model(labelled: DataFrame) -> BlockModel:
-    """Fit the trees to pages with ``html`` and ``main_text``, one block per line; nulls are skipped."""
+    """Fit the trees to rows of ``html`` and ``main_text``, a block per line. Nulls are skipped."""
     with scratch_scope():
         return BlockModel.of(GBTClassifier(**BOOSTING).fit(materialize(labelled_blocks(labelled))))

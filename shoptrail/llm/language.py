@@ -74,7 +74,7 @@ class LanguageModel:
         return odds / odds.sum(axis=1, keepdims=True)
 
     def predict(self, texts: pa.StringArray) -> pa.StructArray:
-        """The likeliest language of each text as ``lang_pred``, and its probability as ``score``."""
+        """For each text, the likeliest language ``lang_pred`` and its probability ``score``."""
         best, score = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         for rows in slices(texts, _BATCH_BYTES) if self.languages else ():
             has_letter = np.asarray(pc.match_substring_regex(texts[rows], r"\pL"))

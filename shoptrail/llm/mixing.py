@@ -70,7 +70,7 @@ class Mix:
         )
 
     def segments(self) -> DataFrame:
-        """What fills each block: at ``offset``, so many ``words`` of a document from ``first_word``."""
+        """What fills each block: at ``offset``, ``words`` of a document from its ``first_word``."""
         columns = ("shard", "slot", "offset", "source", "doc_id", "first_word", "words")
         return self._segments().select(*columns)
 
@@ -199,8 +199,9 @@ def apportion(parties: DataFrame, seats: int) -> DataFrame:
         parties.select("source_no", "target", (bids - 1).alias("last"))
         .withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(run))))
         .repartition(cores, "source_no", "first")
-        .withColumn("block", F.explode(F.sequence("first", F.least("last", F.col("first") + run - 1))))
-        .select("source_no", "block", (F.col("target") / (2 * F.col("block") + 1)).alias("quotient"))
+        .withColumn("last", F.least("last", F.col("first") + run - 1))
+        .withColumn("block", F.explode(F.sequence("first", "last")))
+        .withColumn("quotient", F.col("target") / (2 * F.col("block") + 1))
         .withColumn("bucket", F.floor(total / (2 * run) / F.col("quotient")))
     )
     ranked = _total_before(offers, [], [F.desc("quotient"), "source_no"], F.lit(1), "place")
@@ -229,7 +230,7 @@ def mix_sources(
     shard_blocks: int = SHARD_BLOCKS,
     seed: int = 0,
 ) -> Mix:
-    """Mix ``share`` of all words by the table ``(source, weight)``, none over ``max_repeats`` times.
+    """Mix ``share`` of all words by the table ``(source, weight)``, each up to ``max_repeats``.
 
     Null is a source like any other, and a source without a positive weight gets nothing. A null or
     empty text has size 0 and is never taken. A repeated row counts each time. The same seed gives

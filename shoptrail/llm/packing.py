@@ -1,7 +1,7 @@
 """Pack tokenized documents into training sequences by the sum-of-squares rule (Csirik et al.).
 
 Let N(g) be the number of open sequences with exactly g tokens free. Each piece goes where the sum
-of N(g)² becomes smallest, which keeps many different gaps on offer for later pieces to fill exactly.
+of N(g)² becomes smallest, which keeps many different gaps on offer for later pieces to fill.
 
 Pieces are dealt by hash into shards of a fixed size, which are packed side by side, longest piece
 first. The rule needs only the open gaps, so the ids stream through and are shuffled once.
@@ -126,7 +126,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``: its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """For each ``sequence_id``, its ``ids`` and the ``doc_ids`` and ``offsets`` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return (
         pieces.groupBy("sequence_id")

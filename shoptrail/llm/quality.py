@@ -1,10 +1,11 @@
 """Filter documents by a cascade of quality rules, in DataFrame operations only.
 
 A document goes at the first rule that rejects it, and later rules never look at it. A sample shows
-what each rule costs and rejects, and the rules are ordered by rejections per cost. The order changes
-the time taken and the reason given, but never the verdict.
+what each rule costs and rejects, and the rules are ordered by rejections per cost. The order
+changes the time taken and the reason given, but never the verdict.
 """
 
+import math
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -39,7 +40,7 @@ class Rule:
         return F.coalesce(self.condition(*values), F.lit(False))
 
 
-def share_rule(name: str, part: str, whole: str, least: float = 0, most: float = float("inf")) -> Rule:
+def share_rule(name: str, part: str, whole: str, least: float = 0, most: float = math.inf) -> Rule:
     """Reject a text if ``part`` per ``whole`` is out of bounds. It passes if ``whole`` is 0."""
     return Rule(name, (part, whole), lambda a, b: ~F.try_divide(a, b).between(least, most))
 
@@ -63,7 +64,7 @@ RULES = (
 
 @dataclass(frozen=True)
 class RuleProfile:
-    """What a sample showed: each rule's cost in seconds, and the rows per set of rejecting rules."""
+    """What a sample showed: each rule's seconds, and the rows per set of rejecting rules."""
 
     costs: Mapping[Rule, float]
     outcomes: Mapping[frozenset[Rule], int]

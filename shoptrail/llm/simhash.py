@@ -122,7 +122,7 @@ class _Forest:
 
 
 def _verify(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare the members of each list, and link each fingerprint to one that stands for its set."""
+    """Compare the members of each list, and link each fingerprint to the root of its set."""
     for batch in batches:
         bits = batch["members"].flatten().to_numpy()
         sizes = batch["members"].value_lengths().to_numpy()

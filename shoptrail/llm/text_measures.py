@@ -59,7 +59,7 @@ def _words_in_repeats(words: Column) -> Column:
 
 
 def repeat_words(text: Column) -> Column:
-    """The words within any run of three that occurs twice or more, its first occurrence included."""
+    """The words within any run of three that occurs twice or more, the first time included."""
     return _given(F.regexp_extract_all(text, F.lit(WORD), 0), _words_in_repeats)
 
 

@@ -85,14 +85,14 @@ def write_token_files(
     size = text_bytes(documents)
     to_occupy_cores = min(math.ceil(size / 2**20), 2 * spark.sparkContext.defaultParallelism)
     shards = min(max(math.ceil(size / shard_bytes), to_occupy_cores, 1), MAX_SHARDS)
+    encode = task_encoder(spark, tokenizer_path, end_id)
     # Texts are sorted before they are encoded, as the sample for a sort computes its input again.
-    order = (id_order(), "text")
     (
         for_python(documents.select(F.col("doc_id").cast("long"), or_empty()))
         .repartitionByRange(shards, id_order())
-        .sortWithinPartitions(*order)
+        .sortWithinPartitions(id_order(), "text")
         .withColumn("shard", F.spark_partition_id())
-        .mapInArrow(partial(_encode_shard, task_encoder(spark, tokenizer_path, end_id)), FILE_SCHEMA)
+        .mapInArrow(partial(_encode_shard, encode), FILE_SCHEMA)
         .write.options(**ORC_OPTIONS, **{"orc.stripe.size": stripe_bytes})
         .orc(f"{path}/documents")
     )

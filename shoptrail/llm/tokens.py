@@ -92,7 +92,7 @@ class Encoder:
         return pa.concat_arrays(lists)
 
     def _joined(self, words: pa.StringArray) -> pa.ListArray:
-        """``_whole`` for plain words, at half the cost: written in a row and parted at the marks."""
+        """``_whole`` for plain words at half the cost: written in a row, parted at the marks."""
         lists = [self._ids[:0]]
         for rows in slices(words, 2**12):
             line = str(utf8(words[rows])[0], "utf-8")

@@ -25,7 +25,7 @@ TOKENS = Keys("token", "string", _tokens)
 
 @dataclass(frozen=True)
 class Unigrams:
-    """The ``(token, count)`` of all training tokens, their total and the number of distinct ones."""
+    """The ``(token, count)`` of all training tokens, their total, and how many are distinct."""
 
     counts: DataFrame
     total: int

@@ -62,5 +62,5 @@ def odd_rows(long_sentences: int = 1500) -> list[tuple]:
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Documents of ``(doc_id, text[, lang, source])``, with extra columns of clashing names."""
     padded = [(*row, None, None)[:4] for row in rows]
-    table = frame(spark, [(*row, row[1] and len(row[1]) or None) for row in padded], DOCUMENT_SCHEMA)
+    table = frame(spark, [(*row, len(row[1] or "")) for row in padded], DOCUMENT_SCHEMA)
     return table.withColumns({name: F.lit("extra") for name in CLASHING_NAMES}).repartition(3)

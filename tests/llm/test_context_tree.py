@@ -12,7 +12,7 @@ from tests.support import assert_rows, physical_plan
 
 
 def decisions(text, depth):
-    """Each bit of the coded text, with the byte's earlier bits and the bytes before, latest first."""
+    """Each coded bit, with the byte's earlier bits and the bytes before it, latest first."""
     data = b"\n" * depth + " ".join(words_of(ascii_lower(text))).encode() + b"\n"
     for at in range(depth, len(data)):
         bits = f"{data[at]:08b}"
@@ -58,7 +58,8 @@ def test_scores_equal_the_sequential_algorithm_and_plain_counting(spark):
         base = sum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in seen)
         score, size = tree.score(text), len(list(decisions(text, 0))) // 8
         tokens = (len(seen), sum(map(bool, seen)), counts.total())
-        expected.append((doc_id, held_out, *tokens, base, score, size, score / math.log10(0.5) / size))
+        bits = score / math.log10(0.5)
+        expected.append((doc_id, held_out, *tokens, base, score, size, bits / size))
 
     result = evaluate_context_tree(documents(spark, rows), in_fold(7, 2))
     assert any(is_held_out)
@@ -79,7 +80,8 @@ def test_fluent_text_costs_fewer_bits_than_noise_in_any_block(spark):
 
 def test_a_model_without_training_charges_eight_bits_and_no_rows_give_none(spark):
     model = train_context_tree(documents(spark, []), depth=1)
-    assert_rows(score_documents(documents(spark, [(1, "ab")]), model), [(1, -24 * math.log10(2), 3, 8.0)])
+    scored = score_documents(documents(spark, [(1, "ab")]), model)
+    assert_rows(scored, [(1, -24 * math.log10(2), 3, 8.0)])
     assert score_documents(documents(spark, []), model).collect() == []
     with pytest.raises(ValueError):
         train_context_tree(documents(spark, []), depth=7)

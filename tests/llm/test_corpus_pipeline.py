@@ -8,7 +8,8 @@ from tests.llm.support import documents, odd_rows, prose
 def test_each_stage_takes_effect(spark):
     passage, original = prose(100, 7), prose(101, 120)
     rows = [(at, prose(at), "en", "b") for at in range(40)] + odd_rows(20)
-    rows += [(50, original, "en", "b"), (51, f"{original} Extra.", "en", "b"), (52, "1 2 3", "en", "a")]
+    rows += [(50, original, "en", "b"), (51, f"{original} Extra.", "en", "b")]
+    rows += [(52, "1 2 3", "en", "a")]
     rows += [(at, f"{prose(at, 20)}\n{passage}", "en", "a") for at in (60, 61)]
     docs, kept = documents(spark, rows), []
     columns = docs.dtypes
@@ -16,7 +17,7 @@ def test_each_stage_takes_effect(spark):
         assert docs.dtypes == columns
         docs = materialize(stage(spark, docs, "unused"))
         kept.append(docs.collect())
-    identified, distinct, cut, mixed, packed = (Counter(row.doc_id for row in rows) for rows in kept)
+    identified, distinct, cut, mixed, packed = (Counter(row.doc_id for row in by) for by in kept)
 
     assert {row[0] for row in rows} - set(identified) == {52, 900, 901, 902}
     assert identified - distinct == {51: 1, 906: 1}

@@ -33,7 +33,8 @@ PARTS = {
     "long": prose(11, 14),
 }
 LAYOUTS = {
-    "blog": """<header><h1><a href=/>A blog</a></h1><p>{short}</p></header><nav><ul>{links}</ul></nav>
+    "blog": """<header><h1><a href=/>A blog</a></h1><p>{short}</p></header>
+        <nav><ul>{links}</ul></nav>
         <main><article><header><h1>{title}</h1></header>{body}<footer>{short}</footer></article>
         <section id=comments><h2>2 comments</h2><article><p>{long}</article><article><p>{long}
         </article></section></main><aside><p>{long}</aside><footer><p>{short}</footer>""",
@@ -42,13 +43,15 @@ LAYOUTS = {
         <div class=ad-box><p>{short}</div>{body}<div class=share><ul>{links}</ul></div></div>
         <div class=sidebar><h3>About</h3><p>{long}</div></div><div id=footer>{short}</div>""",
     "nameless": """<div class=x1><ul>{links}</ul></div><div class=x2><div class=x3><h1>{title}</h1>
-        {body}</div><div class=x4><h3>More</h3><ul>{links}</ul></div></div><div class=x5><h3>Talk</h3>
+        {body}</div><div class=x4><h3>More</h3><ul>{links}</ul></div></div>
+        <div class=x5><h3>Talk</h3>
         <div class=x6><b>ann</b><p>{short}</div><div class=x6><b>bo</b><p>{long}</div></div>
         <div class=x7>{short}</div>""",
     "table": """<form><table><tr><td colspan=2><a href=/>Home</a> | <a href=/a>News</a><tr><td>
         <ul>{links}</ul><td><h2>{title}</h2>{lines}<tr><td>Copyright 1999</table></form>""",
     "inside": """<article><h1>{title}</h1><aside>{short}</aside>{body}<form><p>{short}</p>
-        <label>Mail</label><input></form><div class=comments><div class=comment><p>{long}</div></div>
+        <label>Mail</label><input></form>
+        <div class=comments><div class=comment><p>{long}</div></div>
         </article>""",
     "bare": "<h1>{title}</h1>{body}",
 }
@@ -94,7 +97,8 @@ def test_copied_trees_score_as_spark_does(spark):
     fitted = GBTClassifier(maxIter=2, maxDepth=4, minInstancesPerNode=20).fit(blocks)
     scored = fitted.transform(blocks).collect()
     found = BlockModel.of(fitted).log_odds(np.array([row.features.toArray() for row in scored]))
-    assert found == pytest.approx([np.log(row.probability[1] / row.probability[0]) for row in scored])
+    chances = np.array([row.probability.toArray() for row in scored])
+    assert found == pytest.approx(np.log(chances[:, 1] / chances[:, 0]))
 
 
 @pytest.mark.parametrize("name", LAYOUTS)
@@ -106,7 +110,8 @@ def test_accuracy_on_unseen_composed_pages(model):
     pages = [composed_page(seed) for seed in range(10**6, 10**6 + 300)]
     right = found = wanted = 0
     for page, text in zip(pages, main_texts(model, [page["html"] for page in pages])):
-        right += sum(len(line) for line in text.split("\n") if line in page["main_text"].split("\n"))
+        main_lines = page["main_text"].split("\n")
+        right += sum(len(line) for line in text.split("\n") if line in main_lines)
         found += len(text.replace("\n", ""))
         wanted += len(page["main_text"].replace("\n", ""))
     assert right / found > 0.97 and right / wanted > 0.97

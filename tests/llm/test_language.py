@@ -24,9 +24,10 @@ def ngrams(text):
 
 def test_posteriors_equal_naive_bayes_without_hashing(spark):
     texts = {"aa": ["The cat, 12 mats.", "a hat", ""], "bb": ["¿Qué tal?", "El año 😀"]}
-    rows = [(0, text, lang) for lang in texts for text in texts[lang]] + [(1, None, "cc"), (2, "zz")]
+    rows = [(0, text, lang) for lang in texts for text in texts[lang]]
+    rows += [(1, None, "cc"), (2, "zz")]
     model = train_language_model(documents(spark, rows))
-    counts = {lang: Counter(gram for text in texts[lang] for gram in ngrams(text)) for lang in texts}
+    counts = {lang: sum(map(Counter, map(ngrams, texts[lang])), Counter()) for lang in texts}
     known = set().union(*counts.values())
 
     def joint(lang, text):

@@ -24,12 +24,13 @@ def test_descending_the_branches_finds_what_comparing_all_sentences_finds():
         edited = list(parts)
         for _ in range(rng.randint(0, 4)):
             at = rng.randint(0, len(edited))
-            edited[at : at + rng.randint(0, 3)] = rng.choices([*parts, "New. ", "# Head\n", "X\n\n"])
+            inserted = rng.choice([*parts, "New. ", "# Head\n", "X\n\n"])
+            edited[at : at + rng.randint(0, 3)] = [inserted]
         old, new = "".join(parts), "".join(edited)
         edit = compare(build_tree(old), build_tree(new))
         changed = 0
         for text, other, spans in ((old, new, edit["removed"]), (new, old, edit["added"])):
-            found = [part for span in spans for part in sentences(text[span["start"] : span["end"]])]
+            found = [part for at in spans for part in sentences(text[at["start"] : at["end"]])]
             assert Counter(found) == Counter(sentences(text)) - Counter(sentences(other))
             changed += sum(map(len, found))
         assert edit["likeness"] == 1 - changed / (len(old) + len(new))

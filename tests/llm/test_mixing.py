@@ -27,7 +27,8 @@ def targets_by_resharing(sizes):
 
 
 def mix_of(table, **options):
-    return mix_sources(table, cyclic_weights(table), block_words=BLOCK_WORDS, shard_blocks=50, **options)
+    weights = cyclic_weights(table)
+    return mix_sources(table, weights, block_words=BLOCK_WORDS, shard_blocks=50, **options)
 
 
 @pytest.fixture(scope="module")
@@ -44,19 +45,22 @@ def targets():
 
 
 def test_seats_go_one_by_one_to_the_highest_quotient(spark):
-    parties = [(1, 53.0, 999), (2, 24.0, 999), (3, 24.0, 999), (4, 72.0, 30), (5, 0.1, 9), (6, 0.0, 9)]
+    parties = [(1, 53.0, 999), (2, 24.0, 999), (3, 24.0, 999)]
+    parties += [(4, 72.0, 30), (5, 0.1, 9), (6, 0.0, 9)]
     won, expected = Counter(), []
     for place in range(500):
         bids = [(votes / (2 * won[no] + 1), -no) for no, votes, most in parties if won[no] < most]
         winner = -max(bids)[1]
         expected.append((winner, won[winner], place))
         won[winner] += 1
-    assert_rows(apportion(frame(spark, parties, "source_no int, target double, most long"), 500), expected)
+    table = frame(spark, parties, "source_no int, target double, most long")
+    assert_rows(apportion(table, 500), expected)
 
 
 def test_sources_come_within_a_block_of_their_targets(mix, targets):
     rows, taken = mix.taken().collect(), Counter()
-    assert Counter(row[:2] for row in rows) == Counter((row[0], len(words_of(row[1]))) for row in ROWS)
+    sizes = [(row[0], len(words_of(row[1]))) for row in ROWS]
+    assert Counter(row[:2] for row in rows) == Counter(sizes)
     for row in rows:
         assert row.target == pytest.approx(float(targets[row.source]))
         assert 0 <= row.taken <= 3 * row.size
@@ -88,7 +92,8 @@ def test_the_seed_alone_decides_the_selection(spark, mix):
 
 def test_resampling_returns_whole_documents_as_often_as_they_are_taken(spark, mix, targets):
     table = documents(spark, ROWS)
-    given, result, words = Counter(table.collect()), Counter(mix.resample(table).collect()), Counter()
+    given, result = Counter(table.collect()), Counter(mix.resample(table).collect())
+    words = Counter()
     for row, copies in result.items():
         assert copies <= 3 * given[row]
         words[row.source] += copies * len(words_of(row.text))
@@ -99,5 +104,6 @@ def test_resampling_returns_whole_documents_as_often_as_they_are_taken(spark, mi
 def test_unweighted_sources_and_empty_tables(spark):
     table = documents(spark, [(1, "a b", "en", "x"), (2, "c " * 20, "en", "y")])
     weights = frame(spark, [("x", 1.0), ("absent", 4.0)], "source string, weight double")
-    assert_rows(mix_sources(table, weights).taken(), [(1, 2, 2, 6.0, 6, "x"), (2, 20, 20, 0.0, 0, "y")])
+    expected = [(1, 2, 2, 6.0, 6, "x"), (2, 20, 20, 0.0, 0, "y")]
+    assert_rows(mix_sources(table, weights).taken(), expected)
     assert mix_of(documents(spark, [])).taken().collect() == []

@@ -67,7 +67,7 @@ def test_passing_rows_keep_all_their_columns(spark):
 
 
 def test_rules_are_ordered_by_further_rejections_per_cost():
-    cheap, twin, costly, idle = (Rule(name, (), F.lit) for name in ("cheap", "twin", "costly", "idle"))
+    cheap, twin, costly, idle = (Rule(name, (), F.lit) for name in "abcd")
     costs = {idle: 0.5, costly: 10.0, twin: 2.0, cheap: 1.0}
     outcomes = {frozenset([cheap, twin]): 30, frozenset([costly]): 50, frozenset(): 20}
     assert RuleProfile(costs, outcomes).cascade() == [cheap, costly, idle, twin]
@@ -96,4 +96,5 @@ def test_verdicts_agree_with_the_labels(spark, medium_dir):
     junk = [row.kept for row in rows if not row.quality]
     assert sum(clean) >= 0.99 * len(clean) and sum(junk) <= 0.05 * len(junk)
     assert not any(row.kept and row.base_failed for row in rows)
-    assert not any(step in physical_plan(verdicts) for step in ("Python", "Arrow", "Pandas", "Join"))
+    plan = physical_plan(verdicts)
+    assert not any(step in plan for step in ("Python", "Arrow", "Pandas", "Join"))

@@ -26,7 +26,8 @@ def removed_by_brute_force(texts, shape):
 
     def is_enough(run):
         words = sum(len(words) for words, _ in run)
-        return words >= shape.enough_words or len(run) >= shape.sentences and words >= shape.min_words
+        is_usual = len(run) >= shape.sentences and words >= shape.min_words
+        return is_usual or words >= shape.enough_words
 
     seen, result = set(), []
     for text in texts:
@@ -62,8 +63,10 @@ def test_removal_equals_brute_force(spark, shape):
 
 def test_later_passages_go_and_everything_else_stays(spark):
     passage = prose(50, 6).replace("\n", " ")
-    untouched = [(1, f"First. {passage} Last."), (5, "No. Yes. No."), (6, "No. Yes. No."), *odd_rows()]
-    cut = [(2, f"Before. {passage.upper()}\nAfter."), (3, passage), (None, f"Own start.\n{passage}")]
+    untouched = [(1, f"First. {passage} Last."), (5, "No. Yes. No."), (6, "No. Yes. No.")]
+    untouched += odd_rows()
+    cut = [(2, f"Before. {passage.upper()}\nAfter."), (3, passage)]
+    cut += [(None, f"Own start.\n{passage}")]
     expected = documents(spark, [*untouched, (2, "Before.\nAfter."), (None, "Own start.")])
     result = remove_repeated_spans(documents(spark, untouched + cut))
     assert result.dtypes == expected.dtypes

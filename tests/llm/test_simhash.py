@@ -58,14 +58,16 @@ def test_links_equal_brute_force_for_chains_and_crowded_keys(spark):
 def test_groups_and_survivors(spark):
     original = prose(1, 150)
     near = [(10 + at, original.replace(" ", f" edit{at} ", 1)) for at in range(6)]
-    rows = [(30, original), (3, original.upper()), *near, (4, prose(2)), (5, "a b c"), *odd_rows(50)]
+    rows = [(30, original), (3, original.upper()), *near, (4, prose(2)), (5, "a b c")]
+    rows += odd_rows(50)
     prints = [plain_fingerprint(row[1]) for row in rows]
     firsts = [
         min(group, key=lambda at: (rows[at][0] is None, rows[at][0], at))
         for group in groups_by_brute_force(prints)
     ]
     assert firsts.count(1) > 4
-    expected = [(row[0], f"{bits:016x}", rows[at][0]) for row, bits, at in zip(rows, prints, firsts)]
+    ids = [row[0] for row in rows]
+    expected = zip(ids, [f"{bits:016x}" for bits in prints], [ids[at] for at in firsts])
     assert_rows(near_duplicate_groups(documents(spark, rows)), expected)
     survivors = documents(spark, [rows[at] for at in set(firsts)])
     assert_rows(drop_near_duplicates(documents(spark, rows)), rows_of(survivors))

@@ -20,7 +20,8 @@ def test_round_trip_in_order_of_ids(spark, tmp_path):
     table, path = documents(spark, rows), str(tmp_path)
     write_token_files(table, path, tokenizer_file(VOCABULARY), 2, shard_bytes=30_000)
 
-    tokenizer, expected, checksums, start = Tokenizer.from_file(tokenizer_file(VOCABULARY)), [], [], 0
+    tokenizer = Tokenizer.from_file(tokenizer_file(VOCABULARY))
+    expected, checksums, start = [], [], 0
     for doc_id, text, *_ in sorted(rows, key=lambda row: (row[0] is None, row[0], row[1] or "")):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         assert tokenizer.decode(ids[:-1]) == (text or "")
@@ -31,7 +32,8 @@ def test_round_trip_in_order_of_ids(spark, tmp_path):
     assert_rows(token_checksums(spark, path), checksums)
 
     files = sorted(tmp_path.glob("documents/*.orc"))
-    read_elsewhere = [ids for file in files for ids in orc.read_table(file)["token_ids"].to_pylist()]
+    columns = [orc.read_table(file)["token_ids"] for file in files]
+    read_elsewhere = [ids for column in columns for ids in column.to_pylist()]
     assert len(files) > 2 and read_elsewhere == [ids for *_, ids in expected]
     with pytest.raises(AnalysisException, match="already exists"):
         write_token_files(table, path, tokenizer_file(VOCABULARY), 2)

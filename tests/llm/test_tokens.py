@@ -14,7 +14,8 @@ FRAGMENTS = [*"abZ19.,!?;:'-é\u0301ΣΑ語😀\x00", "'s", "'ll", "the", "<|end
 
 def tricky_texts():
     rng = random.Random(0)
-    mixed = ["".join(rng.choices(FRAGMENTS + WIDE_SPACES, k=rng.randint(0, 40))) for _ in range(4000)]
+    parts = FRAGMENTS + WIDE_SPACES
+    mixed = ["".join(rng.choices(parts, k=rng.randint(0, 40))) for _ in range(4000)]
     return mixed + [row[1] for row in odd_rows(100)]
 
 
