@@ -17,7 +17,7 @@ from shoptrail.sources.scratch import stored_result
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled rows; drop texts that are null, letterless or unsure."""
+    """Learn the languages from labelled rows; drop texts that are null, letterless or unsure."""
     configure(spark)
     return keep_identified(docs, train_language_model(docs))
 
