@@ -1,8 +1,9 @@
-"""Exact nearest neighbours among unit vectors, without comparing all of them.
+"""Nearest neighbours among unit vectors, exactly or within a budget of comparisons.
 
-K-means divides the vectors into cells. Each vector first searches its own cell. It then
-searches only those other cells whose border is nearer than the worst neighbour that it has, as
-no cell beyond can hold a better one. A crowded cell is searched in blocks by several tasks.
+K-means divides the vectors into cells. Each vector first searches its own cell. Of the other cells,
+only those whose border is nearer than the worst neighbour that it has can hold a better one. In
+many dimensions that rules out few, so a budget ends the search after the nearest of them. A crowded
+cell is searched in blocks by several tasks.
 """
 
 import math
@@ -21,11 +22,11 @@ from shoptrail.sources.scratch import materialize
 # The block functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CELL_SIZE = 500
-MAX_CELLS = 1024
-# Rough cells make the search a little longer, but no less exact.
+CELL_SIZE = 50
+# Every task has all centres: 8 MB of them in 32 dimensions.
+MAX_CELLS = 32_768
+BLOCK_SIZE = 2000
 _CELL_ITERATIONS = 5
-_CELLS_PER_BLOCK = 4
 _BLOCK = ("cell", "row", "column")
 _ROUNDING_MARGIN = 1e-6
 
@@ -65,33 +66,43 @@ def _search(probes: DataFrame, members: DataFrame, count: int, block_size: int)
     )
 
 
-def _cells_in_reach(centres: np.ndarray) -> Column:
-    """The other cells whose border is nearer to ``vector`` than its ``worst`` neighbour is."""
+def _cells_in_reach(centres: np.ndarray, sizes: np.ndarray, budget: float) -> Column:
+    """The other cells whose border is nearer to ``vector`` than its ``worst`` neighbour is.
+
+    They are taken by the nearness of their centres, until they hold ``budget`` vectors.
+    """
+
+    def of_one(vector: np.ndarray, own: int, worst: float) -> np.ndarray:
+        squares = ((centres - vector) ** 2).sum(axis=1)
+        apart = np.linalg.norm(centres - centres[own], axis=1)
+        radius = math.sqrt(max(2 - 2 * worst, 0)) + _ROUNDING_MARGIN
+        reached = np.flatnonzero(squares - squares[own] <= 2 * apart * radius + _ROUNDING_MARGIN)
+        reached = reached[reached != own]
+        nearest = reached[np.argsort(squares[reached])]
+        return nearest[np.cumsum(sizes[nearest]) - sizes[nearest] < budget]
 
     @F.pandas_udf("array<int>")
     def in_reach(vectors: pd.Series, cells: pd.Series, worst: pd.Series) -> pd.Series:
-        own, rows = cells.to_numpy(), np.arange(len(cells))
-        squares = (centres**2).sum(axis=1)
-        apart = np.sqrt(np.maximum(squares[own, None] + squares - 2 * centres[own] @ centres.T, 0))
-        farther = squares - 2 * np.stack(vectors) @ centres.T
-        farther -= farther[rows, own, None]
-        radius = np.sqrt(np.maximum(2 - 2 * worst.to_numpy(), 0)) + _ROUNDING_MARGIN
-        reached = farther <= 2 * apart * radius[:, None]
-        reached[rows, own] = False
-        return pd.Series([np.flatnonzero(row) for row in reached])
+        return pd.Series(map(of_one, vectors, cells, worst))
 
     return in_reach("vector", "cell", "worst")
 
 
-def nearest_neighbours(vectors: DataFrame, count: int, cell_size: int = CELL_SIZE) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame,
+    count: int,
+    budget: float = math.inf,
+    cell_size: int = CELL_SIZE,
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
     """The ``count`` others with the highest cosine for each ``(id, vector)`` of unit length.
 
-    Returns ``(id, other_id, similarity, rank)``.
+    Returns ``(id, other_id, similarity, rank)``. With a ``budget``, each vector is compared with
+    its own cell and about that many others, so it may miss a neighbour; it still gets ``count``.
     """
     cells = min(math.ceil(vectors.count() / cell_size), MAX_CELLS)
     clustering = Clustering(vectors, cells, iterations=_CELL_ITERATIONS)
     members = materialize(clustering.assign(vectors.select("id", "vector"), "cell"))
-    block_size = cell_size * _CELLS_PER_BLOCK
 
     def best(found: DataFrame) -> DataFrame:
         return top_per_group(found, ["id"], [F.desc("similarity"), "other_id"], count, "rank")
@@ -101,9 +112,12 @@ def nearest_neighbours(vectors: DataFrame, count: int, cell_size: int = CELL_SIZ
         return at_home
     at_home = materialize(at_home)
     worst = at_home.where(F.col("rank") == count).select("id", F.col("similarity").alias("worst"))
+    centres = np.stack(clustering.centres())
+    filled = dict(members.groupBy("cell").count().collect())
+    sizes = np.array([filled.get(cell, 0) for cell in range(len(centres))])
     probes = materialize(
         members.join(worst, "id", "left")
         .fillna(-1.0, ["worst"])
-        .withColumn("cell", F.explode(_cells_in_reach(np.stack(clustering.centres()))))
+        .withColumn("cell", F.explode(_cells_in_reach(centres, sizes, max(budget, count))))
     )
     return best(at_home.drop("rank").union(_search(probes, members, count, block_size)))

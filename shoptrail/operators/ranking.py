@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.scans import Scan, group_total, running_total, scan_groups
-from shoptrail.operators.slicing import SLICE, slice_large_groups
+from shoptrail.operators.slicing import SLICE, slice_in_order, slice_large_groups
 from shoptrail.sources.scratch import materialize
 
 
@@ -55,11 +55,7 @@ def exact_quantiles(
 
 def rank_by_size(rows: DataFrame, size: str, tie_break: str, **scans: Scan) -> DataFrame:
     """Number all rows from 1 in ``rank``, largest ``size`` first; add any scans in that order."""
-    ordered = materialize(rows).withColumn("_falling", -F.col(size))
-    return scan_groups(
-        slice_large_groups(ordered, [], along="_falling"),
-        [],
-        ["_falling", tie_break],
-        rank=running_total(F.lit(1)),
-        **scans,
-    ).drop("_falling", SLICE)
+    order = ["_falling", tie_break]
+    sliced = slice_in_order(rows.withColumn("_falling", -F.col(size)), order)
+    ranked = scan_groups(sliced, [], order, rank=running_total(F.lit(1)), **scans)
+    return ranked.drop("_falling", SLICE)

@@ -12,11 +12,12 @@ from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from shoptrail.functions.clock import to_micros
+from shoptrail.sources.scratch import materialize
 
 SLICE = "_slice"
 _WHOLE = -(2**63)
@@ -38,12 +39,15 @@ def is_sliced() -> Column:
     return F.col(SLICE) != _WHOLE
 
 
+def _slice_rows(spark: SparkSession, total: int) -> int:
+    slices = min(max(total // SLICE_ROWS, MIN_SLICES), MAX_SLICES)
+    return max(total // slices, int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))))
+
+
 def _sample_cuts(placed: DataFrame) -> dict[int, list[float]]:
     """For rows of (group, position), the cuts of each group that exceeds one slice."""
     total = placed.count()
-    slices = min(max(total // SLICE_ROWS, MIN_SLICES), MAX_SLICES)
-    smallest = int(placed.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    slice_rows = max(total // slices, smallest)
+    slice_rows = _slice_rows(placed.sparkSession, total)
     if total <= slice_rows:
         return {}
     stride = min(_PROBES_PER_SLICE, slice_rows)
@@ -94,6 +98,18 @@ def slice_large_groups(rows: DataFrame, keys: Sequence[str], along: str) -> Data
     return _Cuts(rows, keys, along).number_slices(rows)
 
 
+def slice_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``SLICE`` to all rows as one group, along any columns, so that ties are cut too."""
+    stored = materialize(rows)
+    total = stored.count()
+    slices = math.ceil(total / _slice_rows(rows.sparkSession, total))
+    if slices < 2:
+        return stored.withColumn(SLICE, F.lit(_WHOLE))
+    # Spark draws new ranges each time that it computes this, so the first ones are stored.
+    number = F.spark_partition_id().cast("long")
+    return materialize(stored.repartitionByRange(slices, *order).withColumn(SLICE, number))
+
+
 def slice_and_fold(rows: DataFrame, keys: Sequence[str], along: str) -> DataFrame:
     """``slice_large_groups`` for rows that may repeat. Each result row stands for ``copies`` rows.
 

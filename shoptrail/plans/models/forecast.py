@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import instant, seconds_between
@@ -15,7 +15,8 @@ from shoptrail.sources.tables import read_events
 DAY_HOURS = 24
 WEEK_DAYS = 7
 WEEK_HOURS = WEEK_DAYS * DAY_HOURS
-TRAINING_HOURS = 4 * WEEK_HOURS
+# A purchase this many hours before the cut-off counts half as much as one right before it.
+HALF_LIFE_HOURS = 4 * WEEK_HOURS
 
 
 def _relative(levels: dict[int, float], size: int, missing: float) -> Column:
@@ -24,16 +25,16 @@ def _relative(levels: dict[int, float], size: int, missing: float) -> Column:
     return F.lit([value * size / sum(values) for value in values])
 
 
-def _weekly_rhythm(recent: DataFrame) -> Column:
+def _weekly_rhythm(past: DataFrame) -> Column:
     """The shop-wide factor for an ``hour``: that of its clock hour times that of its weekday.
 
     Both come from numbers of purchases, which vary less than revenue. The weekday takes the
     median of its days, so that one rush or outage does not become a weekly event.
     """
     clock_hour, day = F.pmod("hour", DAY_HOURS), F.floor(F.col("hour") / DAY_HOURS)
-    by_hour = dict(recent.groupBy(clock_hour).agg(F.sum("purchases") + 1).collect())
+    by_hour = dict(past.groupBy(clock_hour).agg(F.sum("purchases") + 1).collect())
     by_weekday = dict(
-        recent.groupBy(day.alias("day"))
+        past.groupBy(day.alias("day"))
         .agg(F.sum("purchases").alias("purchases"))
         .groupBy(F.pmod("day", WEEK_DAYS))
         .agg(F.median("purchases"))
@@ -44,11 +45,30 @@ def _weekly_rhythm(recent: DataFrame) -> Column:
     return hour_factor * F.get(_relative(by_weekday, WEEK_DAYS, usual_day), day.cast("int"))
 
 
+def _weight(hour: Column) -> Column:
+    return F.pow(2, hour / HALF_LIFE_HOURS)
+
+
+def _weight_between(first: Column, end: Column) -> Column:
+    return (_weight(end) - _weight(first)) / (2 ** (1 / HALF_LIFE_HOURS) - 1)
+
+
+def _open_since(past: DataFrame) -> DataFrame:
+    """For each ``hour`` with a purchase, the weight of all hours since in which the shop was open.
+
+    It counts as open for a week after any purchase. So a reset clock does not add idle decades.
+    """
+    hour, in_turn = F.col("hour"), Window.orderBy(F.desc("hour"))
+    end = F.least(F.lag(hour, 1, 0).over(in_turn), hour + WEEK_HOURS)
+    spells = past.select(hour).distinct().withColumn("spell", _weight_between(hour, end))
+    return spells.select(hour, F.sum("spell").over(in_turn).alias("open_weight"))
+
+
 def hourly_revenue_forecast(events: DataFrame, cut_off: datetime = CUT_OFF) -> DataFrame:
     """Forecast each category's revenue for the 168 hours from ``cut_off``, beside the actual.
 
-    The forecast is the category's mean hourly revenue of the last four weeks (or since its
-    first purchase, if that is later), shaped by the daily and weekly rhythm of the whole shop.
+    The forecast is the category's mean hourly revenue since its first purchase, with weights that
+    fade with age, shaped by the daily and weekly rhythm of the whole shop.
     """
     hour = F.col("hour")
     hours_since = seconds_between(instant(cut_off), "event_ts") / timedelta(hours=1).total_seconds()
@@ -57,20 +77,20 @@ def hourly_revenue_forecast(events: DataFrame, cut_off: datetime = CUT_OFF) -> D
         .groupBy("category", F.floor(hours_since).alias("hour"))
         .agg(F.sum(line_value()).alias("revenue"), F.count("*").alias("purchases"))
     )
-    is_recent = hour.between(-TRAINING_HOURS, -1)
-    hours_on_sale = F.greatest(F.least(-F.min(hour), F.lit(TRAINING_HOURS)), F.lit(WEEK_HOURS))
-    level = sum_or_zero(F.when(is_recent, F.col("revenue"))) / hours_on_sale
+    past = hourly.where(hour < 0)
+    on_sale = F.greatest("open_weight", _weight_between(F.lit(-WEEK_HOURS), F.lit(0)))
     return (
-        hourly.where(hour < 0)
-        .groupBy("category")
-        .agg(F.greatest(level, F.lit(0.0)).alias("level"))
+        past.groupBy("category")
+        .agg(sum_or_zero(F.col("revenue") * _weight(hour)).alias("sold"), F.min(hour).alias("hour"))
+        .join(_open_since(past), "hour")
+        .select("category", F.greatest(F.col("sold") / on_sale, F.lit(0.0)).alias("level"))
         .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))))
         .join(hourly, ["category", "hour"], "left")
         .select(
             "category",
             (instant(cut_off) + F.make_dt_interval(hours=hour)).alias("hour_start"),
             F.coalesce("revenue", F.lit(0.0)).alias("actual_revenue"),
-            (F.col("level") * _weekly_rhythm(hourly.where(is_recent))).alias("forecast_revenue"),
+            (F.col("level") * _weekly_rhythm(past)).alias("forecast_revenue"),
         )
     )
 

@@ -12,6 +12,8 @@ from shoptrail.sources.tables import read_events
 
 DIMENSIONS = 32
 SUBSTITUTES = 5
+# Each product is compared with about this many others, however large the catalog is.
+COMPARISONS = 400
 _FACTORIZATION = {"implicitPrefs": True, "alpha": 30.0, "regParam": 3.0, "maxIter": 5, "seed": 0}
 
 
@@ -46,11 +48,11 @@ def product_vectors(events: DataFrame, dimensions: int = DIMENSIONS) -> DataFram
 
 
 def similar_products(events: DataFrame, count: int = SUBSTITUTES) -> DataFrame:
-    """For each product with a vector, the ``count`` others whose vectors are nearest by cosine."""
+    """For each product with a vector, the ``count`` nearest by cosine within the nearby cells."""
     vectors = product_vectors(events)
     names = vectors.select("id", "product_id")
     return (
-        nearest_neighbours(vectors, count)
+        nearest_neighbours(vectors, count, budget=COMPARISONS)
         .join(names, "id")
         .join(names.toDF("other_id", "similar_product_id"), "other_id")
         .withColumnRenamed("rank", "similar_rank")

@@ -1,19 +1,25 @@
 """Personal recommendations from a model of where a shopper goes next.
 
 A shopper is imagined to pick up at a product from their own past, and to move on from it as
-other shoppers did. The chance of each move is smoothed by absolute discounting: a fixed amount
-is taken off, and what is taken off goes to all products by their popularity. So every product
-has a score for every user, yet only the likelier moves and the most popular products can reach
-the top, and only those need to be looked at.
+other shoppers did. The chance of each move is smoothed by absolute discounting: less than one is
+taken off its count, and what is taken off goes to all products by their popularity. So every
+observed move counts, and the discount fades as evidence grows.
+
+The scores are the product of two sparse matrices, users by products and products by products. It is
+formed in tiles of bounded size that return only each user's best, so no row is made per path.
 """
 
+import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import instant
 from shoptrail.functions.events import is_type, present, sum_or_zero
+from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.ranking import rank_by_size, top_per_group
 from shoptrail.operators.scans import group_total
 from shoptrail.plans.graphs.navigation import page_links
@@ -23,61 +29,98 @@ from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import read_events
 
 RECOMMENDATIONS = 10
-DISCOUNT = 0.01
+DISCOUNT = 0.75
 # Counted among every product's moves, so that a move seen once or twice is not taken as sure.
 UNSEEN_MOVES = 5
+# A tile has about this many entries of each matrix.
+TILE_ENTRIES = 500_000
+# Ranks start at 1. In this row, the matrix of moves has the popularity of each product.
+_ANYWHERE = 0
 
 
 def _move_chances(events: DataFrame, products: DataFrame) -> DataFrame:
-    """The discounted ``chance`` of moving from ``product_id`` to the product with this ``rank``."""
-    links = materialize(page_links(events))
+    """The ``chance`` of moving from the product of rank ``source`` to that of rank ``target``."""
+    links, ranks = materialize(page_links(events)), products.select("product_id", "rank")
     totals = links.groupBy("source").agg((F.sum("moves") + UNSEEN_MOVES).alias("total"))
-    return (
-        links.join(totals, "source")
-        .withColumn("chance", F.col("moves") / F.col("total") - DISCOUNT)
-        .where(F.col("chance") > 0)
-        .join(products, F.col("target") == F.col("product_id"))
-        .select(F.col("source").alias("product_id"), "rank", "chance")
-    )
+    moves = lookup_join(links, totals, ["source"])
+    for end in ("source", "target"):
+        moves = moves.join(ranks.toDF(end, "rank"), end).drop(end).withColumnRenamed("rank", end)
+    chance = ((F.col("moves") - DISCOUNT) / F.col("total")).alias("chance")
+    popularity = F.col("audience") / F.col("all_audiences")
+    anywhere = products.select(F.lit(_ANYWHERE), "rank", popularity)
+    return moves.select("source", "target", chance).union(anywhere)
 
 
-def _score_new_products(
-    past: DataFrame, moves: DataFrame, products: DataFrame, count: int
-) -> DataFrame:
-    """Score, for each user, a set of new products that is sure to include their best ``count``."""
-    sessions = F.col("sessions")
-    moved = moves.groupBy("product_id").agg(F.sum("chance").alias("moved"))
-    users = (
-        past.join(moved, "product_id", "left")
+def _starting_points(past: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each user's ``weight`` for each ``source``: their products, and for the rest anywhere."""
+    moved = moves.groupBy("source").agg(F.sum("chance").alias("moved"))
+    users = materialize(
+        lookup_join(past, moved, ["source"], "left")
         .groupBy("user_id")
         .agg(
-            F.count("*").alias("known"),
-            F.sum(sessions).alias("all_weight"),
-            (F.sum(sessions) - sum_or_zero(sessions * F.col("moved"))).alias("left_over"),
+            F.sum("sessions").alias("total"),
+            sum_or_zero(F.col("sessions") * F.col("moved")).alias("moved"),
         )
     )
-    by_moves = past.join(moves, "product_id").select(
-        "user_id", "rank", (sessions * F.col("chance")).alias("weight"), F.lit(False).alias("seen")
-    )
-    enough_ranks = F.explode(F.sequence(F.lit(1), F.col("known") + count))
-    by_popularity = users.select("user_id", enough_ranks, F.lit(0.0), F.lit(False))
-    seen = past.join(products, "product_id").select("user_id", "rank", F.lit(0.0), F.lit(True))
-    popularity = F.col("audience") / F.col("all_audiences")
-    score = (F.col("weight") + F.col("left_over") * popularity) / F.col("all_weight")
+    weight = (F.col("sessions") / F.col("total")).alias("weight")
+    rest = users.select("user_id", F.lit(_ANYWHERE), 1 - F.col("moved") / F.col("total"))
+    return past.join(users, "user_id").select("user_id", "source", weight).union(rest)
+
+
+def _score_new_products(
+    starts: DataFrame, moves: DataFrame, count: int, tile_entries: int
+) -> DataFrame:
+    """For each user and each stripe of targets, the best ``count`` that are new to the user."""
+
+    def best_in_tile(users: pd.DataFrame, chances: pd.DataFrame) -> pd.DataFrame:
+        if users.empty or chances.empty:
+            return pd.DataFrame()
+        ordered = chances.sort_values(["source", "target"])
+        sources, targets = ordered["source"].to_numpy(), ordered["target"].to_numpy()
+        values = ordered["chance"].to_numpy()
+        popular = targets[sources == _ANYWHERE]
+        all_known, all_weights = users["source"].to_numpy(), users["weight"].to_numpy()
+        found = []
+        for user, rows in users.groupby("user_id").indices.items():
+            rows = rows[np.argsort(all_known[rows])]
+            known, weights, rest = all_known[rows[1:]], all_weights[rows[1:]], all_weights[rows[0]]
+            first = sources.searchsorted(known)
+            lengths = sources.searchsorted(known, "right") - first
+            paths = np.repeat(first + lengths - lengths.cumsum(), lengths)
+            paths += np.arange(len(paths))
+            # Of the products that no move leads to, only the most popular can be among the best.
+            reached = np.append(targets[paths], popular[: len(known) + count])
+            candidates, place = np.unique(reached, return_inverse=True)
+            scores = rest * values[popular.searchsorted(candidates)]
+            np.add.at(scores, place[: len(paths)], values[paths] * np.repeat(weights, lengths))
+            new = np.flatnonzero(~np.isin(candidates, known))
+            best = new[np.argsort(-scores[new], kind="stable")[:count]]
+            found += zip([user] * count, candidates[best], scores[best])
+        return pd.DataFrame(found, columns=["user_id", "rank", "score"])
+
+    cores = starts.sparkSession.sparkContext.defaultParallelism
+    stripes = max(math.ceil(moves.count() / tile_entries), 1)
+    blocks = max(math.ceil(starts.count() / tile_entries), math.ceil(cores / stripes))
+
+    def tiles(rows: DataFrame, block: Column, stripe: Column) -> GroupedData:
+        placed = rows.select(block.alias("block"), stripe.alias("stripe"), *rows.columns)
+        return placed.groupBy("block", "stripe")
+
+    def every(number: int) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(number - 1)))
+
     return (
-        by_moves.union(by_popularity)
-        .union(seen)
-        .groupBy("user_id", "rank")
-        .agg(F.sum("weight").alias("weight"), F.bool_or("seen").alias("seen"))
-        .where(~F.col("seen"))
-        .join(products, "rank")
-        .join(users, "user_id")
-        .select("user_id", "product_id", score.alias("score"))
+        tiles(starts, F.pmod(F.xxhash64("user_id"), blocks), every(stripes))
+        .cogroup(tiles(moves, every(blocks), F.col("target") % stripes))
+        .applyInPandas(best_in_tile, "user_id string, rank long, score double")
     )
 
 
 def product_recommendations(
-    events: DataFrame, cut_off: datetime = CUT_OFF, count: int = RECOMMENDATIONS
+    events: DataFrame,
+    cut_off: datetime = CUT_OFF,
+    count: int = RECOMMENDATIONS,
+    tile_entries: int = TILE_ENTRIES,
 ) -> DataFrame:
     """For each user known at ``cut_off``, the best products that they had not yet come across.
 
@@ -99,9 +142,12 @@ def product_recommendations(
         rank_by_size(audiences, "audience", "product_id", all_audiences=group_total("audience"))
     )
     moves = materialize(_move_chances(events.where(is_past), products))
-    scored = _score_new_products(past, moves, products, count)
+    ranked_past = past.join(products, "product_id").withColumnRenamed("rank", "source")
+    starts = materialize(_starting_points(ranked_past, moves))
+    scored = _score_new_products(starts, moves, count, tile_entries)
     return (
-        top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], count, "rec_rank")
+        top_per_group(scored, ["user_id"], [F.desc("score"), "rank"], count, "rec_rank")
+        .join(products, "rank")
         .join(interactions.where("hit"), pair, "left")
         .select("user_id", "rec_rank", "product_id", "score", present("hit").alias("hit"))
     )

@@ -1,6 +1,6 @@
 """Estimates from mergeable sketches, for when exact distinct counts or ranks cost too much."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import (
@@ -11,6 +11,8 @@ from shoptrail.functions.events import (
     present,
     search_term,
 )
+from shoptrail.operators.scans import running_total, scan_groups
+from shoptrail.operators.slicing import slice_in_order
 from shoptrail.schema import PURCHASE
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import read_events
@@ -115,12 +117,10 @@ def approx_audience_overlap(events: DataFrame) -> DataFrame:
     Events shrink to one sketch per category first. Each sketch then looks up the later ones by
     number, so exactly the rows of the result are ever formed.
     """
-    audiences = materialize(
-        events.where(present("category"))
-        .groupBy("category")
-        .agg(_distinct_sketch("user_id").alias("users"))
-        .withColumn("number", F.row_number().over(Window.orderBy("category")))
-    )
+    users = _distinct_sketch("user_id").alias("users")
+    order = ["category"]
+    sliced = slice_in_order(events.where(present("category")).groupBy(*order).agg(users), order)
+    audiences = materialize(scan_groups(sliced, [], order, number=running_total(F.lit(1))))
     earlier_numbers = F.explode(F.sequence(F.lit(1), F.col("number") - 1))
     later = audiences.where(F.col("number") > 1).withColumn("number", earlier_numbers)
     either = F.hll_sketch_estimate(F.hll_union("a.users", "b.users"))

@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import instant
+from shoptrail.operators import neighbours
 from shoptrail.plans.graphs.communities import run_product_communities
 from shoptrail.plans.models import (
     CUT_OFF,
@@ -105,6 +106,18 @@ def test_forecast_sees_only_the_past(spark, awkward_dir):
     assert_rows(blind, rows_of(found.drop_columns("actual_revenue")))
 
 
+def test_forecast_weighs_old_purchases_less_and_is_not_diluted_by_a_reset_clock(spark):
+    def sale(days_ago, category):
+        time = CUT_OFF - timedelta(days=days_ago)
+        return event(0, "purchase", event_ts=time, category=category, quantity=1, price=24.0)
+
+    sales = [sale(days, "daily") for days in [*range(1, 43), 20_000]]
+    sales += [sale(35, "old"), sale(2, "new")]
+    hours = forecast.hourly_revenue_forecast(frame(spark, sales))
+    levels = dict(rows_of(hours.groupBy("category").avg("forecast_revenue")))
+    assert 0 < levels["old"] < levels["new"] and levels["daily"] == pytest.approx(1, rel=0.02)
+
+
 def test_search_categories_are_mostly_right(spark, large_dir):
     found = search_category.run_search_category_model(spark, large_dir).toArrow()
     assert_facts(found, "viewed_after_search", large_dir)
@@ -158,6 +171,28 @@ def test_recommendations_are_new_ranked_and_better_than_bestsellers(spark, reque
         assert found["hit"].sum() > bestseller_hits
 
 
+def test_recommendations_equal_dense_matrices_in_which_rare_moves_count(spark):
+    rng = np.random.default_rng(0)
+    visits = [(0, 0, 1)] * 2000 + [(0, 0, 2)] * 10 + [(1, 0, 0)]
+    visits += [(rng.integers(2, 30), *rng.integers(0, 25, 2)) for _ in range(90)]
+    events, moves, sessions = [], np.zeros((25, 25)), np.zeros((30, 25))
+    for session, (user, *products) in enumerate(visits):
+        ids = {"user_id": str(user), "session_id": str(session)}
+        events += [event(step, product_id=str(p), **ids) for step, p in enumerate(products)]
+        moves[products, products[::-1]] += products[0] != products[1]
+        sessions[user, products] += 1
+    chances = np.maximum(moves - 0.75, 0) / (moves.sum(axis=1, keepdims=True) + 5)
+    assert 0 < chances[0, 2] < 0.01
+    chances += np.outer(1 - chances.sum(axis=1), (sessions > 0).sum(axis=0) / (sessions > 0).sum())
+
+    found = recommendations.product_recommendations(frame(spark, events), count=4, tile_entries=80)
+    for user, best in found.toPandas().sort_values("rec_rank").groupby("user_id"):
+        known = sessions[int(user)]
+        scores = np.where(known > 0, 0, known @ chances / known.sum())
+        assert np.allclose(best["score"], np.sort(scores)[::-1][:4])
+        assert np.allclose(best["score"], scores[best["product_id"].astype(int)])
+
+
 def test_segments_explain_half_of_the_variance(spark, medium_dir):
     found = segments.run_user_segments(spark, medium_dir).toArrow()
     assert_facts(found, "event_type_shares", medium_dir)
@@ -180,8 +215,23 @@ def test_communities_recover_the_catalog_without_seeing_it(spark, large_dir):
     assert (listed["catalog_category"] == listed["main_category"]).mean() >= 0.8
 
 
-def test_substitutes_share_a_category_without_seeing_it(spark, large_dir):
+def test_substitutes_are_near_and_alike_after_few_comparisons(spark, large_dir, monkeypatch):
+    search, comparisons = neighbours._search, []
+
+    def counting_search(probes, members, *sizes):
+        comparisons.append(probes.select("cell").join(members.select("cell"), "cell").count())
+        return search(probes, members, *sizes)
+
+    vectors = product_vectors.product_vectors(read_events(spark, large_dir))
+    monkeypatch.setattr(neighbours, "_search", counting_search)
+    monkeypatch.setattr(product_vectors, "product_vectors", lambda _: vectors)
     pairs = product_vectors.run_similar_products(spark, large_dir).toPandas()
+    points = vectors.toPandas().set_index("product_id")["vector"]
+    matrix = np.stack(points)
+    fifth_best = points.map(lambda point: np.partition(matrix @ point, -6)[-6])
+    assert set(pairs["product_id"]) == set(points.index)
+    assert (pairs["similarity"] >= pairs["product_id"].map(fifth_best) - 1e-9).mean() >= 0.9
+    assert sum(comparisons) < 0.1 * len(points) ** 2
     lists = pairs.sort_values("similar_rank").groupby("product_id")
     assert (lists["similar_product_id"].nunique() == 5).all()
     assert lists["similarity"].is_monotonic_decreasing.all()

@@ -19,7 +19,7 @@ from shoptrail.operators.joins import lookup_join, unseen
 from shoptrail.operators.neighbours import nearest_neighbours
 from shoptrail.operators.propagation import propagate
 from shoptrail.operators.ranking import exact_quantiles, rank_by_size
-from shoptrail.operators.slicing import SLICE, slice_and_fold, slice_large_groups
+from shoptrail.operators.slicing import SLICE, slice_and_fold, slice_in_order, slice_large_groups
 from shoptrail.operators.temporal import is_followed_within, nearest_mark, pairs_within
 from shoptrail.session import changed_settings
 from shoptrail.sources.scratch import materialize
@@ -56,6 +56,11 @@ def test_only_the_hot_group_is_cut(spark, rng):
     assert_rows(slices.where("slices > 1").select("key"), [("hot",)])
 
 
+def test_ties_in_the_first_sort_column_are_cut_too(spark):
+    rows = spark.range(9000).select(F.lit("all").alias("key"), F.col("id").cast("string"))
+    assert largest_slice(slice_in_order(rows, ["key", "id"])) < 9000 / 16
+
+
 def test_copies_of_one_row_are_folded(spark, rng):
     values = [(skewed_key(rng), n) for n in range(6000)] + [("hot", 77)] * 3000
     sliced = slice_and_fold(frame(spark, values, "key string, at int"), ["key"], along="at")
@@ -259,7 +264,8 @@ def test_nearest_neighbours_are_exact_even_in_a_crowded_cell(spark):
     np.fill_diagonal(similarity, -np.inf)
 
     vectors = frame(spark, enumerate(points.tolist()), "id long, vector array<double>")
-    found = nearest_neighbours(vectors, count=4, cell_size=10).sort("id", "rank").toPandas()
+    found = nearest_neighbours(vectors, count=4, cell_size=10, block_size=40)
+    found = found.sort("id", "rank").toPandas()
     assert np.allclose(found["similarity"], -np.sort(-similarity)[:, :4].ravel())
     assert np.allclose(found["similarity"], similarity[found["id"], found["other_id"]])
     assert not found.duplicated(["id", "other_id"]).any()
