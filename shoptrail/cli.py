@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +14,24 @@ from shoptrail.plans.etl.incremental import load_history, load_new_files
 from shoptrail.plans.etl.publishing import control_totals, load_and_publish, publish_reports
 from shoptrail.plans.maintenance.backfill import backfill_day
 from shoptrail.plans.maintenance.compaction import TARGET_FILE_BYTES, compact
+from shoptrail.plans.maintenance.erasure import erase_users
+from shoptrail.plans.maintenance.evolution import add_columns
+from shoptrail.plans.maintenance.expiry import RETENTION, expire_bronze
 from shoptrail.plans.maintenance.merge import merge_unseen_events
 from shoptrail.plans.quality.files import file_count_reconciliation
-from shoptrail.plans.quality.quarantine import quarantine, read_quarantine, repair_lines
-from shoptrail.plans.quality.verification import verify_silver
+from shoptrail.plans.quality.quarantine import (
+    blank_kept_lines,
+    quarantine,
+    read_quarantine,
+    repair_lines,
+    with_repaired,
+)
+from shoptrail.plans.quality.verification import compare_partitions
 from shoptrail.session import build_session
+from shoptrail.sources.added_columns import ADDED, AddedColumn, added_columns, with_added_values
 from shoptrail.sources.bronze import landing_key, read_lines, read_lines_with_origin, stream_lines
 from shoptrail.sources.catalog import register_views
+from shoptrail.sources.erased_users import without_erased
 from shoptrail.sources.json_lines import parse_records
 from shoptrail.sources.silver import read_silver, read_time_range
 from shoptrail.sources.tables import TABLE_SCHEMAS
@@ -37,6 +48,17 @@ _OPTIONS = {
     "--progress": {"required": True, "help": "folder that records which files are loaded"},
     "--home": {"required": True, "help": "folder for the job's progress, state and result"},
     "--receipts": {"required": True, "help": "Parquet table of object_key and event_count"},
+    "--users": {"required": True, "help": "Parquet table with the user_id of each user to erase"},
+    "--disposal": {"required": True, "help": "folder for superseded files, for you to empty"},
+    "--column": {
+        "required": True,
+        "action": "append",
+        "nargs": 3,
+        "metavar": ("NAME", "KEY[.KEY]", "TYPE"),
+        "help": "a new column, the JSON keys that lead to its value, and its SQL type",
+    },
+    "--keep-days": {"type": int, "default": RETENTION.days, "help": "how long raw files stay"},
+    "--force": {"action": "store_true", "help": "go on even if rows could be lost or doubled"},
     "--catalog": {"help": "Parquet table of product_id and category"},
     "--day": {"required": True, "type": date.fromisoformat, "help": "event day, as YYYY-MM-DD"},
     "--cut-off": {"required": True, "type": datetime.fromisoformat, "help": "learn up to here"},
@@ -66,14 +88,24 @@ def _events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_silver(spark, args.silver)
 
 
+def _landed_events(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """What the Silver table should hold by the landed files and, if given, by the repairs."""
+    lines = with_added_values(read_lines(spark, args.bronze), added_columns(spark, args.silver))
+    events = to_silver(parse_records(lines, [ADDED]), [ADDED])
+    if args.quarantine:
+        events = with_repaired(events, read_quarantine(spark, args.quarantine, "string"))
+    return without_erased(events, args.silver)
+
+
 def _load_all(spark: SparkSession, args: argparse.Namespace) -> None:
     """Clean all landed files into the Silver table."""
-    load_all_files(spark, args.bronze, args.silver, args.namespace)
+    load_all_files(spark, args.bronze, args.silver, args.namespace, args.force)
 
 
 def _load_new(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the files that landed since the last run."""
-    load_new_files(spark, args.bronze, args.silver, args.namespace, args.progress, every=args.every)
+    places = (args.bronze, args.silver, args.namespace, args.progress)
+    load_new_files(spark, *places, every=args.every, force=args.force)
 
 
 def _load_history(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -89,35 +121,53 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load all landed files and publish the five Gold reports."""
-    load_and_publish(spark, args.bronze, args.silver, args.namespace, args.gold)
+    load_and_publish(spark, args.bronze, args.silver, args.namespace, args.gold, args.force)
     _deliver(control_totals(spark, args.gold))
 
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the hours in which the Silver table differs from the landed files."""
-    hours = verify_silver(read_lines(spark, args.bronze), read_silver(spark, args.silver))
+    hours = compare_partitions(_landed_events(spark, args), read_silver(spark, args.silver))
     _deliver(hours.where(hours["status"] != "equal"), args.output)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild one event day from the landed files."""
-    backfill_day(parse_records(read_lines(spark, args.bronze)), args.silver, args.day)
+    backfill_day(_landed_events(spark, args), args.silver, args.day, args.namespace, args.force)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small files of each hour partition."""
-    compact(spark, args.silver, args.target_bytes)
+    compact(spark, args.silver, args.target_bytes, args.namespace)
+
+
+def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move the raw files that are past their retention out of Bronze."""
+    now = datetime.now(timezone.utc)
+    expire_bronze(spark, args.bronze, args.namespace, now, timedelta(days=args.keep_days))
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove users from the Silver table, and keep them out of later loads."""
+    erase_users(spark.read.parquet(args.users), args.silver, args.disposal, args.namespace)
+
+
+def _add_columns(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give the Silver table more columns, which later loads fill."""
+    columns = [AddedColumn(name, tuple(keys.split(".")), kind) for name, keys, kind in args.column]
+    add_columns(spark, args.silver, args.namespace, columns)
 
 
 def _quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
     """Set aside the lines that the loads reject."""
-    quarantine(read_lines_with_origin(spark, args.bronze, args.landed), args.quarantine)
+    lines = read_lines_with_origin(spark, args.bronze, args.landed, shorten=blank_kept_lines)
+    quarantine(lines, args.quarantine)
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the quarantined lines that only had a renamed key into the Silver table."""
     rejected = read_quarantine(spark, args.quarantine, file_id_type="string")
-    merge_unseen_events(repair_lines(rejected), args.silver)
+    merge_unseen_events(repair_lines(rejected), args.silver, args.namespace)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -170,17 +220,22 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _TABLES = ("--bronze", "--silver", "--namespace")
+_LANDED = ("--bronze", "--silver", "[--quarantine]")
+# An option in brackets is not required for that command.
 _COMMANDS = {
-    "load-all": (_load_all, _TABLES),
-    "load-new": (_load_new, (*_TABLES, "--progress", "--every")),
+    "load-all": (_load_all, (*_TABLES, "--force")),
+    "load-new": (_load_new, (*_TABLES, "--progress", "--every", "--force")),
     "load-history": (_load_history, ("--progress", "--output")),
     "publish": (_publish, ("--silver", "--gold", "--between")),
-    "rebuild": (_rebuild, (*_TABLES, "--gold")),
-    "verify": (_verify, ("--bronze", "--silver", "--output")),
-    "backfill": (_backfill, ("--bronze", "--silver", "--day")),
-    "compact": (_compact, ("--silver", "--target-bytes")),
+    "rebuild": (_rebuild, (*_TABLES, "--gold", "--force")),
+    "verify": (_verify, (*_LANDED, "--output")),
+    "backfill": (_backfill, (*_LANDED, "[--namespace]", "--day", "--force")),
+    "compact": (_compact, ("--silver", "[--namespace]", "--target-bytes")),
+    "expire": (_expire, ("--bronze", "--namespace", "--keep-days")),
+    "erase": (_erase, ("--silver", "[--namespace]", "--users", "--disposal")),
+    "add-columns": (_add_columns, ("--silver", "--namespace", "--column")),
     "quarantine": (_quarantine, ("--bronze", "--quarantine", "--landed")),
-    "repair": (_repair, ("--quarantine", "--silver")),
+    "repair": (_repair, ("--quarantine", "--silver", "[--namespace]")),
     "report": (_report, ("report", "--silver", "--catalog", "--between", "--output")),
     "predict": (_predict, ("prediction", "--silver", "--cut-off", "--between", "--output")),
     "audit": (_audit, ("audit", "--bronze", "--landed", "--output")),
@@ -197,7 +252,9 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for option in options:
-            command.add_argument(option, **_OPTIONS[option])
+            flag = option.strip("[]")
+            relaxed = {"required": False} if flag != option else {}
+            command.add_argument(flag, **_OPTIONS[flag] | relaxed)
     args = parser.parse_args(argv)
     if args.command == "report" and args.report in jobs.CATALOG_REPORTS and not args.catalog:
         parser.error(f"{args.report} needs --catalog")

@@ -1,25 +1,38 @@
 """The full load: every landed file into the hour-partitioned table, in one pass."""
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.plans.etl.cleaning import clean_values, derive_columns
 from shoptrail.schema import RAW_SCHEMA, describe
 from shoptrail.session import configure
+from shoptrail.sources.added_columns import ADDED, added_columns, with_added_values
 from shoptrail.sources.bronze import land_lines, read_lines, spread_for_parsing
 from shoptrail.sources.catalog import Namespace, register_tables
 from shoptrail.sources.changes import StagedChange
+from shoptrail.sources.erased_users import IS_ERASED, flag_erased
+from shoptrail.sources.folders import Folder
 from shoptrail.sources.json_lines import BLANK, KEPT, MALFORMED, judge_lines
 from shoptrail.sources.scratch import scratch_folder
-from shoptrail.sources.silver import PARTITION_DEPTH, rebalance_by_hour, stage_silver
+from shoptrail.sources.silver import (
+    PARTITION_DEPTH,
+    rebalance_by_hour,
+    require_no_loss,
+    stage_silver,
+)
 from shoptrail.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
+# Within the table, the lists of the files that full loads have read.
+_LOADED_FILES = "_loaded"
 _PREVIEW_FORMAT = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -30,47 +43,82 @@ class LoadCounts:
     records_read: int = 0
     malformed: int = 0
     rows_written: int = 0
+    of_erased_users: int = 0
 
     def __add__(self, other: "LoadCounts") -> "LoadCounts":
-        return LoadCounts(
-            self.records_read + other.records_read,
-            self.malformed + other.malformed,
-            self.rows_written + other.rows_written,
-        )
+        return LoadCounts(*map(sum, zip(astuple(self), astuple(other))))
 
 
 def stage_lines(lines: DataFrame, change: StagedChange) -> LoadCounts:
     """Clean a scan of landed lines into the files of ``change``, counting them on the way."""
-    verdict = F.col("verdict")
+    verdict, path = F.col("verdict"), change.table.path
+    is_written = (verdict == KEPT) & ~F.col(IS_ERASED)
     counts = [
         F.count_if(verdict != BLANK).alias("records_read"),
         F.count_if(verdict == MALFORMED).alias("malformed"),
-        F.count_if(verdict == KEPT).alias("rows_written"),
+        F.count_if(is_written).alias("rows_written"),
+        F.count_if((verdict == KEPT) & F.col(IS_ERASED)).alias("of_erased_users"),
     ]
-    judged = judge_lines(spread_for_parsing(lines)).select("record.*", verdict)
-    cleaned = derive_columns(clean_values(judged), keep=["verdict"])
+    lines = with_added_values(spread_for_parsing(lines), added_columns(lines.sparkSession, path))
+    judged = flag_erased(judge_lines(lines).select("record.*", verdict, ADDED), path)
+    cleaned = derive_columns(clean_values(judged), keep=["verdict", IS_ERASED, ADDED])
     # Rejected lines are dropped only in the stage that writes. Spark counts the tasks of that
     # stage once, whereas it counts those before the shuffle again if an executor is lost.
     observed = Observation()
-    kept = rebalance_by_hour(cleaned).observe(observed, *counts).where(verdict == KEPT)
-    stage_silver(kept.drop("verdict"), change, rebalance=False)
+    kept = rebalance_by_hour(cleaned).observe(observed, *counts).where(is_written)
+    stage_silver(kept.drop("verdict", IS_ERASED), change, placed=True)
     if change.folder.names():
         return LoadCounts(**observed.get)
     # Spark discards a plan that turns out to be empty, together with what it observed.
     return LoadCounts(*judged.select(*counts).first())
 
 
+def _file_list(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"path": pa.array(files, pa.string())}))
+
+
+def _without_scheme(path: Column) -> Column:
+    return F.regexp_replace(path, r"^\w+:/+", "")
+
+
+def was_fully_loaded(spark: SparkSession, path: str) -> bool:
+    """Whether a full load has written to the table and recorded the files that it read."""
+    return bool((Folder(spark, path) / _LOADED_FILES).names())
+
+
+def not_fully_loaded(spark: SparkSession, path: str, files: Sequence[str]) -> Sequence[str]:
+    """Those of some landed files that no full load of the table has read."""
+    if not was_fully_loaded(spark, path):
+        return files
+    offered = _file_list(spark, files)
+    loaded = spark.read.schema("path string").parquet(f"{path.rstrip('/')}/{_LOADED_FILES}/*")
+    is_same = _without_scheme(offered["path"]) == _without_scheme(loaded["path"])
+    return [file for (file,) in offered.join(loaded, is_same, "left_anti").collect()]
+
+
 def load_all_files(
-    spark: SparkSession, input_path: str, output_path: str, namespace: Namespace | str
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    namespace: Namespace | str,
+    force: bool = False,
 ) -> LoadCounts:
     """Clean all files below ``input_path`` into ``output_path`` and register both as tables.
 
-    The hours that the input has rows for are replaced, so a rerun duplicates nothing. The
+    The hours that the input has rows for are replaced, so a rerun duplicates nothing. Unless it is
+    forced, the load refuses to replace an hour that holds rows which the input lacks. It records
+    its files, so that scheduled loads pass them over; after a stop, run it again before those. The
     counts, both schemas and a few cleaned rows go to the log.
     """
     change = StagedChange.begin(configure(spark), output_path, "full-load")
-    counts = stage_lines(read_lines(spark, input_path), change)
-    change.replace(change.folder.names(PARTITION_DEPTH))
+    lines = read_lines(spark, input_path)
+    counts = stage_lines(lines, change)
+    hours, record = change.folder.names(PARTITION_DEPTH), change.folder / _LOADED_FILES
+    if not force:
+        require_no_loss(change, hours)
+    _file_list(spark, list(map(unquote, lines.inputFiles()))).coalesce(1).write.parquet(record.path)
+    change.replace(hours)
+    record.rename(change.table / _LOADED_FILES / change.name)
     _, analytics_table = register_tables(spark, namespace, input_path, output_path)
     cleaned = spark.table(analytics_table)
 

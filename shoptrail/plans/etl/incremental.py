@@ -2,28 +2,47 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import asdict
+from dataclasses import asdict, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.plans.etl.batch import LoadCounts, stage_lines
+from shoptrail.plans.etl.batch import LoadCounts, not_fully_loaded, stage_lines, was_fully_loaded
+from shoptrail.schema import MINUTE_KEYS
 from shoptrail.session import configure
-from shoptrail.sources.bronze import MAX_FILES_PER_BATCH, stream_lines
-from shoptrail.sources.catalog import Namespace, register_tables
+from shoptrail.sources.bronze import MAX_FILES_PER_BATCH, read_lines_of, stream_file_names
+from shoptrail.sources.catalog import (
+    Namespace,
+    publish_change,
+    register_tables,
+    update_staging_partitions,
+)
 from shoptrail.sources.changes import StagedChange
 from shoptrail.sources.folders import Folder
+from shoptrail.sources.silver import PARTITION_DEPTH
 from shoptrail.streaming.runner import start_batches
 
 log = logging.getLogger(__name__)
 
-_HISTORY_SCHEMA = "batch bigint, records_read bigint, malformed bigint, rows_written bigint"
+_HISTORY_SCHEMA = (
+    "batch bigint, records_read bigint, malformed bigint, rows_written bigint, "
+    "of_erased_users bigint"
+)
 
 
 def _history_folder(spark: SparkSession, progress_path: str) -> Folder:
     return Folder(spark, progress_path) / "history"
 
 
+def _stage_files(spark: SparkSession, arrivals: DataFrame, change: StagedChange) -> dict:
+    """Stage one batch of files, and say which folders of Bronze and Silver it touches."""
+    files = not_fully_loaded(spark, change.table.path, [file for (file,) in arrivals.collect()])
+    counts = stage_lines(read_lines_of(spark, files), change) if files else LoadCounts()
+    minutes = {"/".join(file.split("/")[-len(MINUTE_KEYS) - 1 : -1]) for file in files}
+    hours = change.folder.names(PARTITION_DEPTH)
+    return {"change": change.name, "minutes": sorted(minutes), "hours": hours, **asdict(counts)}
+
+
 def load_new_files(
     spark: SparkSession,
     input_path: str,
@@ -34,11 +53,13 @@ def load_new_files(
     every: str | None = None,
     max_files_per_batch: int = MAX_FILES_PER_BATCH,
     after_batch: Callable[[int], None] | None = None,
+    force: bool = False,
 ) -> LoadCounts:
     """Append the files not yet recorded in ``progress_path`` to the Silver table.
 
     The load stops when it has caught up, unless ``every`` gives an interval like "5 minutes".
-    Late events join the partition of their event hour.
+    Late events join the partition of their event hour. Files that a full load has read are passed
+    over. If the table has rows of unknown origin, a first run refuses to start unless forced.
 
     A batch is staged in full, noted in the history and moved into the table, and only then is
     the progress recorded. A retry that finds the note moves what is left of the staged files
@@ -49,26 +70,32 @@ def load_new_files(
     history = _history_folder(configure(spark), progress_path)
     loaded: list[LoadCounts] = []
 
-    def load_batch(lines: DataFrame, batch: int) -> None:
+    def load_batch(arrivals: DataFrame, batch: int) -> None:
         change = StagedChange.begin(spark, output_path, f"load-{batch}")
         note = history / f"{batch}.json"
         if note.exists():
-            change = StagedChange(spark, output_path, note.read_note()["change"])
+            staged = note.read_note()
         else:
-            loaded.append(stage_lines(lines, change))
-            note.write_note({"batch": batch, "change": change.name, **asdict(loaded[-1])})
-        change.add()
-        register_tables(spark, namespace, input_path, output_path)
+            staged = _stage_files(spark, arrivals, change)
+            note.write_note({"batch": batch, **staged})
+            loaded.append(LoadCounts(*[staged[field.name] for field in fields(LoadCounts)]))
+        StagedChange(spark, output_path, staged["change"]).add()
+        update_staging_partitions(spark, namespace, input_path, added=staged["minutes"])
+        publish_change(change, namespace, staged["hours"])
         if after_batch:
             after_batch(batch)
 
-    if not history.exists() and Folder(spark, output_path).names():
-        log.warning("%s has rows, but no file is recorded as loaded: all are added", output_path)
+    is_recorded = history.exists() or was_fully_loaded(spark, output_path)
+    if not (is_recorded or force) and Folder(spark, output_path).names():
+        raise RuntimeError(
+            f"{output_path} has rows, but no file is recorded as loaded, so they could be doubled. "
+            "Name the right progress folder, or force the load to add all files."
+        )
     history.create()
     if not spark.catalog.tableExists(Namespace.of(namespace).analytics_table):
         register_tables(spark, namespace, input_path, output_path)
-    new_lines = stream_lines(spark, input_path, max_files_per_batch)
-    start_batches(new_lines, f"{progress_path}/files", load_batch, every=every).awaitTermination()
+    arrivals = stream_file_names(spark, input_path, max_files_per_batch)
+    start_batches(arrivals, f"{progress_path}/files", load_batch, every=every).awaitTermination()
     counts = sum(loaded, LoadCounts())
     log.info("added new files of %s to %s: %s", input_path, output_path, counts)
     return counts
@@ -77,5 +104,6 @@ def load_new_files(
 def load_history(spark: SparkSession, progress_path: str) -> DataFrame:
     """The record counts of every batch loaded so far, for comparing runs with each other."""
     batches = spark.read.schema(_HISTORY_SCHEMA).json(_history_folder(spark, progress_path).path)
-    incomplete = F.col("records_read") - F.col("malformed") - F.col("rows_written")
-    return batches.withColumn("incomplete", incomplete)
+    complete = F.col("rows_written") + F.coalesce("of_erased_users", F.lit(0))
+    incomplete = F.col("records_read") - F.col("malformed") - complete
+    return batches.withColumn("incomplete", incomplete).drop("of_erased_users")

@@ -38,9 +38,10 @@ def load_and_publish(
     output_path: str,
     namespace: Namespace | str,
     result_path: str,
+    force: bool = False,
 ) -> LoadCounts:
     """Load all landed files, then publish the reports from the registered table."""
-    counts = load_all_files(spark, input_path, output_path, namespace)
+    counts = load_all_files(spark, input_path, output_path, namespace, force)
     publish_reports(spark.table(Namespace.of(namespace).analytics_table), result_path)
     return counts
 

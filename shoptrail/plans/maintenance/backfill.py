@@ -9,13 +9,14 @@ from shoptrail.functions.clock import instant
 from shoptrail.plans.etl.cleaning import to_silver
 from shoptrail.schema import HOUR_KEYS
 from shoptrail.session import configure
+from shoptrail.sources.catalog import Namespace, publish_change, register_analytics_table
 from shoptrail.sources.changes import StagedChange
 from shoptrail.sources.scratch import materialize, scratch_folder
 from shoptrail.sources.silver import (
     append_silver,
     day_folder,
     partition_folder,
-    read_silver,
+    require_no_loss,
     stage_silver,
 )
 from shoptrail.sources.tables import read_raw_records
@@ -24,14 +25,27 @@ BACKFILL_DAY = date(2025, 12, 30)
 LOADED_UNTIL = datetime(2025, 12, 31, 6)
 
 
-def backfill_day(records: DataFrame, path: str, day: date) -> None:
-    """Replace the partitions of ``day`` by its cleaned records, whenever those landed.
+def backfill_day(
+    events: DataFrame,
+    path: str,
+    day: date,
+    namespace: Namespace | str | None = None,
+    force: bool = False,
+) -> None:
+    """Replace the partitions of ``day`` by its cleaned events, whenever those landed.
 
-    No other file is touched, and the old version of the day is kept under ``_replaced``.
+    Unless it is forced, the backfill refuses to drop rows that ``events`` lack. No other file is
+    touched, the old version of the day is kept under ``_replaced``, and the table of ``namespace``
+    shows the new one at once.
     """
-    change = StagedChange.begin(configure(records.sparkSession), path, f"backfill-{day}")
-    stage_silver(to_silver(records).where(F.col("event_date") == day), change)
-    change.replace([day_folder(day)])
+    change = StagedChange.begin(configure(events.sparkSession), path, f"backfill-{day}")
+    folder = day_folder(day)
+    stage_silver(events.where(F.col("event_date") == day), change)
+    if not force:
+        require_no_loss(change, [folder])
+    hours = (change.table / folder).names() + (change.folder / folder).names()
+    change.replace([folder])
+    publish_change(change, namespace, [f"{folder}/{hour}" for hour in hours])
 
 
 def run_silver_day_backfill(
@@ -42,13 +56,15 @@ def run_silver_day_backfill(
 ) -> DataFrame:
     """Store what landed before ``loaded_until``, backfill ``day``, and compare the partitions."""
     records = read_raw_records(spark, data_dir)
-    silver = f"{scratch_folder(spark)}/silver"
+    home = scratch_folder(spark)
+    silver, namespace = f"{home}/silver", Namespace.temporary(home)
     append_silver(to_silver(records.where(F.col("landed_at") < instant(loaded_until))), silver)
-    counts = read_silver(spark, silver).groupBy(*HOUR_KEYS).agg(F.count("*").alias("rows_before"))
+    table = register_analytics_table(spark, namespace, silver)
+    counts = spark.table(table).groupBy(*HOUR_KEYS).agg(F.count("*").alias("rows_before"))
     before = materialize(counts.select(partition_folder().alias("partition"), "rows_before"))
-    backfill_day(records, silver, day)
+    backfill_day(to_silver(records), silver, day, namespace)
     return (
-        read_silver(spark, silver)
+        spark.table(table)
         .groupBy(*HOUR_KEYS)
         .agg(F.count("*").alias("rows_after"), F.sum("revenue").alias("revenue_after"))
         .join(before, partition_folder() == F.col("partition"), "left")

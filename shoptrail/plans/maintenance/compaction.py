@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import time_cell
 from shoptrail.plans.etl.cleaning import to_silver
-from shoptrail.schema import HOUR_KEYS, SILVER_SCHEMA
+from shoptrail.schema import HOUR_KEYS
 from shoptrail.session import configure
+from shoptrail.sources.catalog import Namespace, publish_change, register_analytics_table
 from shoptrail.sources.changes import StagedChange
 from shoptrail.sources.scratch import materialize, scratch_folder
 from shoptrail.sources.silver import (
@@ -59,22 +60,28 @@ def _run_of_rows() -> Column:
 
 
 def _deal_out(silver: DataFrame, tasks: Mapping[str | int, int]) -> DataFrame:
-    """Give each ``group`` a number of tasks of its own, and deal its rows to them by ``run``."""
+    """Give each ``_group`` a number of tasks of its own, and deal its rows to them by ``_run``."""
+    columns = silver.drop("_group", "_run").columns
     if tasks:
         *first, total = accumulate(tasks.values(), initial=0)
-        layout = pa.table({"group": list(tasks), "tasks": list(tasks.values()), "first": first})
-        task = (F.col("first") + F.pmod("run", "tasks")).cast("int")
-        placed = silver.join(silver.sparkSession.createDataFrame(layout), "group")
+        layout = pa.table({"_group": list(tasks), "_tasks": list(tasks.values()), "_first": first})
+        task = (F.col("_first") + F.pmod("_run", "_tasks")).cast("int")
+        placed = silver.join(silver.sparkSession.createDataFrame(layout), "_group")
         silver = placed.repartitionById(total, task)
-    return silver.select(*SILVER_SCHEMA.names)
+    return silver.select(*columns)
 
 
-def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+def compact(
+    spark: SparkSession,
+    path: str,
+    target_bytes: int = TARGET_FILE_BYTES,
+    namespace: Namespace | str | None = None,
+) -> list[str]:
     """Rewrite the partitions that have more files than their size calls for, and name them.
 
     The new files are staged and their rows counted before any partition is swapped. The old
     files are kept under ``_replaced``, and a run first completes a swap that an earlier run left
-    half done, so a stop at any point loses nothing.
+    half done, so a stop at any point loses nothing. The table of ``namespace`` is kept current.
     """
     change = StagedChange.begin(configure(spark), path, "compaction")
     files_wanted = {
@@ -83,13 +90,15 @@ def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTE
         if files > (wanted := math.ceil(size / target_bytes))
     }
     if not files_wanted:
+        publish_change(change, namespace, [])
         return []
     fragmented = read_silver_folders(spark, path, files_wanted)
-    grouped = fragmented.withColumns({"group": partition_folder(), "run": _run_of_rows()})
-    stage_silver(_deal_out(grouped, files_wanted), change, rebalance=False)
+    grouped = fragmented.withColumns({"_group": partition_folder(), "_run": _run_of_rows()})
+    stage_silver(_deal_out(grouped, files_wanted), change, placed=True)
     if _row_counts(read_silver(spark, change.folder.path)) != _row_counts(fragmented):
         raise CompactionError(f"row counts differ after rewriting {path}; the table is unchanged")
     change.replace(files_wanted)
+    publish_change(change, namespace, files_wanted)
     log.info("compacted %d partitions of %s", len(files_wanted), path)
     return sorted(files_wanted)
 
@@ -97,28 +106,30 @@ def compact(spark: SparkSession, path: str, target_bytes: int = TARGET_FILE_BYTE
 def store_by_landing_hour(records: DataFrame, path: str) -> None:
     """Write a new Silver table as hourly loads leave it: no file mixes landing hours."""
     loads = records.withColumns(
-        {"group": time_cell("landed_at", timedelta(hours=1)), "run": _run_of_rows()}
+        {"_group": time_cell("landed_at", timedelta(hours=1)), "_run": _run_of_rows()}
     )
     tasks = {
         load: math.ceil(rows / _ROWS_PER_LOAD_TASK)
-        for load, rows in loads.groupBy("group").count().collect()
+        for load, rows in loads.groupBy("_group").count().collect()
     }
-    dealt = _deal_out(to_silver(loads, keep=["group", "run"]), tasks)
+    dealt = _deal_out(to_silver(loads, keep=["_group", "_run"]), tasks)
     dealt.write.partitionBy(*HOUR_KEYS).parquet(path)
 
 
 def run_silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the split feed as hourly loads would, compact it, and compare the partitions."""
-    silver = f"{scratch_folder(spark)}/silver"
+    home = scratch_folder(spark)
+    silver, namespace = f"{home}/silver", Namespace.temporary(home)
     store_by_landing_hour(read_raw_records(spark, data_dir), silver)
+    table = register_analytics_table(spark, namespace, silver)
 
     def file_counts(name: str) -> DataFrame:
         return file_inventory(spark, silver).select("partition", F.col("files").alias(name))
 
     before = materialize(file_counts("files_before"))
-    compact(spark, silver)
+    compact(spark, silver, namespace=namespace)
     return (
-        read_silver(spark, silver)
+        spark.table(table)
         .groupBy(*HOUR_KEYS)
         .agg(F.count("*").alias("row_count"), F.sum("revenue").alias("total_revenue"))
         .withColumn("partition", partition_folder())

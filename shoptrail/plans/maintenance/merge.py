@@ -9,40 +9,51 @@ from shoptrail.functions.events import event_day
 from shoptrail.operators.joins import unseen
 from shoptrail.plans.etl.cleaning import derive_columns, to_silver
 from shoptrail.schema import EVENT_SCHEMA
+from shoptrail.sources.catalog import Namespace, publish_change, register_analytics_table
 from shoptrail.sources.changes import StagedChange
 from shoptrail.sources.scratch import materialize, scratch_folder
-from shoptrail.sources.silver import append_silver, read_silver, read_silver_days, stage_silver
+from shoptrail.sources.silver import append_silver, day_folder, read_silver_days, stage_silver
 from shoptrail.sources.stored import distinct_days
 from shoptrail.sources.tables import read_events, read_raw_records
 
 
-def merge_unseen_events(offered: DataFrame, path: str) -> DataFrame:
+def merge_unseen_events(
+    offered: DataFrame, path: str, namespace: Namespace | str | None = None
+) -> DataFrame:
     """Insert once each cleaned event that the table lacks, and return the inserted events.
 
     Events have no id, so they are compared by all their values. Only the days that the offer
-    touches are read. A repeated or retried merge inserts only what is still missing.
+    touches are read. A repeated or retried merge inserts only what is still missing. The table of
+    ``namespace`` shows the new rows at once. Columns that the table has gained are null in them.
     """
     spark = offered.sparkSession
     change = StagedChange.begin(spark, path, "merge")
-    stored = read_silver_days(spark, path, distinct_days(offered, event_day()))
+    days = distinct_days(offered, event_day())
+    stored = read_silver_days(spark, path, days)
     inserted = materialize(unseen(offered.select(*EVENT_SCHEMA.names), stored))
     stage_silver(derive_columns(inserted), change)
     change.add()
+    # All hours of those days, since a merge that stopped may have added some without saying so.
+    folders = map(day_folder, days)
+    hours = [f"{day}/{hour}" for day in folders for hour in (change.table / day).names()]
+    publish_change(change, namespace, hours)
     return inserted
 
 
 def run_silver_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history, merge the cleaned feed into it, and count each day's rows."""
-    silver = f"{scratch_folder(spark)}/silver"
+    home = scratch_folder(spark)
+    silver, namespace = f"{home}/silver", Namespace.temporary(home)
     history = read_events(spark, data_dir)
     offered = to_silver(read_raw_records(spark, data_dir))
     append_silver(derive_columns(history), silver)
-    inserted = merge_unseen_events(offered, silver)
+    table = register_analytics_table(spark, namespace, silver)
+    inserted = merge_unseen_events(offered, silver, namespace)
     stages = {
         "rows_before": history,
         "rows_offered": offered,
         "rows_inserted": inserted,
-        "rows_after": read_silver(spark, silver),
+        "rows_after": spark.table(table),
     }
     tagged = [rows.select(event_day(), F.lit(name).alias("stage")) for name, rows in stages.items()]
     return (

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.functions.events import landing_day
-from shoptrail.plans.etl.cleaning import to_silver
-from shoptrail.schema import text_fields
+from shoptrail.operators.joins import unseen
+from shoptrail.plans.etl.cleaning import derive_columns, to_silver
+from shoptrail.schema import EVENT_SCHEMA, text_fields
 from shoptrail.sources.folders import Folder
 from shoptrail.sources.json_lines import BLANK, KEPT, judge_lines, parse_records
 from shoptrail.sources.scratch import scratch_folder
@@ -27,6 +28,12 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def blank_kept_lines(lines: DataFrame) -> DataFrame:
+    """Empty the lines that the load keeps, so that only rejected text is sorted to be numbered."""
+    text = F.when(F.col("verdict") == KEPT, "").otherwise(F.col("raw_line"))
+    return judge_lines(lines).withColumn("raw_line", text).select(*lines.columns)
+
+
 def read_quarantine(spark: SparkSession, path: str, file_id_type: str = "bigint") -> DataFrame:
     """The lines that ``quarantine`` has set aside, from files known by a number or by a string."""
     schema = (
@@ -71,6 +78,12 @@ def repair_lines(
     return to_silver(records.withColumns(completed), keep=origin)
 
 
+def with_repaired(events: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The cleaned ``events``, and what merging the repairs of ``rejected`` adds to them."""
+    repairs = unseen(repair_lines(rejected).select(*EVENT_SCHEMA.names), events)
+    return events.unionByName(derive_columns(repairs), allowMissingColumns=True)
+
+
 def run_bronze_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rejected lines to a quarantine folder and return what it holds."""
     path = f"{scratch_folder(spark)}/quarantine"

@@ -5,20 +5,19 @@ from pyspark.sql import functions as F
 
 from shoptrail.plans.etl.batch import run_silver_batch_etl
 from shoptrail.plans.etl.cleaning import to_silver
-from shoptrail.schema import HOUR_KEYS, SILVER_SCHEMA
+from shoptrail.schema import HOUR_KEYS
 from shoptrail.sources.json_lines import parse_records
+from shoptrail.sources.silver import row_hash
 from shoptrail.sources.tables import read_landed_lines
 
 
 def _signed_hashes(silver: DataFrame, sign: int) -> DataFrame:
-    # The hash skips nulls, so it is also told which columns they are in.
-    values = [F.col(name) for name in SILVER_SCHEMA.names if name not in HOUR_KEYS]
-    row_hash = F.xxhash64(*values, *[value.isNull() for value in values]).cast("decimal(20)")
-    return silver.select(*HOUR_KEYS, F.lit(sign).alias("sign"), (row_hash * sign).alias("hash"))
+    signed = row_hash().cast("decimal(20)") * sign
+    return silver.select(*HOUR_KEYS, F.lit(sign).alias("sign"), signed.alias("hash"))
 
 
-def verify_silver(lines: DataFrame, silver: DataFrame) -> DataFrame:
-    """Per hour partition, the rows that ``lines`` clean to, those stored, and a ``status``.
+def compare_partitions(expected: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per hour partition, the cleaned rows that are ``expected``, those stored, and a ``status``.
 
     The status is ``missing_rows``, ``surplus_rows``, ``different_rows`` or ``equal``. Contents
     are compared by a sum of row hashes, so only one row per task and hour is shuffled.
@@ -31,7 +30,7 @@ def verify_silver(lines: DataFrame, silver: DataFrame) -> DataFrame:
         .otherwise("equal")
     )
     return (
-        _signed_hashes(to_silver(parse_records(lines)), 1)
+        _signed_hashes(expected, 1)
         .union(_signed_hashes(silver, -1))
         .groupBy(*HOUR_KEYS)
         .agg(
@@ -43,6 +42,11 @@ def verify_silver(lines: DataFrame, silver: DataFrame) -> DataFrame:
     )
 
 
+def verify_silver(lines: DataFrame, silver: DataFrame) -> DataFrame:
+    """``compare_partitions`` with the rows that ``lines`` clean to."""
+    return compare_partitions(to_silver(parse_records(lines)), silver)
+
+
 def run_silver_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and load all lines, then check the stored table against the lines themselves."""
     return verify_silver(read_landed_lines(spark, data_dir), run_silver_batch_etl(spark, data_dir))

@@ -44,7 +44,6 @@ def text_fields(names: Iterable[str]) -> list[StructField]:
 
 # Raw values stay text, so that a quoted or unreadable number reaches the cleaning step intact.
 RAW_SCHEMA = StructType(text_fields(RAW_FIELDS))
-STAGING_SCHEMA = StructType(text_fields(RAW_FIELDS + MINUTE_KEYS))
 
 SILVER_SCHEMA = StructType(
     [

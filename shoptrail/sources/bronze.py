@@ -1,21 +1,24 @@
 """The Bronze layer: gzip JSON-Lines files in folders by the minute in which they landed."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shoptrail.functions.clock import instant, minute_keys
-from shoptrail.schema import MINUTE_KEYS, RAW_FIELDS, STAGING_SCHEMA, text_fields
+from shoptrail.schema import MINUTE_KEYS, RAW_FIELDS, text_fields
 from shoptrail.session import configure
-from shoptrail.sources.json_lines import STRICT_JSON
+from shoptrail.sources.json_lines import is_blank, judge_lines
 
 # Only a line feed ends a record; a lone carriage return is white space inside one.
 LINE_BREAK = {"lineSep": "\n"}
-JSON_OPTIONS = {"mode": "PERMISSIVE", **STRICT_JSON, **LINE_BREAK}
 _LINE_SCHEMA = StructType(text_fields(("raw_line",)))
+LANDED_SCHEMA = StructType(text_fields(("raw_line", *MINUTE_KEYS)))
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LINE_OPTIONS = {"recursiveFileLookup": "true", **LINE_BREAK}
 
 # One task must read a whole gzip file, so a busy minute is divided into several.
@@ -43,9 +46,14 @@ def land_records(records: DataFrame, path: str) -> None:
     land_lines(records.select(line.alias("raw_line"), "landed_at"), path)
 
 
+def _read_landed(spark: SparkSession, path: str) -> DataFrame:
+    return configure(spark).read.schema(LANDED_SCHEMA).options(**LINE_BREAK).text(path)
+
+
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:
     """The declared fields as text, with the folder columns. A malformed line is all nulls."""
-    return configure(spark).read.schema(STAGING_SCHEMA).options(**JSON_OPTIONS).json(path)
+    lines = _read_landed(spark, path).where(~is_blank())
+    return judge_lines(lines).select("record.*", *MINUTE_KEYS)
 
 
 def spread_for_parsing(scan: DataFrame) -> DataFrame:
@@ -62,22 +70,35 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return configure(spark).read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).text(path)
 
 
+def read_lines_of(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """Every line of the given files, as ``raw_line``."""
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
+    return configure(spark).read.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS).text(literal)
+
+
+def landing_minute() -> Column:
+    """The time that the folder columns of a landed line stand for."""
+    return F.make_timestamp_ntz(*[F.col(key).cast("int") for key in MINUTE_KEYS], F.lit(0))
+
+
 def landing_key(file_path: Column | str) -> Column:
     """The part of a file's path that names it within Bronze, from ``year=`` on."""
     return F.substring_index(file_path, "/", -len(MINUTE_KEYS) - 1)
 
 
 def read_lines_with_origin(
-    spark: SparkSession, path: str, landed: Sequence[datetime] | None = None
+    spark: SparkSession,
+    path: str,
+    landed: Sequence[datetime] | None = None,
+    shorten: Callable[[DataFrame], DataFrame] = lambda lines: lines,
 ) -> DataFrame:
     """The lines in the form that the audits take: each with its file, position and landing minute.
 
     ``file_id`` is the file's ``landing_key``. With ``landed`` as (start, end), only the folders
     of that span are read. Lines are numbered, which sorts each file, only if ``line_no`` is used.
+    Before that, ``shorten`` may empty the lines whose text is not needed; it must keep every row.
     """
-    schema = StructType([*_LINE_SCHEMA, *text_fields(MINUTE_KEYS)])
-    files = configure(spark).read.schema(schema).options(**LINE_BREAK).text(path)
-    minute = F.make_timestamp_ntz(*[F.col(key).cast("int") for key in MINUTE_KEYS], F.lit(0))
+    files, minute = _read_landed(spark, path), landing_minute()
     if landed:
         start, end = map(instant, landed)
         files = files.where((minute >= start) & (minute < end))
@@ -90,15 +111,28 @@ def read_lines_with_origin(
             minute.alias("landed_at"),
             "raw_line",
         )
+        .transform(shorten)
         .withColumn("line_no", F.row_number().over(in_file).cast("long"))
         .select("file_id", "line_no", "landed_at", "raw_line")
     )
 
 
+def _file_stream(spark: SparkSession, max_files_per_batch: int) -> DataStreamReader:
+    reader = configure(spark).readStream.options(**_LINE_OPTIONS)
+    # By default, Spark passes over a new file whose time stamp is a week behind the newest.
+    return reader.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
+
+
 def stream_lines(
     spark: SparkSession, path: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The lines of ``read_lines`` as a stream that takes each file once."""
-    reader = configure(spark).readStream.schema(_LINE_SCHEMA).options(**_LINE_OPTIONS)
-    # By default, Spark passes over a new file whose time stamp is a week behind the newest.
-    return reader.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d").text(path)
+    return _file_stream(spark, max_files_per_batch).schema(_LINE_SCHEMA).text(path)
+
+
+def stream_file_names(
+    spark: SparkSession, path: str, max_files_per_batch: int = MAX_FILES_PER_BATCH
+) -> DataFrame:
+    """The ``path`` of each file that is not empty, once. No file is opened."""
+    files = _file_stream(spark, max_files_per_batch).format("binaryFile").schema(_FILE_SCHEMA)
+    return files.load(path).select("path")

@@ -2,15 +2,20 @@
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from shoptrail.schema import HOUR_KEYS, MINUTE_KEYS, SILVER_SCHEMA, STAGING_SCHEMA, describe
-from shoptrail.sources.bronze import JSON_OPTIONS
+from shoptrail.schema import HOUR_KEYS, MINUTE_KEYS, RAW_FIELDS
+from shoptrail.sources.bronze import LANDED_SCHEMA, LINE_BREAK
+from shoptrail.sources.changes import StagedChange
 from shoptrail.sources.folders import Folder
+from shoptrail.sources.json_lines import IS_BLANK_SQL, record_sql
+from shoptrail.sources.silver import silver_schema
+
+_PARTITIONS_PER_STATEMENT = 500
 
 
 @dataclass(frozen=True)
@@ -40,9 +45,14 @@ class Namespace:
 
     @property
     def staging_table(self) -> str:
-        """Full name of the table over the raw files."""
+        """Full name under which the raw files are read as records."""
         return f"{self._prefix}_staging.bronze_events"
 
+    @property
+    def lines_table(self) -> str:
+        """Full name of the partitioned table of raw lines behind ``staging_table``."""
+        return f"{self._prefix}_staging.bronze_lines"
+
     @property
     def analytics_table(self) -> str:
         """Full name of the table over the cleaned files."""
@@ -57,67 +67,138 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _require_location(spark: SparkSession, table: str, location: Folder) -> None:
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-    (registered,) = [value for name, value, _ in details if name == "Location"]
-    if Folder(spark, registered).uri() != location.uri():
-        raise ValueError(f"{table} is registered over {registered}, not over {location.path}")
-
-
-def _register(
-    table: str,
-    location: Folder,
-    warehouse: str | None,
-    *,
-    schema: StructType,
-    partition_keys: tuple[str, ...],
-    file_format: str,
-    options: Mapping[str, str],
-) -> str:
-    spark = location.spark
-    if spark.catalog.tableExists(table):
-        _require_location(spark, table, location)
-    else:
-        database = table.split(".")[0]
-        home = f"LOCATION {_quoted(f'{warehouse}/{database}.db')}" if warehouse else ""
-        settings = ", ".join(f"{name} {_quoted(value)}" for name, value in options.items())
-        location.create()
+def _columns(fields: Iterable[StructField]) -> str:
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)
+
+
+@dataclass(frozen=True)
+class _ExternalTable:
+    name: str
+    location: Folder
+    warehouse: str | None
+    schema: StructType
+    partition_keys: tuple[str, ...]
+    file_format: str
+    options: Mapping[str, str]
+
+    def _create(self) -> None:
+        spark, database = self.location.spark, self.name.split(".")[0]
+        home = f"LOCATION {_quoted(f'{self.warehouse}/{database}.db')}" if self.warehouse else ""
+        settings = ", ".join(f"{name} {_quoted(value)}" for name, value in self.options.items())
+        self.location.create()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {home}")
         spark.sql(
-            f"CREATE EXTERNAL TABLE IF NOT EXISTS {table} ({', '.join(describe(schema))}) "
-            f"USING {file_format} OPTIONS ({settings}) "
-            f"PARTITIONED BY ({', '.join(partition_keys)}) LOCATION {_quoted(location.uri())}"
+            f"CREATE EXTERNAL TABLE IF NOT EXISTS {self.name} ({_columns(self.schema)}) "
+            f"USING {self.file_format} OPTIONS ({settings}) "
+            f"PARTITIONED BY ({', '.join(self.partition_keys)}) "
+            f"LOCATION {_quoted(self.location.uri())}"
         )
-    spark.sql(f"MSCK REPAIR TABLE {table}")
-    return table
-
 
-def register_staging_table(spark: SparkSession, namespace: Namespace | str, path: str) -> str:
-    """Declare the raw table if absent, discover its partitions and return its name."""
+    def _check_and_extend(self) -> None:
+        spark = self.location.spark
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        (registered,) = [value for name, value, _ in details if name == "Location"]
+        if Folder(spark, registered).uri() != self.location.uri():
+            wanted = self.location.path
+            raise ValueError(f"{self.name} is registered over {registered}, not over {wanted}")
+        declared = {name for name, _, _ in details}
+        if missing := [field for field in self.schema if field.name not in declared]:
+            spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_columns(missing)})")
+
+    def declare(self, discover: bool = False) -> bool:
+        """Create or extend the table, and say whether all its partitions were discovered."""
+        is_new = not self.location.spark.catalog.tableExists(self.name)
+        if is_new:
+            self._create()
+        else:
+            self._check_and_extend()
+        if is_new or discover:
+            self.location.spark.sql(f"MSCK REPAIR TABLE {self.name}")
+        return is_new or discover
+
+    def _alter(self, action: str, separator: str, folders: Iterable[str]) -> None:
+        layout = re.compile("/".join(rf"{key}=(?P<{key}>\w+)" for key in self.partition_keys))
+        partitions = [
+            ", ".join(f"{key} = '{value}'" for key, value in found.groupdict().items())
+            for found in filter(None, map(layout.fullmatch, folders))
+        ]
+        for at in range(0, len(partitions), _PARTITIONS_PER_STATEMENT):
+            some = map("PARTITION ({})".format, partitions[at : at + _PARTITIONS_PER_STATEMENT])
+            self.location.spark.sql(f"ALTER TABLE {self.name} {action} {separator.join(some)}")
+
+    def update(self, added: Iterable[str], dropped: Iterable[str], discover: bool = False) -> None:
+        """Add and drop some partitions. Dropping one of an external table leaves its files."""
+        if not self.declare(discover):
+            self._alter("ADD IF NOT EXISTS", " ", added)
+        self._alter("DROP IF EXISTS", ", ", dropped)
+        self.location.spark.catalog.refreshTable(self.name)
+
+
+def _analytics(spark: SparkSession, namespace: Namespace | str, path: str) -> _ExternalTable:
     namespace = Namespace.of(namespace)
-    return _register(
-        namespace.staging_table,
+    return _ExternalTable(
+        namespace.analytics_table,
         Folder(spark, path),
         namespace.warehouse,
-        schema=STAGING_SCHEMA,
-        partition_keys=MINUTE_KEYS,
-        file_format="json",
-        options=JSON_OPTIONS,
+        silver_schema(spark, path),
+        HOUR_KEYS,
+        "parquet",
+        {"mergeSchema": "false"},
     )
 
 
-def register_analytics_table(spark: SparkSession, namespace: Namespace | str, path: str) -> str:
-    """Declare the cleaned table if absent, discover its partitions and return its name."""
+def update_staging_partitions(
+    spark: SparkSession,
+    namespace: Namespace | str,
+    path: str,
+    added: Iterable[str] = (),
+    dropped: Iterable[str] = (),
+    discover: bool = False,
+) -> None:
+    """Declare the raw table if absent, and add or drop the partitions of some landing folders.
+
+    Spark's JSON format takes lines that the loads reject. So the external table holds plain lines,
+    and the staging name is a view that reads them with the parser of the loads.
+    """
     namespace = Namespace.of(namespace)
-    return _register(
-        namespace.analytics_table,
-        Folder(spark, path),
-        namespace.warehouse,
-        schema=SILVER_SCHEMA,
-        partition_keys=HOUR_KEYS,
-        file_format="parquet",
-        options={"mergeSchema": "false"},
-    )
+    place = (namespace.lines_table, Folder(spark, path), namespace.warehouse)
+    lines = _ExternalTable(*place, LANDED_SCHEMA, MINUTE_KEYS, "text", LINE_BREAK)
+    lines.update(added, dropped, discover)
+    if not spark.catalog.tableExists(namespace.staging_table):
+        columns = ", ".join([*[f"record.{field}" for field in RAW_FIELDS], *MINUTE_KEYS])
+        spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {namespace.staging_table} AS SELECT {columns} "
+            f"FROM {lines.name} LATERAL VIEW explode(array({record_sql()})) parsed AS record "
+            f"WHERE NOT ({IS_BLANK_SQL})"
+        )
+
+
+def register_staging_table(spark: SparkSession, namespace: Namespace | str, path: str) -> str:
+    """Declare the raw table if absent, discover all its partitions and return its name."""
+    update_staging_partitions(spark, namespace, path, discover=True)
+    return Namespace.of(namespace).staging_table
+
+
+def register_analytics_table(spark: SparkSession, namespace: Namespace | str, path: str) -> str:
+    """Declare the cleaned table if absent, discover all its partitions and return its name."""
+    _analytics(spark, namespace, path).declare(discover=True)
+    return Namespace.of(namespace).analytics_table
+
+
+def declare_analytics_table(spark: SparkSession, namespace: Namespace | str, path: str) -> None:
+    """Declare the cleaned table if absent, or else the columns that it has gained."""
+    _analytics(spark, namespace, path).declare()
+
+
+def publish_change(
+    change: StagedChange, namespace: Namespace | str | None, partitions: Iterable[str]
+) -> None:
+    """Let the cleaned table of a namespace, if given, show what became of some partitions."""
+    if namespace is not None:
+        partitions = set(partitions)
+        present = change.table.existing(partitions)
+        table = _analytics(change.table.spark, namespace, change.table.path)
+        table.update(present, partitions.difference(present), discover=change.follows_stop)
 
 
 def register_tables(

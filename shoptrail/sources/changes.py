@@ -6,22 +6,16 @@ One job writes to a table at a time.
 """
 
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
-from shoptrail.sources.folders import Folder
+from shoptrail.sources.folders import Folder, for_each
 
+STAGED = "_staged"
+REPLACED = "_replaced"
 # While this note exists, a swap is under way. It names the change and the folders to swap.
 _SWAP_NOTE = "_swap.json"
-# File system calls wait on the network, so several are kept in flight.
-_PARALLEL_CALLS = 16
-
-
-def _for_each(action: Callable, folders: Iterable[str]) -> list:
-    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
-        return list(pool.map(action, folders))
 
 
 class StagedChange:
@@ -29,9 +23,10 @@ class StagedChange:
 
     def __init__(self, spark: SparkSession, table_path: str, name: str):
         self.name = name
-        self._table = Folder(spark, table_path)
-        self.folder = self._table / "_staged" / name
-        self._replaced = self._table / "_replaced" / name
+        self.table = Folder(spark, table_path)
+        self.folder = self.table / STAGED / name
+        self._replaced = self.table / REPLACED / name
+        self.follows_stop = False
 
     @classmethod
     def begin(cls, spark: SparkSession, table_path: str, purpose: str) -> "StagedChange":
@@ -39,36 +34,35 @@ class StagedChange:
 
         A job that reads the table in order to change it must begin before it reads.
         """
-        note = Folder(spark, table_path) / _SWAP_NOTE
+        change = cls(spark, table_path, f"{purpose}-{uuid.uuid4().hex}")
+        note = change.table / _SWAP_NOTE
         if note.exists():
             swap = note.read_note()
             cls(spark, table_path, swap["change"])._finish_swap(swap["folders"])
-        return cls(spark, table_path, f"{purpose}-{uuid.uuid4().hex}")
+            change.follows_stop = True
+        return change
 
     def add(self) -> None:
         """Move the staged files in beside those of the table. Repeating it moves what is left."""
-        self.folder.move_into(self._table)
+        self.folder.move_into(self.table)
 
     def replace(self, folders: Iterable[str]) -> None:
         """Move the staged files in, in place of whatever the table has in ``folders``."""
-        folders = list(folders) if self._table.names() else []
-        found = _for_each(lambda folder: (self._table / folder).exists(), folders)
-        occupied = [folder for folder, exists in zip(folders, found) if exists]
-        if occupied:
-            (self._table / _SWAP_NOTE).write_note({"change": self.name, "folders": occupied})
+        if occupied := self.table.existing(folders):
+            (self.table / _SWAP_NOTE).write_note({"change": self.name, "folders": occupied})
             self._finish_swap(occupied)
         else:
             self.add()
 
     def _finish_swap(self, folders: list[str]) -> None:
-        _for_each(self._swap, folders)
+        for_each(self._swap, folders)
         self.add()
-        (self._table / _SWAP_NOTE).rename(self._replaced / _SWAP_NOTE)
+        (self.table / _SWAP_NOTE).rename(self._replaced / _SWAP_NOTE)
 
     def _swap(self, folder: str) -> None:
         # The mark keeps a retry from taking new files for old ones.
         cleared = self._replaced / "_cleared" / folder
         if not cleared.exists():
-            (self._table / folder).move_into(self._replaced / folder)
+            (self.table / folder).move_into(self._replaced / folder)
             cleared.create()
-        (self.folder / folder).move_into(self._table / folder)
+        (self.folder / folder).move_into(self.table / folder)

@@ -2,8 +2,10 @@
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
+from itertools import compress
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,17 @@ from pyspark.sql.types import StructType
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# File system calls wait on the network, so several are kept in flight.
+_PARALLEL_CALLS = 16
+
+
+def for_each(action: Callable, items: Iterable) -> list:
+    """The results of a file system action on many items, which are worked on side by side."""
+    items = list(items)
+    if len(items) < 2:
+        return list(map(action, items))
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        return list(pool.map(action, items))
 
 
 class Folder:
@@ -39,6 +52,11 @@ class Folder:
         """Whether a file or folder is at the path."""
         return self._system.exists(self._location)
 
+    def existing(self, paths: Iterable[str]) -> list[str]:
+        """Those of some relative paths that exist."""
+        paths = list(paths) if self.names() else []
+        return list(compress(paths, for_each(lambda path: (self / path).exists(), paths)))
+
     def names(self, depth: int = 1) -> list[str]:
         """Sorted relative paths ``depth`` levels down, except those that Spark treats as hidden."""
         pattern = self / "/".join(["[^_.]*"] * depth)
@@ -49,7 +67,7 @@ class Folder:
         """Scan some existing partition folders of a table. No other folder is even listed."""
         paths = [(self / partition).path for partition in partitions]
         if not paths:
-            return self.spark.range(0).limit(0).select().to(schema.toNullable())
+            return self.spark.range(1).select().to(schema.toNullable()).limit(0)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def create(self) -> None:
@@ -81,13 +99,19 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def move_into(self, target: "Folder") -> None:
-        """Merge this tree into ``target`` with as few renames as possible.
+        """Merge this tree into ``target`` with as few renames as possible, many at a time.
 
         After a stop, a second call moves what is left. A file that the target has already is
         one that an object store had copied but not yet released, and stays behind.
         """
+        waiting = [(self, target)]
+        while waiting:
+            deeper = for_each(lambda move: move[0]._rename_or_list(move[1]), waiting)
+            waiting = [move for moves in deeper for move in moves]
+
+    def _rename_or_list(self, target: "Folder") -> list[tuple["Folder", "Folder"]]:
         if target.exists():
-            for name in self.names():
-                (self / name).move_into(target / name)
-        elif self.exists():
+            return [(self / name, target / name) for name in self.names()]
+        if self.exists():
             self.rename(target)
+        return []

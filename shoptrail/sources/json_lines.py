@@ -1,12 +1,13 @@
 """Strict reading of JSON-Lines text, shared by the loads and their audits so that they agree."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType
+from pyspark.sql.types import StructType
 
-from shoptrail.schema import RAW_SCHEMA, REQUIRED_FIELDS
+from shoptrail.schema import RAW_SCHEMA, REQUIRED_FIELDS, text_fields
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -15,8 +16,22 @@ BLANK = "blank"
 MALFORMED = "malformed"
 KEPT = "kept"
 
+IS_BLANK_SQL = r"raw_line NOT RLIKE r'\S'"
+
 _JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
+# Read as text, 3 and "3" look the same, so where types matter every JSON string gets a mark.
 _STRING_MARK = "s"
+_MARKED_SQL = f"""regexp_replace(raw_line, r'{_JSON_STRING}', '"{_STRING_MARK}$1"')"""
+
+# No line can contain this, so no line can imitate what is marked with it.
+_SECRET = uuid.uuid4().hex
+_JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+# Spark respells a number that it reads as text, unless that is whole or written as prices are.
+_UNUSUAL_NUMBER = (
+    r"[:,\[]\s*+(?=[-\d][-+.\deE]*+\s*+[,}\]])"
+    r"(?!(?:0|-?[1-9]\d*+|-?\d{1,7}\.(?:0|\d?[1-9]))[\s,}\]])"
+)
+_UP_TO_NEXT_NUMBER = rf'\G((?:[^"\d-]++|{_JSON_STRING})*+)({_JSON_NUMBER})'
 
 # The usual ways of writing a text, a quantity and a price, each with a stand-in of the same type.
 # A match lies within one value, or else the line is malformed with the stand-in as well.
@@ -27,19 +42,44 @@ _VALUE_STAND_INS = {
 }
 
 
+def _object_sql(text: str, shape: str) -> str:
+    """SQL for ``text`` parsed as ``shape``, or null unless it is exactly one JSON object.
+
+    The parser stops after the first value. Only inside an array must it read on, and so notices
+    text that trails the object. A line could close that array itself, but not with the secret.
+    """
+    key = REQUIRED_FIELDS[0]
+    options = ", ".join(f"'{name}', '{value}'" for name, value in STRICT_JSON.items())
+    wrapped = f"""concat('[', {text}, ',{{"{key}":"{_SECRET}"}}]')"""
+    values = f"from_json({wrapped}, 'array<{shape}>', map({options}))"
+    first = f"if(size(pair) = 2 AND get(pair, 1)['{key}'] = '{_SECRET}', pair[0], NULL)"
+    return f"transform(array({values}), pair -> {first})[0]"
+
+
+def record_sql() -> str:
+    """SQL for the declared fields of ``raw_line`` as text, with numbers spelled as in the line.
+
+    The few lines with an unusual number have their numbers put in marked quotes for the parser.
+    """
+    shape = RAW_SCHEMA.simpleString()
+    quoted = f"""regexp_replace(raw_line, r'{_UP_TO_NEXT_NUMBER}', '$1"<{_SECRET}$3{_SECRET}>"')"""
+    unquoted = ", ".join(
+        f"""'{name}', regexp_replace(marked.{name}, '"?<{_SECRET}|{_SECRET}>"?', '')"""
+        for name in RAW_SCHEMA.names
+    )
+    exact = f"transform(array({_object_sql(quoted, shape)}), marked -> "
+    exact += f"if(marked IS NULL, NULL, named_struct({unquoted})))[0]"
+    return f"if(raw_line RLIKE r'{_UNUSUAL_NUMBER}', {exact}, {_object_sql('raw_line', shape)})"
+
+
 def is_blank() -> Column:
     """Whether ``raw_line`` is empty or only white space."""
-    return ~F.col("raw_line").rlike(r"\S")
+    return F.expr(IS_BLANK_SQL)
 
 
-def _with_object(lines: DataFrame, name: str, text: Column, shape: DataType) -> DataFrame:
-    """Add ``text`` parsed as ``shape``, or null unless it is exactly one JSON object."""
-    # The parser stops after the first value. Only inside an array must it read on, and so
-    # notices text that trails the object.
-    values = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(shape), STRICT_JSON)
+def _with_parsed(lines: DataFrame, name: str, parsed: Column) -> DataFrame:
     # Behind a generator the line is parsed once; filters on a plain column each repeat the parse.
-    parsed = lines.withColumn(name, F.explode(F.array(values)))
-    return parsed.withColumn(name, F.when(F.size(name) == 2, F.col(name)[0]))
+    return lines.withColumn(name, F.explode(F.array(parsed)))
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -52,7 +92,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     verdict = F.when(record.isNull(), F.when(is_blank(), BLANK).otherwise(MALFORMED))
     for field in REQUIRED_FIELDS:
         verdict = verdict.when(record[field].isNull(), f"missing_{field}")
-    parsed = _with_object(lines, "record", F.col("raw_line"), RAW_SCHEMA)
+    parsed = _with_parsed(lines, "record", F.expr(record_sql()))
     return parsed.withColumn("verdict", verdict.otherwise(KEPT))
 
 
@@ -100,9 +140,7 @@ def with_members(lines: DataFrame) -> DataFrame:
     A member has its ``field`` name, its ``json_type`` and, unless it is a string, its
     ``literal`` text. Of a key that is repeated in a line, the last value counts.
     """
-    # Read as text, 3 and "3" look the same, so every JSON string gets a mark before parsing.
-    marked = F.regexp_replace("raw_line", _JSON_STRING, f'"{_STRING_MARK}$1"')
-    parsed = _with_object(lines, "members", marked, MapType(StringType(), StringType()))
+    parsed = _with_parsed(lines, "members", F.expr(_object_sql(_MARKED_SQL, "map<string,string>")))
     keys = F.map_keys("members")
     members = F.zip_with(keys, F.map_values("members"), _member)
     last_of_each_key = F.filter(
@@ -110,3 +148,49 @@ def with_members(lines: DataFrame) -> DataFrame:
     )
     has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
     return parsed.withColumn("members", F.when(has_repeats, last_of_each_key).otherwise(members))
+
+
+def _if_type(marked_value: Column, *json_types: str) -> Column:
+    return F.when(_json_type(marked_value).isin(*json_types), marked_value)
+
+
+def _unmarked(marked_value: Column) -> Column:
+    return F.substr(_if_type(marked_value, "string"), F.lit(2))
+
+
+def _unmarked_list(marked_value: Column) -> Column:
+    strings = F.transform(F.from_json(_if_type(marked_value, "array"), "array<string>"), _unmarked)
+    return F.when(F.forall(strings, F.isnotnull), strings)
+
+
+TYPED_READERS = {
+    "string": _unmarked,
+    "int": lambda value: _if_type(value, "integer").try_cast("int"),
+    "bigint": lambda value: _if_type(value, "integer").try_cast("bigint"),
+    "double": lambda value: _if_type(value, "integer", "fraction").try_cast("double"),
+    "boolean": lambda value: _if_type(value, "boolean").try_cast("boolean"),
+    "array<string>": _unmarked_list,
+}
+
+
+def _marked_members(marked_object: Column, keys: Sequence[str]) -> Column:
+    return F.from_json(marked_object, StructType(text_fields(_STRING_MARK + key for key in keys)))
+
+
+def with_typed_values(
+    lines: DataFrame, name: str, wanted: Mapping[str, tuple[Sequence[str], str]]
+) -> DataFrame:
+    """Add a struct with a field for each entry ``{field: (nested keys, SQL type)}``.
+
+    A value that is absent or of another JSON type, such as a quoted number, is null. Of a repeated
+    key the last value counts. For a line that is no JSON object the struct means nothing.
+    """
+    outer_keys = sorted({keys[0] for keys, _ in wanted.values()})
+    parsed = _with_parsed(lines, name, _marked_members(F.expr(_MARKED_SQL), outer_keys))
+    fields = []
+    for field, ((outer, *inner), sql_type) in wanted.items():
+        value = F.col(name)[_STRING_MARK + outer]
+        for key in inner:
+            value = _marked_members(_if_type(value, "object"), [key])[_STRING_MARK + key]
+        fields.append(TYPED_READERS[sql_type](value).alias(field))
+    return parsed.withColumn(name, F.struct(*fields))

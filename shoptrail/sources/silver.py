@@ -9,30 +9,51 @@ from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructField, StructType
 
 from shoptrail.functions.clock import hour_keys, instant
 from shoptrail.schema import HOUR_KEYS, SILVER_SCHEMA, require_schema
 from shoptrail.session import configure
+from shoptrail.sources.added_columns import ADDED, added_columns, added_value
 from shoptrail.sources.changes import StagedChange
+from shoptrail.sources.erased_users import without_erased
 from shoptrail.sources.folders import NULL_PARTITION, Folder
 
 PARTITION_DEPTH = len(HOUR_KEYS)
 FILE_DEPTH = PARTITION_DEPTH + 1
 
 
+class RowsWouldBeLost(RuntimeError):
+    """A rebuild lacks rows that the table has, so the table was left unchanged."""
+
+
+def silver_schema(spark: SparkSession, path: str) -> StructType:
+    """The declared columns of the table, followed by those that it has gained."""
+    added = added_columns(spark, path)
+    fields = [StructField(column.name, DataType.fromDDL(column.sql_type)) for column in added]
+    return StructType([*SILVER_SCHEMA, *fields])
+
+
 def rebalance_by_hour(events: DataFrame) -> DataFrame:
     """Shuffle so that a quiet hour is written by one task, and a busy hour by many."""
     return events.hint("rebalance", *HOUR_KEYS)
 
 
-def stage_silver(events: DataFrame, change: StagedChange, rebalance: bool = True) -> None:
-    """Write the files of a change. Without ``rebalance``, the caller's partitioning decides them.
+def stage_silver(
+    events: DataFrame, change: StagedChange, placed: bool = False, rules_of: str | None = None
+) -> None:
+    """Write the files of a change, with the table's added columns and without its erased users.
 
-    Each file is sorted by event type, so a report on one type skips the pages of the others.
+    Rows that are ``placed`` are free of those users already, and partitioned as the files shall be.
+    ``rules_of`` names the table if the change is to another folder. Each file is sorted by event
+    type, so a report on one type skips the pages of the others.
     """
-    require_schema(events, SILVER_SCHEMA)
-    if rebalance:
-        events = rebalance_by_hour(events)
+    spark, path = events.sparkSession, rules_of or change.table.path
+    added = {column.name: added_value(events, column) for column in added_columns(spark, path)}
+    require_schema(events.drop(ADDED, *added), SILVER_SCHEMA)
+    events = events.select(*SILVER_SCHEMA.names, *added.values())
+    if not placed:
+        events = rebalance_by_hour(without_erased(events, path))
     in_order = events.sortWithinPartitions(*HOUR_KEYS, "event_type")
     in_order.write.partitionBy(*HOUR_KEYS).parquet(change.folder.path)
 
@@ -46,12 +67,12 @@ def append_silver(events: DataFrame, path: str) -> None:
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
     """The whole table, with the declared schema."""
-    return configure(spark).read.schema(SILVER_SCHEMA).parquet(path)
+    return configure(spark).read.schema(silver_schema(spark, path)).parquet(path)
 
 
 def read_silver_folders(spark: SparkSession, path: str, folders: Iterable[str]) -> DataFrame:
     """The rows below some existing folders of the table. No other folder is even listed."""
-    return Folder(configure(spark), path).read_parquet(SILVER_SCHEMA, folders)
+    return Folder(configure(spark), path).read_parquet(silver_schema(spark, path), folders)
 
 
 def partition_folder() -> Column:
@@ -60,6 +81,41 @@ def partition_folder() -> Column:
     return F.concat_ws("/", *[F.concat(F.lit(f"{key}="), value) for key, value in values.items()])
 
 
+def row_hash() -> Column:
+    """A hash of the declared values of a row."""
+    # The hash skips nulls, so it is also told which columns they are in.
+    values = [F.col(name) for name in SILVER_SCHEMA.names if name not in HOUR_KEYS]
+    return F.xxhash64(*values, *[value.isNull() for value in values])
+
+
+def require_no_loss(change: StagedChange, folders: Iterable[str]) -> None:
+    """Raise unless the staged files have every row of the table's ``folders``, repeats counted."""
+    stored = change.table.existing(folders)
+    if not stored:
+        return
+
+    def hashes(root: Folder, sign: int) -> DataFrame:
+        rows = root.read_parquet(SILVER_SCHEMA, root.existing(stored))
+        return rows.select(*HOUR_KEYS, row_hash().alias("hash"), F.lit(sign).alias("lost"))
+
+    lost = dict(
+        hashes(change.table, 1)
+        .union(hashes(change.folder, -1))
+        .groupBy(*HOUR_KEYS, "hash")
+        .agg(F.sum("lost").alias("lost"))
+        .where(F.col("lost") > 0)
+        .groupBy(partition_folder())
+        .agg(F.sum("lost"))
+        .collect()
+    )
+    if lost:
+        raise RowsWouldBeLost(
+            f"{sum(lost.values())} rows in {len(lost)} partitions of {change.table.path}, from "
+            f"{min(lost)} on, are not in the input. Their files may have expired, or they were "
+            "merged in or repaired. Nothing was changed; force the rebuild to drop them."
+        )
+
+
 def day_folder(day: date | None) -> str:
     """The folder of an event day within the table; ``None`` stands for unreadable times."""
     values = day.isoformat().split("-") if day else [NULL_PARTITION] * 3
@@ -68,9 +124,7 @@ def day_folder(day: date | None) -> str:
 
 def read_silver_days(spark: SparkSession, path: str, days: Iterable[date | None]) -> DataFrame:
     """The rows of some event days."""
-    table = Folder(spark, path)
-    folders = [folder for folder in map(day_folder, days) if (table / folder).exists()]
-    return read_silver_folders(spark, path, folders)
+    return read_silver_folders(spark, path, Folder(spark, path).existing(map(day_folder, days)))
 
 
 def read_time_range(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:

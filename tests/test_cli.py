@@ -3,6 +3,7 @@
 import pytest
 
 from shoptrail.cli import main
+from shoptrail.sources.silver import RowsWouldBeLost
 from tests.support import assert_rows, at, data_files, frame, raw
 
 
@@ -57,6 +58,10 @@ def test_a_day_of_operations(run, result, lake, upload, capsys):
         run("repair", "--quarantine", "--silver")
     differences = result("verify", "--bronze", "--silver").select("hour", "status")
     assert_rows(differences, [("11", "surplus_rows")])
+    with pytest.raises(RowsWouldBeLost):
+        run("backfill", *tables, "--day", "2025-12-01")
+    run("backfill", *tables, "--quarantine", "--day", "2025-12-01")
+    assert result("verify", "--bronze", "--silver", "--quarantine").isEmpty()
     statement = (
         "SELECT date(event_ts) AS day, count(DISTINCT user_id) AS users, "
         "count_if(event_type = 'page_view') AS views FROM silver_events GROUP BY date(event_ts)"
@@ -67,6 +72,20 @@ def test_a_day_of_operations(run, result, lake, upload, capsys):
     assert "daily_user_activity" in capsys.readouterr().out
 
 
+def test_a_table_gains_a_column_loses_a_user_and_outlives_its_files(spark, run, result, lake):
+    tables, users = ("--bronze", "--silver", "--namespace"), str(lake.home / "users")
+    lake.upload(raw(0, app={"build": 7}), raw(1, user_id="crawler"))
+    run("load-all", *tables)
+    run("add-columns", "--silver", "--namespace", "--column", "build", "app.build", "int")
+    frame(spark, [("crawler",)], "user_id string").write.parquet(users)
+    run("erase", "--silver", "--namespace", "--users", users, "--disposal", str(lake.home / "bin"))
+    assert result("verify", "--bronze", "--silver").isEmpty()
+    run("backfill", *tables, "--day", "2025-12-01")
+    run("expire", "--bronze", "--namespace", "--keep-days", "1")
+    assert not data_files(lake.bronze)
+    assert_rows(result("sql", "SELECT user_id, build FROM silver_events", *tables), [("u", 7)])
+
+
 def test_reports_and_predictions(spark, run, result, lake, upload):
     run("load-all", "--bronze", "--silver", "--namespace")
     run("rebuild", "--bronze", "--silver", "--namespace", "--gold")

@@ -31,6 +31,10 @@ TRICKY = [
     f"{WHOLE}{WHOLE}",
     f"{WHOLE},{WHOLE}",
     f"{WHOLE}]",
+    f"{WHOLE},{WHOLE}]",
+    f"{WHOLE},null] junk",
+    f"[{WHOLE},{WHOLE}]",
+    "\f",
     f"  {WHOLE}\r",
     WHOLE.replace('"', "'"),
     WHOLE.replace("12.5", "NaN"),
@@ -111,8 +115,20 @@ def test_values_that_are_not_strings_become_their_json_text(spark):
     )
 
 
+def test_numbers_keep_their_spelling_wherever_they_stand(spark):
+    numbers = [*"1.50 1e3 1E+3 12345678.5 -0 -0.0 0.0001 0.10 1e999".split(), "9" * 30]
+    numbers += [f"{whole}.{cents}" for whole in (0, 7, 9999999) for cents in "0 00 07 29".split()]
+    values = [*numbers, "[1.50,2,3e0]", '{"a":1.50,"b":"2.50"}']
+    query = 'a "b": 1.50, c'
+    line = json.dumps(raw(search_query=query, session_id=0)).replace(": 0,", ": %s ,")
+    judged = judge_lines(frame(spark, [(line % value,) for value in values], "raw_line string"))
+    found = judged.select("record.session_id", "record.search_query")
+    assert_rows(found, [(value, query) for value in values])
+
+
 def test_a_very_long_line_is_read_whole(spark):
     query = 'long "text" ' * 100_000
-    lines = frame(spark, [(json.dumps(raw(search_query=query)),)], "raw_line string")
+    line = json.dumps(raw(search_query=query, product_id=1e20))
+    lines = frame(spark, [(line,)], "raw_line string")
     assert judge_lines(lines).first()["record"]["search_query"] == query
     assert len(with_members(lines.select(line_outline())).first()["members"]) == 6

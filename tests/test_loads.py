@@ -11,19 +11,36 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shoptrail.plans.etl.batch import LoadCounts, load_all_files
+from shoptrail.plans.etl.batch import LoadCounts, load_all_files, run_silver_batch_etl
 from shoptrail.plans.etl.cleaning import to_silver
 from shoptrail.plans.etl.incremental import load_history, load_new_files
+from shoptrail.plans.etl.landing import run_staging_table_scan
 from shoptrail.plans.etl.publishing import control_totals, load_and_publish
-from shoptrail.plans.quality.quarantine import quarantine, read_quarantine
+from shoptrail.plans.maintenance.expiry import expire_bronze
+from shoptrail.plans.quality.quarantine import (
+    blank_kept_lines,
+    quarantine,
+    read_quarantine,
+    run_bronze_quarantine,
+)
 from shoptrail.plans.quality.verification import verify_silver
 from shoptrail.schema import RAW_FIELDS, RAW_SCHEMA, SILVER_SCHEMA, describe
 from shoptrail.sources.bronze import land_records, read_lines, read_lines_with_origin
 from shoptrail.sources.catalog import Namespace, register_analytics_table, register_staging_table
 from shoptrail.sources.changes import StagedChange
 from shoptrail.sources.folders import Folder
-from shoptrail.sources.silver import read_silver, read_time_range
-from tests.support import START, assert_rows, at, data_files, frame, raw, rows_of
+from shoptrail.sources.silver import RowsWouldBeLost, append_silver, read_silver, read_time_range
+from tests.support import (
+    START,
+    assert_rows,
+    at,
+    data_files,
+    frame,
+    physical_plan,
+    raw,
+    rows_of,
+    write_tables,
+)
 
 HOUR = 3600
 
@@ -70,6 +87,65 @@ def test_rerun_of_the_full_load_doubles_nothing_and_keeps_the_old_files(spark, l
     assert data_files(replaced) == old_files
 
 
+def test_expired_files_leave_bronze_while_their_rows_stay_and_late_ones_join(spark, lake):
+    old, kept = lake.upload(raw(0), raw(0)), lake.upload(raw(HOUR), landed=at(60))
+    load_new(spark, lake)
+    late = lake.upload(raw(0), landed=at(24 * HOUR))
+    for _ in range(2):
+        expire_bronze(spark, lake.bronze, lake.namespace, at(119) + timedelta(days=30))
+        assert data_files(lake.bronze) == {kept, late}
+        assert data_files(f"{lake.bronze}-expired") == {f"keep_until=2026-01-07/{old}"}
+        assert spark.sql(f"SHOW PARTITIONS {lake.namespace.lines_table}").count() == 1
+
+    with pytest.raises(RowsWouldBeLost, match="1 rows in 1 partitions"):
+        load_all(spark, lake)
+    load_new(spark, lake)
+    assert_rows(stored_times(spark, lake), [(at(0),)] * 3 + [(at(HOUR),)])
+    assert spark.table(lake.namespace.staging_table).count() == 2
+    load_all_files(spark, lake.bronze, lake.silver, lake.namespace, force=True)
+    assert stored_times(spark, lake).count() == 2
+
+
+def test_full_and_scheduled_loads_in_any_order_take_each_file_once(spark, lake):
+    lake.bronze = str(lake.home / "raw + 100% files")
+    for number, load in enumerate([load_all, load_new, load_all, load_new]):
+        lake.upload(raw(number))
+        load(spark, lake)
+        assert_rows(stored_times(spark, lake), [(at(n),) for n in range(number + 1)])
+
+
+def test_scheduled_load_refuses_a_table_of_unknown_origin(spark, lake):
+    append_silver(to_silver(frame(spark, [raw()], RAW_SCHEMA)), lake.silver)
+    lake.upload(raw(1))
+    with pytest.raises(RuntimeError, match="could be doubled"):
+        load_new(spark, lake)
+    assert load_new(spark, lake, force=True).rows_written == 1
+
+
+def test_scheduled_load_registers_only_the_folders_of_its_batch(spark, lake, monkeypatch):
+    load_new(spark, lake)
+    statements, sql = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or sql(text))
+    lake.upload(raw(0), raw(timestamp="unknown"))
+    load_new(spark, lake)
+    assert " ".join(statements).count("PARTITION (") == 3 and "MSCK" not in " ".join(statements)
+    assert stored_times(spark, lake).count() == 2
+    assert spark.table(lake.namespace.staging_table).count() == 2
+
+
+def test_loads_quarantine_and_staging_read_a_line_alike(spark, tmp_path):
+    whole, spellings = json.dumps(raw()), ["1.50", "1e3", "12345678.5"]
+    broken = ["[]", f"[{whole},{whole}]", f"{whole} junk", whole * 2]
+    broken += [f"{whole},{whole}]", f"{whole},null] junk"]
+    texts = [*[whole.replace('"s"', number) for number in spellings], *broken, "\f"]
+    lines = [dict(file_id=1, line_no=n, landed_at=START, raw_line=t) for n, t in enumerate(texts)]
+    data_dir, ids = write_tables(tmp_path, bronze_lines=lines), [(text,) for text in spellings]
+    assert_rows(run_silver_batch_etl(spark, data_dir).select("session_id"), ids)
+    assert_rows(run_staging_table_scan(spark, data_dir).select("session_id"), ids + [(None,)] * 6)
+    rejected = run_bronze_quarantine(spark, data_dir).select("reason", "raw_line")
+    assert_rows(rejected, [("malformed", line) for line in broken])
+
+
 @pytest.mark.parametrize("load", [load_all, load_new])
 def test_load_that_keeps_no_row_still_counts_its_records(spark, lake, load):
     lake.upload("{oops", raw(user_id=None))
@@ -215,6 +291,14 @@ def test_lines_know_their_origin(spark, lake):
     assert read_lines_with_origin(spark, lake.bronze, (START, at(300))).count() == 3
 
 
+def test_only_rejected_text_is_sorted_to_number_the_lines(spark, lake):
+    lake.upload(raw(), "{oops", raw())
+    lines = read_lines_with_origin(spark, lake.bronze, shorten=blank_kept_lines)
+    assert_rows(lines.select("line_no", "raw_line"), [(1, ""), (2, "{oops"), (3, "")])
+    plan = physical_plan(lines)
+    assert plan.index("Exchange") < plan.index("from_json")
+
+
 def test_quarantine_stores_each_rejected_line_once(spark, lake):
     path = str(lake.home / "quarantine")
     first = lake.upload(raw(), "{oops", "{oops")

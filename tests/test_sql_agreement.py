@@ -5,7 +5,7 @@ import pytest
 from shoptrail.plans.behaviour import carts, funnels, paths, search, sessions
 from shoptrail.plans.etl import batch, cleaning, landing, partitions, publishing, rehearsal, steps
 from shoptrail.plans.graphs import baskets, identity, navigation
-from shoptrail.plans.maintenance import backfill, gold_tables, merge
+from shoptrail.plans.maintenance import backfill, erasure, evolution, expiry, gold_tables, merge
 from shoptrail.plans.models import elasticity
 from shoptrail.plans.quality import arrivals, drift, files, lines, quarantine, values, verification
 from shoptrail.plans.reports import audience, gold, products, revenue
@@ -86,6 +86,9 @@ STORING_JOBS = [
     (verification.run_silver_verification, "verified_partitions"),
     (backfill.run_silver_day_backfill, "silver_day_backfill"),
     (merge.run_silver_dedup_merge, "silver_dedup_merge"),
+    (expiry.run_bronze_expiry, "rows_around_expiry"),
+    (erasure.run_silver_user_erasure, "rows_around_erasure"),
+    (evolution.run_silver_schema_evolution, "lines_with_client_columns"),
     (gold_tables.run_gold_hourly_revenue_upsert, "gold_hourly_revenue_upsert"),
     (gold_tables.run_gold_daily_activity_refresh, "gold_daily_activity_refresh"),
     (gold_tables.run_user_profile_upsert, "user_profile_upsert"),
