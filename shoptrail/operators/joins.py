@@ -25,6 +25,12 @@ def lookup_join(
     return rows.join(materialize(per_key), list(keys), how)
 
 
+def with_keys_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns, nulls included."""
+    key = F.struct(*keys.columns)
+    return rows.join(keys.distinct().select(key.alias("_key")), key == F.col("_key"), "left_semi")
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that the planner expects; for a scan, that of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import time_cell, to_micros
+from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.scans import running_minimum, scan_groups
 from shoptrail.operators.slicing import slice_and_fold
 
@@ -39,7 +40,7 @@ def is_followed_within(
     )
     here = F.col("_last_here") >= time if same_instant else F.col("_last_here") > time
     followed = F.coalesce(here | (F.col("_first_ahead") <= time + horizon), F.lit(False))
-    joined = rows.withColumn("_cell", cell).join(bounds, [*keys, "_cell"], "left")
+    joined = lookup_join(rows.withColumn("_cell", cell), bounds, [*keys, "_cell"], "left")
     return joined.select(*rows.columns, followed.alias(name))
 
 

@@ -20,8 +20,9 @@ from shoptrail.operators.joins import unseen
 from shoptrail.plans.etl.cleaning import to_silver
 from shoptrail.plans.reports.gold import revenue_by_hour
 from shoptrail.schema import HOUR_KEYS, PAGE_VIEW, PURCHASE, SESSION_KEYS
+from shoptrail.sources.reach import hash_slot, slots_of
 from shoptrail.sources.scratch import scratch_folder
-from shoptrail.sources.stored import BATCH, AppendTable, KeyedTable, SnapshotTable, distinct_days
+from shoptrail.sources.stored import BATCH, AppendTable, KeyedTable, distinct_days
 from shoptrail.sources.tables import read_events, read_raw_records
 
 HOURLY_REVENUE_SCHEMA = (
@@ -35,13 +36,13 @@ class HourlyRevenueTable:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{HOURLY_REVENUE_SCHEMA}, last_batch date"
-        self._table = SnapshotTable(spark, path, schema, HOUR_KEYS)
+        self._table = KeyedTable(spark, path, schema, HOUR_KEYS)
 
-    def merge(self, events: DataFrame, landed_on: date | None = None) -> None:
-        """Add the events that landed on a day, or without a day those that start the table."""
+    def merge(self, events: DataFrame, batch: int, landed_on: date | None = None) -> None:
+        """Add a batch of events, with the day on which it landed unless it starts the table."""
         sums = ("total_revenue", "units_sold", "purchase_events")
         self._table.accumulate(
-            landed_on.toordinal() if landed_on else 0,
+            batch,
             revenue_by_hour(events).withColumn("last_batch", F.lit(landed_on).cast("date")),
             [*[F.sum(name).alias(name) for name in sums], F.max("last_batch").alias("last_batch")],
         )
@@ -55,14 +56,13 @@ class DailyActivityTable:
     """Exact distinct users and sessions per day.
 
     Distinct counts cannot be added up, so the ids seen on each day are stored beside the report.
-    A batch reads and changes only the days that it has events for.
+    A batch reads only the slots of its own ids, and writes only the days that it has events for.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._ids = AppendTable(
-            spark, f"{path}/ids", "event_day date, kind string, id string", day="event_day"
-        )
-        self._report = SnapshotTable(
+        ids = "event_day date, kind string, id string, slot bigint"
+        self._ids = AppendTable(spark, f"{path}/ids", ids, day="event_day", order="slot")
+        self._report = KeyedTable(
             spark,
             f"{path}/report",
             "event_day date, unique_users bigint, unique_sessions bigint, total_events bigint, "
@@ -74,12 +74,14 @@ class DailyActivityTable:
         """Add a batch of events."""
         if self._report.has_batch(batch):
             return
-        days = distinct_days(events, event_day())
-        self._ids.compact_days(days, batch)
+        slot = hash_slot(F.col("event_day"), "id")
         ids = events.unpivot([event_day()], list(SESSION_KEYS), "kind", "id")
-        self._ids.append(batch, unseen(ids, self._ids.read(days)))
+        reach = slots_of(ids.select("*", slot))
+        self._ids.compact_days(reach.days, batch)
+        known = self._ids.read(reach.days).where(reach.condition)
+        self._ids.append(batch, unseen(ids, known).select("*", slot))
 
-        new_ids = self._ids.read_with_batch(days).where(F.col(BATCH) == batch)
+        new_ids = self._ids.read_with_batch(reach.days).where(F.col(BATCH) == batch)
         kinds = {"unique_users": "user_id", "unique_sessions": "session_id", "total_events": "row"}
         increments = (
             events.select(event_day(), F.lit("row").alias("kind"))
@@ -149,10 +151,10 @@ class UserProfileTable:
 def run_gold_hourly_revenue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store hourly revenue from the history, then merge the feed one landing day at a time."""
     table = HourlyRevenueTable(spark, f"{scratch_folder(spark)}/hourly_revenue")
-    table.merge(read_events(spark, data_dir))
+    table.merge(read_events(spark, data_dir), batch=0)
     records = read_raw_records(spark, data_dir)
-    for day in sorted(distinct_days(records, landing_day())):
-        table.merge(to_silver(records.where(landing_day() == day)), day)
+    for batch, day in enumerate(sorted(distinct_days(records, landing_day())), start=1):
+        table.merge(to_silver(records.where(landing_day() == day)), batch, day)
     return table.read()
 
 

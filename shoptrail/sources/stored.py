@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from shoptrail.functions.clock import is_in_calendar
-from shoptrail.sources.changes import StagedChange
+from shoptrail.operators.joins import with_keys_of
+from shoptrail.sources.changes import REPLACED, StagedChange
 from shoptrail.sources.folders import NULL_PARTITION, Folder
 from shoptrail.sources.scratch import materialize, scratch_scope
 
@@ -44,16 +45,27 @@ def days_spanned(rows: DataFrame, first: Column, last: Column) -> list[date | No
 
 
 class _BatchTable:
-    """The folders and markers of a table, which is stored by the date column ``day`` if given."""
+    """The folders and markers of a table, which is stored by the date column ``day`` if given.
+
+    The files of a day are then sorted by the column ``order``, if that is given too.
+    """
 
     # Columns that are stored beside those of the schema.
     _bookkeeping: tuple[StructField, ...] = ()
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        day: str | None = None,
+        order: str | None = None,
+    ):
         self._root = Folder(spark, path)
         self._markers = self._root / "_batches"
         self._schema = StructType.fromDDL(schema)
         self._day = day
+        self._order = order or day
 
     def last_batch(self) -> int | None:
         """The number of the newest applied batch, if there is one."""
@@ -99,9 +111,10 @@ class _BatchTable:
 
     def _stage(self, batch: int, rows: DataFrame, change: StagedChange) -> list[str]:
         levels = [self._day, BATCH] if self._day else [BATCH]
+        rows = rows.withColumn(BATCH, F.lit(batch))
         if self._day:
-            rows = rows.hint("rebalance", self._day)
-        rows.withColumn(BATCH, F.lit(batch)).write.partitionBy(*levels).parquet(change.folder.path)
+            rows = rows.hint("rebalance", self._day).sortWithinPartitions(*levels, self._order)
+        rows.write.partitionBy(*levels).parquet(change.folder.path)
         return change.folder.names(len(levels))
 
     def _write(self, batch: int, rows: DataFrame, whole: bool = False) -> None:
@@ -110,6 +123,8 @@ class _BatchTable:
         written = self._stage(batch, rows, change)
         change.replace(written)
         self._marker(batch).write_note([*earlier, batch] if written or self._day else earlier)
+        for superseded in set(self._root.names()).difference(written) if whole else ():
+            (self._root / superseded).move_into(self._root / REPLACED / change.name / superseded)
 
     def _day_folders(self, days: Days | None) -> list[str]:
         folders = self._root.names()
@@ -128,24 +143,6 @@ class _BatchTable:
         return self._read_folders(f"{BATCH}={part}" for part in parts)
 
 
-class SnapshotTable(_BatchTable):
-    """A small table, such as one row per hour, that every batch writes anew."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
-        self._keys = list(keys)
-
-    def accumulate(self, batch: int, increments: DataFrame, totals: Sequence[Column]) -> None:
-        """Combine increments with the stored rows of their keys by the aggregates ``totals``."""
-        if not self.has_batch(batch):
-            merged = increments.unionByName(self.read()).groupBy(*self._keys).agg(*totals)
-            self._write(batch, merged.to(self._schema), whole=True)
-
-    def read(self) -> DataFrame:
-        """The rows as of the newest batch."""
-        return self._scan().drop(BATCH)
-
-
 class AppendTable(_BatchTable):
     """A table that only grows, stored by the date column ``day`` so that lookups stay local."""
 
@@ -171,15 +168,8 @@ class KeyedTable(_BatchTable):
 
     _bookkeeping = (StructField(_LIVE, BooleanType()),)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        day: str | None = None,
-    ):
-        super().__init__(spark, path, schema, day)
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], **layout):
+        super().__init__(spark, path, schema, **layout)
         self._keys = list(keys)
 
     def upsert(self, batch: int, rows: DataFrame, deleted: DataFrame | None = None) -> None:
@@ -210,10 +200,7 @@ class KeyedTable(_BatchTable):
         """The current rows: all, or those of some days and of the key values in ``matching``."""
         versions = self._scan(days)
         if matching is not None:
-            # Compared as structs, null keys are equal.
-            key = F.struct(*matching.columns)
-            wanted = matching.distinct().select(key.alias("_key"))
-            versions = versions.join(wanted, key == F.col("_key"), "left_semi")
+            versions = with_keys_of(versions, matching)
         return self._merge_batches(versions).select(*self._schema.names)
 
     def _merge_batches(self, rows: DataFrame) -> DataFrame:

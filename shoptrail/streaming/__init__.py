@@ -2,5 +2,5 @@
 
 Events land up to days late and none may be dropped, so no job sets a watermark. State that
 stays small (hours, products, windows) lives in Spark's state store. State that grows with the
-events lives in Parquet tables by event day, of which a batch reads only the days it touches.
+events lives in Parquet tables by event day, of which a batch reads only what it can affect.
 """

@@ -24,6 +24,7 @@ class RunningAggregate(StreamJob):
     """A streaming aggregation whose changed groups are upserted into a stored table."""
 
     output_mode = "update"
+    caches_batches = False
     schema: str
     keys: tuple[str, ...]
 

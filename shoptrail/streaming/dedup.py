@@ -3,37 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.events import event_day
 from shoptrail.functions.parsing import parse_timestamp
 from shoptrail.operators.joins import unseen
 from shoptrail.schema import RAW_FIELDS
-from shoptrail.sources.stored import AppendTable, distinct_days
+from shoptrail.sources.reach import hash_slot, slots_of
+from shoptrail.sources.stored import AppendTable
 from shoptrail.streaming.replay import replay_feed
 from shoptrail.streaming.runner import StreamJob
 
 
+def _with_place(records: DataFrame) -> DataFrame:
+    time = parse_timestamp(F.col("timestamp"))
+    group = F.coalesce(F.hour("event_ts").cast("long"), F.xxhash64(*RAW_FIELDS))
+    slot = hash_slot(event_day(), group)
+    return records.withColumn("event_ts", time).select(*RAW_FIELDS, event_day(), slot)
+
+
 class DistinctEvents(StreamJob):
     """Appends the raw records whose nine uncleaned fields were not seen before.
 
     The output is also the memory of what was seen. Copies have the same time text, so they
-    meet in the same day's folder however far apart they arrive.
+    meet in the same day's folder, and in the slot of their hour, however far apart they arrive.
+    Records without a readable time are spread over slots by all their fields.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        schema = ", ".join([*(f"{name} string" for name in RAW_FIELDS), "event_day date"])
-        self._output = AppendTable(spark, f"{path}/result", schema, day="event_day")
+        fields = ", ".join(f"{name} string" for name in RAW_FIELDS)
+        schema = f"{fields}, event_day date, slot bigint"
+        self._output = AppendTable(spark, f"{path}/result", schema, day="event_day", order="slot")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        day = parse_timestamp(F.col("timestamp")).cast("date")
-        return stream.select(*RAW_FIELDS, day.alias("event_day"))
+        return _with_place(stream.select(*RAW_FIELDS))
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        days = distinct_days(rows, F.col("event_day"))
-        self._output.compact_days(days, batch)
-        self._output.append(batch, unseen(rows, self._output.read(days)))
+        reach = slots_of(rows)
+        self._output.compact_days(reach.days, batch)
+        known = self._output.read(reach.days).where(reach.condition)
+        self._output.append(batch, _with_place(unseen(rows.select(*RAW_FIELDS), known)))
 
     def result(self) -> DataFrame:
-        return self._output.read().drop("event_day")
+        return self._output.read().select(*RAW_FIELDS)
 
 
 def run_stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:

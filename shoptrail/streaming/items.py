@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import event_day, is_type, present
-from shoptrail.operators.joins import unseen
+from shoptrail.operators.joins import unseen, with_keys_of
 from shoptrail.operators.temporal import is_followed_within, pairs_within
 from shoptrail.plans.behaviour.carts import cart_events
 from shoptrail.schema import ADD_TO_CART, PAGE_VIEW, PURCHASE, SESSION_KEYS
+from shoptrail.sources.reach import hours_around
 from shoptrail.sources.scratch import materialize
-from shoptrail.sources.stored import BATCH, AppendTable, KeyedTable, days_spanned
+from shoptrail.sources.stored import BATCH, AppendTable, KeyedTable
 from shoptrail.streaming.replay import replay_history
 from shoptrail.streaming.runner import StreamJob
 
@@ -20,6 +21,7 @@ SETTLE_HORIZON = timedelta(minutes=60)
 
 _ITEM = (*SESSION_KEYS, "product_id")
 _ITEM_SCHEMA = "event_day date, user_id string, session_id string, product_id string"
+_BY_TIME = {"day": "event_day", "order": "event_ts"}
 
 
 class ViewPurchaseMatches(StreamJob):
@@ -34,7 +36,7 @@ class ViewPurchaseMatches(StreamJob):
         self._horizon = horizon
         seen = f"{_ITEM_SCHEMA}, event_type string, event_ts timestamp_ntz"
         match = f"{_ITEM_SCHEMA}, viewed_at timestamp_ntz, purchased_at timestamp_ntz"
-        self._seen = AppendTable(spark, f"{path}/seen", seen, day="event_day")
+        self._seen = AppendTable(spark, f"{path}/seen", seen, **_BY_TIME)
         self._matches = AppendTable(spark, f"{path}/result", match, day="event_day")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -42,12 +44,16 @@ class ViewPurchaseMatches(StreamJob):
         return wanted.select(event_day(), *_ITEM, "event_type", "event_ts")
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        time = F.col("event_ts")
-        days = days_spanned(rows, time - self._horizon, time + self._horizon)
-        self._seen.compact_days(days, batch)
-        self._matches.compact_days(days, batch)
-        self._seen.append(batch, unseen(rows, self._seen.read(days)))
-        seen = self._seen.read_with_batch(days)
+        time, reach = F.col("event_ts"), hours_around(rows, self._horizon)
+        self._seen.compact_days(reach.days, batch)
+        self._matches.compact_days(reach.days, batch)
+
+        def seen_nearby() -> DataFrame:
+            nearby = self._seen.read_with_batch(reach.days).where(reach.condition)
+            return with_keys_of(nearby, rows.select(*_ITEM))
+
+        self._seen.append(batch, unseen(rows, seen_nearby()))
+        seen = seen_nearby()
 
         def pairs(views: Column, purchases: Column) -> DataFrame:
             return pairs_within(
@@ -78,26 +84,27 @@ class AbandonedAdds(StreamJob):
         self._horizon = horizon
         schema = f"{_ITEM_SCHEMA}, event_ts timestamp_ntz"
         keys = ["event_day", *_ITEM, "event_ts"]
-        self._settlements = AppendTable(spark, f"{path}/settlements", schema, day="event_day")
-        self._alerts = KeyedTable(spark, f"{path}/result", schema, keys, day="event_day")
+        self._settlements = AppendTable(spark, f"{path}/settlements", schema, **_BY_TIME)
+        self._alerts = KeyedTable(spark, f"{path}/result", schema, keys, **_BY_TIME)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         is_add = is_type(ADD_TO_CART).alias("is_new_add")
         return cart_events(stream).select(event_day(), *_ITEM, "event_ts", is_add)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        time, is_new_add, settled = F.col("event_ts"), F.col("is_new_add"), F.col("settled")
-        days = days_spanned(rows, time - self._horizon, time + self._horizon)
-        self._settlements.compact_days(days, batch)
-        self._alerts.compact_days(days, batch)
+        is_new_add, settled = F.col("is_new_add"), F.col("settled")
+        reach = hours_around(rows, self._horizon)
+        self._settlements.compact_days(reach.days, batch)
+        self._alerts.compact_days(reach.days, batch)
         settling = rows.where(~is_new_add)
         self._settlements.append(batch, settling)
-        raised = self._alerts.read(days, matching=settling.select(*_ITEM))
+        raised = self._alerts.read(reach.days, settling.select(*_ITEM)).where(reach.condition)
+        settlements = self._settlements.read(reach.days).where(reach.condition)
         adds = rows.where(is_new_add).distinct()
         checked = materialize(
             is_followed_within(
                 adds.unionByName(raised.withColumn("is_new_add", F.lit(False))),
-                self._settlements.read(days),
+                with_keys_of(settlements, rows.select(*_ITEM)),
                 _ITEM,
                 self._horizon,
                 same_instant=True,

@@ -39,6 +39,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Each action on a batch would unzip and parse its files again, unless the batch is cached.
+    caches_batches = True
 
     def __init__(self, spark: SparkSession, path: str):
         configure(spark)
@@ -58,5 +60,14 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job, as ``start_batches`` does."""
+        apply = self._apply_cached if self.caches_batches else self.apply_batch
         rows = self.prepare(stream)
-        return start_batches(rows, self._progress_path, self.apply_batch, self.output_mode, every)
+        return start_batches(rows, self._progress_path, apply, self.output_mode, every)
+
+    def _apply_cached(self, rows: DataFrame, batch: int) -> None:
+        try:
+            # Once the rows are counted, Spark knows whether they are few enough to broadcast.
+            rows.persist().count()
+            self.apply_batch(rows, batch)
+        finally:
+            rows.unpersist()

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.plans.etl.cleaning import derive_columns
+from shoptrail.plans.etl.cleaning import derive_columns, to_silver
 from shoptrail.plans.maintenance import compaction
 from shoptrail.plans.maintenance.backfill import backfill_day
 from shoptrail.plans.maintenance.gold_tables import (
@@ -17,10 +17,11 @@ from shoptrail.plans.maintenance.gold_tables import (
 )
 from shoptrail.plans.maintenance.merge import merge_unseen_events
 from shoptrail.schema import RAW_SCHEMA
+from shoptrail.sources.catalog import register_analytics_table
 from shoptrail.sources.changes import StagedChange
 from shoptrail.sources.folders import Folder
 from shoptrail.sources.scratch import materialize, scratch_folder, scratch_scope
-from shoptrail.sources.silver import append_silver, read_silver
+from shoptrail.sources.silver import RowsWouldBeLost, append_silver, read_silver
 from shoptrail.sources.stored import MAX_CHANGE_BATCHES, AppendTable, KeyedTable
 from shoptrail.sql_text import load_sql
 from tests.support import assert_rows, at, data_files, event, frame, raw, rows_of, run_sql
@@ -113,14 +114,37 @@ def test_compaction_that_loses_rows_changes_nothing(spark, lake, monkeypatch):
 def test_backfill_replaces_one_day_however_often_it_runs(spark, lake):
     store(spark, lake.silver, 0, 5 * HOUR, DAY, None)
     others = {file for file in data_files(lake.silver) if "day=01" not in file}
-    records = frame(spark, [raw(1), raw(1), raw(HOUR), raw(DAY + 1)], RAW_SCHEMA)
+    events = to_silver(frame(spark, [raw(1), raw(1), raw(HOUR), raw(DAY + 1)], RAW_SCHEMA))
+    files = data_files(lake.silver)
+    with pytest.raises(RowsWouldBeLost, match="2 rows in 2 partitions"):
+        backfill_day(events, lake.silver, FIRST_DAY)
+    assert data_files(lake.silver) == files
     for _ in range(2):
-        backfill_day(records, lake.silver, FIRST_DAY)
+        backfill_day(events, lake.silver, FIRST_DAY, force=True)
         times = [at(1), at(1), at(HOUR), at(DAY), None]
         assert_rows(stored_times(spark, lake.silver), [(time,) for time in times])
     assert others < data_files(lake.silver)
 
 
+def test_the_registered_table_follows_backfill_merge_and_compaction(spark, lake):
+    store(spark, lake.silver, 0, 5 * HOUR)
+    table = register_analytics_table(spark, lake.namespace, lake.silver)
+
+    def assert_table(*times):
+        assert_rows(spark.table(table).select("event_ts"), [(time and at(time),) for time in times])
+        hours = {time and time // HOUR for time in times}
+        assert spark.sql(f"SHOW PARTITIONS {table}").count() == len(hours)
+
+    assert spark.table(table).count() == 2
+    events = to_silver(frame(spark, [raw(1), raw(HOUR)], RAW_SCHEMA))
+    backfill_day(events, lake.silver, FIRST_DAY, lake.namespace, force=True)
+    assert_table(1, HOUR)
+    merge_unseen_events(frame(spark, map(event, (2, DAY, None))), lake.silver, lake.namespace)
+    assert_table(1, 2, HOUR, DAY, None)
+    assert compaction.compact(spark, lake.silver, namespace=lake.namespace)
+    assert_table(1, 2, HOUR, DAY, None)
+
+
 def test_repeated_merge_inserts_nothing(spark, lake):
     store(spark, lake.silver, 0, 0, None)
     offered = frame(spark, [event(0), event(None), event(DAY), event(DAY)])
@@ -134,11 +158,13 @@ def test_repeated_merge_inserts_nothing(spark, lake):
 def test_late_purchase_corrects_its_hour_once(spark, lake):
     sale = frame(spark, [event(0, "purchase", quantity=2, price=5.0)])
     table = HourlyRevenueTable(spark, lake.gold)
-    for landed_on in (None, SECOND_DAY, SECOND_DAY, None):
-        table.merge(sale, landed_on)
+    for batch, landed_on in ((0, None), (2, SECOND_DAY), (2, SECOND_DAY), (0, None)):
+        table.merge(sale, batch, landed_on)
     assert_rows(table.read(), [("2025", "12", "01", "10", 20.0, 4, 2, SECOND_DAY)])
     with pytest.raises(ValueError, match="comes after"):
-        table.merge(sale, FIRST_DAY)
+        table.merge(sale, 1, FIRST_DAY)
+    table.merge(sale, 3, SECOND_DAY)
+    assert_rows(table.read(), [("2025", "12", "01", "10", 30.0, 6, 3, SECOND_DAY)])
 
 
 def test_id_in_two_batches_counts_once_for_its_day(spark, lake):
@@ -148,6 +174,8 @@ def test_id_in_two_batches_counts_once_for_its_day(spark, lake):
         table.merge(frame(spark, [event(1, session_id="t"), event(None)]), 1)
     expected = [(FIRST_DAY, 1, 2, 2, 1), (SECOND_DAY, 1, 1, 1, 0), (None, 1, 1, 1, 1)]
     assert_rows(table.read(), expected)
+    written = spark.read.parquet(f"{lake.gold}/report/batch=1").select("event_day")
+    assert_rows(written, [(FIRST_DAY,), (None,)])
 
 
 def test_late_view_does_not_displace_a_newer_one(spark, lake):
@@ -184,6 +212,7 @@ def test_keyed_table_follows_a_dict_and_is_rewritten_in_time(spark, lake):
         table.upsert(batch, rows, deleted=frame(spark, [(gone,)], "key int"))
     assert_rows(table.read(), expected.items())
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert len(Folder(spark, lake.gold).names()) == 2
 
 
 def test_compacting_days_keeps_the_rows_and_the_running_batch_apart(spark, lake):

@@ -1,17 +1,26 @@
 """Streaming jobs give the batch answer, in any arrival order and across stops."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from shoptrail.sources.folders import Folder
-from shoptrail.sources.scratch import CHECKPOINT_SETTING, scratch_folder
+from shoptrail.sources.reach import MAX_RANGES, hash_slot, hours_around, slots_of
+from shoptrail.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
 from shoptrail.sources.tables import read_events, read_raw_records
 from shoptrail.sql_text import load_sql
 from shoptrail.streaming import aggregates, dedup, items, visits
-from tests.support import assert_matches_sql, assert_rows, at, event, frame, running_ahead
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    at,
+    event,
+    frame,
+    physical_plan,
+    running_ahead,
+)
 
 JOBS = [
     (aggregates.LiveHourlyRevenue, read_raw_records, "feed_hourly_revenue"),
@@ -38,7 +47,9 @@ def stream_shuffled_with_a_stop(rows, job_class):
     inbox, home = scratch_folder(spark), scratch_folder(spark)
 
     def catch_up(job):
-        job.start(spark.readStream.schema(rows.schema).parquet(inbox)).awaitTermination()
+        query = job.start(spark.readStream.schema(rows.schema).parquet(inbox))
+        query.awaitTermination()
+        return query.lastProgress.numInputRows
 
     for wave in range(3):
         in_wave = F.pmod(F.xxhash64("_metadata.row_index"), 3) == wave
@@ -47,7 +58,8 @@ def stream_shuffled_with_a_stop(rows, job_class):
             with pytest.raises(StreamingQueryException, match="made-up failure"):
                 catch_up(StopsAfterStoring(spark, home))
         else:
-            catch_up(job_class(spark, home))
+            rows_read = catch_up(job_class(spark, home))
+            assert rows_read == rows.where(in_wave).count(), "the batch was not read exactly once"
     return job_class(spark, home).result().withColumnRenamed("timestamp", "event_time").toArrow()
 
 
@@ -65,6 +77,22 @@ def test_shuffled_arrival_with_a_stop(request, stream_results, awkward_dir, job_
     assert_matches_sql(stream_results[request.node.nodeid].result(), load_sql(sql), awkward_dir)
 
 
+def test_a_batch_reaches_only_the_stored_hours_and_slots_near_its_rows(spark):
+    hours = [event(hour * 3600) for hour in range(500)]
+    stored = materialize(frame(spark, hours).coalesce(1))
+    reach = hours_around(frame(spark, [event(1800), event(DAY + 1800)]), timedelta(minutes=30))
+    assert sorted(reach.days) == [at(0).date(), at(DAY).date()]
+    nearby = stored.where(reach.condition).select("event_ts")
+    assert_rows(nearby, [(at(seconds),) for seconds in (0, 3600, DAY, DAY + 3600)])
+    assert "GreaterThanOrEqual(event_ts" in physical_plan(nearby)
+
+    scattered = frame(spark, hours[:: 400 // MAX_RANGES // 2])
+    assert scattered.where(~hours_around(scattered, timedelta(0)).condition).isEmpty()
+    no_day = F.lit(None).cast("date").alias("event_day")
+    undated = spark.range(5000).select("id", no_day, hash_slot(no_day, "id"))
+    assert 0 < undated.where(slots_of(undated.where("id = 7")).condition).count() < 50
+
+
 def test_batches_leave_no_scratch_tables_behind(spark, tmp_path):
     inbox, events = str(tmp_path / "inbox"), frame(spark, [event(0)])
     events.write.parquet(inbox)
