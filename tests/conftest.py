@@ -4,8 +4,9 @@ import pytest
 
 from shoptrail import build_session
 from shoptrail.operators.slicing import MIN_SLICE_ROWS_SETTING
+from shoptrail.sources import scratch
 from tests.awkward import awkward_tables
-from tests.support import Lake, write_tables
+from tests.support import Lake, assert_scalable, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +32,20 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def intermediate_plans_are_checked():
+    """A job's final plan hides what it stored on the way, so every test checks those plans too."""
+    store = scratch._store
+
+    def check_and_store(rows, folder):
+        assert_scalable(rows)
+        return store(rows, folder)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scratch, "_store", check_and_store)
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

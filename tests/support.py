@@ -24,6 +24,7 @@ from shoptrail.sources.tables import TABLE_SCHEMAS
 
 START = datetime(2025, 12, 1, 10)
 JOBS_AT_ONCE = 5
+NEVER_IN_A_PLAN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def at(seconds: float) -> datetime:
@@ -147,6 +148,12 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    """Assert that the plan pairs no rows without a key and calls no Python row by row."""
+    plan = physical_plan(rows)
+    assert not [step for step in NEVER_IN_A_PLAN if step in plan], plan
+
+
 @contextmanager
 def running_ahead(request: pytest.FixtureRequest, work: Callable) -> Iterator[dict[str, Future]]:
     """Call ``work`` with the parameters of every selected test that uses the requesting fixture.

@@ -10,7 +10,7 @@ from shoptrail.plans.quality.lines import ingest_audit
 from shoptrail.plans.reports import gold
 from shoptrail.sources.bronze import read_lines, read_lines_with_origin, spread_for_parsing
 from shoptrail.sources.tables import read_events, read_raw_records, read_table
-from tests.support import physical_plan, raw, running_ahead
+from tests.support import assert_scalable, physical_plan, raw, running_ahead
 
 ALL_JOBS = {
     **jobs.EVENT_REPORTS,
@@ -19,7 +19,6 @@ ALL_JOBS = {
     **jobs.LINE_AUDITS,
     **jobs.RECORD_AUDITS,
 }
-NEVER_IN_A_PLAN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize(
@@ -51,7 +50,10 @@ def test_cleaning_needs_no_shuffle(spark, small_dir):
 def test_audit_parses_each_line_once_and_numbers_none(spark, lake):
     lake.upload(raw())
     plan = physical_plan(ingest_audit(read_lines_with_origin(spark, lake.bronze)))
-    assert plan.count("from_json") == 1 and "Window" not in plan
+    # One step chooses, for each line, between the plain parser and the one for unusual numbers.
+    (parsing,) = [step for step in plan.splitlines() if "from_json" in step]
+    assert "explode(array(if (RLIKE" in parsing and parsing.count("from_json") == 2
+    assert "Window" not in plan
 
 
 def test_lines_are_shuffled_before_parsing_only_while_files_are_few(spark, lake):
@@ -78,7 +80,8 @@ def empty_results(request, spark, empty_dir):
 
     def work(name):
         result = ALL_JOBS[name](*inputs.get(name, (events,)))
-        return physical_plan(result), result.collect()
+        assert_scalable(result)
+        return result.collect()
 
     with running_ahead(request, work) as runs:
         yield runs
@@ -86,6 +89,5 @@ def empty_results(request, spark, empty_dir):
 
 @pytest.mark.parametrize("name", ALL_JOBS)
 def test_job_on_empty_tables(request, empty_results, name):
-    plan, rows = empty_results[request.node.nodeid].result()
-    assert not [step for step in NEVER_IN_A_PLAN if step in plan]
+    rows = empty_results[request.node.nodeid].result()
     assert len(rows) == (9 if name == "field_profile" else 0)
