@@ -117,8 +117,8 @@ class Encoder:
         is_word = np.asarray(pc.match_substring_regex(parts.take(new), _PLAIN_WORD))
         words, others = parts.take(new[is_word]), parts.take(new[~is_word])
         rows[np.append(new[is_word], new[~is_word])] = len(self._parts) + np.arange(len(new))
-        self._ids = pa.concat_arrays([self._ids, self._joined(words), self._whole(others)])
-        self._parts = pa.concat_arrays([self._parts, words, others])
+        ids = pa.concat_arrays([self._ids, self._joined(words), self._whole(others)])
+        self._parts, self._ids = pa.concat_arrays([self._parts, words, others]), ids
         return self._ids.take(rows)
 
     def _in_parts(self, texts: pa.StringArray) -> pa.ListArray:
