@@ -36,6 +36,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of all the inputs that the rows are made from."""
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(inputs.apply(at).stats().sizeInBytes()) for at in range(inputs.size()))
+
+
 def _narrow(known: DataFrame, offered: DataFrame, max_hashes: int) -> DataFrame:
     """Leave out known rows that no offered row can equal, if that needs only a small broadcast."""
     if estimated_bytes(known) <= _WORTH_NARROWING * estimated_bytes(offered):

@@ -11,23 +11,28 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from shoptrail.functions.clock import to_micros
+from shoptrail.operators.joins import scanned_bytes
 from shoptrail.sources.scratch import materialize
 
 SLICE = "_slice"
 _WHOLE = -(2**63)
 
-# A slice aims at SLICE_ROWS rows, but at no more than 1/MIN_SLICES of all rows. MAX_SLICES
-# bounds the sample, which is all that leaves the executors, to about 4 MB.
+# A slice aims at SLICE_ROWS rows, but at no more than 1/MIN_SLICES of all rows.
 SLICE_ROWS = 500_000
 MIN_SLICES = 32
 MAX_SLICES = 8192
 _PROBES_PER_SLICE = 32
+# This bounds the sample, which is all that leaves the executors, to 32 MB.
+_MAX_PROBES = 8 * MAX_SLICES * _PROBES_PER_SLICE
+# More than a stored event takes, so that a guess from file sizes errs toward a denser sample.
+_BYTES_PER_ROW = 64
 
 # Cutting finer than this many rows costs more than it saves. A session may set its own value.
 MIN_SLICE_ROWS_SETTING = "spark.shoptrail.minSliceRows"
@@ -44,15 +49,29 @@ def _slice_rows(spark: SparkSession, total: int) -> int:
     return max(total // slices, int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))))
 
 
+def _sample(placed: DataFrame) -> tuple[pa.Table, float]:
+    """Enough rows to place the cuts, and the share of all rows that they are.
+
+    The share is guessed from the size of the input. Rows are counted only if it was far off.
+    """
+
+    def rate_for(total: float) -> float:
+        return min(_PROBES_PER_SLICE / _slice_rows(placed.sparkSession, int(total)), 1.0)
+
+    rate = rate_for(scanned_bytes(placed) / _BYTES_PER_ROW)
+    sample = placed.sample(rate, seed=0).limit(_MAX_PROBES).toArrow()
+    if len(sample) == _MAX_PROBES or rate_for(len(sample) / rate) > 2 * rate:
+        rate = rate_for(placed.count())
+        sample = placed.sample(rate, seed=0).toArrow()
+    return sample, rate
+
+
 def _sample_cuts(placed: DataFrame) -> dict[int, list[float]]:
     """For rows of (group, position), the cuts of each group that exceeds one slice."""
-    total = placed.count()
-    slice_rows = _slice_rows(placed.sparkSession, total)
-    if total <= slice_rows:
-        return {}
-    stride = min(_PROBES_PER_SLICE, slice_rows)
+    sample, rate = _sample(placed)
+    stride = math.ceil(rate * _slice_rows(placed.sparkSession, int(len(sample) / rate)))
     probes = defaultdict(list)
-    for group, position in placed.sample(stride / slice_rows, seed=0).collect():
+    for group, position in zip(*[column.to_pylist() for column in sample.columns]):
         if math.isfinite(position):
             probes[group].append(position)
     return {group: sorted(at)[stride::stride] for group, at in probes.items() if len(at) > stride}
@@ -92,8 +111,8 @@ class _Cuts:
 def slice_large_groups(rows: DataFrame, keys: Sequence[str], along: str) -> DataFrame:
     """Add the column ``SLICE``, which within a group never falls as ``along`` rises.
 
-    ``along`` is a non-null number or timestamp. Groups of ordinary size stay whole. This counts
-    and samples ``rows`` right away, so pass a scan or a materialized table, not a costly plan.
+    ``along`` is a non-null number or timestamp. Groups of ordinary size stay whole. This
+    samples ``rows`` right away, so pass a scan or a materialized table, not a costly plan.
     """
     return _Cuts(rows, keys, along).number_slices(rows)
 
