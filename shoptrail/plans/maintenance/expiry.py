@@ -53,7 +53,9 @@ def expire_bronze(
     update_staging_partitions(spark, namespace, path, dropped=expired)
     keep_until = (now + recoverable).date()
     target = Folder(spark, f"{bronze.path}-expired") / f"keep_until={keep_until}"
-    for_each(lambda folder: (bronze / folder).move_into(target / folder), expired)
+    whole_days = tuple(day for day in days if not first_kept.startswith(day))
+    moving = [*whole_days, *[folder for folder in expired if not folder.startswith(whole_days)]]
+    for_each(lambda folder: (bronze / folder).move_into(target / folder), moving)
     log.info("moved %d landing minutes of %s to %s", len(expired), path, target.path)
     return expired
 

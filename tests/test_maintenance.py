@@ -201,6 +201,13 @@ def test_batch_without_its_marker_is_unseen_and_can_be_retried(spark, lake, monk
     assert_rows(table.read([None, SECOND_DAY]), [(None, 3)])
 
 
+def test_the_files_of_a_day_are_sorted_so_that_scans_can_skip_most_of_them(spark, lake):
+    schema = "day date, id int"
+    rows = frame(spark, [(FIRST_DAY, n * 37 % 100) for n in range(100)], schema).repartition(4)
+    AppendTable(spark, lake.gold, schema, day="day", order="id").append(0, rows)
+    assert_rows(spark.read.parquet(lake.gold).select("id"), zip(range(100)), ordered=True)
+
+
 def test_keyed_table_follows_a_dict_and_is_rewritten_in_time(spark, lake):
     schema, expected = "key int, value int", {}
     table = KeyedTable(spark, lake.gold, schema, ["key"])
