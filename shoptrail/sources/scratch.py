@@ -9,9 +9,12 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.session import changed_settings
 from shoptrail.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# By default, shuffle files stay on the executors until a garbage collection happens to notice.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -69,12 +72,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stored_result(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a function of a DataFrame materialize its result and free the tables behind it."""
+    """Make a step materialize its result, and free the tables and shuffles behind it."""
 
     @wraps(step)
     def run(rows: DataFrame, *arguments, **options) -> DataFrame:
         folder = scratch_folder(rows.sparkSession)
-        with scratch_scope():
+        with scratch_scope(), changed_settings(rows.sparkSession, _FREE_SHUFFLES):
             return _store(step(rows, *arguments, **options), folder)
 
     return run
