@@ -15,8 +15,8 @@ from shoptrail.sources.tables import read_events
 DAY_HOURS = 24
 WEEK_DAYS = 7
 WEEK_HOURS = WEEK_DAYS * DAY_HOURS
-# A purchase this many hours before the cut-off counts half as much as one right before it.
-HALF_LIFE_HOURS = 4 * WEEK_HOURS
+# A purchase this many weeks before the cut-off counts half as much as one right before it.
+HALF_LIFE_WEEKS = 4
 
 
 def _relative(levels: dict[int, float], size: int, missing: float) -> Column:
@@ -46,11 +46,16 @@ def _weekly_rhythm(past: DataFrame) -> Column:
 
 
 def _weight(hour: Column) -> Column:
-    return F.pow(2, hour / HALF_LIFE_HOURS)
+    """Weights fade week by week, so that no hour or weekday counts more than another."""
+    return F.pow(2, F.floor(hour / WEEK_HOURS) / HALF_LIFE_WEEKS)
 
 
 def _weight_between(first: Column, end: Column) -> Column:
-    return (_weight(end) - _weight(first)) / (2 ** (1 / HALF_LIFE_HOURS) - 1)
+    def before(hour: Column) -> Column:
+        earlier_weeks = WEEK_HOURS / (2 ** (1 / HALF_LIFE_WEEKS) - 1)
+        return _weight(hour) * (earlier_weeks + F.pmod(hour, WEEK_HOURS))
+
+    return before(end) - before(first)
 
 
 def _open_since(past: DataFrame) -> DataFrame:

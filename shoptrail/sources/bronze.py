@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shoptrail.functions.clock import instant, minute_keys
+from shoptrail.operators.joins import estimated_bytes
 from shoptrail.schema import MINUTE_KEYS, RAW_FIELDS, text_fields
 from shoptrail.session import configure
 from shoptrail.sources.json_lines import is_blank, judge_lines
@@ -47,7 +48,9 @@ def land_records(records: DataFrame, path: str) -> None:
 
 
 def _read_landed(spark: SparkSession, path: str) -> DataFrame:
-    return configure(spark).read.schema(LANDED_SCHEMA).options(**LINE_BREAK).text(path)
+    lines = configure(spark).read.schema(LANDED_SCHEMA).options(**LINE_BREAK).text(path)
+    # Without any file, Spark would take the folder columns for data, which text cannot have.
+    return lines if estimated_bytes(lines) else lines.limit(0)
 
 
 def read_bronze(spark: SparkSession, path: str) -> DataFrame:

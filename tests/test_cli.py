@@ -82,7 +82,7 @@ def test_a_table_gains_a_column_loses_a_user_and_outlives_its_files(spark, run,
     assert result("verify", "--bronze", "--silver").isEmpty()
     run("backfill", *tables, "--day", "2025-12-01")
     run("expire", "--bronze", "--namespace", "--keep-days", "1")
-    assert not data_files(lake.bronze)
+    assert not data_files(lake.bronze) and result("audit", "ingest_audit", "--bronze").isEmpty()
     assert_rows(result("sql", "SELECT user_id, build FROM silver_events", *tables), [("u", 7)])
 
 
