@@ -17,6 +17,8 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Discovering partitions need not list every file again for its size.
     "spark.sql.hive.gatherFastStats": "false",
+    # No level of a calendar has the default 32 folders, so all would be listed one by one.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "23",
 }
 MIN_LISTING_TASKS = 32
 
