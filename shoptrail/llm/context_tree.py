@@ -48,7 +48,7 @@ def byte_grams(depth: int) -> Keys:
     The coded bytes are the words with A-Z lower-cased and one space between them, and a line feed
     for the end. Line feeds also stand for what lies before the start.
     """
-    return Keys("gram", "long", partial(_grams, depth))
+    return Keys("gram", "long", partial(_grams, depth), batch_bytes=3 * 2**19)
 
 
 def _decisions(grams: DataFrame) -> DataFrame:
@@ -137,15 +137,13 @@ def _mix_downwards(nodes: DataFrame, depth: int) -> DataFrame:
 
 
 @stored_result
-def _build_nodes(documents: DataFrame, depth: int) -> DataFrame:
-    counts = count_keys(documents, byte_grams(depth))
+def _build_nodes(counts: DataFrame, depth: int) -> DataFrame:
     return _mix_downwards(materialize(_weigh_upwards(counts, depth)), depth)
 
 
 @stored_result
-def _code_lengths(documents: DataFrame, nodes: DataFrame, depth: int) -> DataFrame:
-    grams = materialize(count_keys(documents, byte_grams(depth)).select("gram"))
-    decisions = _decisions(grams)
+def _code_lengths(grams: DataFrame, nodes: DataFrame, depth: int) -> DataFrame:
+    decisions = _decisions(grams.select("gram").distinct())
     leaves = nodes.where(F.col("depth") == depth)
     chance = F.when(F.col("bit") == 1, F.col("p1")).otherwise(F.col("p0"))
     at_leaves = decisions.join(leaves, "node").select("gram", chance.alias("chance"))
@@ -163,21 +161,25 @@ def _code_lengths(documents: DataFrame, nodes: DataFrame, depth: int) -> DataFra
 
 @dataclass(frozen=True)
 class ContextTree:
-    """A trained model: the table ``(depth, node, p0, p1)``, and its longest context in bytes."""
+    """A trained model: the table ``(depth, node, p0, p1)``, its depth, and its gram counts."""
 
     nodes: DataFrame
     depth: int
+    counts: DataFrame
 
     def code_lengths(self, documents: DataFrame) -> dict[Keys, DataFrame]:
-        """The ``bits`` that the last byte costs, for every gram of the documents."""
-        return {byte_grams(self.depth): _code_lengths(documents, self.nodes, self.depth)}
+        """The ``bits`` of the last byte, for every gram of the training texts and of these."""
+        keys = byte_grams(self.depth)
+        grams = self.counts.union(count_keys(documents, keys))
+        return {keys: _code_lengths(grams, self.nodes, self.depth)}
 
 
 def train_context_tree(documents: DataFrame, depth: int = DEPTH) -> ContextTree:
     """Learn from every byte of all documents. A repeated row counts each time."""
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from 0 to {MAX_DEPTH}")
-    return ContextTree(_build_nodes(documents, depth), depth)
+    counts = count_keys(documents, byte_grams(depth))
+    return ContextTree(_build_nodes(counts, depth), depth, counts)
 
 
 def _scores() -> list[Column]:
@@ -209,8 +211,8 @@ def evaluate_context_tree(documents: DataFrame, held_out: Column, depth: int = D
     """
     training = documents.where(~held_out)
     tree, unigrams = train_context_tree(training, depth), train_unigrams(training)
-    sums = sum_over_keys(documents, {**tree.code_lengths(documents), TOKENS: unigrams.terms()})
-    return sums.select(
+    tables = {**tree.code_lengths(documents.where(held_out)), TOKENS: unigrams.terms()}
+    return sum_over_keys(documents, tables).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

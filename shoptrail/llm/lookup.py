@@ -6,6 +6,7 @@ and the answers meet the block again in a cogroup. Even the commonest key has on
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -20,31 +21,53 @@ from pyspark.sql.types import StructType
 
 from shoptrail.llm.batches import for_python, segment_sums, small_batches
 from shoptrail.llm.corpus import or_empty, spread, text_bytes
+from shoptrail.sources.scratch import stored_result
 
 BLOCK_BYTES = 16 * 2**20
-_BATCH_BYTES = 2 * 2**20
 _BATCHES_PER_COUNT = 5
 
 
 @dataclass(frozen=True)
 class Keys:
-    """A way to split texts into keys."""
+    """A way to split texts into keys, and the bytes of text that may be split at once."""
 
     name: str
     sql_type: str
     split: Callable[[pa.StringArray], pa.ListArray]
+    batch_bytes: int
+
+    def _lists(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.ListArray]:
+        # Arrow's pool would otherwise keep the peak of every earlier step of this worker.
+        pa.default_memory_pool().release_unused()
+        return (self.split(batch["text"]) for batch in small_batches(batches, self.batch_bytes))
 
     def count_in(self, batches: Iterable[pa.RecordBatch]) -> pa.Table:
         """The distinct keys of some rows, each with its ``count``."""
-        counts = [
-            self.split(batch["text"]).flatten().value_counts()
-            for batch in small_batches(batches, _BATCH_BYTES)
-        ]
-        grouped = pa.Table.from_struct_array(pa.chunked_array(counts)).group_by("values", False)
-        totals = grouped.aggregate([("counts", "sum")])
-        return pa.table({self.name: totals["values"], "count": totals["counts_sum"]})
+
+        def total(rows: pa.Table, aggregate: tuple) -> pa.Table:
+            grouped = rows.group_by(self.name, use_threads=False)
+            return grouped.aggregate([aggregate]).rename_columns([self.name, "count"])
+
+        occurrences = (pa.table({self.name: lists.flatten()}) for lists in self._lists(batches))
+        counts = [total(keys, ([], "count_all")) for keys in occurrences]
+        return total(pa.concat_tables(counts), ("count", "sum"))
+
+    def sum_in(self, block: pa.Table, values: pa.Table) -> dict[str, np.ndarray]:
+        """For each text, the number of its keys and the sums of their ``values``."""
+        values = values.filter(values[self.name].is_valid())
+        names = values.drop_columns(self.name).column_names
+        padded = {name: np.append(values[name].to_numpy(), 0) for name in names}
+        sums = defaultdict(list)
+        for lists in self._lists(block.to_batches()):
+            offsets = lists.offsets.to_numpy().astype(np.int64)
+            rows = pc.index_in(lists.flatten(), values[self.name]).fill_null(len(values)).to_numpy()
+            sums[f"n_{self.name}s"].append(np.diff(offsets))
+            for name, column in padded.items():
+                sums[name].append(segment_sums(column[rows], offsets))
+        return {name: np.concatenate(parts) for name, parts in sums.items()}
 
 
+@stored_result
 def count_keys(documents: DataFrame, keys: Keys) -> DataFrame:
     """Each distinct key of all texts with its ``count``."""
 
@@ -70,19 +93,10 @@ def _answers(blocks: DataFrame, keys: Keys, values: DataFrame) -> DataFrame:
 
 
 def _sum_block(columns: Mapping[Keys, list[str]], block: pa.Table, answers: pa.Table) -> pa.Table:
-    tables = {keys: answers.filter(answers[keys.name].is_valid()) for keys in columns}
-    results = []
-    for batch in small_batches(block.to_batches(), _BATCH_BYTES):
-        sums = {"doc_id": batch["doc_id"]}
-        for keys, table in tables.items():
-            lists = keys.split(batch["text"])
-            offsets = lists.offsets.to_numpy().astype(np.int64)
-            rows = pc.index_in(lists.flatten(), table[keys.name]).fill_null(len(table)).to_numpy()
-            sums[f"n_{keys.name}s"] = np.diff(offsets)
-            for name in columns[keys]:
-                sums[name] = segment_sums(np.append(table[name].to_numpy(), 0)[rows], offsets)
-        results.append(pa.record_batch(sums))
-    return pa.Table.from_batches(results)
+    sums = {"doc_id": block["doc_id"]}
+    for keys, names in columns.items():
+        sums |= keys.sum_in(block, answers.select([keys.name, *names]))
+    return pa.table(sums)
 
 
 def sum_over_keys(

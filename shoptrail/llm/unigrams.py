@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.lookup import Keys, count_keys
-from shoptrail.sources.scratch import materialize
 
 # No lower-cased word can be spelled like this.
 _END = "END"
@@ -20,7 +19,7 @@ def _tokens(texts: pa.StringArray) -> pa.ListArray:
 
 
 # The words of a text with A-Z lower-cased, and then one end token.
-TOKENS = Keys("token", "string", _tokens)
+TOKENS = Keys("token", "string", _tokens, batch_bytes=8 * 2**20)
 
 
 @dataclass(frozen=True)
@@ -44,6 +43,6 @@ class Unigrams:
 
 def train_unigrams(documents: DataFrame) -> Unigrams:
     """Count the tokens of all documents."""
-    counts = materialize(count_keys(documents, TOKENS))
+    counts = count_keys(documents, TOKENS)
     total, distinct = counts.agg(F.sum("count"), F.count("*")).first()
     return Unigrams(counts, total or 0, distinct)
