@@ -58,8 +58,9 @@ RULES = (
     share_rule("teasers", "n_ellipsis_lines", "n_lines", most=0.3),
     share_rule("few_letters", "n_letter_words", "n_words", least=0.8),
     share_rule("shouting", "n_capital_runs", "n_words", most=0.5),
-    share_rule("abusive", "n_insults", "n_words", most=0.01),
 )
+# Abusive text can be well written, and some corpora need it, so this rule must be asked for.
+ABUSIVE = share_rule("abusive", "n_insults", "n_words", most=0.005)
 
 
 @dataclass(frozen=True)
@@ -160,10 +161,12 @@ def keep_passing(
 
 
 def run_quality_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's basic counts, whether it is too short or repetitive, and the verdict."""
-    judged = judge_documents(read_documents(spark, data_dir), reported=BASE_MEASURES)
-    base_failed = TOO_SHORT.rejects(BASE_MEASURES) | REPETITIVE.rejects(BASE_MEASURES)
-    kept = F.isnull("rejected_by")
-    return judged.select(
-        "doc_id", *BASE_MEASURES, base_failed.alias("base_failed"), kept.alias("kept")
+    """Each document's counts and verdict, and whether it is too short, repetitive or abusive."""
+    reported = (*BASE_MEASURES, "n_insults")
+    return judge_documents(read_documents(spark, data_dir), reported=reported).select(
+        "doc_id",
+        *BASE_MEASURES,
+        (TOO_SHORT.rejects(reported) | REPETITIVE.rejects(reported)).alias("base_failed"),
+        F.isnull("rejected_by").alias("kept"),
+        ABUSIVE.rejects(reported).alias("abusive"),
     )

@@ -4,8 +4,10 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from shoptrail.llm.quality import (
+    ABUSIVE,
     BASE_MEASURES,
     REPETITIVE,
+    RULES,
     TOO_SHORT,
     Rule,
     RuleProfile,
@@ -55,8 +57,8 @@ def test_each_rule_rejects_its_kind_of_text(spark):
         None: f"{clean} A closer look at an oxymoron.",
     }
     rows = list(enumerate(spoilt.values()))
-    judged = judge_documents(documents(spark, rows)).select("doc_id", "rejected_by")
-    assert_rows(judged, enumerate(spoilt))
+    judged = judge_documents(documents(spark, rows), [*RULES, ABUSIVE])
+    assert_rows(judged.select("doc_id", "rejected_by"), enumerate(spoilt))
 
 
 def test_passing_rows_keep_all_their_columns(spark):
@@ -92,9 +94,11 @@ def test_a_later_rule_never_sees_a_rejected_document(spark, monkeypatch):
 def test_verdicts_agree_with_the_labels(spark, medium_dir):
     verdicts = run_quality_cascade(spark, medium_dir)
     rows = verdicts.join(spark.read.parquet(f"{medium_dir}/labels.parquet"), "doc_id").collect()
-    clean = [row.kept for row in rows if row.quality and not row.toxic and not row.base_failed]
+    clean = [row.kept for row in rows if row.quality and not row.base_failed]
     junk = [row.kept for row in rows if not row.quality]
     assert sum(clean) >= 0.99 * len(clean) and sum(junk) <= 0.05 * len(junk)
+    flagged = [row.toxic for row in rows if row.abusive]
+    assert all(flagged) and len(flagged) > sum(row.toxic for row in rows) / 2
     assert not any(row.kept and row.base_failed for row in rows)
     plan = physical_plan(verdicts)
     assert not any(step in plan for step in ("Python", "Arrow", "Pandas", "Join"))
