@@ -12,7 +12,7 @@ DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string, n_cha
 PAGE_SCHEMA = "page_id bigint, url string, html string"
 
 # A word is a run of anything but ASCII white space.
-SPACE = r"[\x20\x09-\x0D]+"
+WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
 # The columns that identify and order documents even where ids are null or used twice.

@@ -1,11 +1,12 @@
 """Counts that describe a text, as column expressions that need no shuffle and no Python."""
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoptrail.llm.corpus import SPACE, WORD, word_count
+from shoptrail.llm.corpus import WHITE_SPACE, WORD, word_count
 
 WINDOW_WORDS = 3
 # Common English insults. One of them says little; many mark a text as abusive.
@@ -14,6 +15,7 @@ INSULTS = (
     "scumbag stupid trash vermin worthless"
 ).split()
 
+_BULLETS = [f"{mark} " for mark in "•‣◦▪*-"]
 _POSITION_BITS = 31
 
 
@@ -76,6 +78,18 @@ def _matches(pattern: str) -> Callable[[Column], Column]:
     return lambda text: F.regexp_count(text, F.lit(pattern))
 
 
+def _lines_where(test: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    def count(text: Column) -> Column:
+        lines = F.split(F.replace(text, F.lit("\r")), "\n")
+        return F.size(F.filter(lines, lambda line: test(F.trim(line))))
+
+    return count
+
+
+def _word_chars(text: Column) -> Column:
+    return F.length(reduce(lambda rest, gap: F.replace(rest, F.lit(gap)), WHITE_SPACE, text))
+
+
 def _insults(text: Column) -> Column:
     def count(lowered: Column) -> Column:
         # A plain search is several times faster than the pattern, and rules out most texts.
@@ -88,13 +102,13 @@ def _insults(text: Column) -> Column:
 
 MEASURES: dict[str, Callable[[Column], Column]] = {
     "n_words": word_count,
-    "word_chars": lambda text: F.length(F.regexp_replace(text, SPACE, "")),
+    "word_chars": _word_chars,
     "n_symbols": _matches("[#*$%&|<>]"),
     "n_dup_lines": duplicate_lines,
     "n_repeat_words": repeat_words,
     "n_lines": lambda text: F.size(_lines(text)),
-    "n_bullet_lines": _matches(r"(?m)^[ \t]*[•‣◦▪*-] "),
-    "n_ellipsis_lines": _matches(r"(?m)(?:\.\.\.|…)[ \t]*$"),
+    "n_bullet_lines": _lines_where(lambda line: F.substring(line, 1, 2).isin(_BULLETS)),
+    "n_ellipsis_lines": _lines_where(lambda line: line.endswith("...") | line.endswith("…")),
     "n_letter_words": _matches(r"\p{L}[^\x20\x09-\x0D]*"),
     "n_capital_runs": _matches(r"\p{Lu}{2,}"),
     "n_insults": _insults,
