@@ -53,23 +53,21 @@ def id_order() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
 
 
-def document_key() -> list[Column]:
-    """The columns of ``KEY``. They are equal for rows that repeat both id and text."""
-    digest = F.xxhash64("text", F.isnull("text"), F.isnull("doc_id"))
+def document_key(*columns: str) -> list[Column]:
+    """The columns of ``KEY``. They are equal for rows that repeat id, text and ``columns``."""
+    names = ("doc_id", "text", *columns)
+    digest = F.xxhash64(*names[1:], *map(F.isnull, names))
     return [id_order().alias(KEY[0]), digest.alias(KEY[1])]
 
 
 def keyed_rows(documents: DataFrame, *columns: str) -> DataFrame:
-    """``KEY``, ``columns`` and the whole document in the struct ``row``, where no name clashes."""
-    return documents.select(*document_key(), *columns, F.struct("*").alias("row"))
+    """The ``document_key``, and the whole document in the struct ``row``, where no name clashes."""
+    return documents.select(*document_key(*columns), F.struct("*").alias("row"))
 
 
 def distinct_keyed_rows(documents: DataFrame, *columns: str) -> DataFrame:
-    """One of the ``keyed_rows`` that agree in ``KEY`` and ``columns``.
-
-    Spark drops the copies within each task before it shuffles.
-    """
-    copies = Window.partitionBy(*KEY, *columns).orderBy(*KEY)
+    """One of the ``keyed_rows`` for each key. Each task drops copies before the shuffle."""
+    copies = Window.partitionBy(*KEY).orderBy(*KEY)
     numbered = keyed_rows(documents, *columns).withColumn("copy", F.row_number().over(copies))
     return numbered.where(F.col("copy") == 1).drop("copy")
 

@@ -93,15 +93,11 @@ class Mix:
         copies = (
             self._with_taken()
             .where(F.col("size") > 0)
-            .groupBy(*KEY, F.col("source").alias("of_source"))
+            .groupBy(*KEY)
             .agg(F.round(F.sum("taken") / F.max("size")).cast("int").alias("copies"))
         )
-        return (
-            distinct_keyed_rows(documents, "source")
-            .join(copies, list(KEY))
-            .where(F.equal_null("source", "of_source"))
-            .select(F.inline(F.array_repeat("row", F.col("copies"))))
-        )
+        rows = distinct_keyed_rows(documents, "source").join(copies, list(KEY))
+        return rows.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
 def _div(dividend: Column, divisor: Column) -> Column:
@@ -238,7 +234,7 @@ def mix_sources(
     """
     size = word_count(or_empty()).alias("size")
     texts = spread(documents.select("doc_id", "text", "source"))
-    sized = materialize(texts.select("doc_id", *document_key(), "source", size))
+    sized = materialize(texts.select("doc_id", *document_key("source"), "source", size))
     sources = materialize(_targets(sized, weights, share, max_repeats))
     count, words = sources.agg(F.count("*"), F.coalesce(F.sum("target"), F.lit(0.0))).first()
     if block_words is None:
