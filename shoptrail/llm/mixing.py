@@ -5,13 +5,15 @@ that stream is cut into blocks of equal size. Its k-th block bids ``target / (2k
 quotients win the places of the mix, in order, and a fixed number of places make a shard. So every
 shard has a whole number of blocks from each source, and every run of shards from the first is as
 near to the targets as whole blocks can be.
+
+Running totals are taken range by range, so no task holds a whole source, or all sources.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.corpus import (
@@ -23,8 +25,9 @@ from shoptrail.llm.corpus import (
     spread,
     word_count,
 )
-from shoptrail.operators.joins import lookup_join
-from shoptrail.sources.scratch import materialize
+from shoptrail.operators.scans import Scan, group_total, running_total, scan_groups
+from shoptrail.operators.slicing import SLICE, slice_in_order
+from shoptrail.sources.scratch import materialize, stored_result
 
 WEIGHT_CYCLE = (5, 2, 1)
 MAX_REPEATS = 3
@@ -32,9 +35,6 @@ SHARD_BLOCKS = 4096
 # By default a block has this many words, or fewer if sources would get too few blocks.
 MAX_BLOCK_WORDS = 512
 BLOCKS_PER_SOURCE = 1024
-# The table with one row per source is ranked in a single task.
-MAX_SOURCES = 5_000_000
-_MIN_BUCKETS = 256
 
 
 @dataclass(frozen=True)
@@ -104,38 +104,16 @@ def _div(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def _total_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
-) -> DataFrame:
-    """Add the sum of ``value`` over the earlier rows of a group, sorting only within buckets.
-
-    The column ``bucket`` never falls along ``order``.
-    """
-    earlier = (Window.unboundedPreceding, -1)
-    in_bucket = Window.partitionBy(*keys, "bucket").orderBy(*order).rowsBetween(*earlier)
-    in_group = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(*earlier)
-    carries = (
-        rows.groupBy(*keys, "bucket")
-        .agg(F.sum(value).alias("carry"))
-        .withColumn("carry", F.coalesce(F.sum("carry").over(in_group), F.lit(0)))
-    )
-    within = rows.withColumn(name, F.coalesce(F.sum(value).over(in_bucket), F.lit(0)))
-    joined = lookup_join(within, carries, [*keys, "bucket"])
-    return joined.withColumn(name, F.col(name) + F.col("carry")).drop("carry", "bucket")
-
-
-def _within_limit(sources: DataFrame) -> DataFrame:
-    stored = materialize(sources)
-    if stored.count() > MAX_SOURCES:
-        raise ValueError(f"there are more than {MAX_SOURCES} sources; group them first")
-    return stored
+def _scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
+    return scan_groups(slice_in_order(rows, [*keys, *order]), keys, order, **scans).drop(SLICE)
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE) -> DataFrame:
     """Deal the weights of ``cycle`` to the sources in turn, by code point and with null last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.get(F.lit([float(weight) for weight in cycle]), turn % len(cycle))
-    return _within_limit(documents.select("source").distinct()).withColumn("weight", weight)
+    sources = documents.select("source", F.isnull("source").alias("is_null")).distinct()
+    numbered = _scan(sources, [], ["is_null", "source"], turn=running_total(F.lit(1)))
+    turn = ((F.col("turn") - 1) % len(cycle)).cast("int")
+    return numbered.select("source", F.get(F.lit(list(map(float, cycle))), turn).alias("weight"))
 
 
 def _targets(sized: DataFrame, weights: DataFrame, share: float, max_repeats: int) -> DataFrame:
@@ -145,28 +123,31 @@ def _targets(sized: DataFrame, weights: DataFrame, share: float, max_repeats: in
     source have, the rest get a certain number of words per weight; the largest of these is right.
     """
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    sources = _within_limit(
+    weight, limit = F.col("weight"), F.col("limit")
+    sources = (
         sizes.unionByName(weights.select("source", "weight"), allowMissingColumns=True)
         .groupBy("source")
         .agg(
             F.sum("source_size").alias("source_size"),
-            F.greatest(F.sum("weight").cast("double"), F.lit(0.0)).alias("weight"),
+            F.greatest(F.sum(weight).cast("double"), F.lit(0.0)).alias("weight"),
         )
         .dropna(subset="source_size")
+        .withColumn("limit", F.when(weight > 0, F.col("source_size") * max_repeats).otherwise(0))
+        .withColumn("room", F.try_divide(limit, weight))
     )
-    limit = F.when(F.col("weight") > 0, F.col("source_size") * max_repeats).otherwise(0)
-    in_turn = Window.orderBy(F.try_divide(limit, "weight"), "source")
-    everywhere = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = share * F.sum("source_size").over(everywhere) - F.sum(limit).over(in_turn) + limit
-    weight_before = F.sum("weight").over(in_turn) - F.col("weight")
-    weight_left = F.sum("weight").over(everywhere) - weight_before
-    target = F.col("weight") * F.coalesce(F.max("per_weight").over(everywhere), F.lit(0.0))
-    return sources.withColumn("per_weight", F.try_divide(words_left, weight_left)).select(
-        "source",
-        F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))).alias("source_no"),
-        "source_size",
-        F.least(limit.cast("double"), target).alias("target"),
-    )
+    totals = {
+        "source_no": running_total(F.lit(1)),
+        "limits_so_far": running_total(limit),
+        "weight_so_far": running_total(weight),
+        "all_words": group_total("source_size"),
+        "all_weight": group_total(weight),
+    }
+    in_turn = materialize(_scan(sources, [], ["room", "source"], **totals))
+    words_left = share * F.col("all_words") - F.col("limits_so_far") + limit
+    weight_left = F.col("all_weight") - F.col("weight_so_far") + weight
+    (per_weight,) = in_turn.agg(F.max(F.try_divide(words_left, weight_left))).first()
+    target = F.least(limit.cast("double"), weight * (per_weight or 0.0))
+    return in_turn.select("source", "source_no", "source_size", target.alias("target"))
 
 
 def _bids(parties: DataFrame, seats: int, divisor: float) -> Column:
@@ -179,6 +160,7 @@ def _bids(parties: DataFrame, seats: int, divisor: float) -> Column:
         divisor /= 2
 
 
+@stored_result
 def apportion(parties: DataFrame, seats: int) -> DataFrame:
     """Give ``seats`` to ``(source_no, target, most)`` by highest Sainte-Laguë quotients.
 
@@ -197,24 +179,24 @@ def apportion(parties: DataFrame, seats: int) -> DataFrame:
         .repartition(cores, "source_no", "first")
         .withColumn("last", F.least("last", F.col("first") + run - 1))
         .withColumn("block", F.explode(F.sequence("first", "last")))
-        .withColumn("quotient", F.col("target") / (2 * F.col("block") + 1))
-        .withColumn("bucket", F.floor(total / (2 * run) / F.col("quotient")))
     )
-    ranked = _total_before(offers, [], [F.desc("quotient"), "source_no"], F.lit(1), "place")
-    return ranked.where(F.col("place") < seats).select("source_no", "block", "place")
+    quotient = F.col("target") / (2 * F.col("block") + 1)
+    falling = offers.select("source_no", "block", (-quotient).alias("falling"))
+    ranked = _scan(falling, [], ["falling", "source_no"], rank=running_total(F.lit(1)))
+    winners = ranked.where(F.col("rank") <= seats)
+    return winners.select("source_no", "block", (F.col("rank") - 1).alias("place"))
 
 
+@stored_result
 def _lay_out(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
     """Add the source's columns and each document's ``start`` in a seeded order of its source."""
-    bucket_bits = (max(math.isqrt(sized.count()), _MIN_BUCKETS) - 1).bit_length()
-    numbered = sources.withColumnRenamed("source", "named")
     drawn = (
-        sized.join(numbered, F.equal_null("source", "named"))
+        sized.join(sources.withColumnRenamed("source", "named"), F.equal_null("source", "named"))
         .withColumn("draw", F.xxhash64(F.lit(seed), *KEY))
-        .withColumn("bucket", F.shiftright("draw", 64 - bucket_bits))
+        .drop("named")
     )
-    placed = _total_before(drawn, ["source_no"], ["draw", *KEY], F.col("size"), "start")
-    return placed.drop("named", "draw")
+    placed = _scan(drawn, ["source_no"], ["draw", *KEY], end=running_total("size"))
+    return placed.withColumn("start", F.col("end") - F.col("size")).drop("draw", "end")
 
 
 def mix_sources(
@@ -235,7 +217,7 @@ def mix_sources(
     size = word_count(or_empty()).alias("size")
     texts = spread(documents.select("doc_id", "text", "source"))
     sized = materialize(texts.select("doc_id", *document_key("source"), "source", size))
-    sources = materialize(_targets(sized, weights, share, max_repeats))
+    sources = _targets(sized, weights, share, max_repeats)
     count, words = sources.agg(F.count("*"), F.coalesce(F.sum("target"), F.lit(0.0))).first()
     if block_words is None:
         fitting = int(words) // (max(count, 1) * BLOCKS_PER_SOURCE)
@@ -248,8 +230,7 @@ def mix_sources(
         _div(F.col("place"), F.lit(shard_blocks)).alias("shard"),
         (F.col("place") % shard_blocks).alias("slot"),
     )
-    placed = materialize(_lay_out(sized, sources, seed))
-    return Mix(sources, placed, materialize(blocks), block_words, max_repeats)
+    return Mix(sources, _lay_out(sized, sources, seed), blocks, block_words, max_repeats)
 
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
