@@ -5,15 +5,17 @@ the whole corpus, and wherever a span is not the first of its kind, its sentence
 and positions are joined; the texts are shuffled once, to meet their cuts.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from shoptrail.llm.batches import for_python, offsets_of, sentences, small_batches
 from shoptrail.llm.corpus import KEY, document_key, keyed_rows, or_empty, read_documents, spread
@@ -22,6 +24,21 @@ from shoptrail.sources.scratch import materialize, stored_result
 
 _BATCH_BYTES = 2**20
 _SPAN_SCHEMA = "key_id long, key_digest long, start int, end int, span binary"
+_WORD_AND_GAP = re.compile(r"(\S+)\s*")
+# The usual and the greatest number of words in a clause.
+_CLAUSE_WORDS, _MAX_CLAUSE_WORDS = 4, 12
+
+
+def clauses(sentence: str) -> list[str]:
+    """Split after words chosen by hash, so that a passage is split alike wherever it stands."""
+    cuts, words = [0], 0
+    for word in _WORD_AND_GAP.finditer(sentence):
+        words += 1
+        is_chosen = xxh3_64_intdigest(word[1].lower().encode()) % _CLAUSE_WORDS == 0
+        if is_chosen or words == _MAX_CLAUSE_WORDS:
+            cuts.append(word.end())
+            words = 0
+    return [sentence[start:end] for start, end in pairwise([*cuts, len(sentence)]) if start < end]
 
 
 @dataclass(frozen=True)
@@ -30,12 +47,23 @@ class SpanShape:
 
     It is ``sentences`` long, but grows until it has ``min_words``, since a few short sentences
     repeat by chance. It ends early with ``enough_words``, so that a passage of one or two long
-    sentences is found too.
+    sentences is found too. Where text runs on for more than ``run_on_words`` without a stop, as in
+    transcripts and keyword lists, its ``clauses`` count as sentences.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    run_on_words: int = 50
+
+    def split(self, text: str) -> Iterator[tuple[int, list[str]]]:
+        """The length of each sentence in code points, and its words in lower case."""
+        for sentence in sentences(text):
+            words = sentence.lower().split()
+            if len(words) <= self.run_on_words:
+                yield len(sentence), words
+            else:
+                yield from ((len(clause), clause.lower().split()) for clause in clauses(sentence))
 
     def ends(self, words: np.ndarray) -> np.ndarray:
         """For sentences of so many words each, where the span that begins with each one ends."""
@@ -60,9 +88,9 @@ def _hash_spans(shape: SpanShape, batches: Iterable[pa.RecordBatch]) -> Iterator
         spellings, facts = [], []
         for row, text in enumerate(batch["text"].to_pylist()):
             end = 0
-            for sentence in sentences(text):
-                start, end = end, end + len(sentence)
-                if words := sentence.lower().split():
+            for length, words in shape.split(text):
+                start, end = end, end + length
+                if words:
                     spellings.append(" ".join(words).encode())
                     facts += (row, start, end, len(words))
         owners, starts, ends, words = np.array(facts, np.int32).reshape(-1, 4).T

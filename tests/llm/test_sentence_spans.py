@@ -3,7 +3,12 @@ import random
 import pytest
 
 from shoptrail.llm.batches import sentences
-from shoptrail.llm.sentence_spans import SpanShape, find_repeated_spans, remove_repeated_spans
+from shoptrail.llm.sentence_spans import (
+    SpanShape,
+    clauses,
+    find_repeated_spans,
+    remove_repeated_spans,
+)
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import assert_rows, rows_of
 
@@ -73,6 +78,28 @@ def test_later_passages_go_and_everything_else_stays(spark):
     assert_rows(result, rows_of(expected))
 
 
+def run_on(seed, words):
+    return prose(seed, words).replace(".", "").split()[:words]
+
+
+@pytest.mark.parametrize("text", ["", " ", " İ  a\tb ", "same " * 100, " ".join(run_on(0, 200))])
+def test_clauses_are_short_and_give_the_text_back(text):
+    assert "".join(clauses(text)) == text
+    assert all(len(clause.split()) <= 12 for clause in clauses(text))
+
+
+def test_passages_go_from_text_without_any_stop(spark):
+    passages = [run_on(100 + at, 60) for at in range(20)] * 2
+    parts = [(run_on(at, 20 + at), words, run_on(50 + at, 30)) for at, words in enumerate(passages)]
+    texts = [" ".join(before + passage + after) for before, passage, after in parts]
+    found = sorted(find_repeated_spans(documents(spark, enumerate(texts))).collect())
+    assert [row.text for row in found[:20]] == texts[:20]
+    for row, (before, _, after) in zip(found[20:], parts[20:], strict=True):
+        words = row.text.split()
+        assert words[: len(before)] == before and words[-len(after) :] == after
+        assert len(words) - len(before) - len(after) < 30
+
+
 def test_no_documents_or_no_spans(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
     result = find_repeated_spans(documents(spark, [(1, None), (2, "")]))
