@@ -18,8 +18,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 # The columns that identify and order documents even where ids are null or used twice.
 KEY = ("key_id", "key_digest")
 
+TASK_BYTES = 128 * 2**20
 _LAST_ID = 2**63 - 1
-_TASK_BYTES = 128 * 2**20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,15 +72,10 @@ def distinct_keyed_rows(documents: DataFrame, *columns: str) -> DataFrame:
     return numbered.where(F.col("copy") == 1).drop("copy")
 
 
-def text_bytes(documents: DataFrame) -> int:
-    """The size of all texts in UTF-8. This scans them."""
-    return documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a few small files out to all cores. A large scan is returned as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * _TASK_BYTES
+    is_small = estimated_bytes(rows) < cores * TASK_BYTES
     return rows.repartition(cores) if is_small and 0 < len(rows.inputFiles()) < cores else rows
 
 

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail.llm.batches import for_python, segment_sums, small_batches
-from shoptrail.llm.corpus import or_empty, spread, text_bytes
+from shoptrail.llm.copies import numbered_texts
+from shoptrail.llm.corpus import or_empty, spread
 from shoptrail.sources.scratch import stored_result
 
 BLOCK_BYTES = 16 * 2**20
@@ -107,10 +108,11 @@ def sum_over_keys(
     Each table has one row per key; a key that it lacks counts as 0. ``n_<key name>s`` is the
     number of keys in the text. However many tables there are, the texts are shuffled once.
     """
-    size, cores = text_bytes(documents), documents.sparkSession.sparkContext.defaultParallelism
+    texts, size = numbered_texts(documents, block_bytes)
+    cores = documents.sparkSession.sparkContext.defaultParallelism
     count = max(math.ceil(size / block_bytes), min(math.ceil(size / 2**20), 2 * cores), 1)
-    block = F.xxhash64("doc_id", "text").bitwiseAND(2**63 - 1) % count
-    blocks = for_python(documents.select(block.alias("block"), "doc_id", or_empty()))
+    block = (F.xxhash64("doc_id", "text").bitwiseAND(2**62 - 1) + F.col("copy")) % count
+    blocks = for_python(texts.select(block.alias("block"), "doc_id", "text"))
     answers = reduce(
         partial(DataFrame.unionByName, allowMissingColumns=True),
         [_answers(blocks, keys, values) for keys, values in tables.items()],

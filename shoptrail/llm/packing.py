@@ -4,7 +4,8 @@ Let N(g) be the number of open sequences with exactly g tokens free. Each piece
 of N(g)² becomes smallest, which keeps many different gaps on offer for later pieces to fill.
 
 Pieces are dealt by hash into shards of a fixed size, which are packed side by side, longest piece
-first. The rule needs only the open gaps, so the ids stream through and are shuffled once.
+first. The rule needs only the open gaps, so the ids stream through and are shuffled once. The
+copies of a row that would overfill a shard go to one shard after the other.
 """
 
 import math
@@ -18,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import cut_bytes, for_python, offsets_of, small_batches
-from shoptrail.llm.corpus import read_documents, spread, text_bytes
+from shoptrail.llm.copies import numbered_texts
+from shoptrail.llm.corpus import read_documents, spread
 from shoptrail.llm.tokens import ENCODE_BYTES, task_encoder, tokenizer_file
 
 SEQUENCE_TOKENS = 4096
@@ -78,6 +80,7 @@ def _cut_pieces(
                 "start": piece * capacity,
                 "length": np.diff(bounds),
                 "ids": cut_bytes(lists.values.to_numpy().astype("<u4"), 4 * bounds),
+                "copy": batch["copy"].take(owner),
             }
         )
 
@@ -112,11 +115,14 @@ def pack_documents(
     result does not depend on how the input is partitioned.
     """
     encode = task_encoder(documents.sparkSession, tokenizer_path, end_id)
-    shards = max(math.ceil(text_bytes(documents) / shard_bytes), 1)
+    texts, size = numbered_texts(documents, shard_bytes)
+    shards = max(math.ceil(size / shard_bytes), 1)
+    first_shard = F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(shards))
     return (
-        for_python(spread(documents.select(F.col("doc_id").cast("long"), "text")))
-        .mapInArrow(partial(_cut_pieces, encode, capacity), _PIECE_SCHEMA)
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece", "ids"), F.lit(shards)))
+        for_python(spread(texts.withColumn("doc_id", F.col("doc_id").cast("long"))))
+        .mapInArrow(partial(_cut_pieces, encode, capacity), f"{_PIECE_SCHEMA}, copy long")
+        .withColumn("shard", (first_shard + F.col("copy")) % shards)
+        .drop("copy")
         .repartition("shard")
         .sortWithinPartitions("shard", F.desc("length"), "doc_id", "piece", "ids")
         .mapInArrow(

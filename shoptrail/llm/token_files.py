@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import for_python, small_batches
-from shoptrail.llm.corpus import id_order, or_empty, read_documents, text_bytes
+from shoptrail.llm.copies import numbered_texts
+from shoptrail.llm.corpus import id_order, read_documents
 from shoptrail.llm.tokens import ENCODE_BYTES, task_encoder, tokenizer_file
 from shoptrail.sources.scratch import scratch_folder
 
@@ -78,20 +79,21 @@ def write_token_files(
     """Write the ids of every row, each closed by ``end_id``, below the unused ``path``.
 
     A null or empty text is the end id alone. Null ids come last, rows that share an id are ordered
-    by text, and a repeated row is written each time. The index is written last, so a data set that
-    has one is complete.
+    by a hash of the text, and a repeated row is written each time; such rows may span many shards.
+    The index is written last, so a data set that has one is complete.
     """
     spark = documents.sparkSession
-    size = text_bytes(documents)
+    texts, size = numbered_texts(documents, shard_bytes)
     to_occupy_cores = min(math.ceil(size / 2**20), 2 * spark.sparkContext.defaultParallelism)
     shards = min(max(math.ceil(size / shard_bytes), to_occupy_cores, 1), MAX_SHARDS)
     encode = task_encoder(spark, tokenizer_path, end_id)
+    order = {"position": id_order(), "digest": F.xxhash64("text")}
     # Texts are sorted before they are encoded, as the sample for a sort computes its input again.
     (
-        for_python(documents.select(F.col("doc_id").cast("long"), or_empty()))
-        .repartitionByRange(shards, id_order())
-        .sortWithinPartitions(id_order(), "text")
-        .withColumn("shard", F.spark_partition_id())
+        for_python(texts.withColumns(order))
+        .repartitionByRange(shards, *order, "copy")
+        .sortWithinPartitions(*order, "text")
+        .select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("shard"))
         .mapInArrow(partial(_encode_shard, encode), FILE_SCHEMA)
         .write.options(**ORC_OPTIONS, **{"orc.stripe.size": stripe_bytes})
         .orc(f"{path}/documents")

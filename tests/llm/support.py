@@ -18,7 +18,7 @@ SYLLABLES = {
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "row copy key_id key_digest cuts cut bits size start shard block score prediction n_words "
-    "rejected_by copies weight held_out count tree removed_spans"
+    "rejected_by copies weight held_out count tree removed_spans digest position"
 ).split()
 
 
@@ -59,6 +59,11 @@ def odd_rows(long_sentences: int = 1500) -> list[tuple]:
     ]
 
 
+def crowded_rows() -> list[tuple]:
+    """Two rows of ``(doc_id, text)``, 300 times each. One of them has no id."""
+    return [(800, prose(800)), (None, prose(801))] * 300
+
+
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Documents of ``(doc_id, text[, lang, source])``, with extra columns of clashing names."""
     padded = [(*row, None, None)[:4] for row in rows]

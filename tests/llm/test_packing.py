@@ -14,7 +14,7 @@ from shoptrail.llm.packing import (
     run_sequence_packing,
 )
 from shoptrail.llm.tokens import tokenizer_file
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import crowded_rows, documents, odd_rows, prose
 from tests.support import assert_rows, rows_of
 
 VOCABULARY = "word_bpe_49k.json"
@@ -78,6 +78,14 @@ def test_shards_pack_alike_however_the_input_is_partitioned(spark):
         assert sequence.doc_ids[sequence.offsets.index(piece.offset)] == piece.doc_id
 
 
+def test_the_copies_of_a_row_are_spread_over_shards(spark):
+    table = documents(spark, crowded_rows())
+    pieces = pack_documents(table, tokenizer_file(VOCABULARY), 1, shard_bytes=20_000).collect()
+    assert Counter(piece.doc_id for piece in pieces) == {800: 300, None: 300}
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 60
+    assert max(sequence_lengths(pieces)) <= 4096
+
+
 def test_sequences_are_within_one_percent_of_the_fewest_possible(spark, medium_dir):
     lengths = sequence_lengths(run_sequence_packing(spark, medium_dir).collect())
     assert len(lengths) <= 1.01 * math.ceil(sum(lengths) / 4096)

@@ -5,16 +5,23 @@ import pytest
 from pyarrow import orc
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
+from xxhash import xxh64_digest
 
 from shoptrail.llm.token_files import read_token_files, token_checksums, write_token_files
 from shoptrail.llm.tokens import tokenizer_file
 from shoptrail.session import changed_settings
-from tests.llm.support import documents, odd_rows, prose
+from tests.llm.support import crowded_rows, documents, odd_rows, prose
 from tests.support import assert_rows, physical_plan
 
 VOCABULARY = "byte_bpe_50k.json"
 
 
+def place_of(row):
+    doc_id, text, *_ = row
+    digest = xxh64_digest((text or "").encode(), seed=42)
+    return doc_id is None, doc_id, int.from_bytes(digest, signed=True)
+
+
 def test_round_trip_in_order_of_ids(spark, tmp_path):
     rows = odd_rows() + [(at * 7 % 200, prose(at, 2)) for at in range(200)]
     table, path = documents(spark, rows), str(tmp_path)
@@ -22,7 +29,7 @@ def test_round_trip_in_order_of_ids(spark, tmp_path):
 
     tokenizer = Tokenizer.from_file(tokenizer_file(VOCABULARY))
     expected, checksums, start = [], [], 0
-    for doc_id, text, *_ in sorted(rows, key=lambda row: (row[0] is None, row[0], row[1] or "")):
+    for doc_id, text, *_ in sorted(rows, key=place_of):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         assert tokenizer.decode(ids[:-1]) == (text or "")
         expected.append((doc_id, start, len(ids), ids))
@@ -39,6 +46,20 @@ def test_round_trip_in_order_of_ids(spark, tmp_path):
         write_token_files(table, path, tokenizer_file(VOCABULARY), 2)
 
 
+def test_rows_that_share_an_id_or_repeat_are_spread_over_shards(spark, tmp_path):
+    rows, path = crowded_rows() + [(None, prose(at)) for at in range(300)], str(tmp_path)
+    write_token_files(documents(spark, rows), path, tokenizer_file(VOCABULARY), 2, 30_000)
+    sizes = [shard.documents for shard in spark.read.parquet(f"{path}/index").collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 100
+
+    tokenizer, start = Tokenizer.from_file(tokenizer_file(VOCABULARY)), 0
+    stored = sorted(read_token_files(spark, path).collect(), key=lambda row: row.start)
+    for row, (doc_id, text) in zip(stored, sorted(rows, key=place_of), strict=True):
+        assert (row.doc_id, row.start) == (doc_id, start)
+        assert tokenizer.decode(row.token_ids[:-1]) == text
+        start += row.n_tokens
+
+
 def test_stripes_are_read_in_parallel_and_pruned_by_their_metadata(spark, tmp_path):
     even_ids = spark.range(0, 40_000, 2).selectExpr("id AS doc_id", "md5(string(id)) AS text")
     write_token_files(even_ids, str(tmp_path), tokenizer_file(VOCABULARY), 2, stripe_bytes=200_000)
