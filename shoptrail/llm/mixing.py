@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.llm.copies import unfold
 from shoptrail.llm.corpus import (
     KEY,
     distinct_keyed_rows,
@@ -35,6 +36,8 @@ SHARD_BLOCKS = 4096
 # By default a block has this many words, or fewer if sources would get too few blocks.
 MAX_BLOCK_WORDS = 512
 BLOCKS_PER_SOURCE = 1024
+# More copies of one document than this are made by many tasks.
+_COPIES_PER_TASK = 100
 
 
 @dataclass(frozen=True)
@@ -90,14 +93,20 @@ class Mix:
         The one document per source that the last block ends in is rounded to whole copies. Rows
         equal in id, text and source are all stood in for by one of them.
         """
-        copies = (
+        copies = materialize(
             self._with_taken()
             .where(F.col("size") > 0)
             .groupBy(*KEY)
-            .agg(F.round(F.sum("taken") / F.max("size")).cast("int").alias("copies"))
+            .agg(F.round(F.sum("taken") / F.max("size")).cast("long").alias("copies"))
         )
-        rows = distinct_keyed_rows(documents, "source").join(copies, list(KEY))
-        return rows.select(F.inline(F.array_repeat("row", F.col("copies"))))
+        is_crowd = F.col("copies") > _COPIES_PER_TASK
+        rows, crowds = distinct_keyed_rows(documents, "source"), copies.where(is_crowd)
+        in_place = F.inline(F.array_repeat("row", F.col("copies").cast("int")))
+        mixed = rows.join(copies.where(~is_crowd), list(KEY)).select(in_place)
+        if crowds.isEmpty():
+            return mixed
+        cores = documents.sparkSession.sparkContext.defaultParallelism
+        return mixed.union(unfold(rows.join(crowds, list(KEY)), cores).select("row.*"))
 
 
 def _div(dividend: Column, divisor: Column) -> Column:

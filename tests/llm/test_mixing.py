@@ -107,3 +107,11 @@ def test_unweighted_sources_and_empty_tables(spark):
     expected = [(1, 2, 2, 6.0, 6, "x"), (2, 20, 20, 0.0, 0, "y")]
     assert_rows(mix_sources(table, weights).taken(), expected)
     assert mix_of(documents(spark, [])).taken().collect() == []
+
+
+def test_a_row_with_hundreds_of_copies_is_resampled_on_many_tasks(spark):
+    table = documents(spark, [(1, "a b c")] * 500 + [(2, "d e")])
+    mixed = mix_sources(table, cyclic_weights(table), share=2.0, block_words=1).resample(table)
+    assert mixed.dtypes == table.dtypes
+    assert_rows(mixed, rows_of(table) * 2)
+    assert mixed.selectExpr("spark_partition_id()").distinct().count() > 2
