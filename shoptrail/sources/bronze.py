@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from shoptrail.functions.clock import instant, minute_keys
-from shoptrail.operators.joins import estimated_bytes
+from shoptrail.operators.joins import estimated_bytes, scanned_bytes
 from shoptrail.schema import MINUTE_KEYS, RAW_FIELDS, text_fields
 from shoptrail.session import configure
 from shoptrail.sources.json_lines import is_blank, judge_lines
@@ -26,6 +26,19 @@ _LINE_OPTIONS = {"recursiveFileLookup": "true", **LINE_BREAK}
 MAX_LINES_PER_FILE = 100_000
 # For the same reason, a batch of a stream needs many files to occupy a cluster.
 MAX_FILES_PER_BATCH = 10_000
+# Up to this size of input, no minute can be too much for one task.
+_SMALL_LANDING_BYTES = 64 * 2**20
+
+
+def _place_by_minute(lines: DataFrame) -> DataFrame:
+    """Shuffle so that a quiet minute is written by one task, and a busy minute by many.
+
+    Going by bytes, Spark would leave a small landing to one or two tasks. Its time goes into
+    making hundreds of files and folders, though, so it is given all cores.
+    """
+    if scanned_bytes(lines) > _SMALL_LANDING_BYTES:
+        return lines.hint("rebalance", *MINUTE_KEYS)
+    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, *MINUTE_KEYS)
 
 
 def land_lines(lines: DataFrame, path: str) -> None:
@@ -33,7 +46,7 @@ def land_lines(lines: DataFrame, path: str) -> None:
     (
         lines.withColumns(minute_keys("landed_at"))
         .select("raw_line", *MINUTE_KEYS)
-        .hint("rebalance", *MINUTE_KEYS)
+        .transform(_place_by_minute)
         .write.mode("append")
         .partitionBy(*MINUTE_KEYS)
         .options(compression="gzip", maxRecordsPerFile=MAX_LINES_PER_FILE)
