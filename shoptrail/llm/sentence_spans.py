@@ -1,8 +1,9 @@
 """Remove passages that stood earlier in the corpus, by matching runs of sentences.
 
 A window slides over the sentences of every text. Each span is hashed, the hashes are joined across
-the whole corpus, and wherever a span is not the first of its kind, its sentences go. Only hashes
-and positions are joined; the texts are shuffled once, to meet their cuts.
+the whole corpus, and wherever a span is not the first of its kind, its sentences go. A long passage
+may begin and end inside sentences, so it is also matched word by word. Only hashes and positions
+are joined; the texts are shuffled to find the ends of such passages, and to meet their cuts.
 """
 
 import re
@@ -19,11 +20,10 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from shoptrail.llm.batches import for_python, offsets_of, sentences, small_batches
 from shoptrail.llm.corpus import KEY, document_key, keyed_rows, or_empty, read_documents, spread
-from shoptrail.operators.joins import lookup_join
+from shoptrail.llm.word_windows import SPAN_SCHEMA, later_occurrences, repeated_windows
 from shoptrail.sources.scratch import materialize, stored_result
 
 _BATCH_BYTES = 2**20
-_SPAN_SCHEMA = "key_id long, key_digest long, start int, end int, span binary"
 _WORD_AND_GAP = re.compile(r"(\S+)\s*")
 # The usual and the greatest number of words in a clause.
 _CLAUSE_WORDS, _MAX_CLAUSE_WORDS = 4, 12
@@ -48,13 +48,15 @@ class SpanShape:
     It is ``sentences`` long, but grows until it has ``min_words``, since a few short sentences
     repeat by chance. It ends early with ``enough_words``, so that a passage of one or two long
     sentences is found too. Where text runs on for more than ``run_on_words`` without a stop, as in
-    transcripts and keyword lists, its ``clauses`` count as sentences.
+    transcripts and keyword lists, its ``clauses`` count as sentences. Any ``passage_words`` words
+    in a row are a span as well, wherever the sentences around them begin and end.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
     run_on_words: int = 50
+    passage_words: int = 51
 
     def split(self, text: str) -> Iterator[tuple[int, list[str]]]:
         """The length of each sentence in code points, and its words in lower case."""
@@ -104,26 +106,33 @@ def _hash_spans(shape: SpanShape, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 @stored_result
 def _cuts(documents: DataFrame, shape: SpanShape) -> DataFrame:
-    """For each document with later occurrences of spans, their places in ``cuts``."""
+    """For each document with later occurrences of spans, their places.
+
+    Those of sentences are in ``cuts`` and count code points; those in ``word_cuts`` count words.
+    """
+    passages = repeated_windows(documents, shape.passage_words)
     texts = for_python(spread(documents.select(*document_key(), or_empty())))
-    spans = materialize(texts.mapInArrow(partial(_hash_spans, shape), _SPAN_SCHEMA))
-    place = F.struct(*KEY, "start")
-    repeated = (
-        spans.groupBy("span")
-        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") > 1)
-    )
+    spans = materialize(texts.mapInArrow(partial(_hash_spans, shape), SPAN_SCHEMA))
+    place = F.array("start", "end")
     return (
-        lookup_join(spans, repeated.select("span", "first"), ["span"])
-        .where(place != F.col("first"))
+        later_occurrences(spans)
+        .select(*KEY, place.alias("cuts"))
+        .unionByName(passages.select(*KEY, place.alias("word_cuts")), allowMissingColumns=True)
         .groupBy(*KEY)
-        .agg(F.sort_array(F.collect_set(F.array("start", "end"))).alias("cuts"))
+        .agg(*[F.collect_set(name).alias(name) for name in ("cuts", "word_cuts")])
     )
 
 
+def _in_code_points(text: str | None, word_cuts: list[list[int]] | None) -> list[list[int]]:
+    if not word_cuts:
+        return []
+    borders = [*(word.start() for word in _WORD_AND_GAP.finditer(text)), len(text)]
+    return [[borders[start], borders[end]] for start, end in word_cuts]
+
+
 def _merge(cuts: list[list[int]]) -> list[dict[str, int]]:
     merged = []
-    for start, end in cuts:
+    for start, end in sorted(cuts):
         if merged and start <= merged[-1]["end"]:
             merged[-1]["end"] = max(merged[-1]["end"], end)
         else:
@@ -143,9 +152,11 @@ def _without(text: str, spans: list[dict[str, int]]) -> str:
     return "".join(kept) + text[position:] if position < len(text) else "".join(kept).rstrip()
 
 
-def _apply_cuts(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-    removed = [_merge(places or []) for places in cuts.to_pylist()]
-    kept = [text and _without(text, spans) for text, spans in zip(texts.to_pylist(), removed)]
+def _apply_cuts(texts: pa.Array, cuts: pa.Array, word_cuts: pa.Array) -> pa.Array:
+    originals = texts.to_pylist()
+    passages = map(_in_code_points, originals, word_cuts.to_pylist())
+    removed = [_merge((places or []) + more) for places, more in zip(cuts.to_pylist(), passages)]
+    kept = [text and _without(text, spans) for text, spans in zip(originals, removed)]
     span_type = pa.struct({"start": pa.int32(), "end": pa.int32()})
     columns = [pa.array(kept, pa.string()), pa.array(removed, pa.list_(span_type))]
     return pa.StructArray.from_arrays(columns, ["text", "removed"])
@@ -160,7 +171,7 @@ def _cut_documents(documents: DataFrame, shape: SpanShape) -> DataFrame:
     return (
         keyed_rows(documents)
         .join(_cuts(documents, shape), list(KEY), "left")
-        .withColumn("cut", apply_cuts(affected, "cuts"))
+        .withColumn("cut", apply_cuts(affected, "cuts", "word_cuts"))
         .select(
             "row",
             F.coalesce("cut.text", "row.text").alias("text"),

@@ -100,6 +100,42 @@ def test_passages_go_from_text_without_any_stop(spark):
         assert len(words) - len(before) - len(after) < 30
 
 
+def test_long_passages_go_whole_although_they_begin_and_end_inside_sentences(spark):
+    firsts, laters, expected = [], [], []
+    for length in range(51, 81):
+        passage = run_on(length, length)
+        for stop in range(20, length - 10, 6 + length % 25):
+            passage[stop] += "."
+        before, after = [*run_on(100 + length, 6), "before"], ["after", f"{length}."]
+        firsts.append(" ".join(["First", *passage, "last."]))
+        laters.append(" ".join([*before, *map(str.upper, passage), *after]))
+        expected.append(" ".join(before + after))
+    found = sorted(find_repeated_spans(documents(spark, enumerate(firsts + laters))).collect())
+    assert [row.text for row in found] == firsts + expected
+
+
+@pytest.mark.parametrize("width", [7, 51])
+def test_exactly_the_words_of_repeated_windows_go(spark, width):
+    rng = random.Random(2)
+    pool = [*run_on(0, 150), *["İ", "😀"] * 40, *run_on(1, 150), *["same"] * 70]
+    texts, expected, seen = [], [], set()
+    for _ in range(80):
+        starts = rng.choices(range(len(pool)), k=rng.randint(0, 3))
+        words = [word for at in starts for word in pool[at : at + width + rng.randint(-6, 30)]]
+        gone = set()
+        for at in range(len(words) - width + 1):
+            window = " ".join(words[at : at + width]).lower()
+            gone.update(range(at, at + width) if window in seen else ())
+            seen.add(window)
+        texts.append("".join(rng.choice([" ", "\n", " \t"]) + word for word in words))
+        expected.append([word for at, word in enumerate(words) if at not in gone])
+    windows_only = SpanShape(min_words=1000, enough_words=1000, passage_words=width)
+    table = documents(spark, [*enumerate(texts)] * 2)
+    found = sorted(find_repeated_spans(table, windows_only).collect())
+    assert found[::2] == found[1::2]
+    assert [row.text.split() for row in found[::2]] == expected
+
+
 def test_no_documents_or_no_spans(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
     result = find_repeated_spans(documents(spark, [(1, None), (2, "")]))
