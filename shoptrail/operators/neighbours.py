@@ -1,13 +1,16 @@
-"""Nearest neighbours among unit vectors, exactly or within a budget of comparisons.
+"""Nearest neighbours among unit vectors, exactly or to a measured recall.
 
 K-means divides the vectors into cells. Each vector first searches its own cell. Of the other cells,
 only those whose border is nearer than the worst neighbour that it has can hold a better one. In
-many dimensions that rules out few, so a budget ends the search after the nearest of them. A crowded
-cell is searched in blocks by several tasks.
+many dimensions that rules out few, so a budget may end the search after the nearest of them. It is
+raised until test queries find enough of the neighbours that brute force gives them. A crowded cell
+is searched in blocks by several tasks.
 """
 
 import math
 import sys
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -26,6 +29,11 @@ CELL_SIZE = 50
 # Every task has all centres: 8 MB of them in 32 dimensions.
 MAX_CELLS = 32_768
 BLOCK_SIZE = 2000
+RECALL = 0.95
+# The vectors whose id is divisible by this are the test queries.
+_QUERY_STRIDE = 100
+# Fewer test queries than this say too little about the others.
+_MIN_QUERIES = 30
 _CELL_ITERATIONS = 5
 _BLOCK = ("cell", "row", "column")
 _ROUNDING_MARGIN = 1e-6
@@ -88,19 +96,43 @@ def _cells_in_reach(centres: np.ndarray, sizes: np.ndarray, budget: float) -> Co
     return in_reach("vector", "cell", "worst")
 
 
+def _raised_budget(
+    queries: DataFrame, reach: Callable[[float], Column], budget: float, recall: float, total: int
+) -> float:
+    """Double ``budget`` until the queries reach the share ``recall`` of their ``wanted`` cells.
+
+    As they stand for all ``total`` vectors, they must exceed it by two standard errors.
+    """
+    while budget < total:
+        searched = queries.withColumn("cells", F.array_append(reach(budget), F.col("cell")))
+        found = F.filter("wanted", lambda cell: F.array_contains("cells", cell))
+        share = F.size(found) / F.size("wanted")
+        tested, mean, deviation = searched.agg(F.count("*"), F.avg(share), F.std(share)).first()
+        if tested < _MIN_QUERIES:
+            break
+        if mean - 2 * deviation / math.sqrt(tested) >= recall:
+            return budget
+        budget *= 2
+    return math.inf
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     count: int,
     budget: float = math.inf,
     cell_size: int = CELL_SIZE,
     block_size: int = BLOCK_SIZE,
+    recall: float = RECALL,
 ) -> DataFrame:
     """The ``count`` others with the highest cosine for each ``(id, vector)`` of unit length.
 
     Returns ``(id, other_id, similarity, rank)``. With a ``budget``, each vector is compared with
-    its own cell and about that many others, so it may miss a neighbour; it still gets ``count``.
+    its own cell and about that many others, or as many more as it takes to find the share
+    ``recall`` of the true neighbours; it always gets ``count``. The search is exact without a
+    budget, with a ``recall`` of 1, or if there are too few test queries to measure the recall.
     """
-    cells = min(math.ceil(vectors.count() / cell_size), MAX_CELLS)
+    total = vectors.count()
+    cells = min(math.ceil(total / cell_size), MAX_CELLS)
     clustering = Clustering(vectors, cells, iterations=_CELL_ITERATIONS)
     members = materialize(clustering.assign(vectors.select("id", "vector"), "cell"))
 
@@ -115,9 +147,20 @@ def nearest_neighbours(
     centres = np.stack(clustering.centres())
     filled = dict(members.groupBy("cell").count().collect())
     sizes = np.array([filled.get(cell, 0) for cell in range(len(centres))])
-    probes = materialize(
-        members.join(worst, "id", "left")
-        .fillna(-1.0, ["worst"])
-        .withColumn("cell", F.explode(_cells_in_reach(centres, sizes, max(budget, count))))
-    )
+    reach = partial(_cells_in_reach, centres, sizes)
+    asking = members.join(worst, "id", "left").fillna(-1.0, ["worst"])
+    if budget < total and recall < 1:
+        queries = asking.where(F.col("id") % _QUERY_STRIDE == 0)
+        in_one_cell = (side.withColumn("cell", F.lit(0)) for side in (queries, members))
+        wanted = (
+            best(_search(*map(materialize, in_one_cell), count, block_size))
+            .join(members.select(F.col("id").alias("other_id"), "cell"), "other_id")
+            .groupBy("id")
+            .agg(F.collect_list("cell").alias("wanted"))
+        )
+        queries = materialize(queries.join(wanted, "id"))
+        budget = _raised_budget(queries, reach, max(budget, count), recall, total)
+    else:
+        budget = math.inf
+    probes = materialize(asking.withColumn("cell", F.explode(reach(budget))))
     return best(at_home.drop("rank").union(_search(probes, members, count, block_size)))

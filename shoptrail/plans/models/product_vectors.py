@@ -4,7 +4,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators.neighbours import nearest_neighbours
+from shoptrail.operators.neighbours import RECALL, nearest_neighbours
 from shoptrail.operators.ranking import rank_by_size
 from shoptrail.plans.graphs.navigation import page_links
 from shoptrail.sources.scratch import materialize
@@ -12,8 +12,8 @@ from shoptrail.sources.tables import read_events
 
 DIMENSIONS = 32
 SUBSTITUTES = 5
-# Each product is compared with about this many others, however large the catalog is.
-COMPARISONS = 400
+# The search starts from this many comparisons a product, and raises them to meet its recall.
+FIRST_BUDGET = 400
 _FACTORIZATION = {"implicitPrefs": True, "alpha": 30.0, "regParam": 3.0, "maxIter": 5, "seed": 0}
 
 
@@ -47,12 +47,17 @@ def product_vectors(events: DataFrame, dimensions: int = DIMENSIONS) -> DataFram
     )
 
 
-def similar_products(events: DataFrame, count: int = SUBSTITUTES) -> DataFrame:
-    """For each product with a vector, the ``count`` nearest by cosine within the nearby cells."""
+def similar_products(
+    events: DataFrame, count: int = SUBSTITUTES, recall: float = RECALL
+) -> DataFrame:
+    """For each product with a vector, the ``count`` nearest by cosine.
+
+    The search widens until it finds the share ``recall`` of the truly nearest; 1 makes it exact.
+    """
     vectors = product_vectors(events)
     names = vectors.select("id", "product_id")
     return (
-        nearest_neighbours(vectors, count, budget=COMPARISONS)
+        nearest_neighbours(vectors, count, budget=FIRST_BUDGET, recall=recall)
         .join(names, "id")
         .join(names.toDF("other_id", "similar_product_id"), "other_id")
         .withColumnRenamed("rank", "similar_rank")

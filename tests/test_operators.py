@@ -269,3 +269,16 @@ def test_nearest_neighbours_are_exact_even_in_a_crowded_cell(spark):
     assert np.allclose(found["similarity"], -np.sort(-similarity)[:, :4].ravel())
     assert np.allclose(found["similarity"], similarity[found["id"], found["other_id"]])
     assert not found.duplicated(["id", "other_id"]).any()
+
+
+@pytest.mark.parametrize("id_step, recall, least", [(10, 0.95, 0.95), (10, 1, 1), (1, 0.95, 1)])
+def test_too_small_a_budget_is_raised_to_meet_the_recall(spark, id_step, recall, least):
+    points = np.random.default_rng(1).normal(size=(1000, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    fifth_best = np.sort(points @ points.T)[:, -6]
+
+    rows = [(row * id_step, point) for row, point in enumerate(points.tolist())]
+    vectors = frame(spark, rows, "id long, vector array<double>")
+    found = nearest_neighbours(vectors, count=5, budget=50, recall=recall).toPandas()
+    assert len(found) == 5 * len(points)
+    assert (found["similarity"] >= fifth_best[found["id"] // id_step] - 1e-9).mean() >= least
