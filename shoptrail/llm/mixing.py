@@ -4,7 +4,8 @@ A source's documents are laid end to end in a seeded order, as often as repeats
 that stream is cut into blocks of equal size. Its k-th block bids ``target / (2k + 1)``. The highest
 quotients win the places of the mix, in order, and a fixed number of places make a shard. So every
 shard has a whole number of blocks from each source, and every run of shards from the first is as
-near to the targets as whole blocks can be.
+near to the targets as whole blocks can be. A source whose target is too small to win a place still
+gets its first block, at the end of the mix.
 
 Running totals are taken range by range, so no task holds a whole source, or all sources.
 """
@@ -170,11 +171,12 @@ def _bids(parties: DataFrame, seats: int, divisor: float) -> Column:
 
 
 @stored_result
-def apportion(parties: DataFrame, seats: int) -> DataFrame:
+def apportion(parties: DataFrame, seats: int, seat_all: bool = False) -> DataFrame:
     """Give ``seats`` to ``(source_no, target, most)`` by highest Sainte-Laguë quotients.
 
     Returns ``source_no``, its ``block`` from 0, and the ``place`` from 0 at which that one wins. No
-    source gets more than ``most``; equal quotients go to the lower number.
+    source gets more than ``most``; equal quotients go to the lower number. With ``seat_all``, one
+    seat is reserved for each source with a positive target, however low its quotient.
     """
     parties = parties.where((F.col("target") > 0) & (F.col("most") > 0))
     count, total = parties.agg(F.count("*"), F.coalesce(F.sum("target"), F.lit(1.0))).first()
@@ -191,9 +193,13 @@ def apportion(parties: DataFrame, seats: int) -> DataFrame:
     )
     quotient = F.col("target") / (2 * F.col("block") + 1)
     falling = offers.select("source_no", "block", (-quotient).alias("falling"))
-    ranked = _scan(falling, [], ["falling", "source_no"], rank=running_total(F.lit(1)))
-    winners = ranked.where(F.col("rank") <= seats)
-    return winners.select("source_no", "block", (F.col("rank") - 1).alias("place"))
+    is_reserved = (F.col("block") == 0) & F.lit(seat_all)
+    open_seats = max(seats - count, 0) if seat_all else seats
+    ranks = {"rank": running_total(F.lit(1)), "rivals": running_total((~is_reserved).cast("int"))}
+    losers = F.greatest(F.col("rivals") - open_seats, F.lit(0))
+    ranked = _scan(falling, [], ["falling", "source_no"], **ranks)
+    winners = ranked.where(is_reserved | (losers == 0))
+    return winners.select("source_no", "block", (F.col("rank") - losers - 1).alias("place"))
 
 
 @stored_result
@@ -219,9 +225,9 @@ def mix_sources(
 ) -> Mix:
     """Mix ``share`` of all words by the table ``(source, weight)``, each up to ``max_repeats``.
 
-    Null is a source like any other, and a source without a positive weight gets nothing. A null or
-    empty text has size 0 and is never taken. A repeated row counts each time. The same seed gives
-    the same mix, however the input is partitioned.
+    Null is a source like any other. A source without a positive weight gets nothing, and one with a
+    positive target at least a block. A null or empty text has size 0 and is never taken. A repeated
+    row counts each time. The same seed gives the same mix, however the input is partitioned.
     """
     size = word_count(or_empty()).alias("size")
     texts = spread(documents.select("doc_id", "text", "source"))
@@ -233,7 +239,11 @@ def mix_sources(
         block_words = min(max(fitting, 1), MAX_BLOCK_WORDS)
 
     most = F.ceil(F.col("source_size") * max_repeats / block_words)
-    blocks = apportion(sources.withColumn("most", most), round(words / block_words)).select(
+    # A target below one block counts as a whole one, so that no other source pays for its seat.
+    lacking = F.when(F.col("target") > 0, F.greatest(block_words - F.col("target"), F.lit(0.0)))
+    (padding,) = sources.agg(F.coalesce(F.sum(lacking), F.lit(0.0))).first()
+    seats = round((words + padding) / block_words)
+    blocks = apportion(sources.withColumn("most", most), seats, seat_all=True).select(
         "source_no",
         "block",
         _div(F.col("place"), F.lit(shard_blocks)).alias("shard"),

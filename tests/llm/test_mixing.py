@@ -101,6 +101,16 @@ def test_resampling_returns_whole_documents_as_often_as_they_are_taken(spark, mi
     assert all(abs(words[source] - target) < 160 for source, target in targets.items())
 
 
+def test_sources_far_smaller_than_a_block_are_taken_at_no_cost_to_the_others(spark):
+    small = [(at, "a b c", "en", source) for at, source in enumerate([None, *"pqrst"])]
+    table = documents(spark, small + [(at, "w " * 256, "en", "large") for at in range(10, 30)])
+    mix = mix_sources(table, cyclic_weights(table), block_words=512)
+    taken = dict(mix.taken().groupBy("source").sum("taken").collect())
+    assert taken == {"large": 5120} | {row[3]: 9 for row in small}
+    assert sorted(block.slot for block in mix.blocks.collect()) == list(range(16))
+    assert_rows(mix.resample(table).where("doc_id < 10"), rows_of(documents(spark, small)) * 3)
+
+
 def test_unweighted_sources_and_empty_tables(spark):
     table = documents(spark, [(1, "a b", "en", "x"), (2, "c " * 20, "en", "y")])
     weights = frame(spark, [("x", 1.0), ("absent", 4.0)], "source string, weight double")
