@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.clock import as_column
-from shoptrail.operators.slicing import SLICE, is_sliced
+from shoptrail.operators.slicing import SLICE, is_sliced, spread_slices
 
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE_HERE = (Window.unboundedPreceding, -1)
@@ -110,7 +110,8 @@ def scan_groups(
         )
     )
     return (
-        sliced.withColumns({name: scan.within(rows) for name, scan in scans.items()})
+        spread_slices(sliced, keys)
+        .withColumns({name: scan.within(rows) for name, scan in scans.items()})
         .join(carries, parts, "left")
         .withColumns(
             {name: scan.combine(F.col(name), F.col("_carry")[name]) for name, scan in scans.items()}

@@ -44,6 +44,33 @@ def is_sliced() -> Column:
     return F.col(SLICE) != _WHOLE
 
 
+def with_slices(rows: DataFrame, total: int, number: Column | None = None) -> DataFrame:
+    """Add ``number`` as the column ``SLICE``; without one, all groups stay whole.
+
+    ``total`` is roughly how many rows there are. The column notes it for ``spread_slices``.
+    """
+    is_cut = number is not None
+    numbered = rows.withColumn(SLICE, number if is_cut else F.lit(_WHOLE))
+    return numbered.withMetadata(SLICE, {"rows": total, "is_cut": is_cut})
+
+
+def spread_slices(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle for a window over ``keys`` and ``SLICE``, with about ``SLICE_ROWS`` rows to a task.
+
+    This takes the place of the window's own shuffle, whose number of partitions is fixed, so
+    that each task would sort a fixed share of all rows. Few rows are left to that shuffle.
+    """
+    spark, noted = sliced.sparkSession, sliced.schema[SLICE].metadata
+    tasks = min(math.ceil(noted.get("rows", 0) / SLICE_ROWS), MAX_SLICES)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Adaptive execution may merge the session's partitions down to one for each core.
+    if tasks <= min(partitions, spark.sparkContext.defaultParallelism):
+        return sliced
+    # A window leaves a constant out of its keys, and would shuffle again if this did not.
+    parts = [*keys, SLICE] if noted["is_cut"] else keys
+    return sliced.repartition(max(tasks, partitions), *parts)
+
+
 def _slice_rows(spark: SparkSession, total: int) -> int:
     slices = min(max(total // SLICE_ROWS, MIN_SLICES), MAX_SLICES)
     return max(total // slices, int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS))))
@@ -66,10 +93,8 @@ def _sample(placed: DataFrame) -> tuple[pa.Table, float]:
     return sample, rate
 
 
-def _sample_cuts(placed: DataFrame) -> dict[int, list[float]]:
-    """For rows of (group, position), the cuts of each group that exceeds one slice."""
-    sample, rate = _sample(placed)
-    stride = math.ceil(rate * _slice_rows(placed.sparkSession, int(len(sample) / rate)))
+def _sample_cuts(sample: pa.Table, stride: int) -> dict[int, list[float]]:
+    """For a sample of (group, position), the cuts of each group with over ``stride`` rows in it."""
     probes = defaultdict(list)
     for group, position in zip(*[column.to_pylist() for column in sample.columns]):
         if math.isfinite(position):
@@ -84,7 +109,10 @@ class _Cuts:
         is_time = isinstance(rows.schema[along].dataType, TimestampNTZType)
         self.position = (to_micros(along) if is_time else F.col(along)).cast("double")
         self._group = F.xxhash64(*keys) if keys else F.lit(0)
-        self._of_group = _sample_cuts(rows.select(self._group, self.position))
+        sample, rate = _sample(rows.select(self._group, self.position))
+        self._total = int(len(sample) / rate)
+        stride = math.ceil(rate * _slice_rows(rows.sparkSession, self._total))
+        self._of_group = _sample_cuts(sample, stride)
 
     def crowded_positions(self) -> list[float]:
         """The positions at which a single group has more rows than a slice should hold."""
@@ -94,7 +122,7 @@ class _Cuts:
     def number_slices(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``."""
         if not self._of_group:
-            return rows.withColumn(SLICE, F.lit(_WHOLE))
+            return with_slices(rows, self._total)
         cuts = sorted({cut for cuts in self._of_group.values() for cut in cuts})
         bucketizer = Bucketizer(
             splits=[-math.inf, *cuts, math.inf],
@@ -105,7 +133,7 @@ class _Cuts:
         placed = bucketizer.transform(rows.withColumn("_position", self.position))
         is_large = self._group.isin(list(self._of_group))
         number = F.when(is_large, F.col("_bucket").cast("long")).otherwise(_WHOLE)
-        return placed.select(*rows.columns, number.alias(SLICE))
+        return with_slices(placed, self._total, number).select(*rows.columns, SLICE)
 
 
 def slice_large_groups(rows: DataFrame, keys: Sequence[str], along: str) -> DataFrame:
@@ -123,10 +151,10 @@ def slice_in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     total = stored.count()
     slices = math.ceil(total / _slice_rows(rows.sparkSession, total))
     if slices < 2:
-        return stored.withColumn(SLICE, F.lit(_WHOLE))
+        return with_slices(stored, total)
     # Spark draws new ranges each time that it computes this, so the first ones are stored.
     number = F.spark_partition_id().cast("long")
-    return materialize(stored.repartitionByRange(slices, *order).withColumn(SLICE, number))
+    return materialize(with_slices(stored.repartitionByRange(slices, *order), total, number))
 
 
 def slice_and_fold(rows: DataFrame, keys: Sequence[str], along: str) -> DataFrame:

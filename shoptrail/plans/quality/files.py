@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import lookup_join
 from shoptrail.operators.scans import running_total, scan_groups
-from shoptrail.operators.slicing import SLICE
+from shoptrail.operators.slicing import with_slices
 from shoptrail.sources.json_lines import BLANK, KEPT, judge_lines
 from shoptrail.sources.scratch import materialize
 from shoptrail.sources.tables import read_landed_lines, read_table
@@ -70,9 +70,10 @@ def repeated_files(lines: DataFrame) -> DataFrame:
         lines.join(_files_with_a_twin(lines), "file_id", "left_semi").select(
             "file_id", "line_no", "landed_at", F.sha2("raw_line", 256).alias("line_digest")
         )
-    ).withColumn(SLICE, F.floor(F.col("line_no") / LINES_PER_SLICE))
+    )
+    sliced = with_slices(suspects, suspects.count(), F.floor(F.col("line_no") / LINES_PER_SLICE))
     files = materialize(
-        scan_groups(suspects, ["file_id"], ["line_no"], position=running_total(F.lit(1)))
+        scan_groups(sliced, ["file_id"], ["line_no"], position=running_total(F.lit(1)))
         .groupBy("file_id")
         .agg(
             _ordered_digest().alias("content"),
