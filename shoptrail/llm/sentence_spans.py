@@ -109,17 +109,19 @@ def _cuts(documents: DataFrame, shape: SpanShape) -> DataFrame:
     """For each document with later occurrences of spans, their places.
 
     Those of sentences are in ``cuts`` and count code points; those in ``word_cuts`` count words.
+    The many overlapping spans of a passage become one place before they are sent to its text.
     """
     passages = repeated_windows(documents, shape.passage_words)
     texts = for_python(spread(documents.select(*document_key(), or_empty())))
     spans = materialize(texts.mapInArrow(partial(_hash_spans, shape), SPAN_SCHEMA))
     place = F.array("start", "end")
+    merged = F.arrow_udf(_merge_places, "array<array<int>>")
     return (
         later_occurrences(spans)
         .select(*KEY, place.alias("cuts"))
         .unionByName(passages.select(*KEY, place.alias("word_cuts")), allowMissingColumns=True)
         .groupBy(*KEY)
-        .agg(*[F.collect_set(name).alias(name) for name in ("cuts", "word_cuts")])
+        .agg(*[merged(F.collect_set(name)).alias(name) for name in ("cuts", "word_cuts")])
     )
 
 
@@ -140,6 +142,12 @@ def _merge(cuts: list[list[int]]) -> list[dict[str, int]]:
     return merged
 
 
+def _merge_places(cuts: pa.Array) -> pa.Array:
+    pairs = (places.values.flatten().to_numpy().reshape(-1, 2).tolist() for places in cuts)
+    merged = [[[span["start"], span["end"]] for span in _merge(places)] for places in pairs]
+    return pa.array(merged, pa.list_(pa.list_(pa.int32())))
+
+
 def _without(text: str, spans: list[dict[str, int]]) -> str:
     kept, position = [], 0
     for span in spans:

@@ -11,17 +11,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from shoptrail.llm.batches import for_python, offsets_of, segment_sums, small_batches
 from shoptrail.llm.corpus import KEY, document_key, or_empty, spread
+from shoptrail.operators.groups import crowded_groups, set_apart
 from shoptrail.operators.joins import lookup_join
 from shoptrail.sources.scratch import materialize, stored_result
 
 SPAN_SCHEMA = "key_id long, key_digest long, start int, end int, span binary"
 _STRETCH_SCHEMA = f"{SPAN_SCHEMA}, anchor long"
+_PLACE = (*KEY, "start", "end")
 _BATCH_BYTES = 2**18
 # Shorter anchors make fewer stretches, but more of them meet by chance.
 _ANCHOR_WORDS = 20
@@ -95,21 +97,34 @@ def _hash_windows(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
 
 
 def _sharing(rows: DataFrame, name: str) -> DataFrame:
-    """The rows whose value of the column ``name`` some other row has too."""
-    shared = rows.groupBy(name).count().where(F.col("count") > 1)
-    return lookup_join(rows, shared.select(name), [name])
+    """The stored rows whose value of the column ``name`` some other row has too."""
+    return (
+        rows.join(F.broadcast(crowded_groups(rows, name)), name, "left")
+        .select(*rows.columns, set_apart(F.col("probes") > 1))
+        .withColumn("occurrences", F.count("*").over(Window.partitionBy(name, "apart")))
+        .where(F.col("apart").isNotNull() | (F.col("occurrences") > 1))
+        .select(*rows.columns)
+    )
 
 
 def later_occurrences(spans: DataFrame) -> DataFrame:
-    """The ``KEY``, ``start`` and ``end`` of the stored ``spans`` that are not first of a kind."""
-    place = F.struct(*KEY, "start")
-    repeated = (
-        spans.groupBy("span")
-        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-        .where(F.col("occurrences") > 1)
+    """The ``KEY``, ``start`` and ``end`` of the stored ``spans`` that are not first of a kind.
+
+    Whatever follows the earliest sampled occurrence of a common span cannot be its first, so only
+    the few up to there are ranked together.
+    """
+    place, sampled = F.struct(*_PLACE), F.col("sampled")
+    common = crowded_groups(spans, "span", F.min(place).alias("sampled"))
+    return (
+        spans.join(F.broadcast(common), "span", "left")
+        # Repeated rows may crowd the sampled place itself, so one row stands for all of them.
+        .where(~place.eqNullSafe(sampled))
+        .select("span", *_PLACE, set_apart(place > sampled))
+        .unionByName(common.select("span", "sampled.*"), allowMissingColumns=True)
+        .withColumn("rank", F.rank().over(Window.partitionBy("span", "apart").orderBy(*_PLACE)))
+        .where(F.col("apart").isNotNull() | (F.col("rank") > 1))
+        .select(*_PLACE)
     )
-    found = lookup_join(spans, repeated.select("span", "first"), ["span"])
-    return found.where(place != F.col("first")).select(*KEY, "start", "end")
 
 
 @stored_result

@@ -6,7 +6,7 @@ from shoptrail import build_session
 from shoptrail.operators.slicing import MIN_SLICE_ROWS_SETTING
 from shoptrail.sources import scratch
 from tests.awkward import awkward_tables
-from tests.support import Lake, assert_scalable, write_tables
+from tests.support import Lake, assert_scalable, physical_plan, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -46,6 +46,19 @@ def intermediate_plans_are_checked():
         yield
 
 
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The plans of the scratch tables that the test has stored so far."""
+    store, plans = scratch._store, []
+
+    def note_and_store(rows, folder):
+        plans.append(physical_plan(rows))
+        return store(rows, folder)
+
+    monkeypatch.setattr(scratch, "_store", note_and_store)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

@@ -1,16 +1,22 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import sentences
 from shoptrail.llm.sentence_spans import (
     SpanShape,
+    _cuts,
     clauses,
     find_repeated_spans,
     remove_repeated_spans,
 )
-from tests.llm.support import documents, odd_rows, prose
-from tests.support import assert_rows, rows_of
+from shoptrail.llm.word_windows import SPAN_SCHEMA, later_occurrences
+from shoptrail.operators import groups
+from shoptrail.session import changed_settings
+from shoptrail.sources.scratch import materialize
+from tests.llm.support import crowded_rows, documents, odd_rows, prose
+from tests.support import assert_rows, frame, rows_of
 
 
 @pytest.mark.parametrize(
@@ -136,6 +142,45 @@ def test_exactly_the_words_of_repeated_windows_go(spark, width):
     assert [row.text.split() for row in found[::2]] == expected
 
 
+def test_each_table_of_hashes_is_shuffled_once(spark, stored_plans):
+    table = documents(spark, [(1, prose(1, 20)), (2, f"Before {prose(1, 20)} After.")])
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        find_repeated_spans(table)
+    plans = "".join(plan for plan in stored_plans if "Sample" not in plan)
+    # Once each for stretches, windows and sentence spans.
+    assert plans.count("Exchange hashpartitioning(span#") == 3
+    # To find the shared anchors, their first stretches, and the anchors that those share.
+    assert plans.count("Exchange hashpartitioning(anchor#") == 3
+
+
+def test_the_spans_of_a_passage_are_sent_to_its_text_as_one_place(spark):
+    text = prose(1, 40)
+    cuts = _cuts(documents(spark, [(1, text), (2, text)]), SpanShape())
+    expected = [(2, [[0, len(text)]], [[0, len(text.split())]])]
+    assert_rows(cuts.select("key_id", "cuts", "word_cuts"), expected)
+
+
+@pytest.mark.parametrize("ids", [2, 40_000])
+def test_a_common_span_is_spread_over_tasks_and_keeps_its_first_occurrence(spark, ids):
+    rows = [((at * 7919 + 1) % ids, 0, 0, 9, b"common") for at in range(40_000)]
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        later = later_occurrences(materialize(frame(spark, rows, SPAN_SCHEMA)))
+        found = later.withColumn("task", F.spark_partition_id()).toPandas()
+    assert set(found["key_id"]) == set(range(1, ids))
+    assert found["task"].value_counts().max() < len(found) / 4
+
+
+@pytest.mark.parametrize("sample_rate", [0.0, 0.2])
+def test_crowds_of_copies_with_null_and_repeated_ids(spark, monkeypatch, sample_rate):
+    monkeypatch.setattr(groups, "MAX_SAMPLE_RATE", sample_rate)
+    kept = [*odd_rows(20), *crowded_rows()[::2], (799, prose(801))]
+    emptied = [*crowded_rows()[1::2], (801, prose(800)), (801, prose(800).upper())]
+    expected = [(doc_id, text, 0) for doc_id, text, *_ in kept]
+    expected += [(doc_id, "", len(text)) for doc_id, text in emptied]
+    found = find_repeated_spans(documents(spark, kept + emptied))
+    assert_rows(found.drop("removed_spans"), expected)
+
+
 def test_no_documents_or_no_spans(spark):
     assert remove_repeated_spans(documents(spark, [])).collect() == []
     result = find_repeated_spans(documents(spark, [(1, None), (2, "")]))
