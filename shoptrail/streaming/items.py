stream_view_purchase_match: look up earlier events once and pair in one join

Symptom: Each batch scanned its stored events three times and rebuilt its item keys for up to five semi-joins, because the lookup was repeated under two pair joins.
Evidence: On 3 million events it read 14,560,862 rows in 80 stages, 40 of them scanning, with 58 exchanges and 538 MB of shuffle written.
Fix: The earlier events of the batch's items are looked up once and reused. Views and purchases carry a flag for being new and meet in one join; only the views are read back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1295 -> 904 s, shuffle 5.92 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 5.22 -> 3.46 GB, longest task 13 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5022 -> 3434 s, shuffle 36.14 -> 15.23 GB, spill 6.63 -> 6.63 GB, read 33.73 -> 21.77 GB, longest task 23 -> 33 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1219 -> 861 s, shuffle 5.82 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 3.40 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.events import event_day, is_type, present
@@ -47,26 +47,28 @@ class ViewPurchaseMatches(StreamJob):
         time, reach = F.col("event_ts"), hours_around(rows, self._horizon)
         self._seen.compact_days(reach.days, batch)
         self._matches.compact_days(reach.days, batch)
-
-        def seen_nearby() -> DataFrame:
-            nearby = self._seen.read_with_batch(reach.days).where(reach.condition)
-            return with_keys_of(nearby, rows.select(*_ITEM))
-
-        self._seen.append(batch, unseen(rows, seen_nearby()))
-        seen = seen_nearby()
-
-        def pairs(views: Column, purchases: Column) -> DataFrame:
-            return pairs_within(
-                seen.where(views).select(*_ITEM, time.alias("viewed_at")),
-                seen.where(purchases).select("event_day", *_ITEM, time.alias("purchased_at")),
-                _ITEM,
-                ("viewed_at", "purchased_at"),
-                self._horizon,
-            )
-
-        is_new, view, purchase = F.col(BATCH) == batch, is_type(PAGE_VIEW), is_type(PURCHASE)
-        found = pairs(view, purchase & is_new).unionByName(pairs(view & is_new, purchase & ~is_new))
-        self._matches.append(batch, found)
+        is_new = F.col(BATCH) == batch
+        nearby = self._seen.read_with_batch(reach.days).where(reach.condition & ~is_new)
+        earlier = materialize(with_keys_of(nearby, rows.select(*_ITEM)))
+        self._seen.append(batch, unseen(rows, earlier))
+
+        # Views are many, so they are read back without their repeats instead of grouped again.
+        views = (
+            self._seen.read_with_batch(reach.days)
+            .where(is_new)
+            .unionByName(earlier)
+            .where(is_type(PAGE_VIEW))
+            .select(*_ITEM, time.alias("viewed_at"), is_new.alias("is_new_view"))
+        )
+        purchases = (
+            rows.withColumn(BATCH, F.lit(batch))
+            .unionByName(earlier)
+            .where(is_type(PURCHASE))
+            .groupBy("event_day", *_ITEM, time.alias("purchased_at"))
+            .agg(F.bool_and(is_new).alias("is_new_purchase"))
+        )
+        pairs = pairs_within(views, purchases, _ITEM, ("viewed_at", "purchased_at"), self._horizon)
+        self._matches.append(batch, pairs.where(F.col("is_new_view") | F.col("is_new_purchase")))
 
     def result(self) -> DataFrame:
         return self._matches.read().drop("event_day")

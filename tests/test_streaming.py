@@ -1,5 +1,6 @@
 """Streaming jobs give the batch answer, in any arrival order and across stops."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from shoptrail.sources.folders import Folder
 from shoptrail.sources.reach import MAX_RANGES, hash_slot, hours_around, slots_of
 from shoptrail.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from shoptrail.sources.stored import _BatchTable
 from shoptrail.sources.tables import read_events, read_raw_records
 from shoptrail.sql_text import load_sql
 from shoptrail.streaming import aggregates, dedup, items, visits
@@ -123,6 +125,62 @@ def test_placeholder_times_at_both_ends_of_the_calendar(spark, tmp_path, job_cla
     assert job.result().count() == 2
 
 
+@pytest.fixture
+def written_plans(monkeypatch, stored_plans) -> list[str]:
+    """The plans of the scratch tables and of the batches of tables that the test has written."""
+    write = _BatchTable._write
+
+    def note_and_write(table, batch, rows, *options):
+        stored_plans.append(physical_plan(rows))
+        write(table, batch, rows, *options)
+
+    monkeypatch.setattr(_BatchTable, "_write", note_and_write)
+    return stored_plans
+
+
+def apply_events(spark, job, batch, events):
+    job.apply_batch(job.prepare(frame(spark, events)), batch)
+
+
+def stop_before_the_result(spark, job, batch, events):
+    """Fail a batch after it has stored its events, and before it stores its result."""
+    write = _BatchTable._write
+
+    def write_or_fail(table, *arguments):
+        if table._root.path.endswith("/result"):
+            raise InterruptedError("made-up failure")
+        write(table, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(_BatchTable, "_write", write_or_fail)
+        apply_events(spark, job, batch, events)
+
+
+def test_matching_looks_up_earlier_events_once_and_pairs_once(spark, tmp_path, written_plans):
+    job = items.ViewPurchaseMatches(spark, str(tmp_path))
+    apply_events(spark, job, 0, [event(0), event(30, "purchase")])
+    written_plans.clear()
+    apply_events(spark, job, 1, [event(10), event(20, "purchase")])
+    plans = "".join(written_plans)
+    assert len(re.findall(r"\[_key#\d+\], LeftSemi", plans)) == 1
+    assert plans.count("Inner") == 1
+    assert job.result().count() == 4
+
+
+def test_each_match_is_written_once_despite_repeats_null_ids_and_a_stop(spark, tmp_path):
+    job = items.ViewPurchaseMatches(spark, str(tmp_path))
+    first = [event(0), event(30, "purchase")]
+    for name in ("user_id", "session_id", "product_id", "event_ts"):
+        first += [event(0, **{name: None}), event(30, "purchase", **{name: None})]
+    second = [*first, event(10), event(20, "purchase")] * 2
+    apply_events(spark, job, 0, first * 2)
+    stop_before_the_result(spark, job, 1, second)
+    apply_events(spark, job, 1, second)
+    apply_events(spark, job, 2, [])
+    expected = [("u", "s", "p", at(view), at(bought)) for view in (0, 10) for bought in (20, 30)]
+    assert_rows(job.result(), expected)
+
+
 def test_alert_is_raised_at_once_and_withdrawn_for_good(spark, tmp_path):
     job = items.AbandonedAdds(spark, str(tmp_path))
     add = event(0, "add_to_cart")
