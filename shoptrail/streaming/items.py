@@ -94,27 +94,27 @@ class AbandonedAdds(StreamJob):
         return cart_events(stream).select(event_day(), *_ITEM, "event_ts", is_add)
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        is_new_add, settled = F.col("is_new_add"), F.col("settled")
-        reach = hours_around(rows, self._horizon)
+        is_new_add, reach = F.col("is_new_add"), hours_around(rows, self._horizon)
         self._settlements.compact_days(reach.days, batch)
         self._alerts.compact_days(reach.days, batch)
-        settling = rows.where(~is_new_add)
+        adds = rows.where(is_new_add).drop("is_new_add")
+        settling = rows.where(~is_new_add).drop("is_new_add")
+        earlier = self._settlements.read(reach.days).where(reach.condition)
         self._settlements.append(batch, settling)
-        raised = self._alerts.read(reach.days, settling.select(*_ITEM)).where(reach.condition)
-        settlements = self._settlements.read(reach.days).where(reach.condition)
-        adds = rows.where(is_new_add).distinct()
-        checked = materialize(
-            is_followed_within(
-                adds.unionByName(raised.withColumn("is_new_add", F.lit(False))),
-                with_keys_of(settlements, rows.select(*_ITEM)),
-                _ITEM,
-                self._horizon,
-                same_instant=True,
-                name="settled",
-            )
+        raised = materialize(
+            self._alerts.read(reach.days, settling.select(*_ITEM)).where(reach.condition)
         )
-        withdrawn = checked.where(~is_new_add & settled)
-        self._alerts.upsert(batch, checked.where(is_new_add & ~settled), deleted=withdrawn)
+        # A stored alert has outlasted all earlier settlements, so only new adds need those.
+        checked = is_followed_within(
+            adds.unionByName(raised).distinct(),
+            settling.unionByName(with_keys_of(earlier, adds.select(*_ITEM))),
+            _ITEM,
+            self._horizon,
+            same_instant=True,
+            name="settled",
+        )
+        # An alert that is still unsettled is written again, which outweighs its deletion.
+        self._alerts.upsert(batch, checked.where(~F.col("settled")), deleted=raised)
 
     def result(self) -> DataFrame:
         added_at = F.col("event_ts")

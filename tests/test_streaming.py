@@ -193,6 +193,31 @@ def test_alert_is_raised_at_once_and_withdrawn_for_good(spark, tmp_path):
     assert job.result().isEmpty()
 
 
+def test_alerts_are_found_without_reading_back_the_batch(spark, tmp_path, written_plans):
+    job = items.AbandonedAdds(spark, str(tmp_path))
+    events = [event(0, "add_to_cart"), event(10, "purchase"), event(20, "add_to_cart")]
+    apply_events(spark, job, 0, events)
+    # Only the stored alerts to look at again, and the bounds of the settlements, are kept aside.
+    assert not [plan for plan in written_plans[:-1] if "FileScan" in plan or "Join" in plan]
+    assert written_plans[-1].count("LeftOuter") == 1
+    assert_rows(job.result(), [("u", "s", "p", at(20), at(3620))])
+
+
+def test_open_alerts_survive_other_settlements_repeats_null_ids_and_a_stop(spark, tmp_path):
+    job = items.AbandonedAdds(spark, str(tmp_path))
+    nulls = [{name: None} for name in ("user_id", "session_id", "product_id", "event_ts")]
+    adds = [event(0, "add_to_cart", **fields) for fields in [{}, *nulls]]
+    purchases = [event(10, "purchase", **fields) for fields in [{}, *nulls]]
+    apply_events(spark, job, 0, [*adds, event(20, "add_to_cart"), event(30, "add_to_cart")] * 2)
+    second = [*purchases, event(30, "add_to_cart")] * 2
+    stop_before_the_result(spark, job, 1, second)
+    apply_events(spark, job, 1, second)
+    apply_events(spark, job, 2, [event(5, "add_to_cart")])
+    apply_events(spark, job, 3, [])
+    still_open = [("u", "s", 20), ("u", "s", 30), (None, "s", 0), ("u", None, 0)]
+    assert_rows(job.result(), [(*ids, "p", at(time), at(time + 3600)) for *ids, time in still_open])
+
+
 def test_job_keeps_running_with_an_interval(spark, tmp_path):
     inbox, events = str(tmp_path / "inbox"), frame(spark, [event(0)])
     events.write.parquet(inbox)
