op2_repeated_span_removal: send a text's digest only where its id is shared

Symptom: Every shuffled hash carried an 8-byte digest of its text, which only serves to tell apart rows with the same id.
Evidence: Hashes and places were 339 of the 566 MB shuffled for 0.10 GB. The digest compresses only while several hashes of a text share a partition, so it costs more as partitions grow.
Fix: One scan of the id column finds the shared ids and notes them in at most 1,024 hash slots. Rows in other slots get the digest 0, which keeps identity and order.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 734 -> 773 s, shuffle 5.28 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 4.28 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 243 -> 201 MB; at 6 GB of input CPU 5672 -> 5168 s, shuffle 50.59 -> 30.52 GB, spill 0.28 -> 0.00 GB, read 45.83 -> 43.01 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 570 -> 268 MB; with hot keys, at 0.6 GB of input CPU 515 -> 485 s, shuffle 1.81 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.27 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 303 -> 84 MB.

@@ -1,6 +1,7 @@
 """The document tables, and the notions that all text operators share."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ KEY = ("key_id", "key_digest")
 
 TASK_BYTES = 128 * 2**20
 _LAST_ID = 2**63 - 1
+_ID_SLOTS = 1024
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +62,25 @@ def document_key(*columns: str) -> list[Column]:
     return [id_order().alias(KEY[0]), digest.alias(KEY[1])]
 
 
+def key_shortener(documents: DataFrame) -> Callable[[Column, Column], list[Column]]:
+    """A function of the ``document_key`` that makes its digest 0 where the id is enough.
+
+    Such a key tells the same documents apart, in the same order, but a shuffle can compress it.
+    This scans the ids. Shared ones are noted by hash slot, so their list is small for any corpus.
+    """
+
+    def slot(key_id: Column | str) -> Column:
+        return F.pmod(F.xxhash64(key_id), F.lit(_ID_SLOTS))
+
+    shared = documents.groupBy(id_order().alias("id")).count().where(F.col("count") > 1)
+    slots = [number for (number,) in shared.select(slot("id")).distinct().collect()]
+
+    def shorten(key_id: Column, digest: Column) -> list[Column]:
+        return [key_id, F.when(slot(key_id).isin(slots), digest).otherwise(0).alias(KEY[1])]
+
+    return shorten
+
+
 def keyed_rows(documents: DataFrame, *columns: str) -> DataFrame:
     """The ``document_key``, and the whole document in the struct ``row``, where no name clashes."""
     return documents.select(*document_key(*columns), F.struct("*").alias("row"))

@@ -7,19 +7,27 @@ are joined; the texts are shuffled to find the ends of such passages, and to mee
 """
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from shoptrail.llm.batches import for_python, offsets_of, sentences, small_batches
-from shoptrail.llm.corpus import KEY, document_key, keyed_rows, or_empty, read_documents, spread
+from shoptrail.llm.corpus import (
+    KEY,
+    document_key,
+    key_shortener,
+    keyed_rows,
+    or_empty,
+    read_documents,
+    spread,
+)
 from shoptrail.llm.word_windows import SPAN_SCHEMA, later_occurrences, repeated_windows
 from shoptrail.sources.scratch import materialize, stored_result
 
@@ -105,14 +113,15 @@ def _hash_spans(shape: SpanShape, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 
 @stored_result
-def _cuts(documents: DataFrame, shape: SpanShape) -> DataFrame:
+def _cuts(documents: DataFrame, shape: SpanShape, key: Sequence[Column] = ()) -> DataFrame:
     """For each document with later occurrences of spans, their places.
 
     Those of sentences are in ``cuts`` and count code points; those in ``word_cuts`` count words.
     The many overlapping spans of a passage become one place before they are sent to its text.
     """
-    passages = repeated_windows(documents, shape.passage_words)
-    texts = for_python(spread(documents.select(*document_key(), or_empty())))
+    key = key or document_key()
+    passages = repeated_windows(documents, shape.passage_words, key)
+    texts = for_python(spread(documents.select(*key, or_empty())))
     spans = materialize(texts.mapInArrow(partial(_hash_spans, shape), SPAN_SCHEMA))
     place = F.array("start", "end")
     merged = F.arrow_udf(_merge_places, "array<array<int>>")
@@ -176,9 +185,12 @@ def _cut_documents(documents: DataFrame, shape: SpanShape) -> DataFrame:
     # Otherwise a filter on the result would make Spark cut each text a second time.
     apply_cuts = apply_cuts.asNondeterministic()
     affected = F.when(F.col("cuts").isNotNull(), F.col("row.text"))
+    # Every hash of a text carries its key through the shuffles.
+    shorten = key_shortener(documents)
     return (
         keyed_rows(documents)
-        .join(_cuts(documents, shape), list(KEY), "left")
+        .select(*shorten(*map(F.col, KEY)), "row")
+        .join(_cuts(documents, shape, shorten(*document_key())), list(KEY), "left")
         .withColumn("cut", apply_cuts(affected, "cuts", "word_cuts"))
         .select(
             "row",

@@ -6,12 +6,12 @@ them is repeated; if the whole stretch stood earlier, all of them are. Only wher
 different stretches, as at the ends of a repeated passage, are windows compared one by one.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -128,12 +128,13 @@ def later_occurrences(spans: DataFrame) -> DataFrame:
 
 
 @stored_result
-def repeated_windows(documents: DataFrame, width: int) -> DataFrame:
+def repeated_windows(documents: DataFrame, width: int, key: Sequence[Column] = ()) -> DataFrame:
     """Runs of words that together cover exactly the windows of ``width`` words that stood earlier.
 
     Returns ``KEY``, ``start`` and ``end``, which count a text's words from 0, the end excluded.
+    ``KEY`` is the ``document_key``, unless another ``key`` is given.
     """
-    texts = for_python(documents.select(*document_key(), or_empty()))
+    texts = for_python(documents.select(*(key or document_key()), or_empty()))
     hashed = spread(texts).mapInArrow(partial(_hash_stretches, width), _STRETCH_SCHEMA)
     stretches = materialize(_sharing(materialize(hashed), "anchor"))
     # A window's first occurrence lies in a stretch that is the first of its kind.

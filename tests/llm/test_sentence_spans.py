@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import sentences
+from shoptrail.llm.corpus import document_key, key_shortener
 from shoptrail.llm.sentence_spans import (
     SpanShape,
     _cuts,
@@ -153,6 +154,21 @@ def test_each_table_of_hashes_is_shuffled_once(spark, stored_plans):
     assert plans.count("Exchange hashpartitioning(anchor#") == 3
 
 
+def test_hashes_carry_no_digest_of_their_text_if_ids_are_unique(spark, stored_plans):
+    table = materialize(documents(spark, [(1, prose(1)), (None, prose(1))]))
+    found = find_repeated_spans(table).select("doc_id", "text")
+    assert "xxhash64(text" not in "".join(stored_plans)
+    assert_rows(found, [(1, prose(1)), (None, "")])
+
+
+def test_rows_that_share_an_id_or_have_none_keep_their_digest(spark):
+    shared = [(2, "a"), (2, "b"), (2, None), (3, "c"), (3, "c"), (None, "d"), (2**63 - 1, "d")]
+    table = documents(spark, [(1, "a"), (4, None), *shared])
+    whole_keys = rows_of(documents(spark, shared).select(*document_key()))
+    short_keys = table.select(*key_shortener(table)(*document_key()))
+    assert_rows(short_keys, [(1, 0), (4, 0), *whole_keys])
+
+
 def test_the_spans_of_a_passage_are_sent_to_its_text_as_one_place(spark):
     text = prose(1, 40)
     cuts = _cuts(documents(spark, [(1, text), (2, text)]), SpanShape())
