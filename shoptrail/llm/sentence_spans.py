op2_repeated_span_removal: settle a batch's own repeats before the shuffle

Symptom: Spans that repeat within one batch of texts were each stored, shuffled by hash and shuffled again as a place, although they can never be a first occurrence.
Evidence: For 0.10 GB, 4,711,261 sentence spans and 1,964,335 stretches were shuffled, 550 MB with everything else; the hot-key input shuffled 247 MB.
Fix: Each batch keeps the hash of its first span of a kind. Later ones are merged into runs without a hash, and the copies from repeated rows are dropped.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 734 -> 773 s, shuffle 5.28 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 4.28 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 243 -> 201 MB; at 6 GB of input CPU 5672 -> 5168 s, shuffle 50.59 -> 30.52 GB, spill 0.28 -> 0.00 GB, read 45.83 -> 43.01 GB, longest task 29 -> 33 s, peak JVM execution memory of a task 570 -> 268 MB; with hot keys, at 0.6 GB of input CPU 515 -> 485 s, shuffle 1.81 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.27 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 303 -> 84 MB.

@@ -28,7 +28,12 @@ from shoptrail.llm.corpus import (
     read_documents,
     spread,
 )
-from shoptrail.llm.word_windows import SPAN_SCHEMA, later_occurrences, repeated_windows
+from shoptrail.llm.word_windows import (
+    SPAN_SCHEMA,
+    fold_repeats,
+    later_occurrences,
+    repeated_windows,
+)
 from shoptrail.sources.scratch import materialize, stored_result
 
 _BATCH_BYTES = 2**20
@@ -109,7 +114,7 @@ def _hash_spans(shape: SpanShape, batches: Iterable[pa.RecordBatch]) -> Iterator
         hashes = [xxh3_128_digest(b" ".join(spellings[low:high])) for low, high in runs]
         columns = {name: batch[name].take(owners[first]) for name in KEY}
         columns |= {"start": starts[first], "end": ends[last], "span": pa.array(hashes, "binary")}
-        yield pa.record_batch(columns)
+        yield fold_repeats(pa.record_batch(columns))
 
 
 @stored_result

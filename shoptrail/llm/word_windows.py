@@ -74,6 +74,30 @@ def _lowest_places(hashes: np.ndarray, width: int) -> np.ndarray:
     return (lowest & _POSITION_BITS).astype(np.int64)
 
 
+def fold_repeats(spans: pa.RecordBatch) -> pa.RecordBatch:
+    """Combine the spans of one batch before they are shuffled.
+
+    Only the batch's first span of a kind can be the first of the corpus. Those after it need no
+    more comparing, so overlapping ones become one row, with a place and nulls for its hashes.
+    """
+    spans = spans.sort_by([(name, "ascending") for name in _PLACE])
+    kinds = spans["span"].dictionary_encode().indices.to_numpy()
+    _, firsts = np.unique(kinds, return_index=True)
+    places = np.column_stack([spans[name].to_numpy() for name in _PLACE])
+    # A repeated row has its spans in the very same places, which are no later occurrences.
+    later = np.flatnonzero((places != places[firsts[kinds]]).any(axis=1))
+    if not len(later):
+        return spans.take(firsts)
+
+    keys, starts, ends = places[later, :-2], places[later, -2], places[later, -1]
+    continues = (keys[1:] == keys[:-1]).all(axis=1) & (starts[1:] <= ends[:-1])
+    begins = np.flatnonzero(np.insert(~continues, 0, True))
+    runs = {field.name: pa.nulls(len(begins), field.type) for field in spans.schema}
+    runs |= {name: spans[name].take(later[begins]) for name in (*KEY, "start")}
+    runs["end"] = np.maximum.reduceat(ends, begins).astype(np.int32)
+    return pa.concat_batches([spans.take(firsts), pa.record_batch(runs)])
+
+
 def _hash_stretches(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     anchor_words = min(_ANCHOR_WORDS, width)
     for words in map(_Words, small_batches(batches, _BATCH_BYTES)):
@@ -84,7 +108,8 @@ def _hash_stretches(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         first = np.flatnonzero(np.diff(anchors, prepend=-1))
         last = np.flatnonzero(np.diff(anchors, append=-1))
         columns = words.spans(starts[first], starts[last] + width)
-        yield pa.record_batch(columns | {"anchor": hashes[anchors[first]].view(np.int64)})
+        columns["anchor"] = hashes[anchors[first]].view(np.int64)
+        yield fold_repeats(pa.record_batch(columns))
 
 
 def _hash_windows(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,14 +118,14 @@ def _hash_windows(width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         for text_start, stretches in zip(words.text_starts, batch["stretches"].to_pylist()):
             runs += (text_start + np.arange(start, end - width + 1) for start, end in stretches)
         starts = np.concatenate(runs)
-        yield pa.record_batch(words.spans(starts, starts + width))
+        yield fold_repeats(pa.record_batch(words.spans(starts, starts + width)))
 
 
 def _sharing(rows: DataFrame, name: str) -> DataFrame:
-    """The stored rows whose value of the column ``name`` some other row has too."""
+    """The stored rows whose value of the column ``name`` is null, or some other row has too."""
     return (
         rows.join(F.broadcast(crowded_groups(rows, name)), name, "left")
-        .select(*rows.columns, set_apart(F.col("probes") > 1))
+        .select(*rows.columns, set_apart(F.isnull(name) | (F.col("probes") > 1)))
         .withColumn("occurrences", F.count("*").over(Window.partitionBy(name, "apart")))
         .where(F.col("apart").isNotNull() | (F.col("occurrences") > 1))
         .select(*rows.columns)
@@ -111,7 +136,7 @@ def later_occurrences(spans: DataFrame) -> DataFrame:
     """The ``KEY``, ``start`` and ``end`` of the stored ``spans`` that are not first of a kind.
 
     Whatever follows the earliest sampled occurrence of a common span cannot be its first, so only
-    the few up to there are ranked together.
+    the few up to there are ranked together. A row without a ``span`` is known to be a repeat.
     """
     place, sampled = F.struct(*_PLACE), F.col("sampled")
     common = crowded_groups(spans, "span", F.min(place).alias("sampled"))
@@ -119,7 +144,7 @@ def later_occurrences(spans: DataFrame) -> DataFrame:
         spans.join(F.broadcast(common), "span", "left")
         # Repeated rows may crowd the sampled place itself, so one row stands for all of them.
         .where(~place.eqNullSafe(sampled))
-        .select("span", *_PLACE, set_apart(place > sampled))
+        .select("span", *_PLACE, set_apart(F.isnull("span") | (place > sampled)))
         .unionByName(common.select("span", "sampled.*"), allowMissingColumns=True)
         .withColumn("rank", F.rank().over(Window.partitionBy("span", "apart").orderBy(*_PLACE)))
         .where(F.col("apart").isNotNull() | (F.col("rank") > 1))
@@ -139,7 +164,8 @@ def repeated_windows(documents: DataFrame, width: int, key: Sequence[Column] = (
     stretches = materialize(_sharing(materialize(hashed), "anchor"))
     # A window's first occurrence lies in a stretch that is the first of its kind.
     first = F.min(F.struct(*KEY, "start", "end")).alias("first")
-    firsts = materialize(stretches.groupBy("anchor", "span").agg(first).select("anchor", "first.*"))
+    kinds = stretches.where(F.col("span").isNotNull()).groupBy("anchor", "span")
+    firsts = materialize(kinds.agg(first).select("anchor", "first.*"))
     places = F.collect_list(F.array("start", "end")).alias("stretches")
     undecided = lookup_join(texts, _sharing(firsts, "anchor").groupBy(*KEY).agg(places), KEY)
     windows = materialize(undecided.mapInArrow(partial(_hash_windows, width), SPAN_SCHEMA))

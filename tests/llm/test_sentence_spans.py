@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from shoptrail.llm.sentence_spans import (
     find_repeated_spans,
     remove_repeated_spans,
 )
-from shoptrail.llm.word_windows import SPAN_SCHEMA, later_occurrences
+from shoptrail.llm.word_windows import SPAN_SCHEMA, fold_repeats, later_occurrences
 from shoptrail.operators import groups
 from shoptrail.session import changed_settings
 from shoptrail.sources.scratch import materialize
@@ -169,6 +170,29 @@ def test_rows_that_share_an_id_or_have_none_keep_their_digest(spark):
     assert_rows(short_keys, [(1, 0), (4, 0), *whole_keys])
 
 
+def test_a_batch_keeps_one_hash_of_a_kind_and_merges_the_places_of_the_rest():
+    def batch(rows):
+        return pa.record_batch(list(map(list, zip(*rows))), schema=schema)
+
+    place = {"key_id": "int64", "key_digest": "int64", "start": "int32", "end": "int32"}
+    schema = pa.schema(place | {"span": "binary"})
+    firsts = [(1, -1, 0, 9, b"a"), (1, -1, 2, 5, b"b"), (2, 0, 40, 45, b"c")]
+    nested = [(2, 0, 10, 19, b"a"), (2, 0, 12, 15, b"b")]
+    alone = [(1, -1, 20, 23, b"b"), (1, 7, 0, 9, b"a"), (2, 0, 20, 23, b"b")]
+    folded = fold_repeats(batch([*nested, *alone, *firsts] * 2))
+    runs = sorted([(2, 0, 10, 19, None), *[(*row[:4], None) for row in alone]])
+    assert folded.to_pylist() == batch(firsts + runs).to_pylist()
+
+
+def test_known_repeats_all_stay_repeats_and_are_spread_over_tasks(spark):
+    rows = [(at, 0, 0, 9, None) for at in range(40_000)]
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        later = later_occurrences(materialize(frame(spark, rows, SPAN_SCHEMA)))
+        found = later.withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(found["key_id"]) == list(range(40_000))
+    assert found["task"].value_counts().max() < len(found) / 4
+
+
 def test_the_spans_of_a_passage_are_sent_to_its_text_as_one_place(spark):
     text = prose(1, 40)
     cuts = _cuts(documents(spark, [(1, text), (2, text)]), SpanShape())
